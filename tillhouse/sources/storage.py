@@ -1,0 +1,62 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a local disk, HDFS or an object store, reached with the session's credentials."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._file_system = self._hadoop_path(self.path).getFileSystem(settings)
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def require(self) -> None:
+        """Raise `FileNotFoundError` unless the path exists or, as a pattern, matches something."""
+        if not self._file_system.globStatus(self._hadoop_path(self.path)):
+            raise FileNotFoundError(f"{self.path} does not exist")
+
+    def uri(self) -> str:
+        """The absolute address, with its scheme, of a path that must exist."""
+        self.require()
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toString()
+
+    def names(self, pattern: str) -> list[str]:
+        """The last path components of what matches a glob below the folder, in order."""
+        return [match.getPath().getName() for match in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of `names`, without fetching the others; None if nothing matches."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._file_system.open(self._hadoop_path(self / name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a small file appear whole or not at all; `FileExistsError` if it is there already."""
+        final = self._hadoop_path(self / name)
+        draft = self._hadoop_path(final.getParent(), f".draft-{uuid4().hex}")
+        stream = self._file_system.create(draft)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._file_system.exists(final) or not self._file_system.rename(draft, final):
+            raise FileExistsError(f"{self / name} has been written by another run")
+
+    def _matches(self, pattern: str) -> list:
+        return self._file_system.globStatus(self._hadoop_path(self / pattern)) or []
