@@ -52,13 +52,6 @@ def exact_date(text: Column) -> Column:
     return F.when(text.rlike(rf"^{_shape(ISO_FORMAT)}\z"), text.try_cast("date"))
 
 
-def compact_date(text: Column) -> Column:
-    """Read text that is a real yyyyMMdd day and nothing else, or give null."""
-    year, month, day = F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)
-    iso_text = F.concat_ws("-", year, month, day)
-    return F.when(text.rlike(rf"^{_shape('yyyyMMdd')}\z"), iso_text.try_cast("date"))
-
-
 def strict_date(text: Column) -> Column:
     """Like `exact_date`, but a malformed date fails the job. Null stays null."""
     failure = F.raise_error(F.concat(F.lit("not a yyyy-MM-dd date: "), text))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import compact_date, smart_date_key
+from tillhouse.functions.dates import exact_date, smart_date_key
 from tillhouse.functions.numbers import whole_number
 
 _ID_DIGITS = 18
@@ -21,9 +21,16 @@ def composite_id(line_number: Column, day: Column) -> Column:
     return F.concat(line_number, F.lit("_"), F.lpad(smart_date_key(day).cast("string"), 8, "0"))
 
 
+def id_day_text(transaction_id: Column) -> Column:
+    """The end of a composite id as yyyy-MM-dd text, without the cost of parsing it; else null."""
+    shaped = F.substring(transaction_id, -9, 9).rlike("^_[0-9]{4}[01][0-9][0-3][0-9]")
+    year, month, day = (F.substring(transaction_id, *place) for place in ((-8, 4), (-4, 2), (-2, 2)))
+    return F.when(shaped, F.concat_ws("-", year, month, day))
+
+
 def id_day(transaction_id: Column) -> Column:
-    """The day that a composite id ends in; null for any other id."""
-    return compact_date(F.substring(transaction_id, -8, 8))
+    """The real day that a composite id ends in; null for any other id."""
+    return exact_date(id_day_text(transaction_id))
 
 
 def id_line_number(transaction_id: Column) -> Column:

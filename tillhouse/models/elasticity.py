@@ -35,7 +35,8 @@ def price_elasticity(star: Star) -> DataFrame:
             "y": F.log(ratio(F.col("units"), F.col("week_units"))),
         }
     )
-    centred = logs.withColumns({name: F.col(name) - F.avg(name).over(Window.partitionBy("product_id")) for name in "xy"})
+    product = Window.partitionBy("product_id")
+    centred = logs.withColumns({name: F.col(name) - F.avg(name).over(product) for name in ("x", "y")})
     covariation, variation = F.sum(F.col("x") * F.col("y")), F.sum(F.col("x") * F.col("x"))
     return centred.groupBy("product_category").agg(
         F.count_distinct("product_id").alias("products"),

@@ -46,7 +46,8 @@ def cluster_stores(sales: DataFrame, clusters: int = 4, min_lines: int = 20) ->
     profiles = checkpointed(hourly_profiles(sales, min_lines))
     store_count = profiles.count()
     if store_count:
-        laid_out = profiles.repartition(store_count // _STORES_PER_TASK + 1, "store_id").sortWithinPartitions("store_id")
+        tasks = store_count // _STORES_PER_TASK + 1
+        laid_out = profiles.repartition(tasks, "store_id").sortWithinPartitions("store_id")
         points = checkpointed(laid_out.withColumn("features", array_to_vector(F.col("profile"))))
         models = run_together(sales.sparkSession, (partial(_fit, points, clusters, seed) for seed in _SEEDS))
         best = min(models, key=lambda model: round(model.summary.trainingCost, 9))

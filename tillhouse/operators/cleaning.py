@@ -14,12 +14,12 @@ from tillhouse.functions.ids import composite_id, normalize_id
 from tillhouse.functions.numbers import EXCHANGE_RATE, convert_currency, read_price, read_quantity
 from tillhouse.functions.text import empty_to_null, list_names
 from tillhouse.functions.times import coerce_time, moment, normalize_time, seconds_of_day
-from tillhouse.operators.columns import conform_columns, require_columns, select_once
-from tillhouse.operators.filters import FAULTS, Split, filter_date_range
+from tillhouse.operators.columns import as_record, require_columns, select_once
+from tillhouse.operators.filters import FAULTS, Split
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.merging import ARRIVAL_ORDER
+from tillhouse.operators.merging import ARRIVAL_ORDER, keep_first, keep_last
 from tillhouse.periods import ANY_DATE, DateRange
-from tillhouse.schemas import PRODUCT_TEXTS, RAW_SALES
+from tillhouse.schemas import PRODUCT_TEXTS, SALES_FIELDS
 
 # The names under which the tills' locations are reported, unless a load is given others.
 LOCATION_NAMES = {
@@ -69,12 +69,39 @@ def remap_values(rows: DataFrame, column: str, names: Mapping[str, str] | DataFr
     return renamed.withColumn(column, F.coalesce("_new_name", column)).drop("_new_name")
 
 
-def _identified(raw: DataFrame, period: DateRange, rules: CleaningRules, keep: Sequence[str]) -> DataFrame:
-    """The raw lines of `period`, with their date and transaction id read and all else still text."""
-    lines = conform_columns(require_columns(raw, ["transaction_date"]), RAW_SALES, keep)
-    number, day = F.col("transaction_id"), F.col("transaction_date")
-    dated = filter_date_range(select_once(lines, {"transaction_date": rules.day()}), period)
-    return select_once(dated, {"transaction_id": composite_id(normalize_id(number), day)})
+def _read_lines(raw: DataFrame, period: DateRange, rules: CleaningRules, keep: Sequence[str]) -> DataFrame:
+    """Clean the lines that are dated within `period` or not at all.
+
+    A line that gets no transaction id has its `reasons`, and all its raw text as a JSON `record`.
+    """
+    require_columns(raw, ["transaction_date"])
+    absent = {name: F.lit(None).cast("string") for name in SALES_FIELDS if name not in raw.columns}
+    day, number = F.col("_day"), F.col("_number")
+    dated = select_once(raw.withColumns(absent), {"_day": rules.day()}).where(day.isNull() | period.contains(day))
+    numbered = select_once(dated, {"_number": normalize_id(F.col("transaction_id"))})
+    sales = {
+        "transaction_id": composite_id(number, day),
+        "transaction_date": day,
+        "transaction_time": rules.time(),
+        "transaction_qty": read_quantity(F.col("transaction_qty")),
+        "store_id": normalize_id(F.col("store_id")),
+        "store_location": empty_to_null(F.col("store_location")),
+        "product_id": normalize_id(F.col("product_id")),
+        "unit_price": convert_currency(read_price(F.col("unit_price")), rules.rate),
+        **{name: empty_to_null(F.col(name)) for name in PRODUCT_TEXTS},
+    }
+    unkeyed = number.isNull() | day.isNull()
+    reasons = list_names({FAULTS["transaction_id"]: number.isNull(), FAULTS["transaction_date"]: day.isNull()})
+    typed = numbered.select(
+        *(name for name in keep if name in raw.columns),
+        *(value.alias(name) for name, value in sales.items()),
+        F.when(unkeyed, reasons).alias("reasons"),
+        F.when(unkeyed, as_record(raw.columns)).alias("record"),
+    )
+    names = rules.locations
+    if isinstance(names, DataFrame):
+        names = names.select("raw_location", "mapped_location")
+    return remap_values(typed, "store_location", names)
 
 
 def clean_sales(
@@ -89,42 +116,41 @@ def clean_sales(
     columns are added and unknown ones dropped, except those in `keep`. Repeated lines stay. Clean
     only once: a second pass would convert the prices again.
     """
-    typed = _identified(raw, period, rules, keep).withColumns(
-        {
-            "transaction_time": rules.time(),
-            "transaction_qty": read_quantity(F.col("transaction_qty")),
-            "store_id": normalize_id(F.col("store_id")),
-            "product_id": normalize_id(F.col("product_id")),
-            "unit_price": convert_currency(read_price(F.col("unit_price")), rules.rate),
-            **{name: empty_to_null(F.col(name)) for name in ("store_location", *PRODUCT_TEXTS)},
-        }
-    )
-    names = rules.locations
-    if isinstance(names, DataFrame):
-        names = names.select("raw_location", "mapped_location")
-    return remap_values(typed, "store_location", names)
+    lines = _read_lines(raw, period, rules, keep)
+    return lines.where(F.col("transaction_date").isNotNull()).drop("reasons", "record")
+
+
+def keyed_sales(raw: DataFrame, period: DateRange = ANY_DATE, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The cleaned lines that have a transaction id, and so can enter a keyed target."""
+    return split_unkeyed(_read_lines(raw, period, rules, ARRIVAL_ORDER)).passed
+
 
+def latest_sales(raw: DataFrame, period: DateRange = ANY_DATE, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The cleaned last line of every transaction in `period`: corrections win."""
+    return keep_last(keyed_sales(raw, period, rules)).drop(*ARRIVAL_ORDER)
 
-def keyed_sales(
+
+def settle_lines(
     raw: DataFrame,
     period: DateRange = ANY_DATE,
     rules: CleaningRules = DEFAULT_RULES,
-    keep: Sequence[str] = ARRIVAL_ORDER,
+    order: Sequence[str] = ARRIVAL_ORDER,
+    first_wins: bool = False,
 ) -> DataFrame:
-    """The cleaned lines that have a transaction id, and so can enter a keyed target."""
-    return clean_sales(raw, period, rules, keep).where(F.col("transaction_id").isNotNull())
+    """One cleaned row per transaction, together with every line that has no transaction id.
 
+    A load needs both, and this way reads its source only once. `split_unkeyed` parts them again.
+    """
+    own_group = F.when(F.col("transaction_id").isNull(), F.struct(*order))
+    lines = _read_lines(raw, period, rules, order).withColumn("_own_group", own_group)
+    keep_one = keep_first if first_wins else keep_last
+    return keep_one(lines, ["transaction_id", "_own_group"], order).drop("_own_group")
 
-def unkeyed_lines(
-    raw: DataFrame, period: DateRange = ANY_DATE, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
-    """The raw lines that `keyed_sales` loses although they may belong to `period`, with `reasons`."""
-    number = F.col("transaction_id") if "transaction_id" in raw.columns else F.lit(None)
-    read = select_once(raw, {"_number": normalize_id(number), "_day": rules.day()})
-    no_number, no_day = F.col("_number").isNull(), F.col("_day").isNull()
-    reasons = list_names({FAULTS["transaction_id"]: no_number, FAULTS["transaction_date"]: no_day})
-    lost = read.where(no_day | (no_number & period.contains(F.col("_day"))))
-    return lost.withColumn("reasons", reasons).drop("_number", "_day")
+
+def split_unkeyed(lines: DataFrame) -> Split:
+    """Separate the transactions of `settle_lines` from the `reasons` and `record` of its other lines."""
+    keyed = F.col("transaction_id").isNotNull()
+    return Split(lines.where(keyed).drop("reasons", "record"), lines.where(~keyed).select("reasons", "record"))
 
 
 def quarantine(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Split:
@@ -141,9 +167,10 @@ def quarantine(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Split:
     return Split(checked.where(sound).drop("reasons"), checked.where(~sound))
 
 
-def as_operational(sales: DataFrame) -> DataFrame:
-    """Cleaned rows as the operational table holds them, with the time in seconds since midnight."""
-    return sales.withColumn("transaction_time", seconds_of_day(F.col("transaction_time")))
+def as_operational(sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The sales fields as the operational table holds them, with the time in seconds since midnight."""
+    timed = sales.withColumn("transaction_time", seconds_of_day(F.col("transaction_time")))
+    return timed.select(*SALES_FIELDS, *keep)
 
 
 def with_sale_moment(raw: DataFrame, date_formats: Sequence[str] = TILL_DATE_FORMATS) -> DataFrame:

@@ -50,6 +50,11 @@ def enforce_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     return conform_columns(require_columns(rows, guards), schema).withColumns(guards)
 
 
+def as_record(names: Iterable[str]) -> Column:
+    """The named columns of a row as one JSON object, nulls included."""
+    return F.to_json(F.struct(*map(_quoted, names)), {"ignoreNullFields": "false"})
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer can remove from joins and unions."""
     return conform_columns(spark.range(0).select().limit(0), schema)

@@ -71,17 +71,17 @@ def new_members(
     """The dimension rows to append so that every member in `rows` is stored.
 
     Ids continue after the highest stored one, and after `reserved_through`, in order of first
-    appearance. Rows are reduced to members before anything is joined.
+    appearance. Finding first rows takes a sort, so the rows of known members are dropped before it.
     """
     key = dimension.natural_key
     if dimension.bounded:
-        members, member_order = rows.select(*key).distinct(), key
+        unseen, member_order = new_rows(rows.select(*key).distinct(), stored, key), key
     else:
-        members, member_order = distinct_members(rows, key, order, dimension.carried), ["first_row"]
+        unknown = lookup(rows, stored.select(*key).distinct(), key, "left_anti")
+        unseen, member_order = distinct_members(unknown, key, order, dimension.carried), ["first_row"]
     last_id = highest_id(stored, dimension.id)
     if reserved_through is not None:
         last_id = max(last_id, reserved_through)
-    unseen = new_rows(members, stored, key)
     return dimension.describe(number_rows(unseen, member_order, dimension.id, last_id + 1))
 
 

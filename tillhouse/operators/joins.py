@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 BROADCAST_SETTING = "spark.tillhouse.broadcastBytes"
 
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+_COMPRESSION_MARGIN = 32
 _BYTES_PER_FIELD = 24
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _HOT_KEY_SHARE = 0.0002
@@ -25,16 +26,36 @@ def join_natural_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def plainly_small(table: DataFrame) -> bool:
+    """Whether `table` passes Spark's own broadcast check, and would fit even if highly compressed."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size_on_disk = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size_on_disk <= min(threshold, _broadcast_limit(table) // _COMPRESSION_MARGIN)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure `table` against `spark.tillhouse.broadcastBytes`. This runs a Spark job."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    """Whether `table` is within `spark.tillhouse.broadcastBytes`; if in doubt, a Spark job measures it."""
+    if plainly_small(table):
+        return True
     lengths = [
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         for field in table.schema
         if isinstance(field.dataType, _VARIABLE_WIDTH)
     ]
     row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(table.columns)))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(table)
+
+
+def join_one_to_one(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join two growing tables that each have one row per key, and so no hot key.
+
+    Spark judges a key column by its compressed size, and would broadcast millions of ids.
+    """
+    return join_natural_keys(left, right if plainly_small(right) else right.hint("merge"), on, how)
 
 
 def _has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:

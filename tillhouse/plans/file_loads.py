@@ -7,31 +7,31 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules
-from tillhouse.operators.cursors import DAILY, Pace, resume_date
-from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, settle_lines
+from tillhouse.operators.columns import select_once
+from tillhouse.operators.cursors import DAILY, Pace, next_period, resume_date
+from tillhouse.operators.filters import filter_date_range
 from tillhouse.operators.star import with_clock_times
 from tillhouse.periods import DateRange
 from tillhouse.plans.runs import (
     LoadReport,
     Source,
-    latest_lines,
-    next_lines,
+    next_export_period,
     operational_rows,
     raw_lines,
     set_aside_landing,
-    set_aside_unkeyed,
+    settled_batch,
 )
 from tillhouse.schemas import SALES_FIELDS
-from tillhouse.sources.csv_files import file_position
+from tillhouse.sources.csv_files import number_file_rows
 from tillhouse.sources.landing import read_lines, scan_lines
 from tillhouse.sources.tables import StoredTable
 from tillhouse.sources.targets import PROCESSED_FILE, RAW_ARCHIVE, SORTED_EXPORT, replace_range_in
 
 
 def _replace_period(files: StoredTable, raw: DataFrame, period: DateRange, rules: CleaningRules) -> LoadReport:
-    rejected = set_aside_unkeyed(raw, period, rules, files.path)
-    changes = replace_range_in(files, latest_lines(raw, period, rules), period)
+    with settled_batch(settle_lines(raw, period, rules), files.path, period) as (sales, rejected):
+        changes = replace_range_in(files, sales, period)
     return LoadReport(period, rejected=rejected, stored=files.read().count(), **changes._asdict())
 
 
@@ -57,11 +57,8 @@ def increment_files(
     """Load the export's first day after the processed file's latest; at first, its earliest day."""
     raw = raw_lines(spark, source)
     files = StoredTable.ensure(spark, target, PROCESSED_FILE)
-    pending = next_lines(raw, resume_date(files.read()), pace, rules)
-    if pending is None:
-        return LoadReport()
-    period, lines = pending
-    return _replace_period(files, lines, period, rules)
+    period = next_export_period(raw, resume_date(files.read()), pace, rules)
+    return LoadReport() if period is None else _replace_period(files, raw, period, rules)
 
 
 def increment_raw_append(
@@ -74,12 +71,11 @@ def increment_raw_append(
     landed = scan_lines(read_lines(spark, source))
     archive = StoredTable.ensure(spark, target, RAW_ARCHIVE)
     report = set_aside_landing(landed, archive.path)
-    pending = next_lines(landed.rows, resume_date(archive.read()), pace, rules, keyed=False)
-    if pending is None:
+    dated = select_once(landed.rows, {"transaction_date": rules.day()})
+    period = next_period(dated, resume_date(archive.read()), pace)
+    if period is None:
         return report
-    period, lines = pending
-    inserted = archive.append(lines.withColumn("transaction_date", rules.day()))
-    return replace(report, period=period, inserted=inserted)
+    return replace(report, period=period, inserted=archive.append(filter_date_range(dated, period)))
 
 
 def export_sorted_csv(spark: SparkSession, source: Source, target: str) -> str:
@@ -96,5 +92,5 @@ def export_sorted_csv(spark: SparkSession, source: Source, target: str) -> str:
 
 def read_sorted_export(spark: SparkSession, target: str) -> DataFrame:
     """The current export under its declared schema, with each row's `row_position` in the files."""
-    placed = StoredTable(spark, target, SORTED_EXPORT).read().withColumn("place", file_position())
-    return number_rows(placed, ["place"], "row_position").select("row_position", *SALES_FIELDS)
+    rows = StoredTable(spark, target, SORTED_EXPORT).read()
+    return number_file_rows(rows, "row_position").select("row_position", *SALES_FIELDS)

@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.cleaning import CleaningRules, keyed_sales, unkeyed_lines
-from tillhouse.operators.columns import select_once
+from tillhouse.operators.cleaning import CleaningRules, keyed_sales, split_unkeyed
 from tillhouse.operators.cursors import Pace, next_period
-from tillhouse.operators.filters import filter_date_range
-from tillhouse.operators.merging import keep_last
 from tillhouse.periods import DateRange
-from tillhouse.runtime import checkpointed
 from tillhouse.schemas import SALES_FIELDS
 from tillhouse.sources.csv_files import read_raw_export
 from tillhouse.sources.landing import LandingScan
 from tillhouse.sources.rejects import set_aside
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import StoredTable
 from tillhouse.sources.targets import OPERATIONAL_TABLE
 
@@ -66,14 +64,15 @@ def operational_rows(spark: SparkSession, source: Source) -> DataFrame:
     return rows.select(*SALES_FIELDS)
 
 
-def latest_lines(raw: DataFrame, period: DateRange, rules: CleaningRules) -> DataFrame:
-    """The cleaned last line of every transaction in `period`: corrections win."""
-    return keep_last(keyed_sales(raw, period, rules)).drop("row_seq")
+@contextmanager
+def settled_batch(lines: DataFrame, target: str | None, load: object) -> Iterator[tuple[DataFrame, int]]:
+    """Compute the result of `settle_lines` once; yield its transactions and the number of other lines.
 
-
-def set_aside_unkeyed(raw: DataFrame, period: DateRange, rules: CleaningRules, target: str) -> int:
-    """Keep the lines that a load of `period` loses for want of an id or a date; return their number."""
-    return set_aside(unkeyed_lines(raw, period, rules), target, str(period))
+    Those are set aside under `target`, if there is one, before the load can change anything.
+    """
+    with materialized(lines) as stored:
+        sales, unkeyed = split_unkeyed(stored)
+        yield sales, unkeyed.count() if target is None else set_aside(unkeyed, target, str(load))
 
 
 def set_aside_landing(landed: LandingScan, target: str) -> LoadReport:
@@ -83,23 +82,9 @@ def set_aside_landing(landed: LandingScan, target: str) -> LoadReport:
     return LoadReport(rejected=kept - len(refused), refused_files=refused)
 
 
-def next_lines(
-    raw: DataFrame, start: date | None, pace: Pace, rules: CleaningRules, keyed: bool = True
-) -> tuple[DateRange, DataFrame] | None:
-    """The next days to load and their raw lines, or None if there are none.
-
-    For a `keyed` target a day counts only if one of its lines has an id. The lines are checkpointed,
-    so that the rest of the run does not scan the whole export again.
-    """
-    dated = select_once(raw, {"_day": rules.day()})
-    if keyed:
-        loadable = keyed_sales(raw, rules=replace(rules, locations={}))
-    else:
-        loadable = dated.selectExpr("_day AS transaction_date")
-    period = next_period(loadable, start, pace)
-    if period is None:
-        return None
-    return period, checkpointed(filter_date_range(dated, period, "_day").drop("_day"))
+def next_export_period(raw: DataFrame, start: date | None, pace: Pace, rules: CleaningRules) -> DateRange | None:
+    """The next days to load from the raw export. A day counts only if one of its lines has an id."""
+    return next_period(keyed_sales(raw, rules=replace(rules, locations={})), start, pace)
 
 
 def catch_up(run: Callable[[], LoadReport]) -> list[LoadReport]:

@@ -28,7 +28,7 @@ def quarantine_export(
     passed, unusable = quarantine(conform_columns(raw_lines(spark, source), RAW_SALES, ["row_seq"]), rules)
     if unusable.schema["row_seq"].dataType != LONG:
         unusable = unusable.withColumn("row_seq", F.lit(None))
-    StoredTable.ensure(spark, target, QUARANTINE).replace(unusable)
+    StoredTable.ensure(spark, target, QUARANTINE).replace(unusable.hint("rebalance"))
     return passed
 
 

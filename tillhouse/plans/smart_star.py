@@ -6,14 +6,15 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from tillhouse.operators.merging import new_rows
 from tillhouse.operators.smart_keys import SMART_PRODUCTS, SMART_STORES, smart_dates, smart_facts, smart_times
 from tillhouse.periods import ANY_DATE
 from tillhouse.plans.runs import LoadReport, Source, operational_rows
-from tillhouse.plans.star_loads import WHOLE_TABLE, extend_dimension, prepare_batch
+from tillhouse.plans.star_loads import WHOLE_TABLE, extend_dimension, prepared_batch
 from tillhouse.runtime import run_together
 from tillhouse.sources.rejects import set_aside
 from tillhouse.sources.stars import SMART_STAR, StoredStar
-from tillhouse.sources.targets import insert_absent_into, unstored_rows
+from tillhouse.sources.targets import insert_absent_into, keys_to_avoid
 
 
 def load_smart_star(spark: SparkSession, source: Source, target: str, load: str = WHOLE_TABLE) -> LoadReport:
@@ -21,18 +22,18 @@ def load_smart_star(spark: SparkSession, source: Source, target: str, load: str
 
     Store and product keys continue from load to load. Rejected rows are kept under the name `load`.
     """
-    rows, unusable = prepare_batch(operational_rows(spark, source))
+    sales = operational_rows(spark, source)
     star = StoredStar.ensure(spark, target, SMART_STAR)
     stores, products = star.tables[SMART_STORES.name], star.tables[SMART_PRODUCTS.name]
-    rejected, *_ = run_together(
-        spark,
-        [
+    with prepared_batch(sales) as (rows, unusable):
+        steps = [
             partial(set_aside, unusable, star.path, load),
             partial(insert_absent_into, star.tables["dim_date"], smart_dates(rows)),
             partial(insert_absent_into, star.tables["dim_time"], smart_times(rows)),
             partial(extend_dimension, stores, rows, SMART_STORES),
             partial(extend_dimension, products, rows, SMART_PRODUCTS),
-        ],
-    )
-    facts = smart_facts(unstored_rows(star.facts, rows), stores.read(), products.read())
-    return LoadReport(ANY_DATE, rejected=rejected, inserted=star.facts.append(facts))
+        ]
+        rejected, *_ = run_together(spark, steps)
+        facts = smart_facts(rows, stores.read(), products.read())
+        inserted = star.facts.append(new_rows(facts, keys_to_avoid(star.facts, rows)))
+    return LoadReport(ANY_DATE, rejected=rejected, inserted=inserted)

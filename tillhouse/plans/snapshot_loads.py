@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.snapshot import snapshot_rows, snapshot_star
 from tillhouse.plans.runs import Source
-from tillhouse.runtime import checkpointed, run_together
+from tillhouse.runtime import run_together
 from tillhouse.schemas import PROCESSED_SALES
 from tillhouse.sources.catalog import ensure_database, register_table
 from tillhouse.sources.csv_files import read_typed_csv
 from tillhouse.sources.rejects import set_aside
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.stars import SNAPSHOT_STAR, StoredStar
 from tillhouse.sources.tables import StoredTable
 from tillhouse.sources.targets import PROCESSED_FILE
@@ -54,10 +55,11 @@ def rebuild_snapshot(
     A path names the target of a file load, or any comma-separated files with a header. With
     `catalog`, the five tables can afterwards be queried by name in that database.
     """
-    rows, unusable = snapshot_rows(checkpointed(_processed_rows(spark, source)))
-    star = StoredStar.ensure(spark, target, SNAPSHOT_STAR)
-    rejected = set_aside(unusable, star.path, "snapshot")
-    loaded = replace_snapshot(star, rows)
+    with materialized(_processed_rows(spark, source)) as sales:
+        rows, unusable = snapshot_rows(sales)
+        star = StoredStar.ensure(spark, target, SNAPSHOT_STAR)
+        steps = [partial(replace_snapshot, star, rows), partial(set_aside, unusable, star.path, "snapshot")]
+        loaded, rejected = run_together(spark, steps)
     if catalog is not None:
         register_snapshot(star, catalog)
     return {**loaded, "rejected": rejected}

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -28,15 +29,18 @@ from tillhouse.operators.cursors import (
     resume_date,
 )
 from tillhouse.operators.dimensions import Dimension, new_members
-from tillhouse.operators.filters import Split, filter_date_range
+from tillhouse.operators.filters import Split, drop_invalid_rows, filter_date_range
+from tillhouse.operators.joins import join_one_to_one
 from tillhouse.operators.merging import new_rows, union_by_name
-from tillhouse.operators.star import DIMENSIONS, attach_surrogate_keys, dates_with_facts, star_rows
+from tillhouse.operators.star import DIMENSIONS, attach_surrogate_keys, dates_with_facts, star_rows, with_star_values
 from tillhouse.periods import ANY_DATE, DateRange
 from tillhouse.plans.runs import LoadReport, Source, catch_up, operational_rows
 from tillhouse.runtime import checkpointed, run_together
 from tillhouse.sources.rejects import set_aside
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.stars import StoredStar
 from tillhouse.sources.tables import StoredTable
+from tillhouse.sources.targets import keys_to_avoid, stored_versions
 
 # The name under which the rejects of a load without a date range are kept.
 WHOLE_TABLE = "whole_table"
@@ -44,9 +48,11 @@ WHOLE_TABLE = "whole_table"
 _log = logging.getLogger(__name__)
 
 
-def prepare_batch(sales: DataFrame) -> Split:
+@contextmanager
+def prepared_batch(sales: DataFrame) -> Iterator[Split]:
     """Read operational rows once, so that dimensions and facts are made from the very same rows."""
-    return star_rows(checkpointed(sales))
+    with materialized(with_star_values(sales)) as rows:
+        yield drop_invalid_rows(rows)
 
 
 def _ids_used_by_facts(facts: StoredTable) -> dict[str, int | None]:
@@ -68,8 +74,7 @@ def extend_dimension(
     return table.append(new_members(rows, table.read(), dimension, reserved_through=reserved_through))
 
 
-def merge_batch(star: StoredStar, batch: Split, load: str) -> LoadReport:
-    """Store a prepared batch's unseen members and unseen facts, and its rejects under the name `load`."""
+def _merge_batch(star: StoredStar, batch: Split, load: str) -> LoadReport:
     rows, spark = batch.passed, star.spark
     rejected, arriving = run_together(
         spark, [partial(set_aside, batch.rejected, star.path, load), partial(star.facts.rows_per_partition, rows)]
@@ -78,20 +83,25 @@ def merge_batch(star: StoredStar, batch: Split, load: str) -> LoadReport:
     if arriving:
         used = _ids_used_by_facts(star.facts)
         run_together(spark, (partial(extend_dimension, star.tables[d.name], rows, d, used[d.id]) for d in DIMENSIONS))
-        unseen = new_rows(rows, star.facts.read(arriving))
-        inserted = star.facts.append(attach_surrogate_keys(unseen, star.read()))
+        facts = attach_surrogate_keys(rows, star.read())
+        inserted = star.facts.append(new_rows(facts, keys_to_avoid(star.facts, rows, arriving)))
     return LoadReport(ANY_DATE, extracted=rejected + sum(arriving.values()), rejected=rejected, inserted=inserted)
 
 
+def merge_sales(star: StoredStar, sales: DataFrame, load: str = WHOLE_TABLE) -> LoadReport:
+    """Store the unseen members and facts of operational rows, and their rejects under the name `load`."""
+    with prepared_batch(sales) as batch:
+        return _merge_batch(star, batch, load)
+
+
 def _merge_period(star: StoredStar, sales: DataFrame, period: DateRange) -> LoadReport:
-    batch = prepare_batch(filter_date_range(sales, period))
-    return replace(merge_batch(star, batch, str(period)), period=period)
+    return replace(merge_sales(star, filter_date_range(sales, period), str(period)), period=period)
 
 
 def merge_table_into_star(spark: SparkSession, source: Source, target: str) -> LoadReport:
     """Merge the whole operational table into the star."""
-    batch = prepare_batch(operational_rows(spark, source))
-    return merge_batch(StoredStar.ensure(spark, target), batch, WHOLE_TABLE)
+    sales = operational_rows(spark, source)
+    return merge_sales(StoredStar.ensure(spark, target), sales)
 
 
 def backfill_star_bulk(
@@ -128,10 +138,9 @@ def catch_up_star(
 
 def _tally(batch: Split, facts: StoredTable) -> DataFrame:
     """A batch's lines and amounts by day and by what a merge does with them."""
-    stored = facts.read(facts.rows_per_partition(batch.passed))
-    known = stored.select("transaction_id", F.lit("already_stored").alias("outcome"))
+    known = stored_versions(facts, batch.passed).select("transaction_id", F.lit("already_stored").alias("outcome"))
     lines = union_by_name(
-        batch.passed.join(known, "transaction_id", "left").fillna("inserted", ["outcome"]),
+        join_one_to_one(batch.passed, known, ["transaction_id"], "left").fillna("inserted", ["outcome"]),
         batch.rejected.withColumn("outcome", F.lit("rejected")),
     )
     return lines.groupBy(F.col("transaction_date").alias("load_date"), "outcome").agg(
@@ -143,9 +152,9 @@ def _merge_or_halve(spark: SparkSession, sales: DataFrame, target: str, period:
     """Merge `period` in one pass and yield its tally; after an error, try each half on its own."""
     star = StoredStar.ensure(spark, target)
     try:
-        batch = prepare_batch(filter_date_range(sales, period))
-        tally = checkpointed(_tally(batch, star.facts))
-        merge_batch(star, batch, str(period))
+        with prepared_batch(filter_date_range(sales, period)) as batch:
+            tally = checkpointed(_tally(batch, star.facts))
+            _merge_batch(star, batch, str(period))
     except (PySparkException, Py4JJavaError, OSError):
         _log.exception("merging %s into %s failed", period, target)
     else:

@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import line_value, sales_figures
-from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, as_operational
+from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, as_operational, settle_lines
 from tillhouse.periods import DateRange
-from tillhouse.plans.runs import LoadReport, Source, latest_lines, operational_rows, raw_lines, set_aside_unkeyed
-from tillhouse.runtime import checkpointed
+from tillhouse.plans.runs import LoadReport, Source, operational_rows, raw_lines, settled_batch
 from tillhouse.schemas import DATE, SALES_FIGURE_TYPES, TEXT, declare
 from tillhouse.sources.tables import Layout, StoredTable
-from tillhouse.sources.targets import OPERATIONAL_TABLE, rows_near, sale_day, upsert_into
+from tillhouse.sources.targets import OPERATIONAL_TABLE, sale_day, stored_versions, upsert_into
 
 LOCATION_SUMMARY = Layout(
     declare(transaction_date=DATE, store_location=TEXT, **SALES_FIGURE_TYPES),
@@ -65,14 +64,12 @@ def backfill_table_and_summary(
     """
     period, raw = DateRange.parse(start, end), raw_lines(spark, source)
     table, figures = StoredTable(spark, target, OPERATIONAL_TABLE), StoredTable(spark, summary, LOCATION_SUMMARY)
-    rejected = set_aside_unkeyed(raw, period, rules, table.path)
-    batch = checkpointed(as_operational(latest_lines(raw, period, rules)))
-    replaced = rows_near(table, table.rows_per_partition(batch)).join(batch, "transaction_id", "left_semi")
-    affected = days_of(batch.select(sale_day()).union(replaced.select(sale_day())))
-    stale_days = list({*affected, *figures.notes.get("stale_days", [])})
-    if not stale_days:
-        return LoadReport(period, rejected=rejected, inserted=0, updated=0)
-    figures.annotate(stale_days=stale_days)
-    changes = upsert_into(table, batch)
-    refresh_days(figures, table.read(), stale_days, stale_days=[])
+    with settled_batch(settle_lines(raw, period, rules), table.path, period) as (sales, rejected):
+        affected = days_of(sales.select(sale_day()).union(stored_versions(table, sales).select(sale_day())))
+        stale_days = list({*affected, *figures.notes.get("stale_days", [])})
+        if stale_days:
+            figures.annotate(stale_days=stale_days)
+        changes = upsert_into(table, as_operational(sales))
+    if stale_days:
+        refresh_days(figures, table.read(), stale_days, stale_days=[])
     return LoadReport(period, rejected=rejected, **changes._asdict())

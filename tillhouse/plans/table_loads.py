@@ -8,38 +8,31 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.ids import id_day
 from tillhouse.functions.numbers import line_value, sum_money
-from tillhouse.operators.cleaning import (
-    DEFAULT_RULES,
-    CleaningRules,
-    as_operational,
-    keyed_sales,
-    unkeyed_lines,
-)
+from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, as_operational, keyed_sales, settle_lines
 from tillhouse.operators.cursors import DAILY, DEFAULT_START, QUARTERLY, Pace, date_bounds, resume_date
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.merging import keep_first, keep_last, union_by_name
+from tillhouse.operators.merging import keep_last, union_by_name
 from tillhouse.periods import ANY_DATE, NO_DAYS, DateRange, day_literal
 from tillhouse.plans.runs import (
     LoadReport,
     Source,
     catch_up,
-    latest_lines,
-    next_lines,
+    next_export_period,
     raw_lines,
     set_aside_landing,
-    set_aside_unkeyed,
+    settled_batch,
 )
 from tillhouse.runtime import checkpointed
 from tillhouse.sources.landing import LANDING_ORDER, read_lines, scan_lines
-from tillhouse.sources.rejects import set_aside
 from tillhouse.sources.tables import StoredTable
-from tillhouse.sources.targets import OPERATIONAL_TABLE, insert_absent_into, upsert_into
+from tillhouse.sources.targets import OPERATIONAL_TABLE, insert_absent_into, stored_versions, upsert_into
 
 
 def _upsert_period(table: StoredTable, raw: DataFrame, period: DateRange, rules: CleaningRules) -> LoadReport:
-    rejected = set_aside_unkeyed(raw, period, rules, table.path)
-    changes = upsert_into(table, as_operational(latest_lines(raw, period, rules)))
+    with settled_batch(settle_lines(raw, period, rules), table.path, period) as (sales, rejected):
+        changes = upsert_into(table, as_operational(sales))
     return LoadReport(period, rejected=rejected, **changes._asdict())
 
 
@@ -67,9 +60,8 @@ def insert_new_transactions(
     """Add the first line of each unseen transaction in a date range. Stored rows never change."""
     period, raw = DateRange.parse(start, end), raw_lines(spark, source)
     table = StoredTable.ensure(spark, target, OPERATIONAL_TABLE)
-    rejected = set_aside_unkeyed(raw, period, rules, table.path)
-    batch = as_operational(keep_first(keyed_sales(raw, period, rules))).drop("row_seq")
-    return LoadReport(period, rejected=rejected, inserted=insert_absent_into(table, batch))
+    with settled_batch(settle_lines(raw, period, rules, first_wins=True), table.path, period) as (sales, rejected):
+        return LoadReport(period, rejected=rejected, inserted=insert_absent_into(table, as_operational(sales)))
 
 
 def increment_table(
@@ -86,11 +78,8 @@ def increment_table(
     """
     raw = raw_lines(spark, source)
     table = StoredTable.ensure(spark, target, OPERATIONAL_TABLE)
-    pending = next_lines(raw, resume_date(table.read(), default_start), pace, rules)
-    if pending is None:
-        return LoadReport()
-    period, lines = pending
-    return _upsert_period(table, lines, period, rules)
+    period = next_export_period(raw, resume_date(table.read(), default_start), pace, rules)
+    return LoadReport() if period is None else _upsert_period(table, raw, period, rules)
 
 
 def catch_up_table(
@@ -112,9 +101,9 @@ def load_landing_folder(
     landed = scan_lines(read_lines(spark, source))
     table = StoredTable.ensure(spark, target, OPERATIONAL_TABLE)
     report = set_aside_landing(landed, table.path)
-    unkeyed = set_aside(unkeyed_lines(landed.rows.drop("line_no"), rules=rules), table.path, "landing_lines")
-    sales = keep_last(keyed_sales(landed.rows, rules=rules, keep=LANDING_ORDER), order=LANDING_ORDER)
-    changes = upsert_into(table, as_operational(sales).drop(*LANDING_ORDER))
+    lines = settle_lines(landed.rows, rules=rules, order=LANDING_ORDER).drop(*LANDING_ORDER)
+    with settled_batch(lines, table.path, "landing_lines") as (sales, unkeyed):
+        changes = upsert_into(table, as_operational(sales))
     return replace(report, period=ANY_DATE, rejected=report.rejected + unkeyed, **changes._asdict())
 
 
@@ -139,21 +128,21 @@ def backfill_late_days(
     def on_stale_days(rows: DataFrame) -> DataFrame:
         return lookup(rows, stale_days, [day], "left_semi", small=True)
 
-    sales = keep_last(on_stale_days(keyed_sales(raw, loaded, rules))).drop("row_seq")
-    batch = checkpointed(as_operational(sales))
+    batch = checkpointed(as_operational(keep_last(on_stale_days(keyed_sales(raw, loaded, rules)))))
+    replaced = stored_versions(table, batch)
     upsert_into(table, batch)
 
-    matched = batch.join(before.select("transaction_id", F.lit(True).alias("known")), "transaction_id", "left")
     evidence = union_by_name(
         stale_days,
-        matched.select(day, F.col("known").isNotNull().alias("known")),
+        batch.select(day, F.lit(1).alias("loaded")),
+        replaced.select(id_day(F.col("transaction_id")).alias(day), F.lit(1).alias("replaced")),
         on_stale_days(before).select(day, line_value().alias("before")),
         on_stale_days(table.read()).select(day, line_value().alias("after")),
     )
     return evidence.groupBy(F.col(day).alias("sale_date")).agg(
         F.sum("late_lines").alias("late_lines"),
-        F.count_if(~F.col("known")).alias("inserted"),
-        F.count_if("known").alias("updated"),
+        (F.count("loaded") - F.count("replaced")).alias("inserted"),
+        F.count("replaced").alias("updated"),
         sum_money("before").alias("revenue_before"),
         sum_money("after").alias("revenue_after"),
     )

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.cleaning import as_operational
-from tillhouse.plans.runs import latest_lines
+from tillhouse.operators.cleaning import as_operational, latest_sales
+from tillhouse.periods import DateRange
 from tillhouse.quality import dry_runs, gaps, products, raw_export, reconciliation, uploads
 from tillhouse.queries.datasets import BACKFILL_PERIOD, read_rules, read_star, read_table
-from tillhouse.periods import DateRange
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +43,7 @@ def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions and columns that a table backfill from 10 January 2025 on would change."""
-    batch = latest_lines(read_table(spark, data_dir, "pos_export"), BACKFILL_PERIOD, read_rules(spark, data_dir))
+    batch = latest_sales(read_table(spark, data_dir, "pos_export"), BACKFILL_PERIOD, read_rules(spark, data_dir))
     return dry_runs.change_feed(read_table(spark, data_dir, "sales_data"), as_operational(batch))
 
 

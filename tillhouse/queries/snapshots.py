@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import snapshot
+from tillhouse.operators.cleaning import latest_sales
 from tillhouse.operators.star import DATES, TIMES, Star
 from tillhouse.plans import chains
-from tillhouse.plans.runs import latest_lines
 from tillhouse.plans.snapshot_loads import rebuild_snapshot, register_snapshot
 from tillhouse.queries import staging
 from tillhouse.queries.datasets import EXPORT_PERIOD, read_rules, read_table
@@ -42,7 +42,7 @@ def raw_to_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def truncate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per warehouse table after a load of the processed sales has replaced one of the export."""
     target, catalog = staging.new_warehouse(spark)
-    export = latest_lines(read_table(spark, data_dir, "pos_export"), EXPORT_PERIOD, read_rules(spark, data_dir))
+    export = latest_sales(read_table(spark, data_dir, "pos_export"), EXPORT_PERIOD, read_rules(spark, data_dir))
     for sales in (export, read_table(spark, data_dir, "processed_sales")):
         rebuild_snapshot(spark, sales, target, catalog)
     return table_sizes(row_count=_catalog_star(spark, catalog))

@@ -22,7 +22,9 @@ SELECT {MONTH} AS month_start, store_id::BIGINT AS store_id, {figures(LINE_TOTAL
 STAR_SNAPSHOT = f"WITH {counted()} {SNAPSHOT_FACTS}"
 
 RAW_TO_SNAPSHOT_REPORT = f"""
-WITH {cleaned()}, {winners(between("2025-01-01", "2025-06-30"))}, {counted("winners")} {_MONTHLY_SALES}
+WITH {cleaned()}, {winners(between("2025-01-01", "2025-06-30"))},
+read_back AS (SELECT * REPLACE (nullif(store_location, '') AS store_location) FROM winners),
+{counted("read_back")} {_MONTHLY_SALES}
 """
 
 TRUNCATE_LOAD = f"""

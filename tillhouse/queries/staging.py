@@ -33,7 +33,8 @@ def _write_noting_line_breaks(rows: DataFrame, folder: str, delimiter: str) -> b
     """Write CSV files, and tell whether a field has a line break, which a reader must be warned of."""
     text = F.concat_ws("", *(field.name for field in rows.schema if field.dataType == TEXT))
     breaks = Observation()
-    write_csv(rows.observe(breaks, F.count_if(text.contains("\n") | text.contains("\r")).alias("rows")), folder, delimiter)
+    observed = rows.observe(breaks, F.count_if(text.contains("\n") | text.contains("\r")).alias("rows"))
+    write_csv(observed, folder, delimiter)
     return breaks.get["rows"] > 0
 
 

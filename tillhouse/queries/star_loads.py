@@ -79,7 +79,7 @@ def star_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     doomed = StoredStar(spark, before.path)
     doomed.tables[FACTS] = _UnwritableTable(spark, before.facts.path, before.facts.layout)
     with suppress(_Outage):
-        star_loads.merge_batch(doomed, star_loads.prepare_batch(sales), star_loads.WHOLE_TABLE)
+        star_loads.merge_sales(doomed, sales)
     at_stop = StoredStar(spark, before.path)
     star_loads.merge_table_into_star(spark, sales, before.path)
     after = StoredStar(spark, before.path)

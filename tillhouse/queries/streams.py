@@ -61,7 +61,9 @@ def stream_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     loads.stream_into_archive(_raw_lines(spark, data_dir), target, once=True).awaitTermination()
     days = loads.read_archive(spark, target).groupBy("sale_date")
     return days.agg(
-        F.count("*").alias("line_count"), F.min("row_seq").alias("first_row_seq"), F.max("row_seq").alias("last_row_seq")
+        F.count("*").alias("line_count"),
+        F.min("row_seq").alias("first_row_seq"),
+        F.max("row_seq").alias("last_row_seq"),
     )
 
 

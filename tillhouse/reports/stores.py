@@ -23,9 +23,8 @@ def daily_trend(sales: DataFrame) -> DataFrame:
     until_next = F.date_sub(F.lead("traded_on").over(by_store.orderBy("traded_on")), 1)
     spans = traded.withColumns({"first_date": F.col("traded_on"), "last_date": F.coalesce(until_next, "traded_on")})
     quiet = F.col("sale_date") != F.col("traded_on")
-    days = date_spine(spans, "sale_date").select(
-        "store_id", "sale_date", *(F.when(quiet, 0).otherwise(F.col(name)).alias(name) for name in ("line_count", "revenue"))
-    )
+    figures = [F.when(quiet, 0).otherwise(F.col(name)).alias(name) for name in ("line_count", "revenue")]
+    days = date_spine(spans, "sale_date").select("store_id", "sale_date", *figures)
     week = by_store.orderBy("sale_date").rowsBetween(-6, 0)
     month = Window.partitionBy("store_id", month_start(F.col("sale_date"))).orderBy("sale_date")
     return days.withColumns(

@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 from uuid import uuid4
-from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +23,6 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_CHECKPOINTS: WeakSet[DataFrame] = WeakSet()
-
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the settings that the jobs are tuned for."""
@@ -55,16 +52,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor.
-
-    A frame that came from this function is returned as it is, so a step can insist on settled input
-    without copying what its caller has settled already.
-    """
-    if rows not in _CHECKPOINTS:
-        shared_folder(rows.sparkSession)
-        rows = rows.checkpoint()
-        _CHECKPOINTS.add(rows)
-    return rows
+    """Compute `rows` once into the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.columns import conform_columns, require_columns, trim_headers
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordering import running_totals
+from tillhouse.runtime import checkpointed
 from tillhouse.schemas import RAW_SALES, UPLOADED_SALES
 from tillhouse.sources.storage import Folder
 
@@ -39,6 +42,15 @@ def file_position() -> Column:
     )
 
 
+def number_file_rows(scanned: DataFrame, name: str) -> DataFrame:
+    """Count the rows of a file scan from 1, in the order of `file_position`, without shuffling them."""
+    piece = ["file_path", "file_block_start"]
+    placed = checkpointed(scanned.withColumn("_at", file_position()).select(*scanned.columns, "_at.*"))
+    pieces = placed.groupBy(*piece).agg(F.count("*").alias("size"), F.max("line").alias("last_line"))
+    counted = lookup(placed, running_totals(pieces, piece, rows_so_far="size"), piece)
+    return counted.select(*scanned.columns, F.expr("rows_so_far - (last_line - line)").alias(name))
+
+
 def _read_text_columns(spark: SparkSession, path: str, **options: object) -> DataFrame:
     """All columns as text, named by the header, which must be the same in every file."""
     Folder(spark, path).require()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import as_record
 from tillhouse.schemas import TEXT, declare
 from tillhouse.sources.tables import Layout, StoredTable
 
@@ -16,11 +17,12 @@ def _rejects_path(target: str) -> str:
 
 
 def set_aside(rejected: DataFrame, target: str, load: str) -> int:
-    """Store rows that have a `reasons` column, each whole as a JSON `record`; return their number.
+    """Store rows with their `reasons` and their JSON `record`, by default all their other columns.
 
     They replace what an earlier run of the same `load` set aside, so a rerun doubles nothing.
+    Returns their number.
     """
-    record = F.to_json(F.struct("*").dropFields("reasons"), {"ignoreNullFields": "false"})
+    record = F.col("record") if "record" in rejected.columns else as_record(rejected.drop("reasons").columns)
     rows = rejected.select(F.lit(load).alias("load"), "reasons", record.alias("record"))
     return StoredTable.ensure(rejected.sparkSession, _rejects_path(target), REJECTS).replace(rows, [load])
 

@@ -1,0 +1,23 @@
+"""Intermediate results that a job reads several times."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+
+from tillhouse.sources.storage import scratch_folder
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows`, computed once and kept as Parquet in the shared folder until the block ends.
+
+    Unlike a checkpoint, this lets each reader fetch only its own columns, and frees the space at a
+    known time, which matters for a stream. Frames derived from it are of no use after the block.
+    """
+    spark = rows.sparkSession
+    with scratch_folder(spark) as folder:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from tillhouse.runtime import new_folder
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store, reached with the session's credentials."""
@@ -60,3 +64,13 @@ class Folder:
 
     def _matches(self, pattern: str) -> list:
         return self._file_system.globStatus(self._hadoop_path(self / pattern)) or []
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A path of this block's own in the shared folder. It is the only thing that is ever removed."""
+    folder = Folder(spark, new_folder(spark, "scratch"))
+    try:
+        yield folder.path
+    finally:
+        folder._file_system.delete(folder._hadoop_path(folder.path), True)

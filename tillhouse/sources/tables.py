@@ -36,6 +36,7 @@ _NO_VALUE = "undated"
 _UNPARTITIONED = "*"
 _DATE_TEXT_LENGTH = {"month": 7, "day": 10}
 _LONGEST_LABEL = 200
+_WRITERS_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
@@ -160,13 +161,16 @@ class StoredTable:
         name = f"data/{self.version + 1:08d}-{uuid4().hex[:8]}"
         partition_by = [] if self.layout.partition is None else [_PART]
         order = [*partition_by, *nulls_last(self.layout.order)]
-        rows = enforce_schema(rows, self.layout.schema)
+        rows, written = enforce_schema(rows, self.layout.schema), Observation()
         if partition_by:
             rows = rows.withColumn(_PART, self._partition())
 
-        # Either way a large partition is written by many tasks, and small ones share a task.
-        rows = rows.repartitionByRange(*order) if self.layout.order else rows.hint("rebalance", *partition_by)
-        written = Observation()
+        # Gathering each partition's rows keeps files large; a large partition still gets many tasks.
+        if self.layout.order:
+            rows = rows.repartitionByRange(*order)
+        elif partition_by:
+            salt = F.pmod(F.xxhash64(*self.layout.key or self.layout.schema.names), F.lit(_WRITERS_PER_PARTITION))
+            rows = rows.withColumn("_salt", salt).hint("rebalance", _PART, "_salt").drop("_salt")
         rows = rows.observe(written, F.count("*").alias("rows"))
         if self.layout.order:
             rows = rows.sortWithinPartitions(*order)

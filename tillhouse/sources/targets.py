@@ -1,4 +1,8 @@
-"""The layouts of the sales targets, and the load modes applied to a stored table."""
+"""The layouts of the sales targets, and the load modes applied to a stored table.
+
+Every load mode takes a batch with one row per key and reads it several times, so a costly batch should
+be materialized first. An empty batch changes nothing.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
-from tillhouse.functions.ids import id_day
+from tillhouse.functions.ids import id_day_text
 from tillhouse.operators.columns import conform_columns
-from tillhouse.operators.joins import join_natural_keys
+from tillhouse.operators.joins import join_one_to_one, plainly_small
 from tillhouse.operators.merging import TRANSACTION_KEY, new_rows, replace_date_range, upsert
 from tillhouse.periods import DateRange
 from tillhouse.runtime import checkpointed
@@ -33,7 +37,7 @@ def transaction_layout(schema: StructType) -> Layout:
     return Layout(
         schema,
         key=TRANSACTION_KEY,
-        partition=lambda: id_day(F.col("transaction_id")),
+        partition=lambda: id_day_text(F.col("transaction_id")),
         by_calendar=True,
         key_fixes_partition=True,
     )
@@ -65,51 +69,59 @@ class Changes(NamedTuple):
     updated: int = 0
 
 
-def rows_near(table: StoredTable, partitions: Collection[str]) -> DataFrame:
-    """The stored rows that can share a key with rows belonging in `partitions`."""
-    return table.read(partitions if table.layout.key_fixes_partition else None)
+def _rows_near(table: StoredTable, batch: DataFrame, partitions: Collection[str] | None) -> DataFrame:
+    """The stored rows that can share a key with the batch, whose `partitions` may be known already."""
+    if not table.layout.key_fixes_partition:
+        return table.read()
+    return table.read(table.rows_per_partition(batch) if partitions is None else partitions)
+
+
+def stored_versions(table: StoredTable, batch: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+    """The stored rows that share a key with the batch."""
+    key = table.layout.key
+    return join_one_to_one(_rows_near(table, batch, partitions), batch.select(*key), key, "left_semi")
+
+
+def keys_to_avoid(table: StoredTable, batch: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+    """Stored keys, among them all that the batch has. For a small batch no others, so few are shuffled."""
+    key = table.layout.key
+    find = stored_versions if plainly_small(batch.select(*key)) else _rows_near
+    return find(table, batch, partitions).select(*key)
 
 
 def _overlap(table: StoredTable, batch: DataFrame) -> tuple[Changes, set[str]]:
     """Count a batch's new and known keys, and name the partitions that hold the known ones."""
-    key = table.layout.key
     arriving = table.rows_per_partition(batch)
-    if not arriving or not table.folders(arriving if table.layout.key_fixes_partition else None):
-        return Changes(sum(arriving.values())), set()
-    held = table.rows_per_partition(
-        join_natural_keys(rows_near(table, arriving), batch.select(*key), key, "left_semi")
-    )
+    held = table.rows_per_partition(stored_versions(table, batch, arriving)) if arriving else {}
     updated = sum(held.values())
     return Changes(sum(arriving.values()) - updated, updated), set(held)
 
 
 def upsert_into(table: StoredTable, batch: DataFrame) -> Changes:
-    """Upsert a batch that has one row per key. An empty batch changes nothing.
-
-    Only partitions that hold one of its keys are rewritten; its other rows are appended.
-    """
-    batch = conform_columns(checkpointed(batch), table.layout.schema)
+    """Upsert a batch. Only partitions that hold one of its keys are rewritten; the rest is appended."""
+    batch = conform_columns(batch, table.layout.schema)
     changes, touched = _overlap(table, batch)
     if any(changes):
         table.replace(upsert(table.read(touched), batch, table.layout.key), touched)
     return changes
 
 
-def upsert_newer_into(table: StoredTable, batch: DataFrame, version: str = "row_seq") -> Changes:
+def upsert_newer_into(table: StoredTable, batch: DataFrame, version: str = "row_seq") -> None:
     """Upsert the rows whose `version` beats the stored one, so batches may repeat or swap places."""
     key = table.layout.key
-    batch = conform_columns(checkpointed(batch), table.layout.schema)
-    stored = rows_near(table, table.rows_per_partition(batch)).select(*key, F.col(version).alias("_stored"))
-    compared = join_natural_keys(batch, stored.dropna(subset=["_stored"]), key, "left")
-    return upsert_into(table, compared.where(F.col("_stored").isNull() | (F.col(version) > F.col("_stored"))))
+    stored = stored_versions(table, batch).select(*key, F.col(version).alias("_stored")).dropna(subset=["_stored"])
+    outdated = checkpointed(
+        join_one_to_one(stored, batch.select(*key, version), key, "inner").where(f"_stored >= {version}")
+    )
+    upsert_into(table, batch if outdated.isEmpty() else new_rows(batch, outdated, key))
 
 
 def replace_range_in(table: StoredTable, batch: DataFrame, period: DateRange) -> Changes:
-    """Replace all that a date-partitioned table holds for `period` by a batch with one row per key.
+    """Replace all that a date-partitioned table holds for `period` by a batch.
 
-    An empty batch changes nothing: it is far more often a failed extract than a closed business.
+    An empty batch clears nothing: it is far more often a failed extract than a closed business.
     """
-    batch = conform_columns(checkpointed(batch), table.layout.schema)
+    batch = conform_columns(batch, table.layout.schema)
     changes, touched = _overlap(table, batch)
     if any(changes):
         touched |= table.partitions_for(period)
@@ -117,12 +129,6 @@ def replace_range_in(table: StoredTable, batch: DataFrame, period: DateRange) ->
     return changes
 
 
-def unstored_rows(table: StoredTable, batch: DataFrame) -> DataFrame:
-    """The batch rows whose key the table lacks. The batch is read once to find where to look."""
-    partitions = table.rows_per_partition(batch) if table.layout.key_fixes_partition else ()
-    return new_rows(batch, rows_near(table, partitions), table.layout.key)
-
-
 def insert_absent_into(table: StoredTable, batch: DataFrame) -> int:
-    """Append the rows of unseen keys, from a batch with one row per key; return their number."""
-    return table.append(unstored_rows(table, checkpointed(batch)))
+    """Append the rows whose key the table lacks, and return their number."""
+    return table.append(new_rows(batch, keys_to_avoid(table, batch), table.layout.key))

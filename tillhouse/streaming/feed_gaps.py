@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.ids import normalize_id
 from tillhouse.operators.columns import select_once
-from tillhouse.runtime import checkpointed
 from tillhouse.schemas import LONG, MOMENT, TEXT, declare
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import Layout, StoredTable
 from tillhouse.streaming.runs import start_batches
 
@@ -70,9 +70,9 @@ def update_feed_gaps(lines: DataFrame, batch_id: int, target: str) -> None:
     gaps = StoredTable(spark, target, FEED_GAPS)
     days = StoredTable.ensure(spark, f"{target}/store_days", _STORE_DAYS)
     if batch_id > days.notes.get("batch_id", -1):
-        arrived = checkpointed(store_days(lines))
-        touched = days.rows_per_partition(arrived)
-        days.replace(_per_store_day(days.read(touched).unionByName(arrived)), touched, batch_id=batch_id)
+        with materialized(store_days(lines)) as arrived:
+            touched = days.rows_per_partition(arrived)
+            days.replace(_per_store_day(days.read(touched).unionByName(arrived)), touched, batch_id=batch_id)
     if batch_id > gaps.notes.get("batch_id", -1):
         gaps.replace(silences(days.read()), batch_id=batch_id)
 

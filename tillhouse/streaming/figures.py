@@ -14,8 +14,8 @@ from tillhouse.functions.times import duration_hour, moment
 from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, keyed_sales
 from tillhouse.operators.merging import keep_last
 from tillhouse.plans.summaries import days_of, refresh_days
-from tillhouse.runtime import checkpointed
 from tillhouse.schemas import DATE, INT, LONG, MOMENT, MONEY, SALES_FIGURE_TYPES, TEXT, declare
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import Layout, StoredTable
 from tillhouse.sources.targets import sale_day, transaction_layout, upsert_into, upsert_newer_into
 from tillhouse.streaming.runs import start_batches
@@ -55,7 +55,8 @@ def hourly_figures(sales: DataFrame) -> DataFrame:
 
 def store_hourly_figures(changed: DataFrame, _batch_id: int, target: str) -> None:
     """Overwrite the hours whose figures changed. They are totals, so a replay adds nothing."""
-    upsert_into(StoredTable(changed.sparkSession, target, HOURLY_FIGURES), changed)
+    with materialized(changed) as hours:
+        upsert_into(StoredTable(changed.sparkSession, target, HOURLY_FIGURES), hours)
 
 
 def stream_hourly_figures(sales: DataFrame, target: str, once: bool = False) -> StreamingQuery:
@@ -73,10 +74,10 @@ def recount_days(lines: DataFrame, _batch_id: int, target: str, rules: CleaningR
     totals = StoredTable(spark, target, CATEGORY_TOTALS)
     counted = StoredTable.ensure(spark, f"{target}/counted_lines", _COUNTED_LINES)
     sales = keyed_sales(lines, rules=replace(rules, locations={}))
-    latest = checkpointed(keep_last(sales.select(*_COUNTED_LINES.schema.names)))
-    if days := days_of(latest):
-        upsert_newer_into(counted, latest)
-        refresh_days(totals, counted.read(counted.partitions_for(days)), days)
+    with materialized(keep_last(sales.select(*_COUNTED_LINES.schema.names))) as latest:
+        if days := days_of(latest):
+            upsert_newer_into(counted, latest)
+            refresh_days(totals, counted.read(counted.partitions_for(days)), days)
 
 
 def stream_category_totals(

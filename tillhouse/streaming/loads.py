@@ -11,11 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, as_operational, keyed_sales, unkeyed_lines
-from tillhouse.operators.merging import keep_last
-from tillhouse.plans.star_loads import merge_batch, prepare_batch
+from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, as_operational, settle_lines
+from tillhouse.plans.runs import settled_batch
+from tillhouse.plans.star_loads import merge_sales
 from tillhouse.schemas import DATE, RAW_EXPORT, RAW_SALES, SALES_FIELDS, vary
-from tillhouse.sources.rejects import set_aside
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.stars import StoredStar
 from tillhouse.sources.tables import Layout, StoredTable
 from tillhouse.sources.targets import OPERATIONAL_TABLE, insert_absent_into, upsert_newer_into
@@ -29,8 +29,8 @@ DISTINCT_LINES = Layout(
 def upsert_lines(lines: DataFrame, batch_id: int, target: str, rules: CleaningRules = DEFAULT_RULES) -> None:
     """Clean raw lines and upsert those that are later, by `row_seq`, than what the table holds."""
     table = StoredTable(lines.sparkSession, target, OPERATIONAL_TABLE)
-    set_aside(unkeyed_lines(lines, rules=rules), target, f"batch_{batch_id}")
-    upsert_newer_into(table, as_operational(keep_last(keyed_sales(lines, rules=rules))))
+    with settled_batch(settle_lines(lines, rules=rules), target, f"batch_{batch_id}") as (sales, _):
+        upsert_newer_into(table, as_operational(sales, keep=["row_seq"]))
 
 
 def stream_into_table(
@@ -41,21 +41,22 @@ def stream_into_table(
     return start_batches(lines, partial(upsert_lines, target=target, rules=rules), target, once)
 
 
-def merge_sales(sales: DataFrame, batch_id: int, target: str) -> None:
+def merge_into_star(sales: DataFrame, batch_id: int, target: str) -> None:
     """Merge operational rows into the star."""
-    merge_batch(StoredStar(sales.sparkSession, target), prepare_batch(sales), f"batch_{batch_id}")
+    merge_sales(StoredStar(sales.sparkSession, target), sales, f"batch_{batch_id}")
 
 
 def stream_into_star(sales: DataFrame, target: str, once: bool = False) -> StreamingQuery:
     """Keep the star current from operational rows; a member keeps its id from batch to batch."""
     StoredStar.ensure(sales.sparkSession, target)
-    return start_batches(sales, partial(merge_sales, target=target), target, once)
+    return start_batches(sales, partial(merge_into_star, target=target), target, once)
 
 
 def pass_new_lines(lines: DataFrame, _batch_id: int, target: str) -> None:
     """Append the lines not seen before. The stored lines are themselves the memory of what was seen."""
     table = StoredTable(lines.sparkSession, target, DISTINCT_LINES)
-    insert_absent_into(table, lines.select(*SALES_FIELDS).distinct())
+    with materialized(lines.select(*SALES_FIELDS).distinct()) as distinct_lines:
+        insert_absent_into(table, distinct_lines)
 
 
 def stream_distinct_lines(lines: DataFrame, target: str, once: bool = False) -> StreamingQuery:

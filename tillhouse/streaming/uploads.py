@@ -25,6 +25,7 @@ from tillhouse.quality.uploads import UPLOAD_CHECKS, UPLOAD_KEY, check_uploads,
 from tillhouse.runtime import checkpointed
 from tillhouse.schemas import LONG, MOMENT, TEXT, UPLOADED_SALES, declare, vary
 from tillhouse.sources.csv_files import read_upload
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.stars import SNAPSHOT_STAR, StoredStar
 from tillhouse.sources.tables import Layout, StoredTable
 from tillhouse.sources.targets import upsert_into
@@ -79,7 +80,8 @@ def take_uploads(files: DataFrame, _batch_id: int, target: str, catalog: str | N
     wanted = None if latest is None else [latest.folder, latest.row_count]
     if wanted != star.facts.notes.get("upload"):
         rows = empty_frame(spark, UPLOADED_SALES) if latest is None else read_upload(spark, latest.folder)
-        replace_snapshot(star, checkpointed(strictly_typed(rows)), upload=wanted)
+        with materialized(strictly_typed(rows)) as sales:
+            replace_snapshot(star, sales, upload=wanted)
     if catalog is not None:
         register_snapshot(star, catalog)
 
