@@ -18,10 +18,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tillhouse.queries.datasets import TABLES, table_path
 from tillhouse.schemas import PRODUCT_TEXTS, SALES_FIELDS
 
-ONE_LINE_TEXTS = ["", " ", " padded ", 'say "hi"', '"', "a,b;c", "back\\slash\\", "#hash", "NULL", "🎁", "￿"]
-AWKWARD_TEXTS = [*ONE_LINE_TEXTS, "two\nlines", "dos\r\nline", "lone\rreturn", "nul\0byte", "﻿mark", "tab\t"]
+ONE_LINE_TEXTS = ["", " ", " padded ", 'say "hi"', '"', "a,b;c", "back\\slash\\", "#hash", "NULL", "🎁", "\uffff"]
+AWKWARD_TEXTS = [*ONE_LINE_TEXTS, "two\nlines", "dos\r\nline", "lone\rreturn", "nul\0byte", "\ufeffmark", "tab\t"]
 
-LOCATIONS = ["Quay", "quay", "Old Yard", "New Yard", "Café", "Café"]
+LOCATIONS = ["Quay", "quay", "Old Yard", "New Yard", "Café", "Cafe\u0301"]
 PRODUCTS = [
     ("Coffee", "Filter", "House Sm"),
     ("Coffee", "Filter", "House Rg"),
@@ -127,7 +127,7 @@ class _Maker:
         rows = [{"file_name": "only header", "line_no": 5, "line_text": "transaction_date"}]
         for file_name, (mark, names) in files.items():
             header = mark.join(self.pick([name, f" {name} ", f'"{name}"', f'" {name}"']) for name in names)
-            lines = [self.pick(["", "﻿"]) + header, header, "", " ", mark * (len(names) - 1)]
+            lines = [self.pick(["", "\ufeff"]) + header, header, "", " ", mark * (len(names) - 1)]
             for _ in range(50):
                 line = self.raw_line(self.day("2025-01-19", "2025-07-01"), ONE_LINE_TEXTS)
                 values = [self.csv_field(line.get(name), mark) for name in names] + ["surplus"]

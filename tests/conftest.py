@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
+from itertools import count
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from tests.awkward_tables import write_awkward_tables
+from tests.samples import Crash
+from tillhouse.operators.joins import BROADCAST_SETTING
 from tillhouse.runtime import CHECKPOINT_SETTING, build_session
+from tillhouse.sources.tables import StoredTable
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +39,27 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return f"{data_root}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["large_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    """In turn, a data folder large enough for estimates to be off, and one full of awkward rows."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def target(tmp_path) -> str:
     """A path at which nothing exists yet."""
@@ -53,3 +81,36 @@ def setting(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_tasks(setting) -> None:
+    """Keep small shuffles spread over many tasks, as large ones would be."""
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def nothing_is_small(setting) -> None:
+    """Make every join take the path for tables that are too large to broadcast."""
+    setting(BROADCAST_SETTING, -1)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def crash_at(monkeypatch):
+    """Within the block, kill the job just before it publishes to the table whose path ends as given."""
+
+    @contextmanager
+    def crashing(path_end: str, after: int = 0):
+        publish, attempts = StoredTable.publish, count()
+
+        def publish_or_crash(table, *arguments, **notes):
+            if table.path.endswith(path_end) and next(attempts) >= after:
+                raise Crash(table.path)
+            publish(table, *arguments, **notes)
+
+        with monkeypatch.context() as patch, pytest.raises((Crash, StreamingQueryException), match=path_end):
+            patch.setattr(StoredTable, "publish", publish_or_crash)
+            yield
+
+    return crashing

@@ -82,6 +82,15 @@ def time_of_day(value: Column, data_type: DataType) -> Column:
     return coerce_time(value.cast("string"))
 
 
+def time_as(time: Column, data_type: DataType) -> Column:
+    """The reverse of `time_of_day`: an HH:mm:ss time in the type in which a target keeps times."""
+    if isinstance(data_type, NumericType):
+        return seconds_of_day(time)
+    if isinstance(data_type, (TimestampType, TimestampNTZType)):
+        return F.concat(F.lit("1970-01-01 "), time).cast(data_type)
+    return time
+
+
 def time_parts(time: Column) -> dict[str, Column]:
     """Hour, minute and second of an HH:mm:ss time."""
     starts = {"hour": 1, "minute": 4, "second": 7}

@@ -72,7 +72,7 @@ def settled_batch(lines: DataFrame, target: str | None, load: object) -> Iterato
     """
     with materialized(lines) as stored:
         sales, unkeyed = split_unkeyed(stored)
-        yield sales, unkeyed.count() if target is None else set_aside(unkeyed, target, str(load))
+        yield sales, set_aside(unkeyed, target, str(load))
 
 
 def set_aside_landing(landed: LandingScan, target: str) -> LoadReport:

@@ -38,9 +38,13 @@ from tillhouse.plans.runs import LoadReport, Source, catch_up, operational_rows
 from tillhouse.runtime import checkpointed, run_together
 from tillhouse.sources.rejects import set_aside
 from tillhouse.sources.scratch import materialized
-from tillhouse.sources.stars import StoredStar
+from tillhouse.sources.stars import DatabaseStar, DatabaseTable, StoredStar
 from tillhouse.sources.tables import StoredTable
-from tillhouse.sources.targets import keys_to_avoid, stored_versions
+
+AnyStar = StoredStar | DatabaseStar
+
+# The folder of a stored star, which is created if absent, or a star in a database.
+StarTarget = str | DatabaseStar
 
 # The name under which the rejects of a load without a date range are kept.
 WHOLE_TABLE = "whole_table"
@@ -55,65 +59,59 @@ def prepared_batch(sales: DataFrame) -> Iterator[Split]:
         yield drop_invalid_rows(rows)
 
 
-def _ids_used_by_facts(facts: StoredTable) -> dict[str, int | None]:
-    """The highest id of each kind in the facts that the star began with.
-
-    Those facts may point to members that were lost, and must not come to point to new ones. Facts
-    added since point to stored members only, so the table is scanned once and the answer noted.
-    """
-    if "highest_ids" not in facts.notes:
-        highest = facts.read().agg(*(F.max(dimension.id).alias(dimension.id) for dimension in DIMENSIONS))
-        facts.annotate(highest_ids=highest.first().asDict())
-    return facts.notes["highest_ids"]
+def _open(spark: SparkSession, target: StarTarget) -> AnyStar:
+    return target if isinstance(target, DatabaseStar) else StoredStar.ensure(spark, target)
 
 
 def extend_dimension(
-    table: StoredTable, rows: DataFrame, dimension: Dimension, reserved_through: int | None = None
+    table: StoredTable | DatabaseTable, rows: DataFrame, dimension: Dimension, reserved_through: int | None = None
 ) -> int:
-    """Append the members of `rows` that a stored dimension lacks, and return their number."""
+    """Append the members of `rows` that a dimension table lacks, and return their number."""
     return table.append(new_members(rows, table.read(), dimension, reserved_through=reserved_through))
 
 
-def _merge_batch(star: StoredStar, batch: Split, load: str) -> LoadReport:
-    rows, spark = batch.passed, star.spark
-    rejected, arriving = run_together(
-        spark, [partial(set_aside, batch.rejected, star.path, load), partial(star.facts.rows_per_partition, rows)]
-    )
-    inserted = 0
-    if arriving:
-        used = _ids_used_by_facts(star.facts)
-        run_together(spark, (partial(extend_dimension, star.tables[d.name], rows, d, used[d.id]) for d in DIMENSIONS))
-        facts = attach_surrogate_keys(rows, star.read())
-        inserted = star.facts.append(new_rows(facts, keys_to_avoid(star.facts, rows, arriving)))
-    return LoadReport(ANY_DATE, extracted=rejected + sum(arriving.values()), rejected=rejected, inserted=inserted)
+def _extend_dimensions(star: AnyStar, rows: DataFrame) -> None:
+    """New members avoid the ids in the facts too, or a fact whose member was lost would point to them."""
+    used = star.ids_used_by_facts()
+    run_together(star.spark, (partial(extend_dimension, star.tables[d.name], rows, d, used[d.id]) for d in DIMENSIONS))
+
+
+def _merge_batch(star: AnyStar, batch: Split, load: str) -> LoadReport:
+    rows, inserted = batch.passed, 0
+    steps = [rows.count, partial(set_aside, batch.rejected, star.path, load), partial(star.fact_ids_near, rows)]
+    usable, rejected, stored_ids = run_together(star.spark, steps)
+    if usable:
+        _extend_dimensions(star, rows)
+        inserted = star.facts.append(new_rows(attach_surrogate_keys(rows, star.read()), stored_ids))
+    return LoadReport(ANY_DATE, extracted=usable + rejected, rejected=rejected, inserted=inserted)
 
 
-def merge_sales(star: StoredStar, sales: DataFrame, load: str = WHOLE_TABLE) -> LoadReport:
+def merge_sales(star: AnyStar, sales: DataFrame, load: str = WHOLE_TABLE) -> LoadReport:
     """Store the unseen members and facts of operational rows, and their rejects under the name `load`."""
     with prepared_batch(sales) as batch:
         return _merge_batch(star, batch, load)
 
 
-def _merge_period(star: StoredStar, sales: DataFrame, period: DateRange) -> LoadReport:
+def _merge_period(star: AnyStar, sales: DataFrame, period: DateRange) -> LoadReport:
     return replace(merge_sales(star, filter_date_range(sales, period), str(period)), period=period)
 
 
-def merge_table_into_star(spark: SparkSession, source: Source, target: str) -> LoadReport:
+def merge_table_into_star(spark: SparkSession, source: Source, target: StarTarget) -> LoadReport:
     """Merge the whole operational table into the star."""
     sales = operational_rows(spark, source)
-    return merge_sales(StoredStar.ensure(spark, target), sales)
+    return merge_sales(_open(spark, target), sales)
 
 
 def backfill_star_bulk(
-    spark: SparkSession, source: Source, target: str, start: str | date, end: str | date
+    spark: SparkSession, source: Source, target: StarTarget, start: str | date, end: str | date
 ) -> LoadReport:
     """Merge a date range of the operational table into the star as one batch."""
     period, sales = DateRange.parse(start, end), operational_rows(spark, source)
-    return _merge_period(StoredStar.ensure(spark, target), sales, period)
+    return _merge_period(_open(spark, target), sales, period)
 
 
 def increment_star(
-    spark: SparkSession, source: Source, target: str, pace: Pace = DAILY, default_start: date = DEFAULT_START
+    spark: SparkSession, source: Source, target: StarTarget, pace: Pace = DAILY, default_start: date = DEFAULT_START
 ) -> LoadReport:
     """Merge the first day with usable rows after the latest day that has facts.
 
@@ -121,7 +119,7 @@ def increment_star(
     are passed over because all their rows are unusable have those rows set aside by this run.
     """
     sales = operational_rows(spark, source)
-    star = StoredStar.ensure(spark, target)
+    star = _open(spark, target)
     start = resume_date(dates_with_facts(star.read()), default_start)
     period = next_period(star_rows(sales).passed, start, pace)
     if period is None:
@@ -130,15 +128,15 @@ def increment_star(
 
 
 def catch_up_star(
-    spark: SparkSession, source: Source, target: str, pace: Pace = QUARTERLY, default_start: date = DEFAULT_START
+    spark: SparkSession, source: Source, target: StarTarget, pace: Pace = QUARTERLY, default_start: date = DEFAULT_START
 ) -> list[LoadReport]:
     """Run `increment_star` until the star has reached the end of the operational table."""
     return catch_up(lambda: increment_star(spark, source, target, pace, default_start))
 
 
-def _tally(batch: Split, facts: StoredTable) -> DataFrame:
+def _tally(batch: Split, star: AnyStar) -> DataFrame:
     """A batch's lines and amounts by day and by what a merge does with them."""
-    known = stored_versions(facts, batch.passed).select("transaction_id", F.lit("already_stored").alias("outcome"))
+    known = star.fact_ids_near(batch.passed).select("transaction_id", F.lit("already_stored").alias("outcome"))
     lines = union_by_name(
         join_one_to_one(batch.passed, known, ["transaction_id"], "left").fillna("inserted", ["outcome"]),
         batch.rejected.withColumn("outcome", F.lit("rejected")),
@@ -148,12 +146,14 @@ def _tally(batch: Split, facts: StoredTable) -> DataFrame:
     )
 
 
-def _merge_or_halve(spark: SparkSession, sales: DataFrame, target: str, period: DateRange) -> Iterator[DataFrame]:
+def _merge_or_halve(
+    spark: SparkSession, sales: DataFrame, target: StarTarget, period: DateRange
+) -> Iterator[DataFrame]:
     """Merge `period` in one pass and yield its tally; after an error, try each half on its own."""
-    star = StoredStar.ensure(spark, target)
+    star = _open(spark, target)
     try:
         with prepared_batch(filter_date_range(sales, period)) as batch:
-            tally = checkpointed(_tally(batch, star.facts))
+            tally = checkpointed(_tally(batch, star))
             _merge_batch(star, batch, str(period))
     except (PySparkException, Py4JJavaError, OSError):
         _log.exception("merging %s into %s failed", period, target)
@@ -168,7 +168,7 @@ def _merge_or_halve(spark: SparkSession, sales: DataFrame, target: str, period:
 
 
 def backfill_star_daily(
-    spark: SparkSession, source: Source, target: str, start: str | date, end: str | date
+    spark: SparkSession, source: Source, target: StarTarget, start: str | date, end: str | date
 ) -> DataFrame:
     """Merge a date range so that a failing day holds up no other, and report on every day of it.
 

@@ -7,6 +7,7 @@ from tillhouse.queries.shared_sql import (
     CLOCK,
     FACT_COLUMNS,
     LINE_TOTAL,
+    NEXT_DAY_MERGED,
     UPSERTED,
     between,
     cleaned,
@@ -32,6 +33,10 @@ SELECT {FACT_COLUMNS} FROM keyed ANTI JOIN fact_sales USING (transaction_id)
 WHERE date_id IS NOT NULL AND time_id IS NOT NULL AND store_id IS NOT NULL AND product_id IS NOT NULL
 """
 
+INCREMENT_DATABASE = table_loads_sql.INCREMENT_TABLE
+
+INCREMENT_DATABASE_STAR = f"WITH {NEXT_DAY_MERGED} FROM merged"
+
 JDBC_SCAN_DAY = "SELECT * FROM sales_data WHERE transaction_date = DATE '2024-12-20'"
 
 JDBC_SCAN_RANGE = f"SELECT * FROM sales_data WHERE {between('2024-10-01', '2025-01-31')}"

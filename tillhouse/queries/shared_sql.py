@@ -201,6 +201,13 @@ MERGED = f"""{keyed(extend=True)}, {FLAT},
 added AS (SELECT {_DESCRIBED} FROM keyed ANTI JOIN fact_sales USING (transaction_id)),
 merged AS (SELECT {_DESCRIBED} FROM flat UNION ALL SELECT * FROM added)"""
 
+# The same for the first day with usable rows after the latest day that has facts.
+NEXT_DAY_MERGED = f"""next_day AS (
+    SELECT min(transaction_date) FROM sales_data
+    WHERE transaction_time IS NOT NULL AND transaction_qty IS NOT NULL AND transaction_date >= (
+        SELECT coalesce(max(transaction_date) + 1, DATE '2025-01-01') FROM fact_sales JOIN dim_date USING (date_id))),
+{usable(condition="transaction_date = (FROM next_day)")}, {MERGED}"""
+
 
 def counted(source: str = "processed_sales") -> str:
     """The table `counted`: the rows of `source` from which a snapshot star is built."""

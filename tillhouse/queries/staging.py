@@ -129,8 +129,9 @@ def embedded_database(spark: SparkSession, data_dir: str, *tables: str) -> Itera
     try:
         database = Database(spark, url, connections=4)
         for name in tables:
-            database.ensure_table(name, TABLES[name])
-            database.append(read_table(spark, data_dir, name).orderBy("transaction_id"), name)
+            key = TABLES[name].names[:1]
+            database.ensure_table(name, TABLES[name], key)
+            database.append(read_table(spark, data_dir, name).orderBy(*key), name)
         yield database
     finally:
         # Derby reports a clean shutdown by raising an exception.

@@ -9,6 +9,7 @@ from tillhouse.queries.shared_sql import (
     LINE_TOTAL,
     MERGED,
     MONTH,
+    NEXT_DAY_MERGED,
     SALE_ORDER,
     TEXTS,
     UPSERTED,
@@ -47,14 +48,7 @@ SELECT load_date, if(count(outcome) = 0, 'empty', 'loaded') AS status, count(out
 FROM days LEFT JOIN outcomes ON transaction_date = load_date GROUP BY load_date
 """
 
-INCREMENT_STAR = f"""
-WITH next_day AS (
-    SELECT min(transaction_date) FROM sales_data
-    WHERE transaction_time IS NOT NULL AND transaction_qty IS NOT NULL AND transaction_date >= (
-        SELECT coalesce(max(transaction_date) + 1, DATE '2025-01-01') FROM fact_sales JOIN dim_date USING (date_id))),
-{usable(condition="transaction_date = (FROM next_day)")}, {MERGED}
-FROM added
-"""
+INCREMENT_STAR = f"WITH {NEXT_DAY_MERGED} FROM added"
 
 CATCH_UP_STAR = f"""
 WITH {usable(condition="transaction_date >= DATE '2025-01-01'")}, {_PLACED},

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from tillhouse.operators.columns import conform_columns, require_columns, trim_headers
 from tillhouse.operators.joins import lookup
@@ -58,7 +58,14 @@ def _read_text_columns(spark: SparkSession, path: str, **options: object) -> Dat
 
 
 def _cast_or_null(lines: DataFrame, schema: StructType) -> DataFrame:
-    return lines.select(*(F.col(field.name).try_cast(field.dataType) for field in schema))
+    """Type text columns. Tools without nullable integers write 9 as '9.0', which a plain cast refuses."""
+    columns = []
+    for field in schema:
+        text = F.col(field.name)
+        if isinstance(field.dataType, IntegralType):
+            text = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+        columns.append(text.try_cast(field.dataType).alias(field.name))
+    return lines.select(*columns)
 
 
 def read_raw_export(

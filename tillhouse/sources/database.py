@@ -8,8 +8,10 @@ from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.times import time_as, time_of_day
 from tillhouse.operators.filters import filter_date_range
 from tillhouse.operators.merging import TRANSACTION_KEY, new_rows
 from tillhouse.operators.ordering import number_rows
@@ -19,6 +21,7 @@ from tillhouse.sources.dialects import dialect_of
 
 CHUNK_ROWS = 5000
 
+_TIME = "transaction_time"
 _ROW_NUMBER = "stage_row"
 _CLASS_OPTION = "driver"
 
@@ -75,8 +78,7 @@ class Database:
 
     def append(self, rows: DataFrame, table: str, page_rows: int = CHUNK_ROWS) -> None:
         """Insert rows in pages. Each task is one transaction, which a lost executor rolls back."""
-        writer = rows.write.mode("append").options(batchsize=page_rows, numPartitions=self.connections)
-        writer.jdbc(self._url, self._dialect.quote(table), properties=self._properties)
+        self._insert(self._with_time_as_stored(rows, table), table, page_rows)
 
     def insert_absent(
         self,
@@ -110,7 +112,7 @@ class Database:
         """
         if chunk_rows is not None and chunk_rows < 1:
             raise ValueError("a chunk must hold at least one row")
-        numbered = number_rows(rows, key, _ROW_NUMBER)
+        numbered = number_rows(self._with_time_as_stored(rows, table), key, _ROW_NUMBER)
         row_count = numbered.count()
         if not row_count:
             return 0
@@ -119,7 +121,7 @@ class Database:
         with self._connection() as connection:
             _commit(connection, dialect.create_table(stage, numbered.schema, [_ROW_NUMBER, *key]))
             try:
-                self.append(numbered, stage)
+                self._insert(numbered, stage, CHUNK_ROWS)
                 for first in range(1, row_count + 1, chunk_rows):
                     chunk = f"s.{dialect.quote(_ROW_NUMBER)} BETWEEN {first} AND {first + chunk_rows - 1}"
                     _commit(connection, *dialect.upsert(table, stage, rows.columns, key, chunk))
@@ -128,9 +130,20 @@ class Database:
                 _commit(connection, f"DROP TABLE {dialect.quote(stage)}")
         return row_count
 
+    def _insert(self, rows: DataFrame, table: str, page_rows: int) -> None:
+        writer = rows.write.mode("append").options(batchsize=page_rows, numPartitions=self.connections)
+        writer.jdbc(self._url, self._dialect.quote(table), properties=self._properties)
+
+    def _with_time_as_stored(self, rows: DataFrame, table: str) -> DataFrame:
+        """Convert the time of sale to what the table keeps it as: seconds, text or a SQL TIME."""
+        if _TIME not in rows.columns:
+            return rows
+        given, stored = (frame.schema[_TIME].dataType for frame in (rows, self._read_split(table, _TIME, None, None)))
+        return rows if given == stored else rows.withColumn(_TIME, time_as(time_of_day(F.col(_TIME), given), stored))
+
     def _reader(self, **options: object) -> DataFrameReader:
-        settings = {"url": self._url, "fetchsize": CHUNK_ROWS, **self._properties, **options}
-        return self.spark.read.format("jdbc").options(**settings)
+        settings = {"url": self._url, "fetchsize": CHUNK_ROWS, "preferTimestampNTZ": True}
+        return self.spark.read.format("jdbc").options(**settings | self._properties | options)
 
     def _read_split(self, table: str, column: str, low: object, high: object) -> DataFrame:
         reader = self._reader(dbtable=self._dialect.quote(table))

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 _KEY_TEXT_TYPE = "VARCHAR(255)"
 
+# Spark hands a SQL TIME over as a timestamp, and no table here has a timestamp of any other kind.
+_STANDARD_TYPE_NAMES = {"DOUBLE": "DOUBLE PRECISION", "TIMESTAMP": "TIME", "TIMESTAMP_NTZ": "TIME"}
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -37,6 +40,7 @@ class Dialect:
         parts = {
             "table": self.quote(table),
             "stage": self.quote(stage),
+            "chunk": self.quote(f"{stage}_chunk"),
             "selection": selection,
             "columns": self._each("{0}", columns),
             "values": self._each("s.{0}", columns),
@@ -52,10 +56,9 @@ class Dialect:
     def _column(self, field: StructField, in_key: bool) -> str:
         if isinstance(field.dataType, StringType):
             kind = _KEY_TEXT_TYPE + self.key_collation if in_key else self.text_type
-        elif isinstance(field.dataType, DoubleType):
-            kind = "DOUBLE PRECISION"
         else:
             kind = field.dataType.simpleString().upper()
+            kind = _STANDARD_TYPE_NAMES.get(kind, kind)
         return f"{self.quote(field.name)} {kind}{' NOT NULL' if in_key or not field.nullable else ''}"
 
 
@@ -76,15 +79,17 @@ DIALECTS = {
         upsert_templates=(_INSERT + " ON CONFLICT ({key}) DO UPDATE SET {assignments}",),
         assignment_template="{0} = EXCLUDED.{0}",
     ),
-    # A MERGE that also inserts would scan the whole staging table for every chunk.
+    # Derby merges from whole tables only, so each chunk is copied to one within its transaction.
     "derby": Dialect(
         quote_mark='"',
         text_type="CLOB",
         key_collation="",
         upsert_templates=(
-            "MERGE INTO {table} t USING {stage} s ON {same_key} AND {selection} "
-            "WHEN MATCHED THEN UPDATE SET {assignments}",
-            _INSERT + " AND NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_key})",
+            "CREATE TABLE {chunk} AS SELECT {columns} FROM {stage} WITH NO DATA",
+            "INSERT INTO {chunk} SELECT {values} FROM {stage} s WHERE {selection}",
+            "MERGE INTO {table} t USING {chunk} s ON {same_key} WHEN MATCHED THEN UPDATE SET {assignments} "
+            "WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({values})",
+            "DROP TABLE {chunk}",
         ),
         assignment_template="{0} = s.{0}",
     ),

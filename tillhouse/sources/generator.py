@@ -36,7 +36,7 @@ def _choose(lines: DataFrame, options: DataFrame, levels: Sequence[Sequence[str]
         nodes = number_rows(nodes, path, "_node")
         tree.insert(0, nodes.drop(*path) if tree else nodes)
     roots = nodes.count()
-    if not roots:
+    if not roots and not lines.isEmpty():
         raise ValueError(f"there is no {' and '.join(levels[0])} to choose from")
     lines = lines.withColumns({"_low": F.lit(1), "_high": F.lit(roots)})
     for level, nodes in zip(levels, tree):

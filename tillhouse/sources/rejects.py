@@ -16,12 +16,14 @@ def _rejects_path(target: str) -> str:
     return f"{target}/rejected"
 
 
-def set_aside(rejected: DataFrame, target: str, load: str) -> int:
+def set_aside(rejected: DataFrame, target: str | None, load: str) -> int:
     """Store rows with their `reasons` and their JSON `record`, by default all their other columns.
 
     They replace what an earlier run of the same `load` set aside, so a rerun doubles nothing.
-    Returns their number.
+    Returns their number; without a `target` they are only counted.
     """
+    if target is None:
+        return rejected.count()
     record = F.col("record") if "record" in rejected.columns else as_record(rejected.drop("reasons").columns)
     rows = rejected.select(F.lit(load).alias("load"), "reasons", record.alias("record"))
     return StoredTable.ensure(rejected.sparkSession, _rejects_path(target), REJECTS).replace(rows, [load])

@@ -1,15 +1,20 @@
-"""Stars at rest: five stored tables in one folder."""
+"""Stars at rest: five stored tables in one folder, or five tables in a SQL database."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.functions.times import time_of_day
+from tillhouse.operators.columns import conform_columns, enforce_schema
 from tillhouse.operators.star import DIMENSIONS, Star
+from tillhouse.sources.database import Database
 from tillhouse.sources.tables import Layout, StoredTable
-from tillhouse.sources.targets import transaction_layout
+from tillhouse.sources.targets import keys_to_avoid, transaction_layout
 
 FACTS = "fact_sales"
 
@@ -73,3 +78,66 @@ class StoredStar:
     def read(self) -> Star:
         """The current rows of all five tables."""
         return Star(**{name: table.read() for name, table in self.tables.items()})
+
+    def fact_ids_near(self, rows: DataFrame) -> DataFrame:
+        """Stored transaction ids, among them all that `rows` have; only their own days are read."""
+        return keys_to_avoid(self.facts, rows)
+
+    def ids_used_by_facts(self) -> dict[str, int | None]:
+        """A bound on the ids of each kind that facts use although their dimension may lack them.
+
+        Facts that loads add point to stored members only, so the table is scanned just once.
+        """
+        if "highest_ids" not in self.facts.notes:
+            highest = self.facts.read().agg(*(F.max(dimension.id).alias(dimension.id) for dimension in DIMENSIONS))
+            self.facts.annotate(highest_ids=highest.first().asDict())
+        return self.facts.notes["highest_ids"]
+
+
+@dataclass(frozen=True)
+class DatabaseTable:
+    """One table of a star in a database, read and appended to like a stored table."""
+
+    database: Database
+    name: str
+    layout: Layout
+
+    def read(self) -> DataFrame:
+        """The rows under the declared schema, whichever types the database keeps them in."""
+        rows = self.database.read(self.name, split_by="time_id" if self.name == FACTS else self.layout.key[0])
+        time_type = schemas.types_of(rows.schema).get("transaction_time", schemas.TEXT)
+        if time_type != schemas.TEXT:
+            rows = rows.withColumn("transaction_time", time_of_day(F.col("transaction_time"), time_type))
+        return conform_columns(rows, self.layout.schema)
+
+    def append(self, rows: DataFrame) -> int:
+        """Add rows with unseen keys in a single transaction, and return their number."""
+        checked = enforce_schema(rows, self.layout.schema)
+        return self.database.upsert(checked, self.name, self.layout.key, chunk_rows=None)
+
+
+class DatabaseStar:
+    """The incremental star in a SQL database, whose five tables are created if absent.
+
+    The loads issue the ids, so nothing else may add members. They keep their rejected rows under
+    the folder `path`, if one is given.
+    """
+
+    def __init__(self, database: Database, path: str | None = None) -> None:
+        self.spark, self.path = database.spark, path
+        self.tables = {name: DatabaseTable(database, name, layout) for name, layout in INCREMENTAL_STAR.items()}
+        self.facts = self.tables[FACTS]
+        for name, layout in INCREMENTAL_STAR.items():
+            database.ensure_table(name, layout.schema, layout.key)
+
+    def read(self) -> Star:
+        """The rows of all five tables, as they are when a job runs."""
+        return Star(**{name: table.read() for name, table in self.tables.items()})
+
+    def fact_ids_near(self, rows: DataFrame) -> DataFrame:
+        """All stored transaction ids: a database table has no partitions to narrow them down by."""
+        return self.facts.read().select("transaction_id")
+
+    def ids_used_by_facts(self) -> dict[str, int | None]:
+        """The highest id of each kind that a fact uses, found by the database itself."""
+        return {dimension.id: self.facts.database.bounds(FACTS, dimension.id)[1] for dimension in DIMENSIONS}

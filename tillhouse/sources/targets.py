@@ -69,7 +69,7 @@ class Changes(NamedTuple):
     updated: int = 0
 
 
-def _rows_near(table: StoredTable, batch: DataFrame, partitions: Collection[str] | None) -> DataFrame:
+def _rows_near(table: StoredTable, batch: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
     """The stored rows that can share a key with the batch, whose `partitions` may be known already."""
     if not table.layout.key_fixes_partition:
         return table.read()
@@ -82,11 +82,11 @@ def stored_versions(table: StoredTable, batch: DataFrame, partitions: Collection
     return join_one_to_one(_rows_near(table, batch, partitions), batch.select(*key), key, "left_semi")
 
 
-def keys_to_avoid(table: StoredTable, batch: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+def keys_to_avoid(table: StoredTable, batch: DataFrame) -> DataFrame:
     """Stored keys, among them all that the batch has. For a small batch no others, so few are shuffled."""
     key = table.layout.key
     find = stored_versions if plainly_small(batch.select(*key)) else _rows_near
-    return find(table, batch, partitions).select(*key)
+    return find(table, batch).select(*key)
 
 
 def _overlap(table: StoredTable, batch: DataFrame) -> tuple[Changes, set[str]]:
