@@ -54,9 +54,9 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(params=["large_dir", "awkward_dir"])
+@pytest.fixture(params=["sample_dir", "large_dir", "awkward_dir"])
 def any_dir(request) -> str:
-    """In turn, a data folder large enough for estimates to be off, and one full of awkward rows."""
+    """In turn the sample data folder, one large enough for estimates to be off, and the awkward one."""
     return request.getfixturevalue(request.param)
 
 

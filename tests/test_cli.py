@@ -7,10 +7,10 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from tests.samples import HEADER, arrow_table, by_id, line, rows_of, write_export
+from tests.samples import HEADER, arrow_table, line, rows_of, write_export
 from tillhouse.cli import JOBS, main
 from tillhouse.plans.runs import operational_rows
-from tillhouse.plans.screening import QUARANTINE
+from tillhouse.plans.screening import PASSED_LINES, QUARANTINE
 from tillhouse.schemas import RAW_EXPORT
 from tillhouse.sources.tables import StoredTable
 from tillhouse.sources.targets import PROCESSED_FILE
@@ -70,16 +70,17 @@ def test_an_existing_processed_file_is_taken_over_and_continued(spark, run, tmp_
     assert json.loads(run("import-processed-file", source=existing, target=target)) == 1
     assert rows_of(StoredTable(spark, target, PROCESSED_FILE).read(), "transaction_qty", "store_id") == [(1, 9)]
     report = json.loads(run("increment-files", source=write_export(tmp_path), target=target))
-    assert (report["period"], report["stored"]) == ("2025-01-05_2025-01-05", 2)
+    assert (report["period"], report["inserted"]) == ("2025-01-05_2025-01-05", 1)
+    stored = StoredTable(spark, target, PROCESSED_FILE).read()
+    assert rows_of(stored, "transaction_id") == [("1_20250104",), ("7_20250105",)]
 
 
 def test_an_export_without_line_numbers_can_be_quarantined(spark, run, tmp_path, target):
-    run("quarantine-export", source=write_export(tmp_path), target=target)
-    assert by_id(StoredTable(spark, target, QUARANTINE).read(), "reasons") == {
-        None: "bad_id",
-        "3": "bad_time",
-        "4": "bad_date",
-    }
+    passed = str(tmp_path / "passed")
+    run("quarantine-export", source=write_export(tmp_path), target=target, passed=passed)
+    quarantined = rows_of(StoredTable(spark, target, QUARANTINE).read(), "row_seq", "reasons")
+    assert quarantined == [(5, "bad_time"), (6, "bad_date"), (7, "bad_id")]
+    assert rows_of(StoredTable(spark, passed, PASSED_LINES).read(), "row_seq") == list(zip([1, 2, 3, 4, 8, 9, 10]))
 
 
 def test_a_ready_made_query_is_run_by_name(spark, run, awkward_dir, target):

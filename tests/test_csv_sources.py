@@ -7,7 +7,7 @@ import pytest
 from tests.samples import EXPORT, HEADER, by_id, rows_of, write_export
 from tillhouse.operators.cleaning import latest_sales
 from tillhouse.schemas import DIM_STORE
-from tillhouse.sources.csv_files import number_file_rows, read_raw_export, read_typed_csv
+from tillhouse.sources.csv_files import count_positions, file_position, read_raw_export, read_typed_csv
 from tillhouse.sources.landing import check_files, read_lines, scan_lines
 
 
@@ -29,7 +29,7 @@ def test_the_last_line_of_the_last_file_wins_across_splits(spark, tmp_path, spli
 def test_file_rows_are_counted_through_all_files_and_splits(spark, tmp_path, split_files):
     for name, numbers in (("1.txt", range(1, 900)), ("2.txt", range(900, 1500))):
         write_export(tmp_path, "".join(f"{number}\n" for number in numbers), name)
-    numbered = number_file_rows(spark.read.text(str(tmp_path)), "position")
+    numbered = count_positions(spark.read.text(str(tmp_path)).withColumn("position", file_position()), "position")
     assert rows_of(numbered, "position", "value") == [(number, str(number)) for number in range(1, 1500)]
 
 

@@ -79,6 +79,22 @@ def test_pages_lose_no_row_and_stored_rows_are_not_appended_again(spark, databas
     assert list(by_id(stored(database), "transaction_qty").values()) == [9] + [1] * 7
 
 
+def test_rows_that_a_lost_executor_had_committed_are_not_inserted_twice(spark, database, monkeypatch):
+    insert, seen = Database._insert, set()
+
+    def insert_after_an_unreported_commit(self, rows, table, page_rows):
+        if table not in seen:
+            seen.add(table)
+            insert(self, rows.limit(2), table, page_rows)
+        insert(self, rows, table, page_rows)
+
+    monkeypatch.setattr(Database, "_insert", insert_after_an_unreported_commit)
+    database.ensure_table("sales", OPERATIONAL_SALES)
+    first, second = (sales(spark, *(sale(n, day) for n in range(5))) for day in ("2025-01-01", "2025-01-02"))
+    assert (database.insert_absent(first, "sales", "transaction_qty"), database.upsert(second, "sales")) == (5, 5)
+    assert rows_of(stored(database)) == rows_of(first.union(second))
+
+
 def test_a_range_is_filtered_by_the_database_and_fetched_in_parallel(spark, database):
     database.ensure_table("sales", OPERATIONAL_SALES)
     days = [sale(1, f"2025-01-{day:02d}", transaction_time=None if day == 9 else -1) for day in range(1, 21)]

@@ -134,5 +134,5 @@ def test_a_range_takes_nothing_but_iso_days(day):
 
 def test_halves_cover_a_range_and_a_reversed_range_is_empty():
     period = DateRange.parse("2025-01-30", "2025-02-03")
-    assert [day for half in period.halves() for day in half] == list(period)
-    assert list(DateRange(period.end, period.start)) == []
+    assert list(map(str, period.halves())) == ["2025-01-30_2025-01-31", "2025-02-01_2025-02-03"]
+    assert (period.day_count, DateRange(period.end, period.start).day_count) == (5, 0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from tests.samples import by_id, rows_of, sale, sales
 from tillhouse.runtime import shared_folder
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import GRAIN_SETTING, StoredTable
-from tillhouse.sources.targets import OPERATIONAL_TABLE, insert_absent_into, upsert_into
+from tillhouse.sources.targets import OPERATIONAL_TABLE, PROCESSED_FILE, insert_absent_into, upsert_into
 
 
 @pytest.fixture
@@ -36,9 +37,23 @@ def test_an_upsert_rewrites_only_partitions_that_hold_one_of_its_keys(spark, tab
 
 
 def test_a_stored_row_is_found_by_its_id_whatever_its_date_says(spark, table):
-    table.append(sales(spark, sale(3, "2025-03-01", transaction_date=None), sale(4, "2025-03-01", transaction_id="x")))
-    assert upsert_into(table, sales(spark, sale(3, "2025-03-01"), sale(4, "2025-04-01", transaction_id="x"))) == (0, 2)
-    assert table.read().count() == 5
+    misdated = [sale(3, "2025-03-01", transaction_date=None), sale(4, "2025-03-01", transaction_date=date(2001, 1, 1))]
+    table.append(sales(spark, *misdated, sale(5, "2025-05-01", transaction_id="x")))
+    batch = sales(spark, sale(3, "2025-03-01"), sale(4, "2025-03-01"), sale(5, "2025-04-01", transaction_id="x"))
+    assert upsert_into(table.reopened(), batch) == (0, 3)
+    assert table.reopened().read().count() == 6
+    assert list(by_id(table.reopened().read_near(["2025-02"]), "store_id")) == ["1_20250201", "x"]
+
+
+def test_a_date_range_and_the_latest_date_are_read_from_their_own_partitions(spark, table):
+    table.append(sales(spark, sale(3, "2025-03-01", transaction_date=None)))
+    assert table.read(table.partitions_between(date(2024, 1, 1), date(2025, 1, 1))).count() == 2
+    assert list(by_id(table.read_latest(), "store_id")) == ["1_20250201"]
+
+
+def test_a_table_of_another_kind_is_refused(spark, table):
+    with pytest.raises(ValueError, match="another kind"):
+        StoredTable(spark, table.path, PROCESSED_FILE)
 
 
 def test_inserting_leaves_stored_rows_alone(spark, table):

@@ -42,6 +42,8 @@ def test_daily_increments_end_where_one_backfill_does(spark, tmp_path, target):
     assert [report.period.start.day for report in reports] == [2, 4, 5]
     assert rows_of(operational_rows(spark, target)) == rows_of(operational_rows(spark, at_once))
     assert set(by_id(operational_rows(spark, target), "store_id")) == set(EXPORT_IDS[2:])
+    kept = rows_of(read_rejects(spark, target), "load", "reasons")
+    assert kept == [("2025-01-02_2025-01-02", "bad_id"), ("without_date", "bad_date")]
 
 
 def test_a_day_whose_lines_all_lack_an_id_does_not_stall_the_increment(spark, target):

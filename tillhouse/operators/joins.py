@@ -50,8 +50,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(table)
 
 
-def join_one_to_one(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join two growing tables that each have one row per key, and so no hot key.
+def join_even_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join two growing tables on a key that cannot be hot, such as a unique id or a hash of one.
 
     Spark judges a key column by its compressed size, and would broadcast millions of ids.
     """

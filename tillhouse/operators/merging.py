@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.filters import exclude_date_range
-from tillhouse.operators.joins import join_one_to_one
+from tillhouse.operators.joins import join_even_keys
 from tillhouse.periods import DateRange
 
 TRANSACTION_KEY = ("transaction_id",)
@@ -46,7 +46,7 @@ def union_by_name(*frames: DataFrame) -> DataFrame:
 
 def new_rows(batch: DataFrame, target: DataFrame, key: Sequence[str] = TRANSACTION_KEY) -> DataFrame:
     """The batch rows whose key the target does not hold. Only the target's key is read."""
-    return join_one_to_one(batch, target.select(*key), key, "left_anti")
+    return join_even_keys(batch, target.select(*key), key, "left_anti")
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str] = TRANSACTION_KEY) -> DataFrame:

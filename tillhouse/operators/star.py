@@ -13,7 +13,7 @@ from tillhouse.functions.numbers import line_total
 from tillhouse.functions.times import time_of_day, time_parts
 from tillhouse.operators.dimensions import Dimension, attach_attributes, attach_id, surplus_ids
 from tillhouse.operators.filters import Split, drop_invalid_rows
-from tillhouse.operators.joins import join_one_to_one, lookup
+from tillhouse.operators.joins import join_even_keys, lookup
 from tillhouse.schemas import PRODUCT_TEXTS
 
 DATES = Dimension(
@@ -147,7 +147,7 @@ def restate_facts(facts: DataFrame, sales: DataFrame) -> DataFrame:
         "transaction_id", F.col("transaction_qty").alias("new_qty"), line_total().alias("new_amount")
     ).dropna()
     agrees = (F.col("transaction_qty") == F.col("new_qty")) & F.col("total_amount").eqNullSafe(F.col("new_amount"))
-    compared = join_one_to_one(facts, current, ["transaction_id"], "left").withColumns(
+    compared = join_even_keys(facts, current, ["transaction_id"], "left").withColumns(
         {
             "transaction_qty": F.coalesce("new_qty", "transaction_qty"),
             "total_amount": F.coalesce("new_amount", "total_amount"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -51,9 +50,6 @@ class DateRange:
         middle = self.start + timedelta(days=self.day_count // 2)
         return DateRange(self.start, middle - ONE_DAY), DateRange(middle, self.end)
 
-    def __iter__(self) -> Iterator[date]:
-        return (self.start + timedelta(days=offset) for offset in range(self.day_count))
-
     def __str__(self) -> str:
         return f"{self.start}_{self.end}"
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,9 +23,10 @@ from tillhouse.plans.runs import (
     set_aside_landing,
     settled_batch,
 )
+from tillhouse.runtime import run_together
 from tillhouse.schemas import SALES_FIELDS
-from tillhouse.sources.csv_files import number_file_rows
-from tillhouse.sources.landing import read_lines, scan_lines
+from tillhouse.sources.csv_files import count_positions, file_position
+from tillhouse.sources.landing import scanned_folder
 from tillhouse.sources.tables import StoredTable
 from tillhouse.sources.targets import PROCESSED_FILE, RAW_ARCHIVE, SORTED_EXPORT, replace_range_in
 
@@ -32,7 +34,7 @@ from tillhouse.sources.targets import PROCESSED_FILE, RAW_ARCHIVE, SORTED_EXPORT
 def _replace_period(files: StoredTable, raw: DataFrame, period: DateRange, rules: CleaningRules) -> LoadReport:
     with settled_batch(settle_lines(raw, period, rules), files.path, period) as (sales, rejected):
         changes = replace_range_in(files, sales, period)
-    return LoadReport(period, rejected=rejected, stored=files.read().count(), **changes._asdict())
+    return LoadReport(period, rejected=rejected, **changes._asdict())
 
 
 def backfill_files(
@@ -48,7 +50,9 @@ def backfill_files(
     The target is created if absent, and keeps one row per transaction in chronological order.
     """
     period, raw = DateRange.parse(start, end), raw_lines(spark, source)
-    return _replace_period(StoredTable.ensure(spark, target, PROCESSED_FILE), raw, period, rules)
+    files = StoredTable.ensure(spark, target, PROCESSED_FILE)
+    report = _replace_period(files, raw, period, rules)
+    return replace(report, stored=files.read().count())
 
 
 def increment_files(
@@ -57,7 +61,7 @@ def increment_files(
     """Load the export's first day after the processed file's latest; at first, its earliest day."""
     raw = raw_lines(spark, source)
     files = StoredTable.ensure(spark, target, PROCESSED_FILE)
-    period = next_export_period(raw, resume_date(files.read()), pace, rules)
+    period = next_export_period(raw, resume_date(files.read_latest()), pace, rules)
     return LoadReport() if period is None else _replace_period(files, raw, period, rules)
 
 
@@ -68,14 +72,17 @@ def increment_raw_append(
 
     The day appears in one step and itself marks the position, so a retry cannot append it twice.
     """
-    landed = scan_lines(read_lines(spark, source))
-    archive = StoredTable.ensure(spark, target, RAW_ARCHIVE)
-    report = set_aside_landing(landed, archive.path)
-    dated = select_once(landed.rows, {"transaction_date": rules.day()})
-    period = next_period(dated, resume_date(archive.read()), pace)
-    if period is None:
-        return report
-    return replace(report, period=period, inserted=archive.append(filter_date_range(dated, period)))
+    with scanned_folder(spark, source) as landed:
+        archive = StoredTable.ensure(spark, target, RAW_ARCHIVE)
+        dated = select_once(landed.rows, {"transaction_date": rules.day()})
+        steps = [
+            partial(set_aside_landing, landed, archive.path),
+            partial(next_period, dated, resume_date(archive.read_latest()), pace),
+        ]
+        report, period = run_together(spark, steps)
+        if period is None:
+            return report
+        return replace(report, period=period, inserted=archive.append(filter_date_range(dated, period)))
 
 
 def export_sorted_csv(spark: SparkSession, source: Source, target: str) -> str:
@@ -92,5 +99,5 @@ def export_sorted_csv(spark: SparkSession, source: Source, target: str) -> str:
 
 def read_sorted_export(spark: SparkSession, target: str) -> DataFrame:
     """The current export under its declared schema, with each row's `row_position` in the files."""
-    rows = StoredTable(spark, target, SORTED_EXPORT).read()
-    return number_file_rows(rows, "row_position").select("row_position", *SALES_FIELDS)
+    rows = StoredTable(spark, target, SORTED_EXPORT).read().withColumn("row_position", file_position())
+    return count_positions(rows, "row_position").select("row_position", *SALES_FIELDS)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.cleaning import CleaningRules, keyed_sales, split_unkeyed
 from tillhouse.operators.cursors import Pace, next_period
+from tillhouse.operators.filters import filter_date_range
 from tillhouse.periods import DateRange
 from tillhouse.schemas import SALES_FIELDS
 from tillhouse.sources.csv_files import read_raw_export
@@ -58,21 +59,25 @@ def raw_lines(spark: SparkSession, source: Source) -> DataFrame:
     return source if isinstance(source, DataFrame) else read_raw_export(spark, source)
 
 
-def operational_rows(spark: SparkSession, source: Source) -> DataFrame:
-    """The sales fields of the operational table; a path names a stored table, which must exist."""
-    rows = source if isinstance(source, DataFrame) else StoredTable(spark, source, OPERATIONAL_TABLE).read()
-    return rows.select(*SALES_FIELDS)
+def operational_rows(spark: SparkSession, source: Source, period: DateRange | None = None) -> DataFrame:
+    """The sales fields of the operational table, or of one `period` of it; a path names a stored table."""
+    if isinstance(source, DataFrame):
+        rows = source
+    else:
+        table = StoredTable(spark, source, OPERATIONAL_TABLE)
+        rows = table.read(period and table.partitions_between(period.start, period.end))
+    return (rows if period is None else filter_date_range(rows, period)).select(*SALES_FIELDS)
 
 
 @contextmanager
-def settled_batch(lines: DataFrame, target: str | None, load: object) -> Iterator[tuple[DataFrame, int]]:
+def settled_batch(lines: DataFrame, target: str | None, load: str | DateRange) -> Iterator[tuple[DataFrame, int]]:
     """Compute the result of `settle_lines` once; yield its transactions and the number of other lines.
 
     Those are set aside under `target`, if there is one, before the load can change anything.
     """
     with materialized(lines) as stored:
         sales, unkeyed = split_unkeyed(stored)
-        yield sales, set_aside(unkeyed, target, str(load))
+        yield sales, set_aside(unkeyed, target, load)
 
 
 def set_aside_landing(landed: LandingScan, target: str) -> LoadReport:

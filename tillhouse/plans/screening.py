@@ -2,34 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from functools import partial
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, quarantine
 from tillhouse.operators.columns import conform_columns
 from tillhouse.operators.filters import Split, drop_invalid_rows
 from tillhouse.operators.star import UNRESOLVED, Star, attach_surrogate_keys, with_clock_times
-from tillhouse.plans.runs import Source, operational_rows, raw_lines
-from tillhouse.runtime import checkpointed
+from tillhouse.periods import ANY_DATE
+from tillhouse.plans.runs import LoadReport, Source, operational_rows, raw_lines
+from tillhouse.runtime import checkpointed, run_together
 from tillhouse.schemas import LONG, RAW_SALES, TEXT, declare, types_of
+from tillhouse.sources.csv_files import count_positions
 from tillhouse.sources.rejects import set_aside
 from tillhouse.sources.tables import Layout, StoredTable
 
-QUARANTINE = Layout(declare(["reasons"], row_seq=LONG, reasons=TEXT, **types_of(RAW_SALES)))
+PASSED_LINES = Layout(declare(["row_seq"], row_seq=LONG, **types_of(RAW_SALES)))
+QUARANTINE = Layout(declare(["row_seq", "reasons"], row_seq=LONG, reasons=TEXT, **types_of(RAW_SALES)))
 
 
 def quarantine_export(
-    spark: SparkSession, source: Source, target: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
-    """Replace the quarantine table by the lines that can never become facts; return the other lines.
+    spark: SparkSession, source: Source, target: str, passed: str, rules: CleaningRules = DEFAULT_RULES
+) -> LoadReport:
+    """Replace the table at `target` by the lines that can never become facts, and `passed` by the rest.
 
-    Quarantined lines keep their `row_seq` if the export numbers its lines.
+    Lines keep their raw text. If the export does not number them, they are counted through its files.
     """
-    passed, unusable = quarantine(conform_columns(raw_lines(spark, source), RAW_SALES, ["row_seq"]), rules)
-    if unusable.schema["row_seq"].dataType != LONG:
-        unusable = unusable.withColumn("row_seq", F.lit(None))
-    StoredTable.ensure(spark, target, QUARANTINE).replace(unusable.hint("rebalance"))
-    return passed
+    raw = conform_columns(raw_lines(spark, source), RAW_SALES, ["row_seq"])
+    if isinstance(raw.schema["row_seq"].dataType, StructType):
+        raw = count_positions(raw, "row_seq")
+    tables = StoredTable.ensure(spark, passed, PASSED_LINES), StoredTable.ensure(spark, target, QUARANTINE)
+    sound, unusable = quarantine(raw, rules)
+    writes = (partial(table.replace, rows) for table, rows in zip(tables, (sound, unusable.hint("rebalance"))))
+    written, rejected = run_together(spark, writes)
+    return LoadReport(ANY_DATE, extracted=written + rejected, rejected=rejected, written=written)
 
 
 def resolve_against_star(spark: SparkSession, source: Source, star: Star, rejects: str) -> Split:

@@ -30,7 +30,7 @@ from tillhouse.operators.cursors import (
 )
 from tillhouse.operators.dimensions import Dimension, new_members
 from tillhouse.operators.filters import Split, drop_invalid_rows, filter_date_range
-from tillhouse.operators.joins import join_one_to_one
+from tillhouse.operators.joins import join_even_keys
 from tillhouse.operators.merging import new_rows, union_by_name
 from tillhouse.operators.star import DIMENSIONS, attach_surrogate_keys, dates_with_facts, star_rows, with_star_values
 from tillhouse.periods import ANY_DATE, DateRange
@@ -106,10 +106,22 @@ def backfill_star_bulk(
     spark: SparkSession, source: Source, target: StarTarget, start: str | date, end: str | date
 ) -> LoadReport:
     """Merge a date range of the operational table into the star as one batch."""
-    period, sales = DateRange.parse(start, end), operational_rows(spark, source)
+    period = DateRange.parse(start, end)
+    sales = operational_rows(spark, source, period)
     return _merge_period(_open(spark, target), sales, period)
 
 
+def _resume_date(star: AnyStar, default: date) -> date:
+    """The day after the latest date that has facts.
+
+    Normally the newest facts have the dimension's last date, and the older ones need not be read.
+    """
+    tables = star.read()
+    recent = dates_with_facts(tables._replace(fact_sales=star.facts.read_latest()))
+    at_least, at_most = run_together(star.spark, (partial(resume_date, dates) for dates in (recent, tables.dim_date)))
+    return (at_least if at_least == at_most else resume_date(dates_with_facts(tables))) or default
+
+
 def increment_star(
     spark: SparkSession, source: Source, target: StarTarget, pace: Pace = DAILY, default_start: date = DEFAULT_START
 ) -> LoadReport:
@@ -118,9 +130,9 @@ def increment_star(
     A date that a stopped run left in the dimension without facts does not count as loaded. Days that
     are passed over because all their rows are unusable have those rows set aside by this run.
     """
-    sales = operational_rows(spark, source)
     star = _open(spark, target)
-    start = resume_date(dates_with_facts(star.read()), default_start)
+    start = _resume_date(star, default_start)
+    sales = operational_rows(spark, source, DateRange(start))
     period = next_period(star_rows(sales).passed, start, pace)
     if period is None:
         return LoadReport()
@@ -138,7 +150,7 @@ def _tally(batch: Split, star: AnyStar) -> DataFrame:
     """A batch's lines and amounts by day and by what a merge does with them."""
     known = star.fact_ids_near(batch.passed).select("transaction_id", F.lit("already_stored").alias("outcome"))
     lines = union_by_name(
-        join_one_to_one(batch.passed, known, ["transaction_id"], "left").fillna("inserted", ["outcome"]),
+        join_even_keys(batch.passed, known, ["transaction_id"], "left").fillna("inserted", ["outcome"]),
         batch.rejected.withColumn("outcome", F.lit("rejected")),
     )
     return lines.groupBy(F.col("transaction_date").alias("load_date"), "outcome").agg(
@@ -176,7 +188,8 @@ def backfill_star_daily(
     days stand alone. Each `load_date` has a `status` of 'loaded', 'empty' or 'failed', and its rows
     `extracted` split into `rejected`, `already_stored` and `inserted`.
     """
-    period, sales = DateRange.parse(start, end), operational_rows(spark, source)
+    period = DateRange.parse(start, end)
+    sales = operational_rows(spark, source, period)
     tallies = list(_merge_or_halve(spark, sales, target, period)) if period.day_count else []
     days = calendar_days(spark, period, "load_date").withColumns(
         {"outcome": F.lit("none"), "lines": F.lit(0), "amount": F.lit(0)}

@@ -33,12 +33,12 @@ def summarize(sales: DataFrame, layout: Layout) -> DataFrame:
     return sales.groupBy(*layout.key).agg(*sales_figures(line_value()))
 
 
-def refresh_days(summary: StoredTable, sales: DataFrame, days: Collection[str | None], **notes: object) -> None:
+def refresh_days(summary: StoredTable, sales: StoredTable, days: Collection[str | None], **notes: object) -> None:
     """Recompute the given days of a summary from `sales`; groups left without rows disappear."""
     stale = sale_day().isin([F.lit(day).cast("date") for day in days if day is not None])
     stale = stale | sale_day().isNull() if None in days else stale & sale_day().isNotNull()
     partitions = summary.partitions_for(days)
-    fresh = summarize(sales.where(stale), summary.layout)
+    fresh = summarize(sales.read(sales.partitions_for(days)).where(stale), summary.layout)
     summary.replace(summary.read(partitions).where(~stale).unionByName(fresh), partitions, **notes)
 
 
@@ -71,5 +71,5 @@ def backfill_table_and_summary(
             figures.annotate(stale_days=stale_days)
         changes = upsert_into(table, as_operational(sales))
     if stale_days:
-        refresh_days(figures, table.read(), stale_days, stale_days=[])
+        refresh_days(figures, table, stale_days, stale_days=[])
     return LoadReport(period, rejected=rejected, **changes._asdict())

@@ -25,7 +25,7 @@ from tillhouse.plans.runs import (
     settled_batch,
 )
 from tillhouse.runtime import checkpointed
-from tillhouse.sources.landing import LANDING_ORDER, read_lines, scan_lines
+from tillhouse.sources.landing import LANDING_ORDER, scanned_folder
 from tillhouse.sources.tables import StoredTable
 from tillhouse.sources.targets import OPERATIONAL_TABLE, insert_absent_into, stored_versions, upsert_into
 
@@ -78,7 +78,7 @@ def increment_table(
     """
     raw = raw_lines(spark, source)
     table = StoredTable.ensure(spark, target, OPERATIONAL_TABLE)
-    period = next_export_period(raw, resume_date(table.read(), default_start), pace, rules)
+    period = next_export_period(raw, resume_date(table.read_latest(), default_start), pace, rules)
     return LoadReport() if period is None else _upsert_period(table, raw, period, rules)
 
 
@@ -98,12 +98,12 @@ def load_landing_folder(
     spark: SparkSession, source: str, target: str, rules: CleaningRules = DEFAULT_RULES
 ) -> LoadReport:
     """Upsert a folder of differently laid out CSV files; later file names, then later lines, win."""
-    landed = scan_lines(read_lines(spark, source))
-    table = StoredTable.ensure(spark, target, OPERATIONAL_TABLE)
-    report = set_aside_landing(landed, table.path)
-    lines = settle_lines(landed.rows, rules=rules, order=LANDING_ORDER).drop(*LANDING_ORDER)
-    with settled_batch(lines, table.path, "landing_lines") as (sales, unkeyed):
-        changes = upsert_into(table, as_operational(sales))
+    with scanned_folder(spark, source) as landed:
+        table = StoredTable.ensure(spark, target, OPERATIONAL_TABLE)
+        report = set_aside_landing(landed, table.path)
+        lines = settle_lines(landed.rows, rules=rules, order=LANDING_ORDER).drop(*LANDING_ORDER)
+        with settled_batch(lines, table.path, "landing_lines") as (sales, unkeyed):
+            changes = upsert_into(table, as_operational(sales))
     return replace(report, period=ANY_DATE, rejected=report.rejected + unkeyed, **changes._asdict())
 
 
@@ -117,8 +117,7 @@ def backfill_late_days(
     """
     raw = raw_lines(spark, source)
     table = StoredTable(spark, target, OPERATIONAL_TABLE)
-    before, day = table.read(), "transaction_date"
-    mark = date_bounds(before).first().last_date
+    mark, day = date_bounds(table.read_latest()).first().last_date, "transaction_date"
     loaded = NO_DAYS if mark is None else DateRange(end=mark)
 
     came_later = F.col("received_at").cast("date") > day_literal(loaded.end)
@@ -129,7 +128,8 @@ def backfill_late_days(
         return lookup(rows, stale_days, [day], "left_semi", small=True)
 
     batch = checkpointed(as_operational(keep_last(on_stale_days(keyed_sales(raw, loaded, rules)))))
-    replaced = stored_versions(table, batch)
+    partitions = table.rows_per_partition(stale_days)
+    before, replaced = table.read(partitions), stored_versions(table, batch)
     upsert_into(table, batch)
 
     evidence = union_by_name(
@@ -137,7 +137,7 @@ def backfill_late_days(
         batch.select(day, F.lit(1).alias("loaded")),
         replaced.select(id_day(F.col("transaction_id")).alias(day), F.lit(1).alias("replaced")),
         on_stale_days(before).select(day, line_value().alias("before")),
-        on_stale_days(table.read()).select(day, line_value().alias("after")),
+        on_stale_days(table.read(partitions)).select(day, line_value().alias("after")),
     )
     return evidence.groupBy(F.col(day).alias("sale_date")).agg(
         F.sum("late_lines").alias("late_lines"),

@@ -9,7 +9,7 @@ from tillhouse.functions.ids import composite_id, normalize_id
 from tillhouse.functions.numbers import line_total
 from tillhouse.functions.text import list_names
 from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules
-from tillhouse.operators.joins import join_one_to_one
+from tillhouse.operators.joins import join_even_keys
 from tillhouse.operators.merging import union_by_name
 from tillhouse.periods import DateRange
 from tillhouse.schemas import SALES_FIELDS
@@ -63,7 +63,7 @@ def change_feed(table: DataFrame, batch: DataFrame) -> DataFrame:
     old = table.select(key, F.struct(*values).alias("old"))
     differing = list_names({name: ~F.col(name).eqNullSafe(F.col("old")[name]) for name in values})
     known = F.col("old").isNotNull()
-    feed = join_one_to_one(batch, old, [key], "left").select(
+    feed = join_even_keys(batch, old, [key], "left").select(
         key,
         F.when(known, "update").otherwise("insert").alias("change_kind"),
         F.when(known, differing).alias("changed_columns"),

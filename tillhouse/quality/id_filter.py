@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import join_even_keys
 from tillhouse.runtime import checkpointed
 from tillhouse.schemas import LONG, declare
 from tillhouse.sources.tables import Layout, StoredTable
@@ -42,7 +43,7 @@ def store_id_filter(facts: DataFrame, target: str) -> StoredTable:
 def screen(rows: DataFrame, id_filter: StoredTable) -> DataFrame:
     """Add `maybe_stored`, which is false only for transactions that are certainly new."""
     placed = rows.withColumn("word_no", _word_no(id_filter.notes["word_count"]))
-    matched = placed.join(id_filter.read(), "word_no", "left")
+    matched = join_even_keys(placed, id_filter.read(), ["word_no"], "left")
     return matched.select(*rows.columns, F.col("bits").bitwiseAND(_mask()).eqNullSafe(_mask()).alias("maybe_stored"))
 
 
@@ -50,6 +51,6 @@ def confirm(screened: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the exact `is_stored`, looking up in `facts` only the rows that `screen` left in doubt."""
     screened = checkpointed(screened)
     stored = facts.select("transaction_id", F.lit(True).alias("is_stored"))
-    looked_up = screened.where("maybe_stored").join(stored, "transaction_id", "left")
+    looked_up = join_even_keys(screened.where("maybe_stored"), stored, ["transaction_id"], "left")
     certainly_new = screened.where("NOT maybe_stored")
     return looked_up.unionByName(certainly_new, allowMissingColumns=True).fillna(False, ["is_stored"])

@@ -31,7 +31,7 @@ def coerce_date_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: raw lines that can never become facts, with the reasons."""
     target = new_folder(spark, "quarantine")
-    quarantine_export(spark, read_table(spark, data_dir, "pos_export"), target)
+    quarantine_export(spark, read_table(spark, data_dir, "pos_export"), target, new_folder(spark, "passed-lines"))
     return StoredTable(spark, target, QUARANTINE).read()
 
 

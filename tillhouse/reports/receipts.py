@@ -23,7 +23,7 @@ RECEIPT_SKETCHES = Layout(
     key=("transaction_date", "product_category"),
     partition=sale_day,
     by_calendar=True,
-    key_fixes_partition=True,
+    key_partition=sale_day,
 )
 
 # 2^14 registers: at most 16 KiB per sketch, and a standard error of 0.8%.

@@ -42,13 +42,13 @@ def file_position() -> Column:
     )
 
 
-def number_file_rows(scanned: DataFrame, name: str) -> DataFrame:
-    """Count the rows of a file scan from 1, in the order of `file_position`, without shuffling them."""
+def count_positions(rows: DataFrame, name: str) -> DataFrame:
+    """Turn a `file_position` column of an unfiltered scan into row numbers from 1, without a shuffle."""
     piece = ["file_path", "file_block_start"]
-    placed = checkpointed(scanned.withColumn("_at", file_position()).select(*scanned.columns, "_at.*"))
+    placed = checkpointed(rows.select("*", f"{name}.*").drop(name))
     pieces = placed.groupBy(*piece).agg(F.count("*").alias("size"), F.max("line").alias("last_line"))
     counted = lookup(placed, running_totals(pieces, piece, rows_so_far="size"), piece)
-    return counted.select(*scanned.columns, F.expr("rows_so_far - (last_line - line)").alias(name))
+    return counted.withColumn(name, F.expr("rows_so_far - (last_line - line)")).select(*rows.columns)
 
 
 def _read_text_columns(spark: SparkSession, path: str, **options: object) -> DataFrame:

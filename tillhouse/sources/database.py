@@ -7,6 +7,7 @@ from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -95,7 +96,7 @@ class Database:
         absent = checkpointed(new_rows(rows, self.read(table, split_by), key).orderBy(*key))
         row_count = absent.count()
         if row_count:
-            self.append(absent, table, page_rows)
+            self._insert_once(self._with_time_as_stored(absent, table), table, key, split_by, page_rows)
         return row_count
 
     def upsert(
@@ -121,7 +122,7 @@ class Database:
         with self._connection() as connection:
             _commit(connection, dialect.create_table(stage, numbered.schema, [_ROW_NUMBER, *key]))
             try:
-                self._insert(numbered, stage, CHUNK_ROWS)
+                self._insert_once(numbered, stage, [_ROW_NUMBER], _ROW_NUMBER, CHUNK_ROWS)
                 for first in range(1, row_count + 1, chunk_rows):
                     chunk = f"s.{dialect.quote(_ROW_NUMBER)} BETWEEN {first} AND {first + chunk_rows - 1}"
                     _commit(connection, *dialect.upsert(table, stage, rows.columns, key, chunk))
@@ -134,6 +135,17 @@ class Database:
         writer = rows.write.mode("append").options(batchsize=page_rows, numPartitions=self.connections)
         writer.jdbc(self._url, self._dialect.quote(table), properties=self._properties)
 
+    def _insert_once(self, rows: DataFrame, table: str, key: Sequence[str], split_by: str, page_rows: int) -> None:
+        """Insert settled rows, even if an executor is lost between committing and reporting success.
+
+        Its retried task then runs into its own keys, so what is still missing is inserted in a second
+        attempt. Any other error recurs in that attempt and is raised.
+        """
+        try:
+            self._insert(rows, table, page_rows)
+        except Py4JJavaError:
+            self._insert(checkpointed(new_rows(rows, self.read(table, split_by), key)), table, page_rows)
+
     def _with_time_as_stored(self, rows: DataFrame, table: str) -> DataFrame:
         """Convert the time of sale to what the table keeps it as: seconds, text or a SQL TIME."""
         if _TIME not in rows.columns:

@@ -7,6 +7,8 @@ those positions. A large file is split over many tasks like any text file.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +21,7 @@ from tillhouse.operators.merging import keep_first
 from tillhouse.runtime import checkpointed
 from tillhouse.schemas import SALES_FIELDS
 from tillhouse.sources.csv_files import file_position
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.storage import Folder
 
 LANDING_ORDER = ("file_name", "line_no")
@@ -40,15 +43,8 @@ class LandingScan(NamedTuple):
     refused: DataFrame
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The `file_name`, `line_no` and `line_text` of every line; `line_no` orders but does not count.
-
-    The folder holds either files, or subfolders `file_name=<name>` with one file each, delivered in
-    pieces. The lines are checkpointed, which fixes their positions and the set of files for the run.
-
-    Raises:
-        FileNotFoundError: If the folder is missing.
-    """
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The folder's lines. Their positions hold within one scan only, so they must be stored before use."""
     folder = Folder(spark, path)
     folder.require()
     reader = spark.read.option("lineSep", "\n")
@@ -59,7 +55,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     line = F.col("value")
     text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     columns = name.alias("file_name"), file_position().alias("line_no"), text.alias("line_text")
-    return checkpointed(reader.text(folder.path).select(*columns))
+    return reader.text(folder.path).select(*columns)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_name`, `line_no` and `line_text` of every line; `line_no` orders but does not count.
+
+    The folder holds either files, or subfolders `file_name=<name>` with one file each, delivered in
+    pieces that are taken in name order.
+
+    Raises:
+        FileNotFoundError: If the folder is missing.
+    """
+    return checkpointed(_lines(spark, path))
+
+
+@contextmanager
+def scanned_folder(spark: SparkSession, path: str) -> Iterator[LandingScan]:
+    """`scan_lines` of `read_lines` for a job that runs often: the copy of the lines goes with the block."""
+    with materialized(_lines(spark, path)) as lines:
+        yield scan_lines(lines)
 
 
 def _fields(line: Column, delimiter: Column) -> Column:

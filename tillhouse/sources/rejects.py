@@ -6,27 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import as_record
+from tillhouse.operators.filters import FAULTS
+from tillhouse.periods import DateRange
 from tillhouse.schemas import TEXT, declare
 from tillhouse.sources.tables import Layout, StoredTable
 
 REJECTS = Layout(declare(["load"], load=TEXT, reasons=TEXT, record=TEXT), partition=lambda: F.col("load"))
 
+_UNDATED_ROWS = "without_date"
+
 
 def _rejects_path(target: str) -> str:
     return f"{target}/rejected"
 
 
-def set_aside(rejected: DataFrame, target: str | None, load: str) -> int:
+def set_aside(rejected: DataFrame, target: str | None, load: str | DateRange) -> int:
     """Store rows with their `reasons` and their JSON `record`, by default all their other columns.
 
-    They replace what an earlier run of the same `load` set aside, so a rerun doubles nothing.
-    Returns their number; without a `target` they are only counted.
+    They replace what an earlier run of the same `load` set aside, so a rerun doubles nothing. Every
+    load of a date range meets the same undated rows; those are kept once, under a name of their own.
+    Returns the number of rows; without a `target` they are only counted.
     """
     if target is None:
         return rejected.count()
+    names, name = [str(load)], F.lit(str(load))
+    if isinstance(load, DateRange):
+        names.append(_UNDATED_ROWS)
+        name = F.when(F.col("reasons").contains(FAULTS["transaction_date"]), _UNDATED_ROWS).otherwise(name)
     record = F.col("record") if "record" in rejected.columns else as_record(rejected.drop("reasons").columns)
-    rows = rejected.select(F.lit(load).alias("load"), "reasons", record.alias("record"))
-    return StoredTable.ensure(rejected.sparkSession, _rejects_path(target), REJECTS).replace(rows, [load])
+    rows = rejected.select(name.alias("load"), "reasons", record.alias("record"))
+    return StoredTable.ensure(rejected.sparkSession, _rejects_path(target), REJECTS).replace(rows, names)
 
 
 def read_rejects(spark: SparkSession, target: str) -> DataFrame:

@@ -110,6 +110,10 @@ class DatabaseTable:
             rows = rows.withColumn("transaction_time", time_of_day(F.col("transaction_time"), time_type))
         return conform_columns(rows, self.layout.schema)
 
+    def read_latest(self) -> DataFrame:
+        """All rows: a database table has no partitions to narrow them down by."""
+        return self.read()
+
     def append(self, rows: DataFrame) -> int:
         """Add rows with unseen keys in a single transaction, and return their number."""
         checked = enforce_schema(rows, self.layout.schema)
@@ -135,7 +139,7 @@ class DatabaseStar:
         return Star(**{name: table.read() for name, table in self.tables.items()})
 
     def fact_ids_near(self, rows: DataFrame) -> DataFrame:
-        """All stored transaction ids: a database table has no partitions to narrow them down by."""
+        """All stored transaction ids."""
         return self.facts.read().select("transaction_id")
 
     def ids_used_by_facts(self) -> dict[str, int | None]:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -48,8 +48,8 @@ class Layout:
         partition: Builds the value by which rows are grouped into folders.
         by_calendar: Whether that value is a date to be grouped by month or by day, as
             `spark.tillhouse.partitionGrain` says when the table is created.
-        key_fixes_partition: Whether that value follows from the key alone, so that a key can be
-            looked for in a single partition.
+        key_partition: Builds, from the key alone, the value that `partition` normally has. A key is
+            then looked for only there, and in the partitions known to hold exceptions.
         order: The columns by which the files, taken in order, are sorted, nulls last.
     """
 
@@ -57,7 +57,7 @@ class Layout:
     key: tuple[str, ...] = ()
     partition: Callable[[], Column] | None = None
     by_calendar: bool = False
-    key_fixes_partition: bool = False
+    key_partition: Callable[[], Column] | None = None
     order: tuple[str, ...] = ()
     file_format: str = "parquet"
 
@@ -68,13 +68,16 @@ class Staged:
 
     folders: dict[str, str]
     row_count: int
+    with_exceptions: Collection[str] = ()
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int
     grain: str
+    columns: str
     folders: dict[str, list[str]] = field(default_factory=dict)
+    with_exceptions: list[str] = field(default_factory=list)
     notes: dict[str, object] = field(default_factory=dict)
 
 
@@ -89,6 +92,8 @@ class StoredTable:
         if latest is None:
             raise FileNotFoundError(f"there is no table at {path}")
         self._version = _Version(**json.loads(self._folder.read_text(f"versions/{latest}")))
+        if self._version.columns != layout.schema.simpleString():
+            raise ValueError(f"{path} is another kind of table, with the columns {self._version.columns}")
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
@@ -112,7 +117,7 @@ class StoredTable:
         if grain not in _DATE_TEXT_LENGTH:
             raise ValueError(f"{GRAIN_SETTING} must be month or day, not {grain!r}")
         folders = {} if adopt is None else {_UNPARTITIONED: [Folder(spark, adopt).uri()]}
-        _write_version(folder, _Version(1, grain, folders))
+        _write_version(folder, _Version(1, grain, layout.schema.simpleString(), folders))
         return cls(spark, path, layout)
 
     @classmethod
@@ -138,50 +143,71 @@ class StoredTable:
         """The current folders, in the table's order: all, or those that can hold `partitions`."""
         stored = self._version.folders
         names = [name for label in sorted(self._labels(partitions)) for name in stored[label]]
-        return [name if ":" in name else self._folder / name for name in names]
+        return [name if _is_adopted(name) else self._folder / name for name in names]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or the rows that `replace` would remove for the same `partitions`."""
         return self._read(self.folders(partitions))
 
+    def read_latest(self) -> DataFrame:
+        """The rows of the partitions that can hold the highest partition value."""
+        return self.read([max(self._version.folders.keys() - {_NO_VALUE}, default=_NO_VALUE)])
+
+    def read_near(self, key_partitions: Collection[str]) -> DataFrame:
+        """The rows that can have one of the keys that `keys_per_partition` has counted."""
+        if self.layout.key_partition is None:
+            return self.read()
+        return self.read({*key_partitions, *self._version.with_exceptions})
+
     def written_since(self, earlier: StoredTable) -> DataFrame:
         """The rows appended or rewritten since `earlier`, an older view of the same table."""
         return self._read(sorted(set(self.folders()) - set(earlier.folders())))
 
     def partitions_for(self, values: Iterable[object]) -> set[str]:
         """The partitions of some values of the layout's partition expression."""
-        return {_NO_VALUE if value is None else str(value)[: self._label_length()] for value in values}
+        return set(map(self._label, values))
+
+    def partitions_between(self, first: object, last: object) -> set[str]:
+        """The partitions in which values from `first` to `last` can be stored."""
+        low, high = self._label(first), self._label(last)
+        return {low, *(label for label in self._version.folders if low <= label <= high)}
 
     def rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
         """Count `rows` by the partition in which they belong."""
-        return dict(rows.groupBy(self._partition()).count().collect())
+        return dict(rows.groupBy(self._label_column(self.layout.partition)).count().collect())
+
+    def keys_per_partition(self, rows: DataFrame) -> dict[str, int]:
+        """Count `rows` by the partition that their key points to."""
+        return dict(rows.groupBy(self._label_column(self.layout.key_partition)).count().collect())
 
     def stage(self, rows: DataFrame) -> Staged:
         """Check `rows` against the schema and write them to a new folder, unseen by readers."""
-        name = f"data/{self.version + 1:08d}-{uuid4().hex[:8]}"
-        partition_by = [] if self.layout.partition is None else [_PART]
-        order = [*partition_by, *nulls_last(self.layout.order)]
-        rows, written = enforce_schema(rows, self.layout.schema), Observation()
+        layout, name = self.layout, f"data/{self.version + 1:08d}-{uuid4().hex[:8]}"
+        partition_by = [] if layout.partition is None else [_PART]
+        order = [*partition_by, *nulls_last(layout.order)]
+        rows, measures = enforce_schema(rows, layout.schema), [F.count("*").alias("row_count")]
         if partition_by:
-            rows = rows.withColumn(_PART, self._partition())
+            rows = rows.withColumn(_PART, self._label_column(layout.partition))
+        if layout.key_partition not in (None, layout.partition):
+            unexpected = F.nullif(F.col(_PART), self._label_column(layout.key_partition))
+            measures.append(F.collect_set(unexpected).alias("with_exceptions"))
 
         # Gathering each partition's rows keeps files large; a large partition still gets many tasks.
-        if self.layout.order:
+        if layout.order:
             rows = rows.repartitionByRange(*order)
         elif partition_by:
-            salt = F.pmod(F.xxhash64(*self.layout.key or self.layout.schema.names), F.lit(_WRITERS_PER_PARTITION))
+            salt = F.pmod(F.xxhash64(*layout.key or layout.schema.names), F.lit(_WRITERS_PER_PARTITION))
             rows = rows.withColumn("_salt", salt).hint("rebalance", _PART, "_salt").drop("_salt")
-        rows = rows.observe(written, F.count("*").alias("rows"))
-        if self.layout.order:
+        written = Observation()
+        rows = rows.observe(written, *measures)
+        if layout.order:
             rows = rows.sortWithinPartitions(*order)
-        writer = rows.write.format(self.layout.file_format).options(**self._options())
+        writer = rows.write.format(layout.file_format).options(**self._options())
         writer.partitionBy(*partition_by).save(self._folder / name)
 
-        if not partition_by:
-            return Staged({_UNPARTITIONED: name}, written.get["rows"])
         children = self._folder.names(f"{name}/{_PART}=*")
         folders = {unquote(child.removeprefix(f"{_PART}=")): f"{name}/{child}" for child in children}
-        return Staged(folders, written.get["rows"])
+        return Staged(folders if partition_by else {_UNPARTITIONED: name}, **written.get)
 
     def publish(self, staged: Staged, replacing: Collection[str] | None = None, **notes: object) -> None:
         """In one step, drop the partitions `replacing` (all, if None) and add the staged rows."""
@@ -189,7 +215,13 @@ class StoredTable:
         folders = {label: names for label, names in self._version.folders.items() if label not in dropped}
         for label, name in staged.folders.items():
             folders[label] = [*folders.get(label, []), name]
-        version = _Version(self.version + 1, self._version.grain, folders, self.notes | notes)
+        version = replace(
+            self._version,
+            number=self.version + 1,
+            folders=folders,
+            with_exceptions=sorted(set(self._version.with_exceptions) - dropped | set(staged.with_exceptions)),
+            notes=self.notes | notes,
+        )
         _write_version(self._folder, version)
         self._version = version
 
@@ -212,9 +244,8 @@ class StoredTable:
 
     def compact(self) -> int:
         """Rewrite adopted files and partitions made of several appends; return the rows moved."""
-        scattered = [
-            label for label, names in self._version.folders.items() if len(names) > 1 or ":" in names[0]
-        ]
+        stored = self._version.folders
+        scattered = [label for label, names in stored.items() if len(names) > 1 or _is_adopted(names[0])]
         return self.replace(self.read(scattered), scattered) if scattered else 0
 
     def expired_folders(self) -> list[str]:
@@ -234,11 +265,13 @@ class StoredTable:
             return stored
         return stored & {*partitions, _UNPARTITIONED} if partitions else set()
 
-    def _partition(self) -> Column:
-        if self.layout.partition is None:
+    def _label(self, value: object) -> str:
+        return _NO_VALUE if value is None else str(value)[: self._label_length()]
+
+    def _label_column(self, value: Callable[[], Column] | None) -> Column:
+        if value is None:
             return F.lit(_UNPARTITIONED)
-        label = F.substring(self.layout.partition().cast("string"), 1, self._label_length())
-        return F.coalesce(label, F.lit(_NO_VALUE))
+        return F.coalesce(F.substring(value().cast("string"), 1, self._label_length()), F.lit(_NO_VALUE))
 
     def _label_length(self) -> int:
         return _DATE_TEXT_LENGTH[self._version.grain] if self.layout.by_calendar else _LONGEST_LABEL
@@ -253,5 +286,10 @@ class StoredTable:
         return {**CSV_OPTIONS, "multiLine": "true"} if self.layout.file_format == "csv" else {}
 
 
+def _is_adopted(folder: str) -> bool:
+    """Adopted files are listed by their full address, a table's own folders by a relative name."""
+    return ":" in folder
+
+
 def _write_version(folder: Folder, version: _Version) -> None:
     folder.create_text(f"versions/{version.number:08d}.json", json.dumps(asdict(version), sort_keys=True))

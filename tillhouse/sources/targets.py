@@ -6,7 +6,9 @@ be materialized first. An empty batch changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +18,10 @@ from pyspark.sql.types import StructType
 from tillhouse import schemas
 from tillhouse.functions.ids import id_day_text
 from tillhouse.operators.columns import conform_columns
-from tillhouse.operators.joins import join_one_to_one, plainly_small
+from tillhouse.operators.joins import join_even_keys, plainly_small
 from tillhouse.operators.merging import TRANSACTION_KEY, new_rows, replace_date_range, upsert
 from tillhouse.periods import DateRange
-from tillhouse.runtime import checkpointed
+from tillhouse.runtime import run_together
 from tillhouse.sources.tables import Layout, StoredTable
 
 
@@ -28,31 +30,22 @@ def sale_day() -> Column:
     return F.col("transaction_date")
 
 
+def _day_in_id() -> Column:
+    return id_day_text(F.col("transaction_id"))
+
+
 def transaction_layout(schema: StructType) -> Layout:
-    """One row per transaction, filed under the day in its id.
+    """One row per transaction, filed under its date or, if it has no date column, the day in its id.
 
-    Unlike the date column, that day is never null and never corrected, so a load finds every stored
-    version of its transactions in the partitions of its own days.
+    The two days nearly always agree, so both a date range and a batch of ids lead to few partitions.
     """
-    return Layout(
-        schema,
-        key=TRANSACTION_KEY,
-        partition=lambda: id_day_text(F.col("transaction_id")),
-        by_calendar=True,
-        key_fixes_partition=True,
-    )
+    partition = sale_day if "transaction_date" in schema.names else _day_in_id
+    return Layout(schema, key=TRANSACTION_KEY, partition=partition, by_calendar=True, key_partition=_day_in_id)
 
 
 def chronological_csv_layout(schema: StructType) -> Layout:
     """Comma-separated files that, taken in order, list one row per transaction chronologically."""
-    return Layout(
-        schema,
-        key=TRANSACTION_KEY,
-        partition=sale_day,
-        by_calendar=True,
-        order=schemas.SALE_ORDER,
-        file_format="csv",
-    )
+    return replace(transaction_layout(schema), order=schemas.SALE_ORDER, file_format="csv")
 
 
 # A stream records in `row_seq` which line a row came from, so that an older line cannot replace it.
@@ -69,30 +62,30 @@ class Changes(NamedTuple):
     updated: int = 0
 
 
-def _rows_near(table: StoredTable, batch: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
-    """The stored rows that can share a key with the batch, whose `partitions` may be known already."""
-    if not table.layout.key_fixes_partition:
-        return table.read()
-    return table.read(table.rows_per_partition(batch) if partitions is None else partitions)
+def _among(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    return join_even_keys(stored, batch.select(*key), key, "left_semi")
+
 
+def _rows_near(table: StoredTable, batch: DataFrame) -> DataFrame:
+    return table.read_near(() if table.layout.key_partition is None else table.keys_per_partition(batch))
 
-def stored_versions(table: StoredTable, batch: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+
+def stored_versions(table: StoredTable, batch: DataFrame) -> DataFrame:
     """The stored rows that share a key with the batch."""
-    key = table.layout.key
-    return join_one_to_one(_rows_near(table, batch, partitions), batch.select(*key), key, "left_semi")
+    return _among(_rows_near(table, batch), batch, table.layout.key)
 
 
 def keys_to_avoid(table: StoredTable, batch: DataFrame) -> DataFrame:
-    """Stored keys, among them all that the batch has. For a small batch no others, so few are shuffled."""
+    """Stored keys, among them all that the batch has. A small batch narrows them before a shuffle."""
     key = table.layout.key
-    find = stored_versions if plainly_small(batch.select(*key)) else _rows_near
-    return find(table, batch).select(*key)
+    stored = _rows_near(table, batch).select(*key)
+    return _among(stored, batch, key) if plainly_small(batch.select(*key)) and not plainly_small(stored) else stored
 
 
 def _overlap(table: StoredTable, batch: DataFrame) -> tuple[Changes, set[str]]:
     """Count a batch's new and known keys, and name the partitions that hold the known ones."""
-    arriving = table.rows_per_partition(batch)
-    held = table.rows_per_partition(stored_versions(table, batch, arriving)) if arriving else {}
+    arriving = table.keys_per_partition(batch)
+    held = table.rows_per_partition(_among(table.read_near(arriving), batch, table.layout.key)) if arriving else {}
     updated = sum(held.values())
     return Changes(sum(arriving.values()) - updated, updated), set(held)
 
@@ -108,12 +101,15 @@ def upsert_into(table: StoredTable, batch: DataFrame) -> Changes:
 
 def upsert_newer_into(table: StoredTable, batch: DataFrame, version: str = "row_seq") -> None:
     """Upsert the rows whose `version` beats the stored one, so batches may repeat or swap places."""
-    key = table.layout.key
-    stored = stored_versions(table, batch).select(*key, F.col(version).alias("_stored")).dropna(subset=["_stored"])
-    outdated = checkpointed(
-        join_one_to_one(stored, batch.select(*key, version), key, "inner").where(f"_stored >= {version}")
-    )
-    upsert_into(table, batch if outdated.isEmpty() else new_rows(batch, outdated, key))
+    key, arriving = table.layout.key, table.keys_per_partition(batch)
+    stored = table.read_near(arriving).withColumnRenamed(version, "_stored")
+    known = join_even_keys(stored, batch.select(*key, version), key, "inner")
+    outdated = F.coalesce(F.col("_stored") >= F.col(version), F.lit(False))
+    counts = (partial(table.rows_per_partition, known.where(side)) for side in (~outdated, outdated))
+    touched, ignored = run_together(table.spark, counts)
+    if sum(arriving.values()) > sum(ignored.values()):
+        newer = new_rows(batch, known.where(outdated), key) if ignored else batch
+        table.replace(upsert(table.read(touched), conform_columns(newer, table.layout.schema), key), touched)
 
 
 def replace_range_in(table: StoredTable, batch: DataFrame, period: DateRange) -> Changes:
@@ -124,7 +120,7 @@ def replace_range_in(table: StoredTable, batch: DataFrame, period: DateRange) ->
     batch = conform_columns(batch, table.layout.schema)
     changes, touched = _overlap(table, batch)
     if any(changes):
-        touched |= table.partitions_for(period)
+        touched |= table.partitions_between(period.start, period.end)
         table.replace(replace_date_range(table.read(touched), batch, period, table.layout.key), touched)
     return changes
 

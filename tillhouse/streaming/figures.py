@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,12 +20,17 @@ from tillhouse.sources.tables import Layout, StoredTable
 from tillhouse.sources.targets import sale_day, transaction_layout, upsert_into, upsert_newer_into
 from tillhouse.streaming.runs import start_batches
 
+
+def _day_of_hour() -> Column:
+    return F.to_date("hour_start")
+
+
 HOURLY_FIGURES = Layout(
     declare(["hour_start"], store_id=TEXT, hour_start=MOMENT, **SALES_FIGURE_TYPES),
     key=("store_id", "hour_start"),
-    partition=lambda: F.to_date("hour_start"),
+    partition=_day_of_hour,
     by_calendar=True,
-    key_fixes_partition=True,
+    key_partition=_day_of_hour,
 )
 CATEGORY_TOTALS = Layout(
     declare(transaction_date=DATE, product_category=TEXT, **SALES_FIGURE_TYPES),
@@ -77,7 +82,7 @@ def recount_days(lines: DataFrame, _batch_id: int, target: str, rules: CleaningR
     with materialized(keep_last(sales.select(*_COUNTED_LINES.schema.names))) as latest:
         if days := days_of(latest):
             upsert_newer_into(counted, latest)
-            refresh_days(totals, counted.read(counted.partitions_for(days)), days)
+            refresh_days(totals, counted, days)
 
 
 def stream_category_totals(

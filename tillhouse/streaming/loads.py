@@ -22,7 +22,7 @@ from tillhouse.sources.targets import OPERATIONAL_TABLE, insert_absent_into, ups
 from tillhouse.streaming.runs import start, start_batches
 
 DISTINCT_LINES = Layout(
-    RAW_SALES, key=SALES_FIELDS, partition=DEFAULT_RULES.day, by_calendar=True, key_fixes_partition=True
+    RAW_SALES, key=SALES_FIELDS, partition=DEFAULT_RULES.day, by_calendar=True, key_partition=DEFAULT_RULES.day
 )
 
 
