@@ -28,12 +28,12 @@ from tillhouse.schemas import SALES_FIELDS
 from tillhouse.sources.csv_files import count_positions, file_position
 from tillhouse.sources.landing import scanned_folder
 from tillhouse.sources.tables import StoredTable
-from tillhouse.sources.targets import PROCESSED_FILE, RAW_ARCHIVE, SORTED_EXPORT, replace_range_in
+from tillhouse.sources.targets import PROCESSED_FILE, RAW_ARCHIVE, SORTED_EXPORT, upsert_into
 
 
 def _replace_period(files: StoredTable, raw: DataFrame, period: DateRange, rules: CleaningRules) -> LoadReport:
     with settled_batch(settle_lines(raw, period, rules), files.path, period) as (sales, rejected):
-        changes = replace_range_in(files, sales, period)
+        changes = upsert_into(files, sales, clearing=period)
     return LoadReport(period, rejected=rejected, **changes._asdict())
 
 

@@ -65,7 +65,7 @@ def operational_rows(spark: SparkSession, source: Source, period: DateRange | No
         rows = source
     else:
         table = StoredTable(spark, source, OPERATIONAL_TABLE)
-        rows = table.read(period and table.partitions_between(period.start, period.end))
+        rows = table.read(None if period is None else table.partitions_between(period.start, period.end))
     return (rows if period is None else filter_date_range(rows, period)).select(*SALES_FIELDS)
 
 

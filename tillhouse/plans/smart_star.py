@@ -14,7 +14,7 @@ from tillhouse.plans.star_loads import WHOLE_TABLE, extend_dimension, prepared_b
 from tillhouse.runtime import run_together
 from tillhouse.sources.rejects import set_aside
 from tillhouse.sources.stars import SMART_STAR, StoredStar
-from tillhouse.sources.targets import insert_absent_into, keys_to_avoid
+from tillhouse.sources.targets import insert_absent_into
 
 
 def load_smart_star(spark: SparkSession, source: Source, target: str, load: str = WHOLE_TABLE) -> LoadReport:
@@ -35,5 +35,5 @@ def load_smart_star(spark: SparkSession, source: Source, target: str, load: str
         ]
         rejected, *_ = run_together(spark, steps)
         facts = smart_facts(rows, stores.read(), products.read())
-        inserted = star.facts.append(new_rows(facts, keys_to_avoid(star.facts, rows)))
+        inserted = star.facts.append(new_rows(facts, star.fact_ids_near(rows)))
     return LoadReport(ANY_DATE, rejected=rejected, inserted=inserted)

@@ -76,13 +76,17 @@ def _extend_dimensions(star: AnyStar, rows: DataFrame) -> None:
     run_together(star.spark, (partial(extend_dimension, star.tables[d.name], rows, d, used[d.id]) for d in DIMENSIONS))
 
 
+def _add_rows(star: AnyStar, rows: DataFrame) -> int:
+    """Store the unseen members and then the unseen facts of prepared rows; return the number of facts."""
+    steps = [partial(_extend_dimensions, star, rows), partial(star.fact_ids_near, rows)]
+    _, stored_ids = run_together(star.spark, steps)
+    return star.facts.append(new_rows(attach_surrogate_keys(rows, star.read()), stored_ids))
+
+
 def _merge_batch(star: AnyStar, batch: Split, load: str) -> LoadReport:
-    rows, inserted = batch.passed, 0
-    steps = [rows.count, partial(set_aside, batch.rejected, star.path, load), partial(star.fact_ids_near, rows)]
-    usable, rejected, stored_ids = run_together(star.spark, steps)
-    if usable:
-        _extend_dimensions(star, rows)
-        inserted = star.facts.append(new_rows(attach_surrogate_keys(rows, star.read()), stored_ids))
+    steps = [batch.passed.count, partial(set_aside, batch.rejected, star.path, load)]
+    usable, rejected = run_together(star.spark, steps)
+    inserted = _add_rows(star, batch.passed) if usable else 0
     return LoadReport(ANY_DATE, extracted=usable + rejected, rejected=rejected, inserted=inserted)
 
 

@@ -15,7 +15,7 @@ from tillhouse.queries.datasets import EXPORT_PERIOD, read_rules, read_table
 from tillhouse.runtime import new_folder
 from tillhouse.schemas import CLEAN_SALES
 from tillhouse.sources.tables import Layout, StoredTable
-from tillhouse.sources.targets import RAW_ARCHIVE, chronological_csv_layout, replace_range_in
+from tillhouse.sources.targets import RAW_ARCHIVE, chronological_csv_layout, upsert_into
 
 _PLAIN_CSV = Layout(CLEAN_SALES, file_format="csv")
 
@@ -81,7 +81,7 @@ def replace_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     files = StoredTable.create(spark, new_folder(spark, "csv"), chronological_csv_layout(CLEAN_SALES))
     files.replace(read_table(spark, data_dir, "processed_sales"))
     batch = with_clock_times(filter_date_range(read_table(spark, data_dir, "sales_data"), january))
-    replace_range_in(files, batch, january)
+    upsert_into(files, batch, clearing=january)
     return files.read()
 
 

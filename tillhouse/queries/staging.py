@@ -18,7 +18,7 @@ from tillhouse.quality.uploads import UPLOAD_KEY
 from tillhouse.queries.datasets import TABLES, read_table, table_path
 from tillhouse.runtime import new_folder
 from tillhouse.schemas import SALES_FIELDS, TEXT
-from tillhouse.sources.csv_files import CSV_OPTIONS, RAW_DELIMITER, read_raw_export, read_typed_csv, write_csv
+from tillhouse.sources.csv_files import RAW_DELIMITER, read_raw_export, read_typed_csv, write_csv
 from tillhouse.sources.database import Database
 from tillhouse.sources.landing import LANDING_ORDER
 from tillhouse.sources.stars import StoredStar
@@ -29,12 +29,12 @@ from tillhouse.streaming.runs import arriving_files
 STREAM_BATCHES = 3
 
 
-def _write_noting_line_breaks(rows: DataFrame, folder: str, delimiter: str) -> bool:
+def _write_noting_line_breaks(rows: DataFrame, folder: str, delimiter: str, *subfolders: str) -> bool:
     """Write CSV files, and tell whether a field has a line break, which a reader must be warned of."""
     text = F.concat_ws("", *(field.name for field in rows.schema if field.dataType == TEXT))
     breaks = Observation()
     observed = rows.observe(breaks, F.count_if(text.contains("\n") | text.contains("\r")).alias("rows"))
-    write_csv(observed, folder, delimiter)
+    write_csv(observed, folder, delimiter, subfolders)
     return breaks.get["rows"] > 0
 
 
@@ -62,12 +62,11 @@ def landing_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def upload_bucket(spark: SparkSession, data_dir: str) -> str:
-    """The uploads of `bucket_rows`, each a folder of comma-separated files."""
+def upload_bucket(spark: SparkSession, data_dir: str) -> tuple[str, bool]:
+    """The uploads of `bucket_rows`, each a folder of CSV files, and whether a field has a line break."""
     folder = new_folder(spark, "bucket")
     uploads = read_table(spark, data_dir, "bucket_rows").hint("rebalance", *UPLOAD_KEY)
-    uploads.write.partitionBy(*UPLOAD_KEY).options(**CSV_OPTIONS).csv(folder)
-    return folder
+    return folder, _write_noting_line_breaks(uploads, folder, ",", *UPLOAD_KEY)
 
 
 def files_per_batch(file_count: int) -> int:

@@ -69,7 +69,7 @@ class _Outage(Exception):
 
 
 class _UnwritableTable(StoredTable):
-    def stage(self, rows: DataFrame) -> Staged:
+    def stage(self, rows: DataFrame, gather: bool = True) -> Staged:
         raise _Outage(self.path)
 
 

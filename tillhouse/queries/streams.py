@@ -48,10 +48,12 @@ def stream_star_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_file_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's fact table after all uploads have arrived: that of the latest valid one."""
-    bucket, (target, catalog) = staging.upload_bucket(spark, data_dir), staging.new_warehouse(spark)
+    bucket, multiline = staging.upload_bucket(spark, data_dir)
+    target, catalog = staging.new_warehouse(spark)
     batch_size = staging.files_per_batch(len(Folder(spark, bucket).names("*/*/part-*")))
-    stream = uploads.stream_uploads(spark, bucket, target, catalog=catalog, files_per_batch=batch_size, once=True)
-    stream.awaitTermination()
+    uploads.stream_uploads(
+        spark, bucket, target, catalog=catalog, multiline=multiline, files_per_batch=batch_size, once=True
+    ).awaitTermination()
     return StoredStar(spark, target, SNAPSHOT_STAR).facts.read()
 
 

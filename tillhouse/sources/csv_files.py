@@ -109,15 +109,15 @@ def read_typed_csv(
     return _cast_or_null(require_columns(lines, schema.names), schema)
 
 
-def read_upload(spark: SparkSession, path: str) -> DataFrame:
+def read_upload(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """An uploaded processed file, read so that it can be validated whatever is wrong with it.
 
     Absent columns and unreadable numbers are null, but a quoted empty text stays empty text.
     """
-    lines = trim_headers(_read_text_columns(spark, path, multiLine=True, nullValue=_UNUSED_NULL_TOKEN))
+    lines = trim_headers(_read_text_columns(spark, path, multiLine=multiline, nullValue=_UNUSED_NULL_TOKEN))
     return _cast_or_null(conform_columns(lines, RAW_SALES), UPLOADED_SALES)
 
 
-def write_csv(rows: DataFrame, path: str, delimiter: str = ",") -> None:
-    """Write a new folder of CSV files, each with a header."""
-    rows.write.options(**CSV_OPTIONS, sep=delimiter).csv(str(path))
+def write_csv(rows: DataFrame, path: str, delimiter: str = ",", subfolders: Sequence[str] = ()) -> None:
+    """Write a new folder of CSV files, each with a header, filed by the columns `subfolders`."""
+    rows.write.partitionBy(*subfolders).options(**CSV_OPTIONS, sep=delimiter).csv(str(path))

@@ -42,15 +42,17 @@ class Database:
         self.spark, self.connections = spark, connections
         self._url, self._properties, self._dialect = url, dict(properties or {}), dialect_of(url)
 
-    def bounds(self, table: str, column: str) -> tuple[object, object]:
-        """The lowest and the highest value of a column, found by the database itself."""
-        quote = self._dialect.quote
-        query = f"SELECT MIN({quote(column)}) AS low, MAX({quote(column)}) AS high FROM {quote(table)}"
-        return tuple(self._reader(query=query).load().first())
+    def highest(self, table: str, *columns: str) -> tuple:
+        """The highest value of each column, found by the database itself."""
+        return self._aggregate(table, [("MAX", column) for column in columns])
+
+    def read(self, table: str, split_by: str, ranges_from: str | None = None) -> DataFrame:
+        """A whole table, fetched in parallel by ranges of the date or number column `split_by`.
 
-    def read(self, table: str, split_by: str) -> DataFrame:
-        """A whole table, fetched in parallel by ranges of the date or number column `split_by`."""
-        return self._read_split(table, split_by, *self.bounds(table, split_by))
+        `ranges_from` can name a smaller table in which that column spans about the same values.
+        """
+        bounds = self._aggregate(ranges_from or table, [("MIN", split_by), ("MAX", split_by)])
+        return self._read_split(table, split_by, *bounds)
 
     def read_range(
         self, table: str, period: DateRange, column: str = "transaction_date", split_by: str | None = None
@@ -153,6 +155,11 @@ class Database:
         given, stored = (frame.schema[_TIME].dataType for frame in (rows, self._read_split(table, _TIME, None, None)))
         return rows if given == stored else rows.withColumn(_TIME, time_as(time_of_day(F.col(_TIME), given), stored))
 
+    def _aggregate(self, table: str, calls: Sequence[tuple[str, str]]) -> tuple:
+        quote = self._dialect.quote
+        values = (f"{function}({quote(column)}) AS value_{place}" for place, (function, column) in enumerate(calls))
+        return tuple(self._reader(query=f"SELECT {', '.join(values)} FROM {quote(table)}").load().first())
+
     def _reader(self, **options: object) -> DataFrameReader:
         settings = {"url": self._url, "fetchsize": CHUNK_ROWS, "preferTimestampNTZ": True}
         return self.spark.read.format("jdbc").options(**settings | self._properties | options)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.times import time_of_day
 from tillhouse.operators.columns import conform_columns, enforce_schema
-from tillhouse.operators.star import DIMENSIONS, Star
+from tillhouse.operators.star import DIMENSIONS, TIMES, Star
 from tillhouse.sources.database import Database
 from tillhouse.sources.tables import Layout, StoredTable
 from tillhouse.sources.targets import keys_to_avoid, transaction_layout
@@ -81,7 +81,7 @@ class StoredStar:
 
     def fact_ids_near(self, rows: DataFrame) -> DataFrame:
         """Stored transaction ids, among them all that `rows` have; only their own days are read."""
-        return keys_to_avoid(self.facts, rows)
+        return keys_to_avoid(self.facts, rows, self.facts.keys_per_partition(rows))
 
     def ids_used_by_facts(self) -> dict[str, int | None]:
         """A bound on the ids of each kind that facts use although their dimension may lack them.
@@ -104,7 +104,10 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """The rows under the declared schema, whichever types the database keeps them in."""
-        rows = self.database.read(self.name, split_by="time_id" if self.name == FACTS else self.layout.key[0])
+        if self.name == FACTS:
+            rows = self.database.read(FACTS, split_by=TIMES.id, ranges_from=TIMES.name)
+        else:
+            rows = self.database.read(self.name, split_by=self.layout.key[0])
         time_type = schemas.types_of(rows.schema).get("transaction_time", schemas.TEXT)
         if time_type != schemas.TEXT:
             rows = rows.withColumn("transaction_time", time_of_day(F.col("transaction_time"), time_type))
@@ -144,4 +147,5 @@ class DatabaseStar:
 
     def ids_used_by_facts(self) -> dict[str, int | None]:
         """The highest id of each kind that a fact uses, found by the database itself."""
-        return {dimension.id: self.facts.database.bounds(FACTS, dimension.id)[1] for dimension in DIMENSIONS}
+        ids = [dimension.id for dimension in DIMENSIONS]
+        return dict(zip(ids, self.facts.database.highest(FACTS, *ids)))

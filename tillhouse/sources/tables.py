@@ -180,8 +180,12 @@ class StoredTable:
         """Count `rows` by the partition that their key points to."""
         return dict(rows.groupBy(self._label_column(self.layout.key_partition)).count().collect())
 
-    def stage(self, rows: DataFrame) -> Staged:
-        """Check `rows` against the schema and write them to a new folder, unseen by readers."""
+    def stage(self, rows: DataFrame, gather: bool = True) -> Staged:
+        """Check `rows` against the schema and write them to a new folder, unseen by readers.
+
+        With `gather`, a shuffle first brings each partition's rows together, which keeps files large.
+        A large partition is still written by many tasks.
+        """
         layout, name = self.layout, f"data/{self.version + 1:08d}-{uuid4().hex[:8]}"
         partition_by = [] if layout.partition is None else [_PART]
         order = [*partition_by, *nulls_last(layout.order)]
@@ -192,10 +196,9 @@ class StoredTable:
             unexpected = F.nullif(F.col(_PART), self._label_column(layout.key_partition))
             measures.append(F.collect_set(unexpected).alias("with_exceptions"))
 
-        # Gathering each partition's rows keeps files large; a large partition still gets many tasks.
         if layout.order:
             rows = rows.repartitionByRange(*order)
-        elif partition_by:
+        elif partition_by and gather:
             salt = F.pmod(F.xxhash64(*layout.key or layout.schema.names), F.lit(_WRITERS_PER_PARTITION))
             rows = rows.withColumn("_salt", salt).hint("rebalance", _PART, "_salt").drop("_salt")
         written = Observation()

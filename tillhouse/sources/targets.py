@@ -6,7 +6,7 @@ be materialized first. An empty batch changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -24,6 +24,9 @@ from tillhouse.periods import DateRange
 from tillhouse.runtime import run_together
 from tillhouse.sources.tables import Layout, StoredTable
 
+# A load into no more partitions than this lets every task write to all of them, and so saves a shuffle.
+_PARTITIONS_PER_TASK = 8
+
 
 def sale_day() -> Column:
     """The partition expression of tables that are filed by their date column."""
@@ -66,65 +69,64 @@ def _among(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
     return join_even_keys(stored, batch.select(*key), key, "left_semi")
 
 
-def _rows_near(table: StoredTable, batch: DataFrame) -> DataFrame:
-    return table.read_near(() if table.layout.key_partition is None else table.keys_per_partition(batch))
-
-
 def stored_versions(table: StoredTable, batch: DataFrame) -> DataFrame:
     """The stored rows that share a key with the batch."""
-    return _among(_rows_near(table, batch), batch, table.layout.key)
+    return _among(table.read_near(table.keys_per_partition(batch)), batch, table.layout.key)
+
 
+def keys_to_avoid(table: StoredTable, batch: DataFrame, arriving: Collection[str]) -> DataFrame:
+    """Stored keys, among them all that the batch has, given the partitions that its keys point to.
 
-def keys_to_avoid(table: StoredTable, batch: DataFrame) -> DataFrame:
-    """Stored keys, among them all that the batch has. A small batch narrows them before a shuffle."""
+    A small batch picks its keys out of many stored ones first, so that those are not shuffled.
+    """
     key = table.layout.key
-    stored = _rows_near(table, batch).select(*key)
+    stored = table.read_near(arriving).select(*key)
     return _among(stored, batch, key) if plainly_small(batch.select(*key)) and not plainly_small(stored) else stored
 
 
-def _overlap(table: StoredTable, batch: DataFrame) -> tuple[Changes, set[str]]:
-    """Count a batch's new and known keys, and name the partitions that hold the known ones."""
-    arriving = table.keys_per_partition(batch)
-    held = table.rows_per_partition(_among(table.read_near(arriving), batch, table.layout.key)) if arriving else {}
-    updated = sum(held.values())
-    return Changes(sum(arriving.values()) - updated, updated), set(held)
+def _store(table: StoredTable, rows: DataFrame, arriving: Collection[str], replacing: Collection[str]) -> int:
+    """Write `rows` in place of the partitions `replacing`, and return their number."""
+    staged = table.stage(rows, gather=len({*arriving, *replacing}) > _PARTITIONS_PER_TASK)
+    if staged.row_count:
+        table.publish(staged, replacing)
+    return staged.row_count
+
 
+def upsert_into(table: StoredTable, batch: DataFrame, clearing: DateRange | None = None) -> Changes:
+    """Upsert a batch. Only partitions that hold one of its keys are rewritten; the rest is appended.
 
-def upsert_into(table: StoredTable, batch: DataFrame) -> Changes:
-    """Upsert a batch. Only partitions that hold one of its keys are rewritten; the rest is appended."""
-    batch = conform_columns(batch, table.layout.schema)
-    changes, touched = _overlap(table, batch)
-    if any(changes):
-        table.replace(upsert(table.read(touched), batch, table.layout.key), touched)
-    return changes
+    With `clearing`, the batch also replaces all other rows that a date-partitioned table holds for
+    those days, unless it is empty: that is far more often a failed extract than a closed business.
+    """
+    key, batch = table.layout.key, conform_columns(batch, table.layout.schema)
+    arriving = table.keys_per_partition(batch)
+    if not arriving:
+        return Changes()
+    held = table.rows_per_partition(_among(table.read_near(arriving), batch, key))
+    if clearing is None:
+        _store(table, upsert(table.read(held), batch, key), arriving, held)
+    else:
+        touched = held.keys() | table.partitions_between(clearing.start, clearing.end)
+        _store(table, replace_date_range(table.read(touched), batch, clearing, key), arriving, touched)
+    updated = sum(held.values())
+    return Changes(sum(arriving.values()) - updated, updated)
 
 
 def upsert_newer_into(table: StoredTable, batch: DataFrame, version: str = "row_seq") -> None:
     """Upsert the rows whose `version` beats the stored one, so batches may repeat or swap places."""
-    key, arriving = table.layout.key, table.keys_per_partition(batch)
+    key, batch = table.layout.key, conform_columns(batch, table.layout.schema)
+    arriving = table.keys_per_partition(batch)
     stored = table.read_near(arriving).withColumnRenamed(version, "_stored")
     known = join_even_keys(stored, batch.select(*key, version), key, "inner")
     outdated = F.coalesce(F.col("_stored") >= F.col(version), F.lit(False))
     counts = (partial(table.rows_per_partition, known.where(side)) for side in (~outdated, outdated))
-    touched, ignored = run_together(table.spark, counts)
+    held, ignored = run_together(table.spark, counts)
     if sum(arriving.values()) > sum(ignored.values()):
         newer = new_rows(batch, known.where(outdated), key) if ignored else batch
-        table.replace(upsert(table.read(touched), conform_columns(newer, table.layout.schema), key), touched)
-
-
-def replace_range_in(table: StoredTable, batch: DataFrame, period: DateRange) -> Changes:
-    """Replace all that a date-partitioned table holds for `period` by a batch.
-
-    An empty batch clears nothing: it is far more often a failed extract than a closed business.
-    """
-    batch = conform_columns(batch, table.layout.schema)
-    changes, touched = _overlap(table, batch)
-    if any(changes):
-        touched |= table.partitions_between(period.start, period.end)
-        table.replace(replace_date_range(table.read(touched), batch, period, table.layout.key), touched)
-    return changes
+        _store(table, upsert(table.read(held), newer, key), arriving, held)
 
 
 def insert_absent_into(table: StoredTable, batch: DataFrame) -> int:
     """Append the rows whose key the table lacks, and return their number."""
-    return table.append(new_rows(batch, keys_to_avoid(table, batch), table.layout.key))
+    arriving = () if table.layout.partition is None else table.keys_per_partition(batch)
+    return _store(table, new_rows(batch, keys_to_avoid(table, batch, arriving), table.layout.key), arriving, ())

@@ -53,14 +53,14 @@ def upload_verdicts(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable.ensure(spark, f"{target}/uploads", _VERDICTS)
 
 
-def _check_arrivals(files: DataFrame, verdicts: StoredTable) -> None:
+def _check_arrivals(files: DataFrame, verdicts: StoredTable, multiline: bool) -> None:
     """Validate the uploads to which `files` belong, and record the verdicts."""
     folder = F.regexp_replace("path", "/[^/]*$", "").alias("folder")
     uploads = files.select("object_name", F.col("uploaded_at").cast("string"), folder).distinct().collect()
     if not uploads:
         return
     contents = (
-        read_upload(files.sparkSession, upload.folder).withColumns(
+        read_upload(files.sparkSession, upload.folder, multiline).withColumns(
             {name: F.lit(value) for name, value in upload.asDict().items()}
         )
         for upload in uploads
@@ -71,15 +71,15 @@ def _check_arrivals(files: DataFrame, verdicts: StoredTable) -> None:
         _log.warning("refused %s: %s has null or malformed values", fault.folder, fault.column_name)
 
 
-def take_uploads(files: DataFrame, _batch_id: int, target: str, catalog: str | None = None) -> None:
+def take_uploads(files: DataFrame, _batch_id: int, target: str, catalog: str | None, multiline: bool) -> None:
     """Make the star that of the latest accepted upload, unless it is that already."""
     spark = files.sparkSession
     star, verdicts = StoredStar(spark, target, SNAPSHOT_STAR), upload_verdicts(spark, target)
-    _check_arrivals(files, verdicts)
+    _check_arrivals(files, verdicts, multiline)
     latest = verdicts.read().where("upload_ok").orderBy(F.desc("uploaded_at")).first()
     wanted = None if latest is None else [latest.folder, latest.row_count]
     if wanted != star.facts.notes.get("upload"):
-        rows = empty_frame(spark, UPLOADED_SALES) if latest is None else read_upload(spark, latest.folder)
+        rows = empty_frame(spark, UPLOADED_SALES) if latest is None else read_upload(spark, latest.folder, multiline)
         with materialized(strictly_typed(rows)) as sales:
             replace_snapshot(star, sales, upload=wanted)
     if catalog is not None:
@@ -92,14 +92,17 @@ def stream_uploads(
     target: str,
     object_name: str = EXPECTED_OBJECT,
     catalog: str | None = None,
+    multiline: bool = False,
     files_per_batch: int | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Watch the bucket at `source`, and rebuild the star from each valid upload named `object_name`.
 
     An upload with a fault in any row is refused whole, and an older one never replaces a newer one.
+    Set `multiline` if quoted fields may hold line breaks; each file is then read by a single task.
     """
     StoredStar.ensure(spark, target, SNAPSHOT_STAR)
     files = arriving_files(spark, source, _ARRIVALS, "binaryFile", files_per_batch)
     expected = files.where(F.col("object_name") == object_name).select("path", *UPLOAD_KEY)
-    return start_batches(expected, partial(take_uploads, target=target, catalog=catalog), target, once)
+    load = partial(take_uploads, target=target, catalog=catalog, multiline=multiline)
+    return start_batches(expected, load, target, once)
