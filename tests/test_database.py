@@ -93,6 +93,9 @@ def test_rows_that_a_lost_executor_had_committed_are_not_inserted_twice(spark, d
     first, second = (sales(spark, *(sale(n, day) for n in range(5))) for day in ("2025-01-01", "2025-01-02"))
     assert (database.insert_absent(first, "sales", "transaction_qty"), database.upsert(second, "sales")) == (5, 5)
     assert rows_of(stored(database)) == rows_of(first.union(second))
+    database.ensure_table("appended", OPERATIONAL_SALES)
+    database.append(first, "appended")
+    assert rows_of(stored(database, "appended")) == rows_of(first)
 
 
 def test_a_range_is_filtered_by_the_database_and_fetched_in_parallel(spark, database):

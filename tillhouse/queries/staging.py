@@ -130,7 +130,7 @@ def embedded_database(spark: SparkSession, data_dir: str, *tables: str) -> Itera
         for name in tables:
             key = TABLES[name].names[:1]
             database.ensure_table(name, TABLES[name], key)
-            database.append(read_table(spark, data_dir, name).orderBy(*key), name)
+            database.append(read_table(spark, data_dir, name).orderBy(*key), name, key)
         yield database
     finally:
         # Derby reports a clean shutdown by raising an exception.

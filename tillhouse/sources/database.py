@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from uuid import uuid4
@@ -22,10 +23,13 @@ from tillhouse.sources.dialects import dialect_of
 
 CHUNK_ROWS = 5000
 
+_WRITE_ATTEMPTS = 4
 _TIME = "transaction_time"
 _ROW_NUMBER = "stage_row"
 _CLASS_OPTION = "driver"
 
+_log = logging.getLogger(__name__)
+
 
 class Database:
     """A MySQL, PostgreSQL or Derby database. Every error that it reports fails the job.
@@ -46,11 +50,13 @@ class Database:
         """The highest value of each column, found by the database itself."""
         return self._aggregate(table, [("MAX", column) for column in columns])
 
-    def read(self, table: str, split_by: str, ranges_from: str | None = None) -> DataFrame:
-        """A whole table, fetched in parallel by ranges of the date or number column `split_by`.
+    def read(self, table: str, split_by: str | None, ranges_from: str | None = None) -> DataFrame:
+        """A whole table, fetched in parallel by ranges of the date or number column `split_by`, if any.
 
         `ranges_from` can name a smaller table in which that column spans about the same values.
         """
+        if split_by is None:
+            return self._reader(dbtable=self._dialect.quote(table)).load()
         bounds = self._aggregate(ranges_from or table, [("MIN", split_by), ("MAX", split_by)])
         return self._read_split(table, split_by, *bounds)
 
@@ -79,9 +85,28 @@ class Database:
             if not exists:
                 _commit(connection, self._dialect.create_table(table, schema, key))
 
-    def append(self, rows: DataFrame, table: str, page_rows: int = CHUNK_ROWS) -> None:
-        """Insert rows in pages. Each task is one transaction, which a lost executor rolls back."""
-        self._insert(self._with_time_as_stored(rows, table), table, page_rows)
+    def append(
+        self,
+        rows: DataFrame,
+        table: str,
+        key: Sequence[str] = TRANSACTION_KEY,
+        page_rows: int = CHUNK_ROWS,
+        split_by: str | None = None,
+    ) -> None:
+        """Insert rows with distinct, unseen keys in pages.
+
+        Each task is one transaction. One that is run again although it had committed, as happens when
+        executors are lost, meets its own keys and fails the write. So a failed write is repeated for the
+        rows that are still missing; an error that keeps coming back is raised.
+        """
+        missing = self._with_time_as_stored(rows, table)
+        for _ in range(_WRITE_ATTEMPTS - 1):
+            try:
+                return self._insert(missing, table, page_rows)
+            except Py4JJavaError:
+                _log.warning("a write to %s failed; repeating it for the missing rows", table, exc_info=True)
+                missing = checkpointed(new_rows(missing, self.read(table, split_by), key))
+        return self._insert(missing, table, page_rows)
 
     def insert_absent(
         self,
@@ -98,7 +123,7 @@ class Database:
         absent = checkpointed(new_rows(rows, self.read(table, split_by), key).orderBy(*key))
         row_count = absent.count()
         if row_count:
-            self._insert_once(self._with_time_as_stored(absent, table), table, key, split_by, page_rows)
+            self.append(absent, table, key, page_rows, split_by)
         return row_count
 
     def upsert(
@@ -124,7 +149,7 @@ class Database:
         with self._connection() as connection:
             _commit(connection, dialect.create_table(stage, numbered.schema, [_ROW_NUMBER, *key]))
             try:
-                self._insert_once(numbered, stage, [_ROW_NUMBER], _ROW_NUMBER, CHUNK_ROWS)
+                self.append(numbered, stage, [_ROW_NUMBER], split_by=_ROW_NUMBER)
                 for first in range(1, row_count + 1, chunk_rows):
                     chunk = f"s.{dialect.quote(_ROW_NUMBER)} BETWEEN {first} AND {first + chunk_rows - 1}"
                     _commit(connection, *dialect.upsert(table, stage, rows.columns, key, chunk))
@@ -137,22 +162,11 @@ class Database:
         writer = rows.write.mode("append").options(batchsize=page_rows, numPartitions=self.connections)
         writer.jdbc(self._url, self._dialect.quote(table), properties=self._properties)
 
-    def _insert_once(self, rows: DataFrame, table: str, key: Sequence[str], split_by: str, page_rows: int) -> None:
-        """Insert settled rows, even if an executor is lost between committing and reporting success.
-
-        Its retried task then runs into its own keys, so what is still missing is inserted in a second
-        attempt. Any other error recurs in that attempt and is raised.
-        """
-        try:
-            self._insert(rows, table, page_rows)
-        except Py4JJavaError:
-            self._insert(checkpointed(new_rows(rows, self.read(table, split_by), key)), table, page_rows)
-
     def _with_time_as_stored(self, rows: DataFrame, table: str) -> DataFrame:
         """Convert the time of sale to what the table keeps it as: seconds, text or a SQL TIME."""
         if _TIME not in rows.columns:
             return rows
-        given, stored = (frame.schema[_TIME].dataType for frame in (rows, self._read_split(table, _TIME, None, None)))
+        given, stored = (frame.schema[_TIME].dataType for frame in (rows, self.read(table, split_by=None)))
         return rows if given == stored else rows.withColumn(_TIME, time_as(time_of_day(F.col(_TIME), given), stored))
 
     def _aggregate(self, table: str, calls: Sequence[tuple[str, str]]) -> tuple:
