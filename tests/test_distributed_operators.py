@@ -17,6 +17,7 @@ from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import BROADCAST_SETTING, fits_broadcast, lookup
 from tillhouse.operators.near_matches import near_matches
 from tillhouse.operators.ordering import exact_median, number_rows, running_totals
+from tillhouse.runtime import checkpointed
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -51,6 +52,12 @@ def test_long_texts_count_towards_the_broadcast_limit(spark, setting):
     assert not fits_broadcast(spark.range(100).selectExpr("repeat(string(id), 100) AS text"))
 
 
+def test_rows_that_a_generator_adds_count_towards_the_broadcast_limit(spark, setting):
+    setting(BROADCAST_SETTING, 10_000)
+    exploded = spark.range(1).selectExpr("explode(sequence(id, 1000)) AS number")
+    assert not fits_broadcast(exploded) and not fits_broadcast(checkpointed(exploded))
+
+
 def test_rows_are_numbered_without_gaps_across_tasks(spark):
     values = [None, *random.Random(1).sample(range(-500, 10**6), 999)]
     numbered = number_rows(frame(spark, zip(values), "value int").repartition(5), ["value"], "number", start=7)
@@ -80,9 +87,9 @@ def test_medians_are_exact_for_groups_that_span_tasks(spark):
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
-    nodes = [str(number) for number in random.Random(4).sample(range(1000), 400)]
-    chain, hub, loop = nodes[:300], nodes[300:396], nodes[396:399]
-    links = [*pairwise(chain), *((max(hub), node) for node in hub), *pairwise(loop * 2), (nodes[399], nodes[399])]
+    nodes = [str(number) for number in random.Random(4).sample(range(10**6), 10_100)]
+    chain, hub, loop, alone = nodes[:10_000], nodes[10_000:-4], nodes[-4:-1], nodes[-1]
+    links = [*pairwise(chain), *((max(hub), node) for node in hub), *pairwise(loop * 2), (alone, alone)]
     expected = {node: min(group) for group in (chain, hub, loop) for node in group if node != min(group)}
     assert rows_of(component_roots(frame(spark, links, "a string, b string"))) == sorted(expected.items())
 

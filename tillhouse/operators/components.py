@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import fits_broadcast, lookup
-from tillhouse.runtime import checkpointed
+from tillhouse.runtime import checkpointed, written
+from tillhouse.sources.storage import scratch_folder
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
@@ -36,14 +37,18 @@ def _small_star(edges: DataFrame, small: bool) -> DataFrame:
 def component_roots(links: DataFrame) -> DataFrame:
     """The `root`, or least node, of each `node`'s component, given links as two columns of nodes.
 
-    Roots themselves, and so nodes without links, have no row.
+    Roots themselves, and so nodes without links, have no row. Each step is written as a table: a
+    checkpoint would keep Spark's size estimate, which a self-join squares until planning grinds to a halt.
     """
     ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = checkpointed(ends.where("high != low").distinct())
-    small = fits_broadcast(edges)
-    steps, quiet_steps = cycle([_large_star, _small_star]), 0
-    while quiet_steps < 2:
-        stepped = next(steps)(edges.select("high", "low"), small)
-        edges = checkpointed(stepped.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")))
-        quiet_steps = quiet_steps + 1 if edges.where("moved").isEmpty() else 0
-    return edges.selectExpr("high AS node", "low AS root")
+    with scratch_folder(links.sparkSession) as folder:
+        edges = written(ends.where("high != low").distinct(), f"{folder}/links")
+        small, quiet_steps = fits_broadcast(edges), 0
+        for number, step in enumerate(cycle([_large_star, _small_star])):
+            stepped = step(edges, small).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+            progress = Observation()
+            edges = written(stepped.observe(progress, F.count_if("moved").alias("moved")), f"{folder}/{number}")
+            quiet_steps = 0 if progress.get["moved"] else quiet_steps + 1
+            if quiet_steps == 2:
+                break
+        return checkpointed(edges.selectExpr("high AS node", "low AS root"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -31,10 +32,15 @@ def _broadcast_limit(table: DataFrame) -> int:
 
 
 def plainly_small(table: DataFrame) -> bool:
-    """Whether `table` passes Spark's own broadcast check, and would fit even if highly compressed."""
+    """Whether `table`'s files pass Spark's own broadcast check, and would fit even if highly compressed.
+
+    Spark's estimate misses the rows that a generator adds, also behind a checkpoint; those never pass.
+    """
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size_on_disk = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size_on_disk <= min(threshold, _broadcast_limit(table) // _COMPRESSION_MARGIN)
+    plan = table._jdf.queryExecution().optimizedPlan()
+    if re.search(r"\b(Generate|LogicalRDD)\b", plan.treeString()):
+        return False
+    return int(plan.stats().sizeInBytes()) <= min(threshold, _broadcast_limit(table) // _COMPRESSION_MARGIN)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -78,4 +84,4 @@ def lookup(
         return join_natural_keys(rows, F.broadcast(table), on, how)
     hot = _has_hot_key(rows, on)
     in_place = join_natural_keys(rows.where(hot), F.broadcast(table.where(hot)), on, how)
-    return in_place.unionByName(join_natural_keys(rows.where(~hot), table, on, how))
+    return in_place.unionByName(join_natural_keys(rows.where(~hot), table.hint("merge"), on, how))

@@ -8,10 +8,12 @@ true match, and what remains is cut again.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_broadcast, lookup
 from tillhouse.operators.merging import union_by_name
 from tillhouse.runtime import checkpointed
 
@@ -59,15 +61,18 @@ def near_matches(probes: DataFrame, stored: DataFrame, max_edits: int) -> DataFr
     )
     segments, candidates = max_edits + 1, []
     while True:
-        stored = _cut(stored, [(segment, 0, 0) for segment in range(segments)], segments)
-        probes = _cut(probes, _placements(max_edits), segments)
+        stored = checkpointed(_cut(stored, [(segment, 0, 0) for segment in range(segments)], segments))
+        probes, small = _cut(probes, _placements(max_edits), segments), fits_broadcast(stored)
         sizes = stored.groupBy("bucket").agg(F.count("*").alias("texts"), F.min(F.length("rest")).alias("left"))
         crowded = checkpointed(sizes.where(f"texts > {_BUCKET_LIMIT} AND left >= {segments}").select("bucket"))
-        settled = lookup(stored, crowded, ["bucket"], "left_anti").selectExpr("bucket", "text AS stored")
-        candidates.append(probes.selectExpr("bucket", "text AS probe").join(settled, "bucket"))
+        by_crowding = partial(lookup, table=crowded, on=["bucket"], small=small or fits_broadcast(crowded))
+        settled = by_crowding(stored, how="left_anti").selectExpr("bucket", "text AS stored")
+        asking = by_crowding(probes, how="left_anti").selectExpr("bucket", "text AS probe")
+        candidates.append(asking.join(settled.hint("broadcast" if small else "merge"), "bucket"))
         if crowded.isEmpty():
             break
-        probes, stored = (checkpointed(lookup(side, crowded, ["bucket"], "left_semi")) for side in (probes, stored))
+        stored = by_crowding(stored, how="left_semi")
+        probes = checkpointed(by_crowding(probes, how="left_semi").distinct())
     measured = union_by_name(*candidates).select(
         "probe", "stored", F.levenshtein("probe", "stored", max_edits).alias("edit_distance")
     )

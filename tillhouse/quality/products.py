@@ -39,8 +39,9 @@ def name_variants(sales: DataFrame, products: DataFrame, max_edits: int = 2) ->
     spellings = products.groupBy(F.lower(detail).alias("stored")).agg(
         F.min("product_id").alias("match_product_id"), F.min_by(detail, "product_id").alias("match_detail")
     )
+    matches = checkpointed(near_matches(unknown.select("probe"), spellings.select("stored"), max_edits))
     nearest = (
-        lookup(near_matches(unknown.select("probe"), spellings.select("stored"), max_edits), spellings, ["stored"])
+        lookup(matches, spellings, ["stored"])
         .groupBy("probe")
         .agg(F.min(F.struct("edit_distance", "match_product_id", "match_detail")).alias("match"))
     )

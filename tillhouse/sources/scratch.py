@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from tillhouse.runtime import written
 from tillhouse.sources.storage import scratch_folder
 
 
@@ -17,7 +18,5 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     Unlike a checkpoint, this lets each reader fetch only its own columns, and frees the space at a
     known time, which matters for a stream. Frames derived from it are of no use after the block.
     """
-    spark = rows.sparkSession
-    with scratch_folder(spark) as folder:
-        rows.write.parquet(folder)
-        yield spark.read.schema(rows.schema).parquet(folder)
+    with scratch_folder(rows.sparkSession) as folder:
+        yield written(rows, folder)
