@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.samples import by_id, rows_of, sale, sales
 from tillhouse.runtime import shared_folder
-from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import GRAIN_SETTING, StoredTable
 from tillhouse.sources.targets import OPERATIONAL_TABLE, PROCESSED_FILE, insert_absent_into, upsert_into
+from tillhouse.storage import materialized
 
 
 @pytest.fixture

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import fits_broadcast, lookup
-from tillhouse.runtime import checkpointed, written
-from tillhouse.sources.storage import scratch_folder
+from tillhouse.runtime import checkpointed
+from tillhouse.storage import scratch_folder, written
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:

@@ -59,7 +59,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 def join_even_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join two growing tables on a key that cannot be hot, such as a unique id or a hash of one.
 
-    Spark judges a key column by its compressed size, and would broadcast millions of ids.
+    Spark goes by the compressed size of a key column, and would broadcast millions of ids.
     """
     return join_natural_keys(left, right if plainly_small(right) else right.hint("merge"), on, how)
 

@@ -17,9 +17,9 @@ from tillhouse.schemas import SALES_FIELDS
 from tillhouse.sources.csv_files import read_raw_export
 from tillhouse.sources.landing import LandingScan
 from tillhouse.sources.rejects import set_aside
-from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import StoredTable
 from tillhouse.sources.targets import OPERATIONAL_TABLE
+from tillhouse.storage import materialized
 
 # A path, or rows that the caller has read from somewhere else, such as a database.
 Source = str | DataFrame

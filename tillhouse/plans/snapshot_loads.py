@@ -13,10 +13,10 @@ from tillhouse.schemas import PROCESSED_SALES
 from tillhouse.sources.catalog import ensure_database, register_table
 from tillhouse.sources.csv_files import read_typed_csv
 from tillhouse.sources.rejects import set_aside
-from tillhouse.sources.scratch import materialized
 from tillhouse.sources.stars import SNAPSHOT_STAR, StoredStar
 from tillhouse.sources.tables import StoredTable
 from tillhouse.sources.targets import PROCESSED_FILE
+from tillhouse.storage import materialized
 
 
 def _processed_rows(spark: SparkSession, source: Source) -> DataFrame:

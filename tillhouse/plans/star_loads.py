@@ -37,9 +37,9 @@ from tillhouse.periods import ANY_DATE, DateRange
 from tillhouse.plans.runs import LoadReport, Source, catch_up, operational_rows
 from tillhouse.runtime import checkpointed, run_together
 from tillhouse.sources.rejects import set_aside
-from tillhouse.sources.scratch import materialized
 from tillhouse.sources.stars import DatabaseStar, DatabaseTable, StoredStar
 from tillhouse.sources.tables import StoredTable
+from tillhouse.storage import materialized
 
 AnyStar = StoredStar | DatabaseStar
 

@@ -33,19 +33,27 @@ def summarize(sales: DataFrame, layout: Layout) -> DataFrame:
     return sales.groupBy(*layout.key).agg(*sales_figures(line_value()))
 
 
+def _store(summary: StoredTable, figures: DataFrame, replacing: Collection[str] | None, **notes: object) -> int:
+    """A summary is many small files, so its days are dealt out to all cores rather than gathered by size."""
+    spread = figures.repartition(summary.spark.sparkContext.defaultParallelism, sale_day())
+    staged = summary.stage(spread, gather=False)
+    summary.publish(staged, replacing, **notes)
+    return staged.row_count
+
+
 def refresh_days(summary: StoredTable, sales: StoredTable, days: Collection[str | None], **notes: object) -> None:
     """Recompute the given days of a summary from `sales`; groups left without rows disappear."""
     stale = sale_day().isin([F.lit(day).cast("date") for day in days if day is not None])
     stale = stale | sale_day().isNull() if None in days else stale & sale_day().isNotNull()
     partitions = summary.partitions_for(days)
     fresh = summarize(sales.read(sales.partitions_for(days)).where(stale), summary.layout)
-    summary.replace(summary.read(partitions).where(~stale).unionByName(fresh), partitions, **notes)
+    _store(summary, summary.read(partitions).where(~stale).unionByName(fresh), partitions, **notes)
 
 
 def build_daily_summary(spark: SparkSession, source: Source, target: str) -> int:
     """Store the figures of the whole operational table per day and location; return the row count."""
     figures = summarize(operational_rows(spark, source), LOCATION_SUMMARY)
-    return StoredTable.ensure(spark, target, LOCATION_SUMMARY).replace(figures, stale_days=[])
+    return _store(StoredTable.ensure(spark, target, LOCATION_SUMMARY), figures, replacing=None, stale_days=[])
 
 
 def backfill_table_and_summary(

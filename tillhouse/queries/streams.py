@@ -12,8 +12,8 @@ from tillhouse.queries.datasets import read_rules, read_table
 from tillhouse.runtime import new_folder
 from tillhouse.schemas import SALE_ORDER
 from tillhouse.sources.stars import SNAPSHOT_STAR, StoredStar
-from tillhouse.sources.storage import Folder
 from tillhouse.sources.tables import StoredTable
+from tillhouse.storage import Folder
 from tillhouse.streaming import feed_gaps, figures, loads, uploads
 
 

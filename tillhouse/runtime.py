@@ -59,12 +59,6 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, folder: str) -> DataFrame:
-    """Compute `rows` once into a new Parquet folder. Unlike after a checkpoint, Spark knows their size."""
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side, and return their results in order.
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tillhouse.sources.storage import Folder
 from tillhouse.sources.tables import StoredTable
+from tillhouse.storage import Folder
 
 
 def _identifier(*parts: str) -> str:

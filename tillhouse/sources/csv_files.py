@@ -13,7 +13,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import running_totals
 from tillhouse.runtime import checkpointed
 from tillhouse.schemas import RAW_SALES, UPLOADED_SALES
-from tillhouse.sources.storage import Folder
+from tillhouse.storage import Folder
 
 RAW_DELIMITER = ";"
 

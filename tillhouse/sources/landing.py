@@ -21,8 +21,7 @@ from tillhouse.operators.merging import keep_first
 from tillhouse.runtime import checkpointed
 from tillhouse.schemas import SALES_FIELDS
 from tillhouse.sources.csv_files import file_position
-from tillhouse.sources.scratch import materialized
-from tillhouse.sources.storage import Folder
+from tillhouse.storage import Folder, materialized
 
 LANDING_ORDER = ("file_name", "line_no")
 

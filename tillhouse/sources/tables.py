@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.columns import empty_frame, enforce_schema
 from tillhouse.operators.ordering import nulls_last
 from tillhouse.sources.csv_files import CSV_OPTIONS
-from tillhouse.sources.storage import Folder
+from tillhouse.storage import Folder
 
 GRAIN_SETTING = "spark.tillhouse.partitionGrain"
 
@@ -201,8 +201,8 @@ class StoredTable:
         elif partition_by and gather:
             salt = F.pmod(F.xxhash64(*layout.key or layout.schema.names), F.lit(_WRITERS_PER_PARTITION))
             rows = rows.withColumn("_salt", salt).hint("rebalance", _PART, "_salt").drop("_salt")
-        written = Observation()
-        rows = rows.observe(written, *measures)
+        observed = Observation()
+        rows = rows.observe(observed, *measures)
         if layout.order:
             rows = rows.sortWithinPartitions(*order)
         writer = rows.write.format(layout.file_format).options(**self._options())
@@ -210,7 +210,7 @@ class StoredTable:
 
         children = self._folder.names(f"{name}/{_PART}=*")
         folders = {unquote(child.removeprefix(f"{_PART}=")): f"{name}/{child}" for child in children}
-        return Staged(folders if partition_by else {_UNPARTITIONED: name}, **written.get)
+        return Staged(folders if partition_by else {_UNPARTITIONED: name}, **observed.get)
 
     def publish(self, staged: Staged, replacing: Collection[str] | None = None, **notes: object) -> None:
         """In one step, drop the partitions `replacing` (all, if None) and add the staged rows."""

@@ -1,4 +1,4 @@
-"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+"""Scratch tables, and the few file operations that Spark lacks, on any Hadoop file system."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.runtime import new_folder
 
@@ -74,3 +74,20 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         yield folder.path
     finally:
         folder._file_system.delete(folder._hadoop_path(folder.path), True)
+
+
+def written(rows: DataFrame, folder: str) -> DataFrame:
+    """Compute `rows` once into a new Parquet folder. Unlike after a checkpoint, Spark knows their size."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows`, computed once and kept as Parquet in the shared folder until the block ends.
+
+    Unlike a checkpoint, this lets each reader fetch only its own columns, and frees the space at a
+    known time, which matters for a stream. Frames derived from it are of no use after the block.
+    """
+    with scratch_folder(rows.sparkSession) as folder:
+        yield written(rows, folder)

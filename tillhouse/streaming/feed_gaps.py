@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.ids import normalize_id
 from tillhouse.operators.columns import select_once
 from tillhouse.schemas import LONG, MOMENT, TEXT, declare
-from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import Layout, StoredTable
+from tillhouse.storage import materialized
 from tillhouse.streaming.runs import start_batches
 
 FEED_GAPS = Layout(declare(store_id=TEXT, silent_from=MOMENT, resumed_at=MOMENT, lines_on_resume=LONG))

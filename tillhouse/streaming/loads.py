@@ -15,10 +15,10 @@ from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, as_operat
 from tillhouse.plans.runs import settled_batch
 from tillhouse.plans.star_loads import merge_sales
 from tillhouse.schemas import DATE, RAW_EXPORT, RAW_SALES, SALES_FIELDS, vary
-from tillhouse.sources.scratch import materialized
 from tillhouse.sources.stars import StoredStar
 from tillhouse.sources.tables import Layout, StoredTable
 from tillhouse.sources.targets import OPERATIONAL_TABLE, insert_absent_into, upsert_newer_into
+from tillhouse.storage import materialized
 from tillhouse.streaming.runs import start, start_batches
 
 DISTINCT_LINES = Layout(

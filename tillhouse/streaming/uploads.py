@@ -25,10 +25,10 @@ from tillhouse.quality.uploads import UPLOAD_CHECKS, UPLOAD_KEY, check_uploads,
 from tillhouse.runtime import checkpointed
 from tillhouse.schemas import LONG, MOMENT, TEXT, UPLOADED_SALES, declare, vary
 from tillhouse.sources.csv_files import read_upload
-from tillhouse.sources.scratch import materialized
 from tillhouse.sources.stars import SNAPSHOT_STAR, StoredStar
 from tillhouse.sources.tables import Layout, StoredTable
 from tillhouse.sources.targets import upsert_into
+from tillhouse.storage import materialized
 from tillhouse.streaming.runs import arriving_files, start_batches
 
 # The name of the object whose upload rebuilds the warehouse.
