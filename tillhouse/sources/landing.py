@@ -61,7 +61,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The `file_name`, `line_no` and `line_text` of every line; `line_no` orders but does not count.
 
     The folder holds either files, or subfolders `file_name=<name>` with one file each, delivered in
-    pieces that are taken in name order.
+    pieces that are taken in name order. A byte-order mark that starts a file or a piece is dropped.
 
     Raises:
         FileNotFoundError: If the folder is missing.
