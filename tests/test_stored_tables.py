@@ -125,6 +125,14 @@ def test_compacting_merges_appends_without_changing_a_row(spark, table):
     assert len(table.folders()) == 2 and rows_of(table.read()) == before
 
 
+def test_compacting_partitions_adopted_files_unless_told_to_keep_them(spark, tmp_path, target):
+    existing = str(tmp_path / "existing")
+    sales(spark, sale(1, "2025-01-01"), sale(1, "2025-02-01")).write.parquet(existing)
+    table = StoredTable.create(spark, target, OPERATIONAL_TABLE, adopt=existing)
+    assert (table.compact(keep_adopted=True), table.compact()) == (0, 2)
+    assert list(by_id(table.read(["2025-02"]), "store_id")) == ["1_20250201"]
+
+
 def test_a_table_keeps_the_grain_it_was_created_with(spark, target, setting):
     setting(GRAIN_SETTING, "day")
     StoredTable.create(spark, target, OPERATIONAL_TABLE)

@@ -102,6 +102,17 @@ def test_resent_lines_are_remembered_across_restarts(spark, target, deliver):
     assert rows_of(passed, "transaction_id") == [(None,), ("",), ("7",), ("7.0",)]
 
 
+def test_a_long_running_stream_merges_its_own_appends(spark, target, deliver, monkeypatch):
+    monkeypatch.setattr(loads, "MAX_FOLDERS_PER_PARTITION", 2)
+    folder_counts = []
+    for number in "123":
+        deliver(loads.stream_distinct_lines, line(1, number, "2025-01-01"))
+        table = StoredTable(spark, target, loads.DISTINCT_LINES)
+        folder_counts.append(len(table.folders()))
+    assert folder_counts == [1, 2, 1]
+    assert rows_of(table.read(), "transaction_id") == list(zip("123"))
+
+
 def test_hourly_figures_count_a_late_row_once_despite_a_crash(spark, target, deliver, crash_at):
     run, schema = figures.stream_hourly_figures, OPERATIONAL_SALES
     deliver(run, sale(1, "2025-01-01", store_id=None), sale(1, "2025-06-01", transaction_time=-1), schema=schema)

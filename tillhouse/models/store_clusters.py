@@ -6,18 +6,22 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import duration_hour
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import checkpointed, run_together
 
-_HOURS = range(24)
 _STORES_PER_TASK = 100_000
 _SEEDS = (1, 2, 3)
 
 
+def _per_hour(template: str) -> Column:
+    """An array with the value of a SQL expression for each clock `hour`."""
+    return F.expr(f"array({', '.join(template.format(hour=hour) for hour in range(24))})")
+
+
 def hourly_profiles(sales: DataFrame, min_lines: int) -> DataFrame:
     """Each store's `line_count`, and as its `profile` the share of those lines in each clock hour."""
     hours = (
@@ -28,7 +32,7 @@ def hourly_profiles(sales: DataFrame, min_lines: int) -> DataFrame:
     stores = hours.groupBy("store_id").agg(
         F.sum("count").alias("line_count"), F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("lines")
     )
-    shares = F.expr("transform(sequence(0, 23), hour -> coalesce(lines[hour], 0) / line_count)")
+    shares = _per_hour("coalesce(lines[{hour}], 0) / line_count")
     return stores.where(F.col("line_count") >= min_lines).select("store_id", "line_count", shares.alias("profile"))
 
 
@@ -54,9 +58,7 @@ def cluster_stores(sales: DataFrame, clusters: int = 4, min_lines: int = 20) ->
         assigned = best.transform(points).withColumnRenamed("prediction", "cluster_no")
     else:
         assigned = profiles.withColumn("cluster_no", F.lit(0))
-    centres = assigned.groupBy("cluster_no").agg(
-        F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})").alias("centre")
-    )
+    centres = assigned.groupBy("cluster_no").agg(_per_hour("avg(profile[{hour}])").alias("centre"))
     distance = F.expr("sqrt(aggregate(zip_with(profile, centre, (a, b) -> pow(a - b, 2)), 0D, (a, b) -> a + b))")
     return lookup(assigned, centres, ["cluster_no"], small=True).select(
         "store_id", "line_count", "cluster_no", distance.alias("centre_distance")

@@ -245,10 +245,16 @@ class StoredTable:
         """Publish notes without changing any row."""
         self.publish(Staged({}, 0), (), **notes)
 
-    def compact(self) -> int:
-        """Rewrite adopted files and partitions made of several appends; return the rows moved."""
-        stored = self._version.folders
-        scattered = [label for label, names in stored.items() if len(names) > 1 or _is_adopted(names[0])]
+    def compact(self, max_folders: int = 1, keep_adopted: bool = False) -> int:
+        """Rewrite adopted files and partitions of more than `max_folders` appends; return the rows moved.
+
+        With `keep_adopted`, adopted files are not rewritten for their own sake.
+        """
+        scattered = [
+            label
+            for label, names in self._version.folders.items()
+            if len(names) > max_folders or (_is_adopted(names[0]) and not keep_adopted)
+        ]
         return self.replace(self.read(scattered), scattered) if scattered else 0
 
     def expired_folders(self) -> list[str]:

@@ -21,16 +21,24 @@ from tillhouse.sources.targets import OPERATIONAL_TABLE, insert_absent_into, ups
 from tillhouse.storage import materialized
 from tillhouse.streaming.runs import start, start_batches
 
+MAX_FOLDERS_PER_PARTITION = 300
+
 DISTINCT_LINES = Layout(
     RAW_SALES, key=SALES_FIELDS, partition=DEFAULT_RULES.day, by_calendar=True, key_partition=DEFAULT_RULES.day
 )
 
 
+def _tidy(table: StoredTable) -> None:
+    """A stream is its table's only writer, so it has to merge its own appends now and then."""
+    table.compact(MAX_FOLDERS_PER_PARTITION, keep_adopted=True)
+
+
 def upsert_lines(lines: DataFrame, batch_id: int, target: str, rules: CleaningRules = DEFAULT_RULES) -> None:
     """Clean raw lines and upsert those that are later, by `row_seq`, than what the table holds."""
     table = StoredTable(lines.sparkSession, target, OPERATIONAL_TABLE)
     with settled_batch(settle_lines(lines, rules=rules), target, f"batch_{batch_id}") as (sales, _):
         upsert_newer_into(table, as_operational(sales, keep=["row_seq"]))
+    _tidy(table)
 
 
 def stream_into_table(
@@ -43,7 +51,10 @@ def stream_into_table(
 
 def merge_into_star(sales: DataFrame, batch_id: int, target: str) -> None:
     """Merge operational rows into the star."""
-    merge_sales(StoredStar(sales.sparkSession, target), sales, f"batch_{batch_id}")
+    star = StoredStar(sales.sparkSession, target)
+    merge_sales(star, sales, f"batch_{batch_id}")
+    for table in star.tables.values():
+        _tidy(table)
 
 
 def stream_into_star(sales: DataFrame, target: str, once: bool = False) -> StreamingQuery:
@@ -57,6 +68,7 @@ def pass_new_lines(lines: DataFrame, _batch_id: int, target: str) -> None:
     table = StoredTable(lines.sparkSession, target, DISTINCT_LINES)
     with materialized(lines.select(*SALES_FIELDS).distinct()) as distinct_lines:
         insert_absent_into(table, distinct_lines)
+    _tidy(table)
 
 
 def stream_distinct_lines(lines: DataFrame, target: str, once: bool = False) -> StreamingQuery:
