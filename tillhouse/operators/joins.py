@@ -22,7 +22,10 @@ _HOT_KEY_SHARE = 0.0002
 
 def join_natural_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner, left, semi or anti join on equally named columns, where null equals null."""
-    aliases = {name: f"_right_{name}" for name in on}
+    prefix = "_right_"
+    while any(name.lower().startswith(prefix) for name in left.columns):
+        prefix += "_"
+    aliases = {name: prefix + name for name in on}
     matches = reduce(and_, (F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
@@ -64,6 +67,11 @@ def join_even_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return join_natural_keys(left, right if plainly_small(right) else right.hint("merge"), on, how)
 
 
+def join_measured(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """As `join_even_keys`, for a `left` so costly to shuffle that measuring a stored `right` pays off."""
+    return join_natural_keys(left, F.broadcast(right) if fits_broadcast(right) else right.hint("merge"), on, how)
+
+
 def _has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
     """True at least for the keys that hold over 0.02% of `rows`, and for 5,000 keys at most."""
     hashes = rows.select(F.xxhash64(*on).alias("key")).freqItems(["key"], _HOT_KEY_SHARE).first()[0]

@@ -301,4 +301,4 @@ def _is_adopted(folder: str) -> bool:
 
 
 def _write_version(folder: Folder, version: _Version) -> None:
-    folder.create_text(f"versions/{version.number:08d}.json", json.dumps(asdict(version), sort_keys=True))
+    folder.create(f"versions/{version.number:08d}.json", json.dumps(asdict(version), sort_keys=True))

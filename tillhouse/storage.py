@@ -50,13 +50,17 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def make(self) -> None:
+        """Create the folder, unless it exists."""
+        self._file_system.mkdirs(self._hadoop_path(self.path))
+
+    def create(self, name: str, content: str | bytes) -> None:
         """Make a small file appear whole or not at all; `FileExistsError` if it is there already."""
         final = self._hadoop_path(self / name)
         draft = self._hadoop_path(final.getParent(), f".draft-{uuid4().hex}")
         stream = self._file_system.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._file_system.exists(final) or not self._file_system.rename(draft, final):
@@ -76,9 +80,9 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         folder._file_system.delete(folder._hadoop_path(folder.path), True)
 
 
-def written(rows: DataFrame, folder: str) -> DataFrame:
+def written(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a new Parquet folder. Unlike after a checkpoint, Spark knows their size."""
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
