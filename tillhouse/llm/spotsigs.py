@@ -137,10 +137,17 @@ def _with_class(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _pairs_across_classes(postings: DataFrame) -> DataFrame:
-    """The sets that share a bucket but not yet a class. Pairs within a class are never formed."""
-    others = postings.selectExpr("bucket", "class_id AS other_class", "node AS other")
-    rivals = postings.join(others.drop("other").distinct(), "bucket").where("class_id < other_class")
-    return rivals.join(others, ["bucket", "other_class"]).select("node", "other").distinct()
+    """The sets that share a bucket but not yet a class. Pairs within a class are never formed.
+
+    The smaller classes of a bucket come to the larger, so a crowd stays spread over many tasks.
+    """
+    classes = postings.groupBy("bucket", "class_id").count()
+    rivals = classes.join(classes.toDF("bucket", "other_class", "other_count"), "bucket").where(
+        "count > other_count OR count = other_count AND class_id < other_class"
+    )
+    members = postings.selectExpr("bucket", "class_id AS other_class", "node AS other")
+    partners = lookup(members, rivals, ["bucket", "other_class"], "inner").select("bucket", "class_id", "other")
+    return lookup(postings, partners, ["bucket", "class_id"], "inner").select("node", "other").distinct()
 
 
 def similarity_classes(docs: DataFrame, threshold: float = SIMILARITY, rules: SpotRules = SpotRules()) -> DataFrame:
