@@ -34,6 +34,7 @@ def _merges(scores: dict[str, float]) -> list[tuple[str, str]]:
     """Each way to join two pieces into a third, best first.
 
     Of equally good merges SentencePiece takes the leftmost, which in a run of spaces extends the longest piece.
+    Trained models have no other ties; no order of merges could express them, and they would show as lost parity.
     """
     halves = ((text[:cut], text[cut:]) for text in scores for cut in range(1, len(text)))
     merges = [(left, right) for left, right in halves if left in scores and right in scores]

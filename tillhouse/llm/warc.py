@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from contextlib import suppress
 from datetime import UTC, datetime
 from itertools import chain
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
@@ -173,7 +173,7 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for address in batch["path"].to_pylist():
-                yield from _archive_batches(unquote(address), strict)
+                yield from _archive_batches(address, strict)
 
     archives = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     return archives.select("path").mapInArrow(read, from_arrow_schema(RECORDS))
