@@ -2,13 +2,18 @@
 
 Junk goes first, so that it cannot be the one survivor of a group of near copies. Benchmark items are looked for
 before redaction changes any text.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import stages
+from tillhouse.runtime import build_session
 
 STAGES = [
     ("quality", stages.filter_quality),
@@ -22,3 +27,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The token ids of the documents in `sf_dir` that pass every stage."""
     return stages.run_stages(spark, sf_dir, STAGES)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder that gets each stage's result under the stage's name")
+    options = parser.parse_args()
+    stages.run_stages(build_session(), options.data_dir, STAGES, options.output)
