@@ -39,7 +39,21 @@ def test_the_first_date_format_that_fits_wins(spark):
     assert_maps(spark, lambda value: dates.coerce_date(value, ["MM/dd/yyyy", "dd/MM/yyyy", "d.M.yyyy"]), expected)
 
 
-@pytest.mark.parametrize("date_format", ["yy-MM-dd", "yyyy-MM", "dd MMM yyyy"])
+def test_month_names_in_any_case_and_two_digit_years_are_read(spark):
+    readable = ["03-FEB-25", "2/3/25 00:00", "3 feb 2025", " February 3, 2025T09:00"]
+    unreadable = ["30 Feb 2025", "3 February 2025", "Feb 3, 2025", "3  Feb 2025", "3 Feb 0000", "3-Feb-255"]
+    expected = dict.fromkeys(readable, date(2025, 2, 3)) | dict.fromkeys(unreadable) | {"1/1/99": date(2099, 1, 1)}
+    assert_maps(spark, lambda value: dates.coerce_date(value, dates.EXPORT_DATE_FORMATS), expected)
+
+
+def test_a_fractional_quantity_is_cut_towards_zero(spark):
+    def whole(value):
+        return numbers.cast_measures(value.cast("decimal(9,2)"), F.lit(0))["transaction_qty"]
+
+    assert_maps(spark, whole, {"2.9": 2, "-2.9": -2, "0.5": 0})
+
+
+@pytest.mark.parametrize("date_format", ["yyy-MM-dd", "yyyy-MM", "EEE dd MMM yyyy"])
 def test_unsupported_date_formats_are_refused(spark, date_format):
     with pytest.raises(ValueError, match="must have"):
         dates.coerce_date(F.col("value"), [date_format])

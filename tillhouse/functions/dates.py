@@ -10,38 +10,53 @@ from pyspark.sql import functions as F
 
 ISO_FORMAT = "yyyy-MM-dd"
 TILL_DATE_FORMATS = (ISO_FORMAT, "yyyy/MM/dd", "MM/dd/yyyy")
+EXPORT_DATE_FORMATS = (*TILL_DATE_FORMATS, "M/d/yy", "d MMM yyyy", "d-MMM-yy", "MMMM d, yyyy")
+
+_MONTHS = "january february march april may june july august september october november december".split()
 
 # Spark's date parsers also accept signs, longer years and year zero; these shapes rule them out.
 _FIELD_SHAPES = {
     "yyyy": "(?!0000)[0-9]{4}",
+    "yy": "[0-9]{2}",
+    "MMMM": f"(?i:{'|'.join(_MONTHS)})",
+    "MMM": f"(?i:{'|'.join(month[:3] for month in _MONTHS)})",
     "MM": "[0-9]{2}",
-    "dd": "[0-9]{2}",
     "M": "[0-9]{1,2}",
+    "dd": "[0-9]{2}",
     "d": "[0-9]{1,2}",
 }
 
 
+def _parts(date_format: str) -> list[str]:
+    parts = re.findall("|".join([*_FIELD_SHAPES, "."]), date_format)
+    if sorted(part[0] if part in _FIELD_SHAPES else "?" for part in parts if part.isalpha()) != ["M", "d", "y"]:
+        raise ValueError(f"{date_format!r} must have a year, a month and a day, written as {', '.join(_FIELD_SHAPES)}")
+    return parts
+
+
 def _shape(date_format: str) -> str:
-    """The regular expression for text laid out like a numeric date format."""
-    parts = re.findall("yyyy|MM?|dd?|.", date_format)
-    if sorted(part[0] for part in parts if part.isalpha()) != ["M", "d", "y"]:
-        raise ValueError(f"{date_format!r} must have a yyyy year, an M or MM month and a d or dd day")
-    return "".join(_FIELD_SHAPES.get(part, re.escape(part)) for part in parts)
+    """The regular expression for text laid out like a date format, with a group for each field."""
+    return "".join(f"({_FIELD_SHAPES[part]})" if part.isalpha() else re.escape(part) for part in _parts(date_format))
 
 
 def _read_date(text: Column, date_format: str) -> Column:
-    pattern = rf"^({_shape(date_format)})(?:[ T]|\z)"
+    pattern = rf"^{_shape(date_format)}(?:[ T]|\z)"
     if date_format == ISO_FORMAT:
-        day = F.substring(text, 1, 10).try_cast("date")
-    else:
-        day = F.try_to_date(F.regexp_extract(text, pattern, 1), date_format)
-    return F.when(text.rlike(pattern), day)
+        return F.when(text.rlike(pattern), F.substring(text, 1, 10).try_cast("date"))
+    numbers = {}
+    for group, field in enumerate(filter(str.isalpha, _parts(date_format)), 1):
+        written = F.regexp_extract(text, pattern, group)
+        if field.startswith("MMM"):
+            written = F.array_position(F.lit([month[:3] for month in _MONTHS]), F.lower(F.substring(written, 1, 3)))
+        numbers[field[0]] = F.concat(F.lit("20"), written) if field == "yy" else written
+    return F.when(text.rlike(pattern), F.concat_ws("-", numbers["y"], numbers["M"], numbers["d"]).try_cast("date"))
 
 
 def coerce_date(value: Column, formats: Sequence[str] = (ISO_FORMAT,)) -> Column:
     """Read a date by the first format that fits, or give null.
 
-    Outer spaces are ignored, and so is any tail that starts with a space or a T.
+    Outer spaces are ignored, and so is any tail that starts with a space or a T. Month names are
+    English, in any case, and a two-digit year is from 2000 to 2099.
     """
     text = F.trim(value.cast("string"))
     return F.coalesce(*(_read_date(text, date_format) for date_format in formats))
