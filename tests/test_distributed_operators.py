@@ -111,4 +111,5 @@ def test_near_matches_miss_nothing_even_among_texts_that_share_most_of_their_let
     probes = sorted({mutate(draw, text) for text in stored})
     distances = ((probe, text, edit_distance(probe, text, max_edits)) for probe in probes for text in stored)
     found = near_matches(*(frame(spark, zip([*texts, None]), "text string") for texts in (probes, stored)), max_edits)
+    found = found.distinct()
     assert rows_of(found) == [match for match in distances if match[2] is not None]

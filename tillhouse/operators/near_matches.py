@@ -53,7 +53,8 @@ def _cut(texts: DataFrame, placements: list[tuple[int, int, int]], segments: int
 def near_matches(probes: DataFrame, stored: DataFrame, max_edits: int) -> DataFrame:
     """Every `probe` and `stored` text within `max_edits` of each other, with their `edit_distance`.
 
-    Both inputs have a single text column. Edits insert, delete or replace one code point.
+    Both inputs have a single text column. Edits insert, delete or replace one code point. A pair comes once
+    for each segment that leads to it, so that a caller who wants only the best need not shuffle them all.
     """
     probes, stored = (
         texts.toDF("text").dropna().distinct().selectExpr("text", "0L AS bucket", "text AS rest")
@@ -76,4 +77,4 @@ def near_matches(probes: DataFrame, stored: DataFrame, max_edits: int) -> DataFr
     measured = union_by_name(*candidates).select(
         "probe", "stored", F.levenshtein("probe", "stored", max_edits).alias("edit_distance")
     )
-    return measured.where("edit_distance >= 0").distinct()
+    return measured.where("edit_distance >= 0")

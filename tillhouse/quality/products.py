@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import EXCHANGE_RATE, price_band, size_tier
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import fits_broadcast, lookup
+from tillhouse.operators.merging import union_by_name
 from tillhouse.operators.near_matches import near_matches
 from tillhouse.runtime import checkpointed
 
@@ -31,7 +32,8 @@ def prices_against_bands(sales: DataFrame, rate: Decimal = EXCHANGE_RATE) -> Dat
 def name_variants(sales: DataFrame, products: DataFrame, max_edits: int = 2) -> DataFrame:
     """Each sold detail that the dimension lacks, with the nearest stored one within `max_edits`.
 
-    Case is ignored when measuring. Of equally near products the one with the lowest id is suggested.
+    Case is ignored when measuring. Of equally near products the one with the lowest id is suggested. The distance
+    is raised step by step, so a detail that has a close match never meets its many more distant ones.
     """
     detail = F.col("product_detail")
     sold = sales.where(detail.isNotNull()).groupBy(detail).agg(F.count("*").alias("line_count"))
@@ -39,13 +41,13 @@ def name_variants(sales: DataFrame, products: DataFrame, max_edits: int = 2) ->
     spellings = products.groupBy(F.lower(detail).alias("stored")).agg(
         F.min("product_id").alias("match_product_id"), F.min_by(detail, "product_id").alias("match_detail")
     )
-    matches = checkpointed(near_matches(unknown.select("probe"), spellings.select("stored"), max_edits))
-    nearest = (
-        lookup(matches, spellings, ["stored"])
-        .groupBy("probe")
-        .agg(F.min(F.struct("edit_distance", "match_product_id", "match_detail")).alias("match"))
-    )
-    return unknown.join(nearest, "probe", "left").select(
+    spellings, open_probes, settled = checkpointed(spellings), unknown.select("probe"), []
+    for edits in range(max_edits + 1):
+        matches = near_matches(open_probes, spellings.select("stored"), edits)
+        best = F.min(F.struct("edit_distance", "match_product_id", "match_detail")).alias("match")
+        settled.append(checkpointed(lookup(matches, spellings, ["stored"]).groupBy("probe").agg(best)))
+        open_probes = checkpointed(open_probes.join(settled[-1], "probe", "left_anti"))
+    return unknown.join(union_by_name(*settled), "probe", "left").select(
         detail, "line_count", "match.match_product_id", "match.match_detail", "match.edit_distance"
     )
 
