@@ -135,6 +135,29 @@ class _Maker:
             rows += [{"file_name": file_name, "line_no": 7 * n - 3, "line_text": text} for n, text in enumerate(lines)]
         return rows
 
+    def export_lines(self) -> list[dict]:
+        fields = list(SALES_FIELDS)
+        texts = [*ONE_LINE_TEXTS, "two\nlines", "\n\n", '\n"\n', "dos\r\nline", "\n" + ";".join(fields) + "\n"]
+        days = ["20 jan 2025", "20-JAN-25", "1/20/25 00:00", "January 20, 2025", "2/29/99", "1/2/99", "1 June 2025"]
+        files = {"a.csv": fields, "B b+%20.csv": fields[::-1], "c.csv": fields[:7], "undated.csv": fields[2:]}
+
+        def written(value: str | None) -> str:
+            plain = not (value := value or "").startswith('"') and not {";", "\n"} & set(value) and self.chance(0.9)
+            return value if plain else '"' + value.replace('"', '""') + '"'
+
+        rows = [{"file_name": "only header", "line_no": 5, "line_text": "transaction_date"}]
+        for file_name, names in files.items():
+            header = ";".join(map(written, names))
+            records = [self.pick(["", "\n", "\ufeff"]) + header, header, "", " "]
+            for _ in range(80):
+                line = self.raw_line(self.day("2025-01-19", "2025-01-30"), texts)
+                line |= {"transaction_date": self.pick(days)} if self.chance(0.2) else {}
+                values = [written(line[name]) for name in names] + [written(self.pick(texts))]
+                records.append(";".join(values[: len(names) + self.pick([0] * 8 + [1, -2])]))
+            lines = "\n".join(records + ['1;"broken off\n2;2025-01-20'] * (file_name == "c.csv")).split("\n")
+            rows += [{"file_name": file_name, "line_no": 7 * n - 3, "line_text": text} for n, text in enumerate(lines)]
+        return rows
+
     def bucket_rows(self) -> list[dict]:
         uploads = [
             ("transformed.csv", {}),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from contextlib import contextmanager
 from itertools import count
+from types import SimpleNamespace
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +15,7 @@ from tests.awkward_tables import write_awkward_tables
 from tests.samples import Crash
 from tillhouse.operators.joins import BROADCAST_SETTING
 from tillhouse.runtime import CHECKPOINT_SETTING, build_session
+from tillhouse.sources.csv_folders import CsvFolder
 from tillhouse.sources.tables import StoredTable
 
 
@@ -102,15 +105,39 @@ def crash_at(monkeypatch):
 
     @contextmanager
     def crashing(path_end: str, after: int = 0):
-        publish, attempts = StoredTable.publish, count()
+        publish, attempts = {kind: kind.publish for kind in (StoredTable, CsvFolder)}, count()
 
         def publish_or_crash(table, *arguments, **notes):
             if table.path.endswith(path_end) and next(attempts) >= after:
                 raise Crash(table.path)
-            publish(table, *arguments, **notes)
+            publish[type(table)](table, *arguments, **notes)
 
         with monkeypatch.context() as patch, pytest.raises((Crash, StreamingQueryException), match=path_end):
-            patch.setattr(StoredTable, "publish", publish_or_crash)
+            for kind in publish:
+                patch.setattr(kind, "publish", publish_or_crash)
             yield
 
     return crashing
+
+
+@pytest.fixture
+def measured(spark):
+    """Count the Spark jobs of a block, and the rows that they read, wrote and shuffled."""
+    context = spark.sparkContext
+
+    @contextmanager
+    def measuring():
+        work = SimpleNamespace()
+        context.setJobGroup(group := uuid4().hex, "")
+        yield work
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+        not_skipped = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+        stages = list(map(store.lastStageAttempt, not_skipped))
+        work.jobs, work.read = len(jobs), sum(stage.inputRecords() for stage in stages)
+        work.written = sum(stage.outputRecords() for stage in stages)
+        work.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+
+    return measuring

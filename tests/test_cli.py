@@ -12,7 +12,8 @@ from tillhouse.cli import JOBS, main
 from tillhouse.plans.runs import operational_rows
 from tillhouse.plans.screening import PASSED_LINES, QUARANTINE
 from tillhouse.schemas import RAW_EXPORT
-from tillhouse.sources.tables import StoredTable
+from tillhouse.sources.csv_folders import CsvFolder
+from tillhouse.sources.tables import GRAIN_SETTING, StoredTable
 from tillhouse.sources.targets import PROCESSED_FILE
 
 
@@ -39,7 +40,8 @@ def test_a_malformed_date_is_refused_before_anything_starts(capsys):
     assert "--start" in capsys.readouterr().err
 
 
-def test_from_a_generated_export_to_a_star(run, tmp_path):
+def test_from_a_generated_export_to_a_star(run, tmp_path, setting):
+    setting(GRAIN_SETTING, "month")
     stores = write_export(tmp_path, "store_id,store_location\n1,Quay\n", "stores.csv")
     catalogue = write_export(tmp_path, "product_category,product_type,product_detail\nTea,Chai,Masala Lg\n", "menu.csv")
     export, table, star = (tmp_path / name for name in ("export", "table", "star"))
@@ -68,10 +70,10 @@ def test_an_existing_processed_file_is_taken_over_and_continued(spark, run, tmp_
     text = f"{HEADER.replace(';', ',')}\n1_20250104,2025-01-04,,1.0,9.0,Quay,3,45.0,,,\n"
     existing = write_export(tmp_path, text, "old.csv")
     assert json.loads(run("import-processed-file", source=existing, target=target)) == 1
-    assert rows_of(StoredTable(spark, target, PROCESSED_FILE).read(), "transaction_qty", "store_id") == [(1, 9)]
+    assert rows_of(CsvFolder(spark, target, PROCESSED_FILE).read(), "transaction_qty", "store_id") == [(1, 9)]
     report = json.loads(run("increment-files", source=write_export(tmp_path), target=target))
     assert (report["period"], report["inserted"]) == ("2025-01-05_2025-01-05", 1)
-    stored = StoredTable(spark, target, PROCESSED_FILE).read()
+    stored = CsvFolder(spark, target, PROCESSED_FILE).read()
     assert rows_of(stored, "transaction_id") == [("1_20250104",), ("7_20250105",)]
 
 
@@ -84,7 +86,8 @@ def test_an_export_without_line_numbers_can_be_quarantined(spark, run, tmp_path,
 
 
 def test_a_ready_made_query_is_run_by_name(spark, run, awkward_dir, target):
-    assert "first_date" in run("run-query", name="date_bounds", data_dir=awkward_dir, output=target)
-    assert spark.read.parquet(target).count() == 1
+    header, *printed = run("run-query", name="coerce_date", data_dir=awkward_dir).splitlines()
+    run("run-query", name="coerce_date", data_dir=awkward_dir, output=target)
+    assert header == "row_seq,sale_date" and spark.read.parquet(target).count() == len(printed) == 900
     with pytest.raises(ValueError, match="date_bounds"):
         run("run-query", name="no_such_query", data_dir=awkward_dir)

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import random
+
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.samples import EXPORT, HEADER, by_id, rows_of, write_export
 from tillhouse.operators.cleaning import latest_sales
 from tillhouse.schemas import DIM_STORE
-from tillhouse.sources.csv_files import count_positions, file_position, read_raw_export, read_typed_csv
-from tillhouse.sources.landing import check_files, read_lines, scan_lines
+from tillhouse.sources.csv_files import count_positions, file_position, read_typed_csv
+from tillhouse.sources.landing import check_files
+from tillhouse.sources.raw_files import read_raw_export, read_raw_files
+from tillhouse.sources.text_files import read_text_files
 
 
 @pytest.fixture
@@ -38,7 +45,7 @@ def test_padded_headers_another_delimiter_and_dos_line_ends_give_the_same_rows(s
     plain = read_raw_export(spark, write_export(tmp_path))
     padded = read_raw_export(spark, write_export(tmp_path, "\ufeff" + variant, "variant.csv"), delimiter=",")
     assert padded.columns == plain.columns
-    assert rows_of(padded.drop("row_seq")) == rows_of(plain.drop("row_seq"))
+    assert rows_of(padded.drop("source_file")) == rows_of(plain.drop("source_file"))
 
 
 def test_null_tokens_are_optional(spark, tmp_path):
@@ -54,9 +61,35 @@ def test_an_export_that_is_missing_or_has_no_date_column_fails(spark, tmp_path):
         read_raw_export(spark, write_export(tmp_path, "transaction_id;day\n1;2025-01-01\n"))
 
 
-def test_typed_columns_are_bound_by_name(spark, tmp_path):
-    path = write_export(tmp_path, "note,store_location,store_id\nx, Quay ,7\ny,Yard,seven\n")
-    assert rows_of(read_typed_csv(spark, path, DIM_STORE)) == [(None, "Yard"), (7, " Quay ")]
+def test_typed_columns_are_bound_by_name_in_each_file(spark, tmp_path):
+    write_export(tmp_path, 'note,store_location,store_id\nx, Quay ,7\ny,"Old\nYard",\n')
+    write_export(tmp_path, "store_id,store_location\n8.0,Pier\n", "other.csv")
+    assert rows_of(read_typed_csv(spark, str(tmp_path), DIM_STORE)) == [(None, "Old\nYard"), (7, " Quay "), (8, "Pier")]
+
+
+@pytest.mark.parametrize(("row", "fault"), [("seven,Yard", "seven"), ("7,a,b", "overlong"), ('7,"a', "unclosed")])
+def test_a_typed_file_fails_at_a_record_that_does_not_fit(spark, tmp_path, row, fault):
+    with pytest.raises(SparkRuntimeException, match=f"export.csv, line 2: .*{fault}"):
+        read_typed_csv(spark, write_export(tmp_path, f"store_id,store_location\n{row}\n"), DIM_STORE).collect()
+
+
+def test_records_that_span_lines_and_splits_are_read_as_by_pythons_csv_module(spark, tmp_path, split_files):
+    draw, expected = random.Random(0), []
+
+    def field() -> str:
+        parts = draw.choices(["x", "é", ";", '"', "\n", "\n", "\r\n", "\\"], k=draw.choice([1, 1, 2, 3, 8]))
+        return "plain\n" * 500 if draw.random() < 0.005 else "".join(parts)
+
+    for name in ("a.csv", "b.csv"):
+        records, text = [[field() for _ in range(3)] for _ in range(400)], io.StringIO()
+        csv.writer(text, delimiter=";").writerows([["transaction_date", "a\nnote", "store_id"], *records])
+        write_export(tmp_path, text.getvalue(), name)
+        expected += [(name, number, "ok", first, last) for number, (first, _, last) in enumerate(records, 1)]
+    write_export(tmp_path, '\ntransaction_date;store_id\n5" cup;1\n1;2;3\n\n4\n"cut\n' + "5;6\n" * 900, "c.csv")
+    expected += [("c.csv", 1, "ok", '5" cup', "1"), ("c.csv", 2, "overlong", None, None)]
+    expected += [("c.csv", 3, "short", "4", None), ("c.csv", 4, "unclosed", None, None)]
+    found = read_raw_files(spark, str(tmp_path)).numbered_records()
+    assert rows_of(found, "file_name", "record_no", "status", "transaction_date", "store_id") == expected
 
 
 def test_each_landed_file_is_read_under_its_own_header(spark, tmp_path):
@@ -70,8 +103,9 @@ def test_each_landed_file_is_read_under_its_own_header(spark, tmp_path):
     }
     for name, text in files.items():
         write_export(tmp_path, text, name)
-    lines = read_lines(spark, str(tmp_path))
-    rows, overlong, refused = scan_lines(lines)
+    records, refused = read_raw_files(spark, str(tmp_path), delimiter=None)
+    rows, overlong = (records.where(f"status {test} 'overlong'") for test in ("!=", "="))
+    lines = read_text_files(spark, str(tmp_path)).lines
     assert rows_of(rows, "file_name", "transaction_date", "store_id", "unit_price") == [
         ("a +%.csv", "2025-07-01", '7;"8"', None),
         ("a +%.csv", "short", None, None),
@@ -90,11 +124,11 @@ def test_each_landed_file_is_read_under_its_own_header(spark, tmp_path):
 
 def test_a_landed_file_read_in_many_splits_has_one_header(spark, tmp_path, split_files):
     write_export(tmp_path, "transaction_date;store_id\n" + "".join(f"2025-07-01;{n}\n" for n in range(1000)))
-    stores = scan_lines(read_lines(spark, str(tmp_path))).rows.selectExpr("int(store_id)")
+    stores = read_raw_files(spark, str(tmp_path), delimiter=None).records.selectExpr("int(store_id)")
     assert rows_of(stores) == list(zip(range(1000)))
 
 
 def test_a_missing_landing_folder_fails_but_an_empty_one_does_not(spark, tmp_path):
-    assert scan_lines(read_lines(spark, str(tmp_path))).rows.count() == 0
+    assert read_raw_files(spark, str(tmp_path), delimiter=None).lines().count() == 0
     with pytest.raises(FileNotFoundError):
-        read_lines(spark, str(tmp_path / "nothing"))
+        read_raw_files(spark, str(tmp_path / "nothing"), delimiter=None)

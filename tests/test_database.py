@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
+from threading import Barrier
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -75,7 +77,7 @@ def test_pages_lose_no_row_and_stored_rows_are_not_appended_again(spark, databas
     database.ensure_table("sales", OPERATIONAL_SALES)
     database.append(sales(spark, sale(0, "2025-01-01", transaction_qty=9)), "sales")
     batch = sales(spark, *(sale(number, "2025-01-01") for number in range(8)))
-    assert [database.insert_absent(batch, "sales", "transaction_qty", page_rows=3) for _ in range(2)] == [7, 0]
+    assert [database.insert_absent(batch, "sales", page_rows=3) for _ in range(2)] == [7, 0]
     assert list(by_id(stored(database), "transaction_qty").values()) == [9] + [1] * 7
 
 
@@ -91,7 +93,7 @@ def test_rows_that_a_lost_executor_had_committed_are_not_inserted_twice(spark, d
     monkeypatch.setattr(Database, "_insert", insert_after_an_unreported_commit)
     database.ensure_table("sales", OPERATIONAL_SALES)
     first, second = (sales(spark, *(sale(n, day) for n in range(5))) for day in ("2025-01-01", "2025-01-02"))
-    assert (database.insert_absent(first, "sales", "transaction_qty"), database.upsert(second, "sales")) == (5, 5)
+    assert (database.insert_absent(first, "sales"), database.upsert(second, "sales")) == (5, 5)
     assert rows_of(stored(database)) == rows_of(first.union(second))
     database.ensure_table("appended", OPERATIONAL_SALES)
     database.append(first, "appended")
@@ -125,6 +127,39 @@ def test_tables_with_a_sql_time_column_get_clock_times_and_the_same_star(spark,
     assert list(map(rows_of, in_database.read())) == list(map(rows_of, StoredStar(spark, target).read()))
 
 
+def test_a_daily_run_fetches_no_column_of_the_facts(spark, database, measured):
+    star = DatabaseStar(database)
+    star_loads.increment_star(spark, sales(spark, *(sale(number, "2025-01-01") for number in range(2000))), star)
+    day = sales(spark, sale(1, "2025-01-02"), sale(2, "2025-01-02", transaction_id="7_20250101"))
+    with measured() as work:
+        assert star_loads.increment_star(spark, day, star).inserted == 1
+        report = star_loads.backfill_star_daily(spark, day, star, "2025-01-02", "2025-01-02")
+        assert rows_of(report, "already_stored", "inserted") == [(2, 0)]
+    assert work.read < 200
+
+
+def test_connections_merge_their_own_key_ranges_side_by_side(spark, database, monkeypatch):
+    insert = "INSERT INTO {table} ({columns}) SELECT {values} FROM {stage} s WHERE {selection}"
+    database._dialect = replace(database._dialect, upsert_templates=(insert,), merges_in_parallel=True)
+    statements, all_connections = Dialect.upsert, Barrier(database.connections, timeout=60)
+
+    def when_all_are_at_a_chunk(*arguments):
+        all_connections.wait()
+        return statements(*arguments)
+
+    monkeypatch.setattr(Dialect, "upsert", when_all_are_at_a_chunk)
+    database.ensure_table("sales", OPERATIONAL_SALES)
+    batch = sales(spark, *(sale(number, "2025-01-01") for number in range(6 * database.connections)))
+    database.upsert(batch, "sales", chunk_rows=3)
+    assert rows_of(stored(database)) == rows_of(batch)
+
+
+def test_a_long_key_is_stored_whole(spark, database):
+    database.ensure_table("sales", OPERATIONAL_SALES)
+    database.upsert(sales(spark, sale(1, "2025-01-01", transaction_id="7" * 700)), "sales")
+    assert list(by_id(stored(database), "store_id")) == ["7" * 700]
+
+
 def test_database_errors_fail_the_job(spark, database):
     with pytest.raises(Py4JJavaError, match="does not exist"):
         database_loads.extract_range(database, "absent", "2025-01-01", "2025-01-31")

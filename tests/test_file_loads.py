@@ -9,35 +9,33 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import AWKWARD_TEXTS
-from tests.samples import EXPORT, EXPORT_IDS, by_id, line, lines, rows_of, sale, sales, write_export
+from tests.samples import EXPORT, EXPORT_IDS, Crash, by_id, line, lines, rows_of, sale, sales, write_export
 from tillhouse.operators.cursors import Pace
 from tillhouse.periods import DateRange
 from tillhouse.plans import file_loads
 from tillhouse.plans.runs import catch_up
+from tillhouse.sources.csv_folders import CsvFolder
 from tillhouse.sources.rejects import read_rejects
-from tillhouse.sources.tables import StoredTable
+from tillhouse.sources.tables import FILE_ROWS_SETTING
 from tillhouse.sources.targets import PROCESSED_FILE, RAW_ARCHIVE
+from tillhouse.storage import Folder
 
 
-def delivered_ids(*folders: str) -> list[str]:
+def delivered_ids(folder: str) -> list[str]:
     """The ids in the order in which a consumer without Spark meets them."""
     ids = []
-    for file in (file for folder in folders for file in sorted(Path(folder).glob("*.csv"))):
+    for file in sorted(Path(folder).rglob("*.csv")):
         with file.open(newline="", encoding="utf-8") as text:
             ids += [row["transaction_id"] for row in csv.DictReader(text)]
     return ids
 
 
-def processed_ids(spark, target: str) -> list[str]:
-    return delivered_ids(*StoredTable(spark, target, PROCESSED_FILE).folders())
-
-
 def test_a_backfill_creates_a_chronological_file_and_can_be_repeated(spark, tmp_path, target):
     source = write_export(tmp_path)
     for inserted in (6, 0):
         report = file_loads.backfill_files(spark, source, target, "2025-01-01", "2025-01-04")
         assert (report.inserted, report.rejected, report.stored) == (inserted, 2, 6)
-        assert processed_ids(spark, target) == EXPORT_IDS[:6]
+        assert delivered_ids(target) == EXPORT_IDS[:6]
         assert rows_of(read_rejects(spark, target), "reasons") == [("bad_date",), ("bad_id",)]
 
 
@@ -45,9 +43,9 @@ def test_a_backfill_clears_days_that_its_batch_lacks_unless_the_batch_is_empty(s
     file_loads.backfill_files(spark, write_export(tmp_path), target, "2025-01-01", "2025-01-04")
     one_line = lines(spark, line(1, "1", "2024-12-31"))
     file_loads.backfill_files(spark, one_line, target, "2025-01-01", "2025-01-02")
-    assert processed_ids(spark, target) == EXPORT_IDS[:6]
+    assert delivered_ids(target) == EXPORT_IDS[:6]
     file_loads.backfill_files(spark, one_line, target, "2024-12-31", "2025-01-02")
-    assert processed_ids(spark, target) == ["1_20241231", "6_20250104", "5_20250104"]
+    assert delivered_ids(target) == ["1_20241231", "6_20250104", "5_20250104"]
 
 
 def test_a_missing_source_fails_before_a_target_is_made(spark, tmp_path, target):
@@ -62,7 +60,33 @@ def test_increments_pass_over_a_closed_day_and_survive_a_crash(spark, tmp_path,
         file_loads.increment_files(spark, source, target)
     reports = catch_up(lambda: file_loads.increment_files(spark, source, target))
     assert [report.period.start.day for report in reports] == [1, 2, 4, 5]
-    assert processed_ids(spark, target) == EXPORT_IDS
+    assert delivered_ids(target) == EXPORT_IDS
+
+
+def test_the_next_run_finishes_a_day_that_was_half_in_place(spark, tmp_path, target, setting, monkeypatch):
+    setting(FILE_ROWS_SETTING, 1)
+    source, rename = write_export(tmp_path), Folder.rename
+
+    def rename_one_and_crash(folder, name, new_name):
+        rename(folder, name, new_name)
+        raise Crash
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Folder, "rename", rename_one_and_crash)
+        file_loads.increment_files(spark, source, target)
+    assert delivered_ids(target) == EXPORT_IDS[:1]
+    assert file_loads.increment_files(spark, source, target).period.start.day == 2
+    assert delivered_ids(target) == EXPORT_IDS[:4]
+
+
+def test_a_folder_with_foreign_files_is_left_alone(spark, tmp_path, target):
+    table = sales(spark, sale(1, "2025-01-01"))
+    file_loads.export_sorted_csv(spark, table, target)
+    for folder in (Path(target), tmp_path / "other"):
+        write_export(folder, "precious", "notes.csv")
+        with pytest.raises(FileExistsError):
+            file_loads.export_sorted_csv(spark, table, str(folder))
+        assert (folder / "notes.csv").read_text() == "precious"
 
 
 def test_without_skipping_a_closed_day_stalls_the_increment(spark, tmp_path, target):
@@ -80,7 +104,7 @@ def test_the_raw_archive_gets_each_day_once_and_uncleaned(spark, tmp_path, targe
         file_loads.increment_raw_append(spark, str(landing), target)
     report = file_loads.increment_raw_append(spark, str(landing), target)
     assert (report.inserted, report.refused_files) == (3, ("other.csv",))
-    archive = StoredTable(spark, target, RAW_ARCHIVE)
+    archive = CsvFolder(spark, target, RAW_ARCHIVE)
     archived = rows_of(archive.read(), "transaction_id", "transaction_time", "unit_price")
     assert archived == [("1", "7:06:11", "3.00"), ("2", "07:08:56", "3.10"), ("2", "07:09:00", "3.10")]
 
@@ -93,22 +117,26 @@ def test_files_written_by_many_tasks_are_chronological_in_name_order(spark, tmp_
     expected = [transaction_id for _, _, transaction_id in chronology]
     processed = str(tmp_path / "processed")
     file_loads.backfill_files(spark, raw, processed, "2025-01-01", "2025-12-31")
-    assert processed_ids(spark, processed) == expected
-    stored = StoredTable(spark, processed, PROCESSED_FILE).read()
-    folder = file_loads.export_sorted_csv(spark, stored, str(tmp_path / "export"))
+    assert delivered_ids(processed) == expected
+    stored = CsvFolder(spark, processed, PROCESSED_FILE).read()
+    assert file_loads.export_sorted_csv(spark, stored, folder := str(tmp_path / "export")) == len(expected)
     assert len(list(Path(folder).glob("*.csv"))) > 1
     assert delivered_ids(folder) == expected
 
 
-def test_an_export_holds_nothing_of_an_earlier_one_and_puts_undated_rows_last(spark, target):
-    file_loads.export_sorted_csv(spark, sales(spark, sale(9, "2024-01-01")), target)
+def test_an_export_holds_nothing_of_an_earlier_one_and_puts_undated_rows_last(spark, target, setting):
+    setting(FILE_ROWS_SETTING, 2)
+    file_loads.export_sorted_csv(spark, sales(spark, *(sale(n, "2024-01-01") for n in range(9))), target)
+    assert len(list(Path(target).glob("*.csv"))) >= 5
     table = sales(
         spark,
         sale(1, "2025-01-01", transaction_date=None),
         sale(2, "2025-01-01", transaction_time=-1),
         sale(3, "2025-01-01", transaction_time=90001),
     )
-    assert delivered_ids(file_loads.export_sorted_csv(spark, table, target)) == [f"{n}_20250101" for n in (3, 2, 1)]
+    file_loads.export_sorted_csv(spark, table, target)
+    assert delivered_ids(target) == [f"{n}_20250101" for n in (3, 2, 1)]
+    assert spark.read.csv(target, header=True).count() == 3
     positions = by_id(file_loads.read_sorted_export(spark, target), "row_position")
     assert positions == {"3_20250101": 1, "2_20250101": 2, "1_20250101": 3}
 

@@ -48,11 +48,11 @@ def test_of_stored_facts_only_the_ids_are_read_and_many_are_not_broadcast(plan_o
     assert "ReadSchema: struct<transaction_id:string>" in plan and "Broadcast" not in plan
 
 
-def test_a_load_looks_for_its_keys_in_its_own_months_only(spark, target):
+def test_a_load_looks_for_its_keys_in_its_own_days_only(spark, target):
     table = StoredTable.create(spark, target, OPERATIONAL_TABLE)
     table.append(sales(spark, sale(1, "2025-01-01"), sale(1, "2025-02-01")))
-    files = stored_versions(table, sales(spark, sale(2, "2025-02-09"))).inputFiles()
-    assert files and all("part=2025-02" in file for file in files)
+    files = stored_versions(table, sales(spark, sale(2, "2025-02-01"))).inputFiles()
+    assert files and all("part=2025-02-01" in file for file in files)
 
 
 def test_top_products_are_cut_down_before_the_shuffle(plan_of):

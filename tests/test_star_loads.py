@@ -8,12 +8,14 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.samples import by_id, frame, rows_of, sale, sales, write_export
+from tests.samples import HEADER, by_id, frame, in_order, rows_of, sale, sales, write_export
 from tillhouse.operators.cursors import DAILY
 from tillhouse.operators.star import flatten, with_clock_times
 from tillhouse.plans import chains, star_loads, star_upkeep
 from tillhouse.plans.snapshot_loads import rebuild_snapshot, replace_snapshot
+from tillhouse.plans.uploads import load_new_upload, upload_verdicts
 from tillhouse.quality.reconciliation import audit_star
+from tillhouse.queries import relational, snapshots
 from tillhouse.sources.rejects import read_rejects
 from tillhouse.sources.stars import INCREMENTAL_STAR, SNAPSHOT_STAR, StoredStar
 from tillhouse.sources.tables import StoredTable
@@ -110,6 +112,34 @@ def test_a_day_that_cannot_be_read_is_reported_and_holds_up_no_other(spark, tmp_
     assert run(healthy) == [("loaded", 1, 0, 0, 1), ("loaded", 1, 1, 0, 0), ("loaded", 2, 0, 2, 0), empty_day]
 
 
+def test_a_day_whose_facts_cannot_be_written_keeps_its_counts_and_its_reject_once(spark, target, monkeypatch):
+    def disk_full(*_):
+        raise OSError("no space left")
+
+    monkeypatch.setattr(StoredStar, "add_facts", disk_full)
+    day = sales(spark, sale(1, "2025-01-01"), sale(2, "2025-01-01", transaction_qty=None))
+    report = star_loads.backfill_star_daily(spark, day, target, "2025-01-01", "2025-01-03")
+    assert rows_of(report)[0][1:] == ("failed", 2, 1, 0, 0, 0)
+    assert rows_of(read_rejects(spark, target), "reasons") == [("bad_quantity",)]
+
+
+def test_an_increment_reads_no_older_fact_and_leaves_complete_dimensions_alone(spark, target, measured):
+    star_loads.increment_star(spark, sales(spark, *(sale(number, "2025-01-01") for number in range(2000))), target)
+    before = StoredStar(spark, target)
+    with measured() as work:
+        assert star_loads.increment_star(spark, sales(spark, sale(1, "2025-01-02")), target).inserted == 1
+    changed = {name for name, table in before.tables.items() if table.reopened().version != table.version}
+    assert changed == {"dim_date", "fact_sales"} and work.read < 100 and work.jobs <= 20
+
+
+def test_large_dimensions_give_the_same_star_as_small_ones(spark, tmp_path, target, three_days, setting, monkeypatch):
+    star_loads.catch_up_star(spark, three_days, target, DAILY)
+    setting("spark.tillhouse.broadcastBytes", -1)
+    monkeypatch.setattr(star_loads, "_ROWS_FOR_ONE_TASK", 0)
+    star_loads.catch_up_star(spark, three_days, str(tmp_path / "large"), DAILY)
+    assert contents(spark, str(tmp_path / "large")) == contents(spark, target)
+
+
 def test_loads_leave_a_stored_fact_alone_and_restating_corrects_it_once(spark, target):
     star_loads.merge_table_into_star(spark, sales(spark, sale(1, "2025-01-01")), target)
     corrected = sales(spark, sale(1, "2025-01-01", transaction_qty=2, unit_price=Decimal(50)))
@@ -157,3 +187,55 @@ def test_a_fault_in_one_snapshot_table_replaces_none_of_them(spark, target):
     with pytest.raises(SparkRuntimeException, match="transaction_qty"):
         replace_snapshot(StoredStar(spark, target, SNAPSHOT_STAR), no_quantity)
     assert contents(spark, target, SNAPSHOT_STAR) == before
+
+
+def processed_text(*numbers: int, day: str = "2025-01-05", quantity: str = "1") -> str:
+    rows = (f"{number}_20250105,{day},08:00:00,{quantity},9,Quay,32,45.00,,," for number in numbers)
+    return "\n".join([HEADER.replace(";", ","), *rows, ""])
+
+
+def test_a_mistyped_file_fails_and_leaves_the_warehouse_as_it_was(spark, tmp_path, target):
+    rebuild_snapshot(spark, write_export(tmp_path, processed_text(1)), target)
+    before = contents(spark, target, SNAPSHOT_STAR)
+    for fault in ({"day": "05/01/2025"}, {"day": "2025"}, {"quantity": "two"}):
+        with pytest.raises(SparkRuntimeException, match=next(iter(fault.values()))):
+            rebuild_snapshot(spark, write_export(tmp_path, processed_text(2, **fault)), target)
+    assert contents(spark, target, SNAPSHOT_STAR) == before
+
+
+def test_a_snapshot_that_is_half_replaced_cannot_be_read_until_the_rerun(spark, target, crash_at):
+    first, second = (with_clock_times(sales(spark, sale(1, day))) for day in ("2025-01-01", "2030-01-01"))
+    rebuild_snapshot(spark, first, target)
+    with crash_at("fact_sales"):
+        rebuild_snapshot(spark, second, target)
+    with pytest.raises(RuntimeError, match="not finished"):
+        contents(spark, target, SNAPSHOT_STAR)
+    rebuild_snapshot(spark, second, target)
+    assert contents(spark, target, SNAPSHOT_STAR)["fact_sales"][0][0] == "1_20300101"
+
+
+def test_each_new_upload_under_the_same_name_is_loaded_or_refused_once(spark, tmp_path, target):
+    def offer(text: str | None = None, name: str = "transformed.csv") -> tuple[str, int]:
+        if text is not None:
+            write_export(tmp_path / "landing", text, name)
+        outcome = load_new_upload(spark, str(tmp_path / "landing"), target)["upload"]
+        return outcome, StoredStar(spark, target, SNAPSHOT_STAR).read().fact_sales.count()
+
+    assert offer(processed_text(1), "Transformed.csv") == ("absent", 0)
+    for text, outcome in [
+        (processed_text(1), "loaded"),
+        (processed_text(1), "loaded"),
+        (processed_text(2, 3, day="2025"), "refused"),
+        ("id,day\n", "refused"),
+    ]:
+        assert [offer(text), offer()] == [(outcome, 1), ("unchanged", 1)]
+    assert offer(processed_text(2, 3)) == ("loaded", 2)
+    assert upload_verdicts(spark, target).read().where("NOT upload_ok").select("uploaded_at").distinct().count() == 2
+
+
+@pytest.mark.parametrize(
+    "query", [relational.sort_dimension, snapshots.snapshot_dim_store, snapshots.snapshot_dim_product]
+)
+def test_a_dimension_is_delivered_in_the_order_of_its_ids(spark, sample_dir, many_tasks, query):
+    ids = [row[:1] for row in query(spark, sample_dir).collect()]
+    assert len(set(ids)) > 50 and ids == in_order(ids)

@@ -10,14 +10,15 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.samples import by_id, rows_of, sale, sales
-from tillhouse.runtime import shared_folder
-from tillhouse.sources.tables import GRAIN_SETTING, StoredTable
+from tillhouse.runtime import checkpointed, shared_folder
+from tillhouse.sources.tables import FILE_ROWS_SETTING, GRAIN_SETTING, StoredTable
 from tillhouse.sources.targets import OPERATIONAL_TABLE, PROCESSED_FILE, insert_absent_into, upsert_into
 from tillhouse.storage import materialized
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> StoredTable:
+def table(spark, tmp_path, setting) -> StoredTable:
+    setting(GRAIN_SETTING, "month")
     table = StoredTable.create(spark, str(tmp_path / "sales table 100%"), OPERATIONAL_TABLE)
     table.append(sales(spark, sale(1, "2025-01-01"), sale(2, "2025-01-02"), sale(1, "2025-02-01")))
     return table
@@ -42,7 +43,26 @@ def test_a_stored_row_is_found_by_its_id_whatever_its_date_says(spark, table):
     batch = sales(spark, sale(3, "2025-03-01"), sale(4, "2025-03-01"), sale(5, "2025-04-01", transaction_id="x"))
     assert upsert_into(table.reopened(), batch) == (0, 3)
     assert table.reopened().read().count() == 6
-    assert list(by_id(table.reopened().read_near(["2025-02"]), "store_id")) == ["1_20250201", "x"]
+    assert list(by_id(table.reopened().read_near(["2025-02"]), "store_id")) == ["1_20250201"]
+    assert list(by_id(table.reopened().read_near(["2025-02", "undated"]), "store_id")) == ["1_20250201", "x"]
+
+
+def test_by_default_a_one_row_correction_rewrites_one_day_and_shuffles_no_stored_row(spark, target, measured):
+    table = StoredTable.create(spark, target, OPERATIONAL_TABLE)
+    table.append(sales(spark, *(sale(number, f"2025-01-0{day}") for day in (1, 2, 3) for number in range(500))))
+    correction = checkpointed(sales(spark, sale(7, "2025-01-02", transaction_qty=9)))
+    with measured() as work:
+        assert upsert_into(table, correction) == (0, 1)
+    assert work.written == 500 and work.shuffled < 10
+
+
+def test_a_large_day_is_shared_among_writers_and_small_ones_stay_whole(spark, target, setting, nothing_is_small):
+    setting(FILE_ROWS_SETTING, 100)
+    table = StoredTable.create(spark, target, OPERATIONAL_TABLE)
+    rows = [sale(number, f"2025-01-{day}") for day in range(10, 25) for number in range(900 if day == 10 else 20)]
+    upsert_into(table, sales(spark, *rows).repartition(4))
+    busy, *quiet = ({file.name[:10] for file in Path(folder).glob("part-*")} for folder in table.folders())
+    assert len(busy) > 2 and {len(writers) for writers in quiet} == {1}
 
 
 def test_a_date_range_and_the_latest_date_are_read_from_their_own_partitions(spark, table):
@@ -130,7 +150,7 @@ def test_compacting_partitions_adopted_files_unless_told_to_keep_them(spark, tmp
     sales(spark, sale(1, "2025-01-01"), sale(1, "2025-02-01")).write.parquet(existing)
     table = StoredTable.create(spark, target, OPERATIONAL_TABLE, adopt=existing)
     assert (table.compact(keep_adopted=True), table.compact()) == (0, 2)
-    assert list(by_id(table.read(["2025-02"]), "store_id")) == ["1_20250201"]
+    assert list(by_id(table.read(["2025-02-01"]), "store_id")) == ["1_20250201"]
 
 
 def test_a_table_keeps_the_grain_it_was_created_with(spark, target, setting):

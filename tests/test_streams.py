@@ -10,9 +10,11 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 
-from tests.samples import HEADER, arrow_table, by_id, line, lines, rows_of, sale, write_export
+from tests.samples import EXPORT, HEADER, arrow_table, by_id, line, lines, rows_of, sale, write_export
 from tests.sql_check import assert_matches_sql
 from tillhouse.plans.runs import operational_rows
+from tillhouse.plans.table_loads import backfill_table
+from tillhouse.plans.uploads import upload_verdicts
 from tillhouse.queries import shared_sql, streams
 from tillhouse.schemas import OPERATIONAL_SALES, RAW_EXPORT
 from tillhouse.sources.rejects import read_rejects
@@ -44,13 +46,51 @@ def test_the_highest_line_wins_in_whatever_order_batches_come(spark, target, del
         deliver(loads.stream_into_table, *late)
     deliver(loads.stream_into_table)
     assert by_id(operational_rows(spark, target), "transaction_qty") == {"1_20250101": 5, "2_20250101": None}
-    assert rows_of(read_rejects(spark, target), "load", "reasons") == [("batch_1", "bad_date")]
+    assert rows_of(read_rejects(spark, target), "reasons") == [("bad_date",)]
 
     table = StoredTable(spark, target, OPERATIONAL_TABLE)
     loads.upsert_lines(lines(spark, *late), 1, target)
     assert table.reopened().version == table.version
 
 
+def test_the_tills_files_stream_to_the_table_of_a_backfill_in_any_order(spark, tmp_path, target, crash_at):
+    inbox, backfilled = tmp_path / "inbox", str(tmp_path / "backfilled")
+
+    def stream(table: str = target) -> None:
+        loads.stream_till_export(spark, str(inbox), table, files_per_batch=1, once=True).awaitTermination()
+
+    write_export(inbox, 'transaction_qty;transaction_date;transaction_id\n9;2025-01-01;2\n1;"cut', "night [2].csv")
+    with crash_at("target"):
+        stream()
+    write_export(inbox, EXPORT, "night [1].csv")
+    write_export(inbox, "no;such;columns\n", "other.csv")
+    stream()
+    backfill_table(spark, str(inbox), backfilled, "2025-01-01", "2025-12-31")
+    assert rows_of(operational_rows(spark, target)) == rows_of(operational_rows(spark, backfilled))
+    assert rows_of(read_rejects(spark, target)) == rows_of(read_rejects(spark, backfilled))
+    assert read_rejects(spark, target).count() == 4
+
+    table = StoredTable(spark, backfilled, OPERATIONAL_TABLE)
+    stream(backfilled)
+    assert table.reopened().version == table.version and by_id(table.read(), "transaction_qty")["2_20250101"] == 9
+
+
+def test_an_older_streamed_line_does_not_undo_a_backfill(spark, target, deliver):
+    correction = lines(spark, line(5, "1", "2025-01-01", transaction_qty="9"))
+    backfill_table(spark, correction, target, "2025-01-01", "2025-01-01")
+    deliver(loads.stream_into_table, line(4, "1", "2025-01-01"))
+    assert by_id(operational_rows(spark, target), "transaction_qty") == {"1_20250101": 9}
+
+
+def test_a_csv_stream_keeps_line_breaks_and_loads_no_shifted_line(spark, tmp_path, target):
+    start = ";2025-01-01;08:00:00;1;5;Quay;32;3.00;Coffee;Filter;"
+    write_export(tmp_path / "inbox", f'row_seq;received_at;{HEADER}\n1;;1{start}"a\nb"\n2;;2{start}a;b\n')
+    arrived = arriving_files(spark, str(tmp_path / "inbox"), RAW_EXPORT, "csv")
+    loads.stream_into_table(arrived, target, once=True).awaitTermination()
+    assert by_id(operational_rows(spark, target), "product_detail") == {"1_20250101": "a\nb"}
+    assert rows_of(read_rejects(spark, target), "reasons") == [("overlong_line",)]
+
+
 def test_a_stream_that_is_left_running_wakes_every_five_minutes(spark, tmp_path, target):
     (tmp_path / "inbox").mkdir()
     stream = loads.stream_into_table(arriving_files(spark, str(tmp_path / "inbox"), RAW_EXPORT), target)
@@ -172,10 +212,16 @@ def test_the_star_is_always_that_of_the_latest_valid_upload(spark, tmp_path, tar
     upload(5, 50, name="Transformed.csv")
     upload(6, 60, header=HEADER.replace("unit_price", "price"))
     assert watch() == ["30"]
-    refused = uploads.upload_verdicts(spark, target).read().where("null_rows + malformed_rows > 0")
+    refused = upload_verdicts(spark, target).read().where("null_rows + malformed_rows > 0")
     assert rows_of(refused, "column_name") == [("transaction_time",), ("unit_price",)]
 
     upload(3, 31)
     assert watch() == ["30", "31"]
     upload(3, 32, time="")
     assert watch() == ["20"]
+
+    upload(7, 70)
+    upload(7, 71, header=HEADER.replace("product_type", "kind"))
+    assert watch() == ["20"]
+    upload(8, 80)
+    assert watch() == ["80"]

@@ -9,9 +9,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.samples import EXPORT_IDS, by_id, line, lines, rows_of, sale, sales, write_export
+from tests.samples import EXPORT_IDS, HEADER, by_id, line, lines, rows_of, sale, sales, write_export
 from tillhouse.operators.cursors import DAILY
-from tillhouse.plans import summaries, table_loads
+from tillhouse.plans import star_loads, summaries, table_loads
 from tillhouse.plans.runs import operational_rows
 from tillhouse.sources.rejects import read_rejects
 from tillhouse.sources.tables import StoredTable
@@ -42,8 +42,32 @@ def test_daily_increments_end_where_one_backfill_does(spark, tmp_path, target):
     assert [report.period.start.day for report in reports] == [2, 4, 5]
     assert rows_of(operational_rows(spark, target)) == rows_of(operational_rows(spark, at_once))
     assert set(by_id(operational_rows(spark, target), "store_id")) == set(EXPORT_IDS[2:])
-    kept = rows_of(read_rejects(spark, target), "load", "reasons")
-    assert kept == [("2025-01-02_2025-01-02", "bad_id"), ("without_date", "bad_date")]
+    kept = rows_of(read_rejects(spark, target), "source", "reasons")
+    assert kept == [(f"file:{source}", "bad_date"), (f"file:{source}", "bad_id")]
+
+
+def test_a_quoted_line_break_survives_and_a_shifted_line_is_set_aside(spark, tmp_path, target):
+    shifted = "2;2025-01-01;08:00:00;1;5;Har;bour;32;3.00;Coffee;Filter;House Rg"
+    text = f'{HEADER}\n1;2025-01-01;08:00:00;1;5;Quay;32;3.00;Coffee;Filter;"two\nlines"\n{shifted}\n'
+    report = table_loads.backfill_table(spark, write_export(tmp_path, text), target, "2025-01-01", "2025-01-01")
+    assert by_id(operational_rows(spark, target), "product_detail") == {"1_20250101": "two\nlines"}
+    ((reasons, record),) = rows_of(read_rejects(spark, target), "reasons", "record")
+    assert (report.rejected, reasons, json.loads(record)["line_text"]) == (1, "overlong_line", shifted)
+
+
+def test_the_last_day_of_the_calendar_ends_as_caught_up(spark, tmp_path, target):
+    raw, star = lines(spark, line(1, "1", "9999-12-31")), str(tmp_path / "star")
+    assert [len(table_loads.catch_up_table(spark, raw, target)) for _ in range(2)] == [1, 0]
+    assert [len(star_loads.catch_up_star(spark, target, star)) for _ in range(2)] == [1, 0]
+
+
+def test_catching_up_over_several_days_parses_the_history_once(spark, tmp_path, target, measured):
+    history = "".join(f"{number};2024-06-01\n" for number in range(10_000))
+    source = write_export(tmp_path, f"{HEADER}\n{history}1;2025-01-01\n1;2025-01-02\n1;2025-01-03\n")
+    with measured() as work:
+        assert len(table_loads.catch_up_table(spark, source, target, pace=DAILY)) == 3
+    quick_pass_and_parse = 2 * 10_000
+    assert work.read < quick_pass_and_parse + 1000 and work.written < 100
 
 
 def test_a_day_whose_lines_all_lack_an_id_does_not_stall_the_increment(spark, target):
@@ -78,6 +102,18 @@ def test_later_landed_files_win_and_what_is_left_out_is_kept(spark, tmp_path, ta
     assert rows_of(read_rejects(spark, target), "reasons") == [("bad_date",), ("no_date_column",), ("overlong_line",)]
 
 
+def test_no_landed_file_goes_unnoticed_and_no_source_removes_the_rejects_of_another(spark, tmp_path, target):
+    text = "transaction_id;transaction_date\n{};2025-07-01\n0;soon\n"
+    for number, name in enumerate(["first/a.csv", "second/a.csv", "second/north/a.csv", "second/_hub.csv"], 1):
+        write_export((tmp_path / name).parent, text.format(number), Path(name).name)
+    for folder in ("first", "second", "second"):
+        report = table_loads.load_landing_folder(spark, str(tmp_path / folder), target)
+    assert report.refused_files == ("_hub.csv",)
+    assert list(by_id(operational_rows(spark, target), "store_id")) == [f"{number}_20250701" for number in (1, 2, 3)]
+    kept = [(Path(source).name, reasons) for source, reasons, _ in rows_of(read_rejects(spark, target))]
+    assert kept == [("first", "bad_date"), *[("second", "bad_date")] * 2, ("second", "hidden_name")]
+
+
 def test_only_days_with_late_lines_are_reloaded(spark, target):
     start_table(spark, target, sale(1, "2025-01-01"), sale(1, "2025-01-02"))
     raw = lines(

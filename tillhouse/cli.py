@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import inspect
 import json
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
@@ -13,7 +15,6 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import ISO_FORMAT
 from tillhouse.functions.numbers import EXCHANGE_RATE
 from tillhouse.operators.cleaning import LOCATION_NAMES, CleaningRules
 from tillhouse.operators.cursors import Pace
@@ -30,6 +31,7 @@ from tillhouse.plans import (
     star_upkeep,
     summaries,
     table_loads,
+    uploads,
 )
 from tillhouse.plans.runs import LoadReport
 from tillhouse.queries.index import run_query
@@ -37,8 +39,9 @@ from tillhouse.runtime import build_session
 from tillhouse.schemas import OPERATIONAL_SALES, RAW_EXPORT
 from tillhouse.sources.database import Database
 from tillhouse.sources.stars import DatabaseStar
-from tillhouse.streaming import feed_gaps, figures, loads, uploads
-from tillhouse.streaming.runs import arriving_files
+from tillhouse.streaming import feed_gaps, figures, loads
+from tillhouse.streaming.runs import FILES_PER_BATCH, arriving_files
+from tillhouse.streaming.uploads import stream_uploads
 
 JOBS = (
     file_loads.backfill_files,
@@ -62,6 +65,9 @@ JOBS = (
     snapshot_loads.rebuild_snapshot,
     chains.raw_to_star,
     chains.raw_to_snapshot,
+    chains.daily_upload_to_warehouse,
+    uploads.upload_processed_file,
+    uploads.load_new_upload,
     star_upkeep.restate_star,
     star_upkeep.merge_duplicate_members,
     star_upkeep.refresh_product_prices,
@@ -69,6 +75,8 @@ JOBS = (
     summaries.build_daily_summary,
     summaries.backfill_table_and_summary,
     screening.quarantine_export,
+    screening.export_day_coverage,
+    loads.stream_till_export,
     loads.stream_into_table,
     loads.stream_into_star,
     loads.stream_into_archive,
@@ -76,7 +84,7 @@ JOBS = (
     figures.stream_hourly_figures,
     figures.stream_category_totals,
     feed_gaps.stream_feed_gaps,
-    uploads.stream_uploads,
+    stream_uploads,
     housekeeping.import_processed_file,
     housekeeping.generate_export,
     housekeeping.compact_target,
@@ -93,8 +101,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if name == "rules":
         add("--locations", help="JSON file of new location names by old name")
         add("--rate", type=Decimal, default=EXCHANGE_RATE, help="what till prices are multiplied by")
-        add("--date-formats", nargs="+", default=[ISO_FORMAT], help="layouts to try, such as MM/dd/yyyy")
-        add("--flexible-times", action="store_true", help="also read times such as '7:05 pm'")
+        add("--date-formats", nargs="+", default=default.date_formats, help="layouts to try, such as 'd MMM yyyy'")
+        add("--flexible-times", action="store_true", default=default.flexible_times, help="also read '7:05 pm'")
     elif name == "pace":
         add("--days", type=int, default=default.days, help="the most days that one run loads")
         add("--stall-on-gaps", action="store_true", help="do not pass over a day without sales")
@@ -103,14 +111,18 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     elif name in ("lines", "sales"):
         add("--source", required=True, help="folder in which files arrive")
         add("--format", default="parquet", choices=["parquet", "csv"])
-        add("--files-per-batch", type=int)
+        add("--files-per-batch", type=int, default=FILES_PER_BATCH)
     elif name != "spark":
         flag = "--" + name.replace("_", "-")
         if parameter.annotation == "bool":
             add(flag, action="store_true")
+        elif parameter.annotation == "Sequence[str]":
+            add(flag, nargs="+", default=default)
         else:
             kind = _PLAIN_TYPES.get(parameter.annotation.removesuffix(" | None"), str)
             add(flag, type=kind, required=default is parameter.empty, default=default)
+        if parameter.annotation == "StarTarget":
+            add("--rejects", help="folder for the rejected rows; required if --target is a JDBC URL")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -125,8 +137,11 @@ def build_parser() -> argparse.ArgumentParser:
             job.__name__.replace("_", "-"), help=description.partition("\n")[0], description=description
         )
         command.set_defaults(job=job)
-        for parameter in inspect.signature(job).parameters.values():
+        signature = inspect.signature(job)
+        for parameter in signature.parameters.values():
             _add_option(command, parameter)
+        if signature.return_annotation == "DataFrame":
+            command.add_argument("--output", help="new folder for the result as Parquet, instead of printing it as CSV")
     return parser
 
 
@@ -162,7 +177,9 @@ class _Call:
         if parameter.annotation == "Source" and value.startswith("jdbc:"):
             return self._database(value).read(options.source_table, split_by="transaction_date")
         if parameter.annotation == "StarTarget" and value.startswith("jdbc:"):
-            return DatabaseStar(self._database(value))
+            if options.rejects is None:
+                raise ValueError("a star in a database needs --rejects, a folder for the rows that it cannot take")
+            return DatabaseStar(self._database(value), options.rejects)
         return value
 
 
@@ -173,12 +190,16 @@ def _as_json(value: object) -> object:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. Counts are printed as a line of JSON, and of a table the first rows."""
+    """Run one job. Counts are printed as a line of JSON, and a table is written or printed whole."""
     options = build_parser().parse_args(arguments)
     result = _Call(build_session(), options).run(options.job)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
+    elif isinstance(result, DataFrame) and options.output:
+        result.write.parquet(options.output)
     elif isinstance(result, DataFrame):
-        result.show(400, truncate=60)
+        writer = csv.writer(sys.stdout, lineterminator="\n")
+        writer.writerow(result.columns)
+        writer.writerows(result.toLocalIterator())
     else:
         print(json.dumps(result, default=_as_json))

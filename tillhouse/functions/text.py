@@ -8,6 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+
 
 def empty_to_null(value: Column) -> Column:
     """Text as it is, except that empty text becomes null."""
@@ -26,11 +28,17 @@ def split_fields(line: Column, delimiter: str) -> Column:
     Unlike `from_csv`, this needs no schema and tells how many fields the line has.
     """
     mark = re.escape(delimiter)
-    field_and_mark = F.lit(f'("(?:[^"]++|"")*+"|[^{mark}]*+){mark}')
+    field_and_mark = F.lit(f'("{_QUOTED_TEXT}"|[^{mark}]*+){mark}')
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), field_and_mark, 1)
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, mark))
 
 
+def leaves_quote_open(line: Column, delimiter: str) -> Column:
+    """Whether a line ends inside a field that starts with a double quote. Other quotes are ordinary text."""
+    mark = re.escape(delimiter)
+    return line.rlike(rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^{mark}]*+{mark})*+"{_QUOTED_TEXT}\z')
+
+
 def unquote(field: Column) -> Column:
     """Remove the quotes that wrap a field, and undouble the quotes inside it."""
     wrapped = field.startswith('"') & field.endswith('"') & (field != '"')

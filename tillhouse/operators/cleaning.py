@@ -17,7 +17,7 @@ from tillhouse.functions.times import coerce_time, moment, normalize_time, secon
 from tillhouse.operators.columns import as_record, require_columns, select_once
 from tillhouse.operators.filters import FAULTS, Split
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.merging import ARRIVAL_ORDER, keep_first, keep_last
+from tillhouse.operators.merging import ARRIVAL_ORDER, arrival_order, keep_first, keep_last
 from tillhouse.periods import ANY_DATE, DateRange
 from tillhouse.schemas import PRODUCT_TEXTS, SALES_FIELDS
 
@@ -92,6 +92,8 @@ def _read_lines(raw: DataFrame, period: DateRange, rules: CleaningRules, keep: S
     }
     unkeyed = number.isNull() | day.isNull()
     reasons = list_names({FAULTS["transaction_id"]: number.isNull(), FAULTS["transaction_date"]: day.isNull()})
+    if "fault" in raw.columns:
+        reasons = F.coalesce("fault", reasons)
     typed = numbered.select(
         *(name for name in keep if name in raw.columns),
         *(value.alias(name) for name, value in sales.items()),
@@ -131,17 +133,14 @@ def latest_sales(raw: DataFrame, period: DateRange = ANY_DATE, rules: CleaningRu
 
 
 def settle_lines(
-    raw: DataFrame,
-    period: DateRange = ANY_DATE,
-    rules: CleaningRules = DEFAULT_RULES,
-    order: Sequence[str] = ARRIVAL_ORDER,
-    first_wins: bool = False,
+    raw: DataFrame, period: DateRange = ANY_DATE, rules: CleaningRules = DEFAULT_RULES, first_wins: bool = False
 ) -> DataFrame:
     """One cleaned row per transaction, together with every line that has no transaction id.
 
     A load needs both, and this way reads its source only once. `split_unkeyed` parts them again.
     """
-    own_group = F.when(F.col("transaction_id").isNull(), F.struct(*order))
+    order = arrival_order(raw)
+    own_group = F.when(F.col("transaction_id").isNull(), F.col("record"))
     lines = _read_lines(raw, period, rules, order).withColumn("_own_group", own_group)
     keep_one = keep_first if first_wins else keep_last
     return keep_one(lines, ["transaction_id", "_own_group"], order).drop("_own_group")
@@ -167,10 +166,13 @@ def quarantine(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Split:
     return Split(checked.where(sound).drop("reasons"), checked.where(~sound))
 
 
-def as_operational(sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The sales fields as the operational table holds them, with the time in seconds since midnight."""
+def as_operational(sales: DataFrame, traced: bool = False) -> DataFrame:
+    """The sales fields as the operational table holds them, with the time in seconds since midnight.
+
+    If `traced`, each row also keeps its line's place in the order of arrival.
+    """
     timed = sales.withColumn("transaction_time", seconds_of_day(F.col("transaction_time")))
-    return timed.select(*SALES_FIELDS, *keep)
+    return timed.select(*SALES_FIELDS, *(arrival_order(sales) if traced else ()))
 
 
 def with_sale_moment(raw: DataFrame, date_formats: Sequence[str] = TILL_DATE_FORMATS) -> DataFrame:

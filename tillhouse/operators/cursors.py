@@ -6,12 +6,12 @@ No position is stored. It is read from the target, so it cannot disagree with th
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.periods import ONE_DAY, DateRange, day_literal
+from tillhouse.periods import ANY_DATE, NO_DAYS, ONE_DAY, DateRange, day_literal
 
 # Where the periodic loads of the table and the star begin while their target is empty.
 DEFAULT_START = date(2025, 1, 1)
@@ -57,23 +57,26 @@ def calendar_days(spark: SparkSession, period: DateRange, name: str) -> DataFram
     return spark.range(period.day_count).select(day.alias(name))
 
 
-def resume_date(target: DataFrame, default: date | None = None) -> date | None:
-    """The day after the target's latest `transaction_date`; `default` if it has none."""
-    latest = date_bounds(target).first().last_date
-    return default if latest is None else latest + ONE_DAY
+def days_after(latest: date | None, default_start: date = date.min) -> DateRange:
+    """All days after `latest`, of which there may be none; without it, all from `default_start` on."""
+    if latest == date.max:
+        return NO_DAYS
+    return DateRange(default_start if latest is None else latest + ONE_DAY)
 
 
-def next_period(source: DataFrame, start: date | None, pace: Pace = DAILY) -> DateRange | None:
-    """The days that the next run loads, or None if there is nothing to load.
+def pending_days(target: DataFrame, default_start: date = date.min) -> DateRange:
+    """The `days_after` the target's latest `transaction_date`."""
+    return days_after(date_bounds(target).first().last_date, default_start)
 
-    They are the source's first dates from `start` on; from its very first date if `start` is None.
-    """
+
+def next_period(source: DataFrame, pending: DateRange = ANY_DATE, pace: Pace = DAILY) -> DateRange | None:
+    """The days that the next run loads: the source's first dates among those `pending`. None if it has none."""
     day = F.col("transaction_date")
-    pending = source.select(day).distinct().where(day >= day_literal(start or date.min))
-    days = [row[0] for row in pending.orderBy(day).limit(pace.days).collect()]
+    found = source.select(day).where(pending.contains(day)).distinct()
+    days = [row[0] for row in found.orderBy(day).limit(pace.days).collect()]
     if days and not pace.skip_gaps:
-        beyond = (start or days[0]) + timedelta(days=pace.days)
-        days = [pending_day for pending_day in days if pending_day < beyond]
+        first = days[0] if pending == ANY_DATE else pending.start
+        days = [found_day for found_day in days if (found_day - first).days < pace.days]
     return DateRange(days[0], days[-1]) if days else None
 
 

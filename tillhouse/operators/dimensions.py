@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.columns import conform_columns
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_broadcast, lookup
 from tillhouse.operators.merging import new_rows
 from tillhouse.operators.ordering import number_rows
 from tillhouse.runtime import checkpointed
@@ -58,31 +58,44 @@ def sorted_dense_keys(rows: DataFrame, columns: Sequence[str], name: str) -> Dat
 
 def highest_id(table: DataFrame, column: str) -> int:
     """The highest id in a column; 0 for an empty table."""
-    return table.agg(F.coalesce(F.max(column), F.lit(0))).first()[0]
+    return (table.select(column).orderBy(F.desc(column)).first() or [0])[0]
+
+
+def next_id(stored: DataFrame, dimension: Dimension, reserved_through: int | None = None) -> int:
+    """The id after the highest stored one, and after `reserved_through`."""
+    last_id = highest_id(stored, dimension.id)
+    return 1 + (last_id if reserved_through is None else max(last_id, reserved_through))
+
+
+def number_members(
+    rows: DataFrame, dimension: Dimension, first_id: int, order: Sequence[str] = SALE_ORDER, few: bool = False
+) -> DataFrame:
+    """The members that occur in `rows` as rows of the dimension, with ids from `first_id` on.
+
+    Rows that were counted to be `few` are numbered by one task, which saves the jobs of a distributed sort.
+    """
+    key, rows = dimension.natural_key, rows.repartition(1) if few else rows
+    if dimension.bounded:
+        members, member_order = rows.select(*key).distinct(), key
+    else:
+        members, member_order = distinct_members(rows, key, order, dimension.carried), ["first_row"]
+    if not few:
+        return dimension.describe(number_rows(members, member_order, dimension.id, first_id))
+    in_order = members.coalesce(1).sortWithinPartitions(*member_order)
+    return dimension.describe(in_order.withColumn(dimension.id, F.monotonically_increasing_id() + first_id))
 
 
 def new_members(
-    rows: DataFrame,
-    stored: DataFrame,
-    dimension: Dimension,
-    order: Sequence[str] = SALE_ORDER,
-    reserved_through: int | None = None,
+    rows: DataFrame, stored: DataFrame, dimension: Dimension, order: Sequence[str] = SALE_ORDER
 ) -> DataFrame:
     """The dimension rows to append so that every member in `rows` is stored.
 
-    Ids continue after the highest stored one, and after `reserved_through`, in order of first
-    appearance. Finding first rows takes a sort, so the rows of known members are dropped before it.
+    Ids continue after the highest stored one, in order of first appearance. Finding first rows takes
+    a sort, so the rows of known members are dropped before it.
     """
     key = dimension.natural_key
-    if dimension.bounded:
-        unseen, member_order = new_rows(rows.select(*key).distinct(), stored, key), key
-    else:
-        unknown = lookup(rows, stored.select(*key).distinct(), key, "left_anti")
-        unseen, member_order = distinct_members(unknown, key, order, dimension.carried), ["first_row"]
-    last_id = highest_id(stored, dimension.id)
-    if reserved_through is not None:
-        last_id = max(last_id, reserved_through)
-    return dimension.describe(number_rows(unseen, member_order, dimension.id, last_id + 1))
+    unknown = lookup(rows, stored.select(*key).distinct(), key, "left_anti", small=dimension.bounded or None)
+    return number_members(unknown, dimension, next_id(stored, dimension), order)
 
 
 def upsert_members(
@@ -121,8 +134,16 @@ def key_map(stored: DataFrame, dimension: Dimension) -> DataFrame:
 
 def attach_id(rows: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
     """Give each row its member's id, or null. A source id of the same name is discarded."""
-    ids = key_map(stored, dimension)
-    return lookup(rows.drop(dimension.id), ids, dimension.natural_key, small=dimension.bounded or None)
+    small = dimension.bounded or fits_broadcast(stored.select(*dimension.natural_key, dimension.id))
+    ids = key_map(stored.coalesce(1) if small else stored, dimension)
+    return lookup(rows.drop(dimension.id), ids, dimension.natural_key, small=small)
+
+
+def fill_id(rows: DataFrame, added: DataFrame, dimension: Dimension) -> DataFrame:
+    """Give the rows that `attach_id` left without an id that of a member which has been `added` since."""
+    ids = added.select(*dimension.natural_key, F.col(dimension.id).alias("_added_id"))
+    found = lookup(rows, ids, dimension.natural_key, small=dimension.bounded or None)
+    return found.withColumn(dimension.id, F.coalesce(dimension.id, "_added_id")).drop("_added_id")
 
 
 def attach_attributes(

@@ -18,6 +18,7 @@ _COMPRESSION_MARGIN = 32
 _BYTES_PER_FIELD = 24
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _HOT_KEY_SHARE = 0.0002
+_MAX_SALTS = 1024
 
 
 def join_natural_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,7 +31,8 @@ def join_natural_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def _broadcast_limit(table: DataFrame) -> int:
+def broadcast_limit(table: DataFrame) -> int:
+    """The most `row_bytes` that a broadcast table may have in all."""
     return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
@@ -43,33 +45,40 @@ def plainly_small(table: DataFrame) -> bool:
     plan = table._jdf.queryExecution().optimizedPlan()
     if re.search(r"\b(Generate|LogicalRDD)\b", plan.treeString()):
         return False
-    return int(plan.stats().sizeInBytes()) <= min(threshold, _broadcast_limit(table) // _COMPRESSION_MARGIN)
+    return int(plan.stats().sizeInBytes()) <= min(threshold, broadcast_limit(table) // _COMPRESSION_MARGIN)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether `table` is within `spark.tillhouse.broadcastBytes`; if in doubt, a Spark job measures it."""
-    if plainly_small(table):
-        return True
+def row_bytes(table: DataFrame) -> Column:
+    """About what a row of `table` takes in a hash table."""
     lengths = [
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         for field in table.schema
         if isinstance(field.dataType, _VARIABLE_WIDTH)
     ]
-    row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(table.columns)))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(table)
+    return sum(lengths, F.lit(_BYTES_PER_FIELD * len(table.columns)))
 
 
-def join_even_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether `table` is within `spark.tillhouse.broadcastBytes`; if in doubt, a Spark job measures it."""
+    return plainly_small(table) or (table.agg(F.sum(row_bytes(table))).first()[0] or 0) <= broadcast_limit(table)
+
+
+def join_even_keys(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, small: bool | None = None
+) -> DataFrame:
     """Join two growing tables on a key that cannot be hot, such as a unique id or a hash of one.
 
-    Spark goes by the compressed size of a key column, and would broadcast millions of ids.
+    Spark goes by the compressed size of a key column, and would broadcast millions of ids. So `right` is
+    broadcast only if it is plainly small, or if the caller has measured it to be `small`.
     """
-    return join_natural_keys(left, right if plainly_small(right) else right.hint("merge"), on, how)
+    if small is None and plainly_small(right):
+        return join_natural_keys(left, right, on, how)
+    return join_natural_keys(left, right.hint("broadcast" if small else "merge"), on, how)
 
 
 def join_measured(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """As `join_even_keys`, for a `left` so costly to shuffle that measuring a stored `right` pays off."""
-    return join_natural_keys(left, F.broadcast(right) if fits_broadcast(right) else right.hint("merge"), on, how)
+    return join_even_keys(left, right, on, how, fits_broadcast(right))
 
 
 def _has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
@@ -85,11 +94,14 @@ def lookup(
     """Join many `rows` to a `table` that has one row per key, with keys of the same types.
 
     A small table is broadcast. It is measured unless the caller passes `small`, because the table
-    has a known bound or has been measured before. Of a large table only the rows of the hot keys are
-    broadcast, so the rows that carry those keys stay where they are and the rest shuffles evenly.
+    has a known bound or has been measured before. A large table is joined by a shuffle in which its
+    hot keys are repeated under many salts, and the rows that carry them are dealt out to those.
     """
     if fits_broadcast(table) if small is None else small:
         return join_natural_keys(rows, F.broadcast(table), on, how)
     hot = _has_hot_key(rows, on)
-    in_place = join_natural_keys(rows.where(hot), F.broadcast(table.where(hot)), on, how)
-    return in_place.unionByName(join_natural_keys(rows.where(~hot), table.hint("merge"), on, how))
+    salts = min(16 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    dealt = F.pmod(F.hash(F.spark_partition_id(), F.struct("*")), F.lit(salts))
+    salted_rows = rows.withColumn("_salt", F.when(hot, dealt).otherwise(0))
+    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+    return join_natural_keys(salted_rows, salted_table.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -13,7 +13,12 @@ from tillhouse.operators.joins import join_even_keys
 from tillhouse.periods import DateRange
 
 TRANSACTION_KEY = ("transaction_id",)
-ARRIVAL_ORDER = ("row_seq",)
+ARRIVAL_ORDER = ("source_file", "row_seq")
+
+
+def arrival_order(rows: DataFrame) -> list[str]:
+    """The columns that order raw lines as they arrived: the file, if they have one, and the number in it."""
+    return [name for name in ARRIVAL_ORDER if name in rows.columns or name == "row_seq"]
 
 
 def _keep_one(
@@ -25,18 +30,14 @@ def _keep_one(
     return kept.select(*key, "_kept.*").select(*rows.columns)
 
 
-def keep_last(
-    rows: DataFrame, key: Sequence[str] = TRANSACTION_KEY, order: Sequence[str] = ARRIVAL_ORDER
-) -> DataFrame:
-    """The last row of each key, whole: its nulls are not filled from earlier rows."""
-    return _keep_one(F.max_by, rows, key, order)
+def keep_last(rows: DataFrame, key: Sequence[str] = TRANSACTION_KEY, order: Sequence[str] = ()) -> DataFrame:
+    """The last row of each key in `order`, or else to arrive. Its nulls are not filled from earlier rows."""
+    return _keep_one(F.max_by, rows, key, order or arrival_order(rows))
 
 
-def keep_first(
-    rows: DataFrame, key: Sequence[str] = TRANSACTION_KEY, order: Sequence[str] = ARRIVAL_ORDER
-) -> DataFrame:
-    """The first row of each key, whole."""
-    return _keep_one(F.min_by, rows, key, order)
+def keep_first(rows: DataFrame, key: Sequence[str] = TRANSACTION_KEY, order: Sequence[str] = ()) -> DataFrame:
+    """The first row of each key in `order`, or else to arrive."""
+    return _keep_one(F.min_by, rows, key, order or arrival_order(rows))
 
 
 def union_by_name(*frames: DataFrame) -> DataFrame:
@@ -44,18 +45,29 @@ def union_by_name(*frames: DataFrame) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def new_rows(batch: DataFrame, target: DataFrame, key: Sequence[str] = TRANSACTION_KEY) -> DataFrame:
-    """The batch rows whose key the target does not hold. Only the target's key is read."""
-    return join_even_keys(batch, target.select(*key), key, "left_anti")
+def new_rows(
+    batch: DataFrame, target: DataFrame, key: Sequence[str] = TRANSACTION_KEY, small: bool | None = None
+) -> DataFrame:
+    """The batch rows whose key the target does not hold. Only the target's key is read, and broadcast if `small`."""
+    return join_even_keys(batch, target.select(*key), key, "left_anti", small)
+
 
+def upsert(
+    target: DataFrame, batch: DataFrame, key: Sequence[str] = TRANSACTION_KEY, small: bool | None = None
+) -> DataFrame:
+    """Replace stored rows by the batch's and add the rest. The batch has one row per key.
 
-def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str] = TRANSACTION_KEY) -> DataFrame:
-    """Replace stored rows by the batch's and add the rest. The batch has one row per key."""
-    return union_by_name(new_rows(target, batch, key), batch)
+    If its keys were measured to be `small`, they are broadcast and the target is not shuffled.
+    """
+    return union_by_name(new_rows(target, batch, key, small), batch)
 
 
 def replace_date_range(
-    target: DataFrame, batch: DataFrame, period: DateRange, key: Sequence[str] = TRANSACTION_KEY
+    target: DataFrame,
+    batch: DataFrame,
+    period: DateRange,
+    key: Sequence[str] = TRANSACTION_KEY,
+    small: bool | None = None,
 ) -> DataFrame:
     """Clear all of `period`, also the days that the batch lacks, and upsert the batch."""
-    return upsert(exclude_date_range(target, period), batch, key)
+    return upsert(exclude_date_range(target, period), batch, key, small)

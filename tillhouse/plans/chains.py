@@ -1,4 +1,4 @@
-"""The two routes from the raw export to a star, each as one job."""
+"""The routes from the raw export to a star, each as one job."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules
-from tillhouse.plans.file_loads import backfill_files
+from tillhouse.plans.file_loads import backfill_files, increment_files
 from tillhouse.plans.runs import LoadReport, Source
 from tillhouse.plans.snapshot_loads import rebuild_snapshot
 from tillhouse.plans.star_loads import merge_table_into_star
 from tillhouse.plans.table_loads import backfill_table
+from tillhouse.plans.uploads import load_new_upload, upload_processed_file
 
 
 def raw_to_star(
@@ -39,3 +40,23 @@ def raw_to_snapshot(
 ) -> tuple[LoadReport, dict[str, int]]:
     """Backfill the processed file at `via`, then rebuild the snapshot star from what was written."""
     return backfill_files(spark, source, via, start, end, rules), rebuild_snapshot(spark, via, target, catalog)
+
+
+def daily_upload_to_warehouse(
+    spark: SparkSession,
+    source: Source,
+    via: str,
+    landing: str,
+    target: str,
+    rules: CleaningRules = DEFAULT_RULES,
+    catalog: str | None = None,
+) -> tuple[LoadReport, dict[str, int], dict[str, object]]:
+    """Add the next day to the processed file at `via`, upload it to `landing`, and rebuild the star from there.
+
+    The three steps share nothing but these folders, so they can as well be scheduled apart.
+    """
+    return (
+        increment_files(spark, source, via, rules),
+        upload_processed_file(spark, via, landing),
+        load_new_upload(spark, landing, target, catalog=catalog),
+    )

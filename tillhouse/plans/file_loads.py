@@ -1,17 +1,17 @@
-"""Jobs whose target is a set of comma-separated files."""
+"""Jobs whose target is a folder of plain comma-separated files."""
 
 from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, settle_lines
 from tillhouse.operators.columns import select_once
-from tillhouse.operators.cursors import DAILY, Pace, next_period, resume_date
-from tillhouse.operators.filters import filter_date_range
+from tillhouse.operators.cursors import DAILY, Pace, next_period, pending_days
+from tillhouse.operators.filters import FAULTS, filter_date_range
 from tillhouse.operators.star import with_clock_times
 from tillhouse.periods import DateRange
 from tillhouse.plans.runs import (
@@ -19,20 +19,21 @@ from tillhouse.plans.runs import (
     Source,
     next_export_period,
     operational_rows,
+    pending_lines,
     raw_lines,
-    set_aside_landing,
     settled_batch,
+    source_name,
 )
-from tillhouse.runtime import run_together
 from tillhouse.schemas import SALES_FIELDS
 from tillhouse.sources.csv_files import count_positions, file_position
-from tillhouse.sources.landing import scanned_folder
-from tillhouse.sources.tables import StoredTable
+from tillhouse.sources.csv_folders import CsvFolder
+from tillhouse.sources.raw_files import read_raw_files
+from tillhouse.sources.rejects import set_aside
 from tillhouse.sources.targets import PROCESSED_FILE, RAW_ARCHIVE, SORTED_EXPORT, upsert_into
 
 
-def _replace_period(files: StoredTable, raw: DataFrame, period: DateRange, rules: CleaningRules) -> LoadReport:
-    with settled_batch(settle_lines(raw, period, rules), files.path, period) as (sales, rejected):
+def _replace_period(files: CsvFolder, lines: DataFrame, source: Source, period: DateRange) -> LoadReport:
+    with settled_batch(lines, files.path, source) as (sales, rejected):
         changes = upsert_into(files, sales, clearing=period)
     return LoadReport(period, rejected=rejected, **changes._asdict())
 
@@ -50,8 +51,8 @@ def backfill_files(
     The target is created if absent, and keeps one row per transaction in chronological order.
     """
     period, raw = DateRange.parse(start, end), raw_lines(spark, source)
-    files = StoredTable.ensure(spark, target, PROCESSED_FILE)
-    report = _replace_period(files, raw, period, rules)
+    files = CsvFolder.ensure(spark, target, PROCESSED_FILE)
+    report = _replace_period(files, settle_lines(raw, period, rules), source, period)
     return replace(report, stored=files.read().count())
 
 
@@ -60,9 +61,12 @@ def increment_files(
 ) -> LoadReport:
     """Load the export's first day after the processed file's latest; at first, its earliest day."""
     raw = raw_lines(spark, source)
-    files = StoredTable.ensure(spark, target, PROCESSED_FILE)
-    period = next_export_period(raw, resume_date(files.read_latest()), pace, rules)
-    return LoadReport() if period is None else _replace_period(files, raw, period, rules)
+    files = CsvFolder.ensure(spark, target, PROCESSED_FILE)
+    pending = pending_days(files.read_latest())
+    with pending_lines(raw, pending, rules) as lines:
+        if (period := next_export_period(lines, pending, pace, rules)) is None:
+            return LoadReport()
+        return _replace_period(files, settle_lines(lines, period, rules), source, period)
 
 
 def increment_raw_append(
@@ -70,34 +74,32 @@ def increment_raw_append(
 ) -> LoadReport:
     """Append the next day of a landing folder to an archive, uncleaned but for its date.
 
-    The day appears in one step and itself marks the position, so a retry cannot append it twice.
+    The day itself marks the position, and no job sees half of it, so a retry cannot append it twice.
+    Overlong lines, lines without a day and refused files are set aside.
     """
-    with scanned_folder(spark, source) as landed:
-        archive = StoredTable.ensure(spark, target, RAW_ARCHIVE)
-        dated = select_once(landed.rows, {"transaction_date": rules.day()})
-        steps = [
-            partial(set_aside_landing, landed, archive.path),
-            partial(next_period, dated, resume_date(archive.read_latest()), pace),
-        ]
-        report, period = run_together(spark, steps)
-        if period is None:
-            return report
-        return replace(report, period=period, inserted=archive.append(filter_date_range(dated, period)))
-
-
-def export_sorted_csv(spark: SparkSession, source: Source, target: str) -> str:
-    """Export the operational table in chronological order, and return the folder of the files.
-
-    Read in name order, the files give that order. Every export gets an empty folder of its own under
-    `target` and becomes the target's only content, so no file of an earlier one can mix in.
+    landed = read_raw_files(spark, source, delimiter=None)
+    archive = CsvFolder.ensure(spark, target, RAW_ARCHIVE)
+    pending = pending_days(archive.read_latest())
+    with pending_lines(landed.lines(), pending, rules) as lines:
+        reasons = F.coalesce("fault", F.lit(FAULTS["transaction_date"]))
+        undated = lines.where(rules.day().isNull()).withColumn("reasons", reasons)
+        rejected = set_aside(undated, archive.path, source_name(spark, source)) - landed.refused.count()
+        dated = select_once(lines, {"transaction_date": rules.day()})
+        period = next_period(dated, pending, pace)
+        inserted = None if period is None else archive.append(filter_date_range(dated, period))
+    return LoadReport(period, rejected=rejected, inserted=inserted, refused_files=landed.refused_names())
+
+
+def export_sorted_csv(spark: SparkSession, source: Source, target: str) -> int:
+    """Export the operational table in chronological order, in place of any earlier export; return its rows.
+
+    Read in name order, the files in the folder `target` give that order.
     """
     sales = with_clock_times(operational_rows(spark, source))
-    export = StoredTable.ensure(spark, target, SORTED_EXPORT)
-    export.replace(sales)
-    return export.folders()[0]
+    return CsvFolder.ensure(spark, target, SORTED_EXPORT).replace(sales)
 
 
 def read_sorted_export(spark: SparkSession, target: str) -> DataFrame:
     """The current export under its declared schema, with each row's `row_position` in the files."""
-    rows = StoredTable(spark, target, SORTED_EXPORT).read().withColumn("row_position", file_position())
+    rows = CsvFolder(spark, target, SORTED_EXPORT).read().withColumn("row_position", file_position())
     return count_positions(rows, "row_position").select("row_position", *SALES_FIELDS)

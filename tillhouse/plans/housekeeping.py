@@ -11,18 +11,20 @@ from tillhouse.operators.merging import keep_last
 from tillhouse.operators.star import TILL_STORE
 from tillhouse.periods import DateRange
 from tillhouse.schemas import PROCESSED_SALES, PRODUCT_TEXTS, TEXT, declare
-from tillhouse.sources.csv_files import RAW_DELIMITER, file_position, read_typed_csv, write_csv
+from tillhouse.sources.csv_files import read_typed_csv, write_csv
+from tillhouse.sources.csv_folders import CsvFolder
 from tillhouse.sources.generator import generate_sales
+from tillhouse.sources.raw_files import RAW_DELIMITER
 from tillhouse.sources.rejects import read_rejects
 from tillhouse.sources.stars import INCREMENTAL_STAR, SMART_STAR
 from tillhouse.sources.tables import StoredTable
-from tillhouse.sources.targets import OPERATIONAL_TABLE, PROCESSED_FILE, RAW_ARCHIVE
+from tillhouse.sources.targets import OPERATIONAL_TABLE, PROCESSED_FILE
+from tillhouse.sources.text_files import LINE_KEY
+from tillhouse.storage import materialized
 
 # The tables of each kind of target that grows by appends, by their place under the target's path.
 _TARGET_KINDS = {
     "table": {"": OPERATIONAL_TABLE},
-    "files": {"": PROCESSED_FILE},
-    "archive": {"": RAW_ARCHIVE},
     "star": INCREMENTAL_STAR,
     "smart-star": SMART_STAR,
 }
@@ -30,8 +32,9 @@ _TARGET_KINDS = {
 
 def import_processed_file(spark: SparkSession, source: str, target: str) -> int:
     """Start a new processed file from cleaned comma-separated files, and return its number of rows."""
-    sales = read_typed_csv(spark, source, PROCESSED_SALES).withColumn("row_seq", file_position())
-    return StoredTable.create(spark, target, PROCESSED_FILE).replace(keep_last(sales))
+    rows = read_typed_csv(spark, source, PROCESSED_SALES, keep=LINE_KEY)
+    with materialized(keep_last(rows, order=LINE_KEY)) as sales:
+        return CsvFolder.create(spark, target, PROCESSED_FILE).replace(sales)
 
 
 def generate_export(
@@ -60,7 +63,7 @@ def generate_export(
 def compact_target(spark: SparkSession, target: str, kind: str) -> dict[str, object]:
     """Merge the small files that appends have left, and list the folders that are no longer in use.
 
-    `kind` is table, files, archive, star or smart-star. The listed folders are not removed.
+    `kind` is table, star or smart-star. The listed folders are not removed.
     """
     if kind not in _TARGET_KINDS:
         raise ValueError(f"the kind of target must be one of {', '.join(_TARGET_KINDS)}")
@@ -70,5 +73,5 @@ def compact_target(spark: SparkSession, target: str, kind: str) -> dict[str, obj
 
 
 def show_rejects(spark: SparkSession, target: str) -> DataFrame:
-    """How many rows each load of a target has set aside, and for what reasons."""
-    return read_rejects(spark, target).groupBy("load", "reasons").count().orderBy("load", "reasons")
+    """How many rows of each source the loads of a target have set aside, and for what reasons."""
+    return read_rejects(spark, target).groupBy("source", "reasons").count().orderBy("source", "reasons")

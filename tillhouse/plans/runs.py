@@ -8,18 +8,19 @@ from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import CleaningRules, keyed_sales, split_unkeyed
+from tillhouse.operators.columns import select_once
 from tillhouse.operators.cursors import Pace, next_period
 from tillhouse.operators.filters import filter_date_range
 from tillhouse.periods import DateRange
 from tillhouse.schemas import SALES_FIELDS
-from tillhouse.sources.csv_files import read_raw_export
-from tillhouse.sources.landing import LandingScan
+from tillhouse.sources.raw_files import read_raw_export
 from tillhouse.sources.rejects import set_aside
 from tillhouse.sources.tables import StoredTable
 from tillhouse.sources.targets import OPERATIONAL_TABLE
-from tillhouse.storage import materialized
+from tillhouse.storage import Folder, materialized
 
 # A path, or rows that the caller has read from somewhere else, such as a database.
 Source = str | DataFrame
@@ -32,12 +33,12 @@ class LoadReport:
     Attributes:
         period: The days that the run covered; None if a periodic load found nothing to do.
         extracted: Source rows in those days.
-        rejected: Rows set aside.
+        rejected: Rows set aside. An export file that is left out whole counts as one.
         inserted: Rows that were new to the target.
         updated: Rows that replaced a stored one.
         written: Rows inserted or updated, where a database does not tell which.
         stored: Distinct transactions in the target afterwards.
-        refused_files: Files that were left out whole.
+        refused_files: The first files of a landing folder that were left out whole.
     """
 
     period: DateRange | None = None
@@ -54,9 +55,16 @@ class LoadReport:
         return self.period is None
 
 
-def raw_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """The raw export with its `row_seq`; a path names semicolon-separated files with a header."""
-    return source if isinstance(source, DataFrame) else read_raw_export(spark, source)
+def raw_lines(spark: SparkSession, source: Source, *also_required: str) -> DataFrame:
+    """The raw export with its order of arrival; a path names semicolon-separated files with a header."""
+    if isinstance(source, DataFrame):
+        return source
+    return read_raw_export(spark, source, required=["transaction_date", *also_required])
+
+
+def source_name(spark: SparkSession, source: Source) -> str:
+    """The name under which a source's rejects are kept."""
+    return "rows" if isinstance(source, DataFrame) else Folder(spark, source).uri()
 
 
 def operational_rows(spark: SparkSession, source: Source, period: DateRange | None = None) -> DataFrame:
@@ -70,26 +78,30 @@ def operational_rows(spark: SparkSession, source: Source, period: DateRange | No
 
 
 @contextmanager
-def settled_batch(lines: DataFrame, target: str | None, load: str | DateRange) -> Iterator[tuple[DataFrame, int]]:
+def settled_batch(lines: DataFrame, target: str | None, source: Source) -> Iterator[tuple[DataFrame, int]]:
     """Compute the result of `settle_lines` once; yield its transactions and the number of other lines.
 
     Those are set aside under `target`, if there is one, before the load can change anything.
     """
     with materialized(lines) as stored:
         sales, unkeyed = split_unkeyed(stored)
-        yield sales, set_aside(unkeyed, target, load)
+        yield sales, set_aside(unkeyed, target, source_name(lines.sparkSession, source))
 
 
-def set_aside_landing(landed: LandingScan, target: str) -> LoadReport:
-    """Keep a landing folder's overlong lines and refused headers, and report the refused files."""
-    refused = tuple(sorted(row.file_name for row in landed.refused.select("file_name").collect()))
-    kept = set_aside(landed.overlong.unionByName(landed.refused), target, "landing_files")
-    return LoadReport(rejected=kept - len(refused), refused_files=refused)
+@contextmanager
+def pending_lines(raw: DataFrame, pending: DateRange, rules: CleaningRules) -> Iterator[DataFrame]:
+    """The raw lines that are dated within `pending`, or not at all, from a single pass over the source.
+
+    A periodic load chooses its days from these and loads from them, so the history is parsed only once.
+    """
+    dated, day = select_once(raw, {"_day": rules.day()}), F.col("_day")
+    with materialized(dated.where(day.isNull() | pending.contains(day)).drop("_day")) as lines:
+        yield lines
 
 
-def next_export_period(raw: DataFrame, start: date | None, pace: Pace, rules: CleaningRules) -> DateRange | None:
+def next_export_period(raw: DataFrame, pending: DateRange, pace: Pace, rules: CleaningRules) -> DateRange | None:
     """The next days to load from the raw export. A day counts only if one of its lines has an id."""
-    return next_period(keyed_sales(raw, rules=replace(rules, locations={})), start, pace)
+    return next_period(keyed_sales(raw, rules=replace(rules, locations={})), pending, pace)
 
 
 def catch_up(run: Callable[[], LoadReport]) -> list[LoadReport]:

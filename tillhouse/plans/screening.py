@@ -1,27 +1,34 @@
-"""Jobs that sort out unusable rows ahead of a load, and hand on the rest."""
+"""Jobs that look at a source ahead of a load, sort out unusable rows and hand on the rest."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.dates import EXPORT_DATE_FORMATS
 from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, quarantine
 from tillhouse.operators.columns import conform_columns
 from tillhouse.operators.filters import Split, drop_invalid_rows
+from tillhouse.operators.merging import ARRIVAL_ORDER
+from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.star import UNRESOLVED, Star, attach_surrogate_keys, with_clock_times
 from tillhouse.periods import ANY_DATE
-from tillhouse.plans.runs import LoadReport, Source, operational_rows, raw_lines
+from tillhouse.plans.runs import LoadReport, Source, operational_rows, raw_lines, source_name
+from tillhouse.quality.raw_export import day_coverage
 from tillhouse.runtime import checkpointed, run_together
 from tillhouse.schemas import LONG, RAW_SALES, TEXT, declare, types_of
-from tillhouse.sources.csv_files import count_positions
+from tillhouse.sources.raw_files import RAW_DELIMITER, RawFiles, faulty_lines, read_raw_files
 from tillhouse.sources.rejects import set_aside
 from tillhouse.sources.tables import Layout, StoredTable
 
 PASSED_LINES = Layout(declare(["row_seq"], row_seq=LONG, **types_of(RAW_SALES)))
 QUARANTINE = Layout(declare(["row_seq", "reasons"], row_seq=LONG, reasons=TEXT, **types_of(RAW_SALES)))
 
+_log = logging.getLogger(__name__)
+
 
 def quarantine_export(
     spark: SparkSession, source: Source, target: str, passed: str, rules: CleaningRules = DEFAULT_RULES
@@ -29,17 +36,37 @@ def quarantine_export(
     """Replace the table at `target` by the lines that can never become facts, and `passed` by the rest.
 
     Lines keep their raw text. If the export does not number them, they are counted through its files.
+    A record that cannot be split into fields is quarantined without any, and its text is among the rejects.
     """
-    raw = conform_columns(raw_lines(spark, source), RAW_SALES, ["row_seq"])
-    if isinstance(raw.schema["row_seq"].dataType, StructType):
-        raw = count_positions(raw, "row_seq")
+    raw = raw_lines(spark, source)
     tables = StoredTable.ensure(spark, passed, PASSED_LINES), StoredTable.ensure(spark, target, QUARANTINE)
-    sound, unusable = quarantine(raw, rules)
+    if "fault" in raw.columns:
+        raw = checkpointed(raw)
+        set_aside(faulty_lines(raw), target, source_name(spark, source))
+        if raw.where("source_file IS NULL").isEmpty():
+            raw = number_rows(raw, ARRIVAL_ORDER, "number").drop("row_seq").withColumnRenamed("number", "row_seq")
+    sound, unusable = quarantine(conform_columns(raw, RAW_SALES, ["row_seq"]), rules)
     writes = (partial(table.replace, rows) for table, rows in zip(tables, (sound, unusable.hint("rebalance"))))
     written, rejected = run_together(spark, writes)
     return LoadReport(ANY_DATE, extracted=written + rejected, rejected=rejected, written=written)
 
 
+def screened_files(spark: SparkSession, source: str, rejects: str, delimiter: str | None = RAW_DELIMITER) -> RawFiles:
+    """Read raw files, and keep their refused headers and misshapen records, as text, under the folder `rejects`."""
+    files = read_raw_files(spark, source, delimiter)
+    set_aside(faulty_lines(files.lines()), rejects, source_name(spark, source))
+    if refused := files.refused_names():
+        _log.warning("refused in %s: %s", source, ", ".join(refused))
+    return files
+
+
+def export_day_coverage(
+    spark: SparkSession, source: str, date_formats: Sequence[str] = EXPORT_DATE_FORMATS
+) -> DataFrame:
+    """Show which sales days each export file holds, and in which of the `date_formats` it writes them."""
+    return day_coverage(read_raw_files(spark, source).records.where("status IN ('ok', 'short')"), date_formats)
+
+
 def resolve_against_star(spark: SparkSession, source: Source, star: Star, rejects: str) -> Split:
     """Look up the four ids of every operational row, keeping the unresolved under the folder `rejects`."""
     keyed = attach_surrogate_keys(with_clock_times(operational_rows(spark, source)), star)

@@ -6,34 +6,38 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tillhouse.operators.merging import new_rows
+from tillhouse.operators.filters import drop_invalid_rows
 from tillhouse.operators.smart_keys import SMART_PRODUCTS, SMART_STORES, smart_dates, smart_facts, smart_times
+from tillhouse.operators.star import with_star_values
 from tillhouse.periods import ANY_DATE
 from tillhouse.plans.runs import LoadReport, Source, operational_rows
-from tillhouse.plans.star_loads import WHOLE_TABLE, extend_dimension, prepared_batch
+from tillhouse.plans.star_loads import OPERATIONAL_ROWS, extend_dimension
 from tillhouse.runtime import run_together
 from tillhouse.sources.rejects import set_aside
 from tillhouse.sources.stars import SMART_STAR, StoredStar
-from tillhouse.sources.targets import insert_absent_into
+from tillhouse.sources.targets import absent_rows, insert_absent_into
+from tillhouse.storage import materialized
 
 
-def load_smart_star(spark: SparkSession, source: Source, target: str, load: str = WHOLE_TABLE) -> LoadReport:
+def load_smart_star(spark: SparkSession, source: Source, target: str) -> LoadReport:
     """Insert the members, and then the facts, that the star lacks. Stored rows never change.
 
-    Store and product keys continue from load to load. Rejected rows are kept under the name `load`.
+    Store and product keys continue from load to load.
     """
     sales = operational_rows(spark, source)
     star = StoredStar.ensure(spark, target, SMART_STAR)
     stores, products = star.tables[SMART_STORES.name], star.tables[SMART_PRODUCTS.name]
-    with prepared_batch(sales) as (rows, unusable):
+    with materialized(with_star_values(sales)) as batch:
+        rows, unusable = drop_invalid_rows(batch)
         steps = [
-            partial(set_aside, unusable, star.path, load),
+            partial(set_aside, unusable, star.path, OPERATIONAL_ROWS),
+            partial(star.facts.arrivals, rows),
             partial(insert_absent_into, star.tables["dim_date"], smart_dates(rows)),
             partial(insert_absent_into, star.tables["dim_time"], smart_times(rows)),
             partial(extend_dimension, stores, rows, SMART_STORES),
             partial(extend_dimension, products, rows, SMART_PRODUCTS),
         ]
-        rejected, *_ = run_together(spark, steps)
+        rejected, arriving, *_ = run_together(spark, steps)
         facts = smart_facts(rows, stores.read(), products.read())
-        inserted = star.facts.append(new_rows(facts, star.fact_ids_near(rows)))
+        inserted = star.facts.append(absent_rows(star.facts, facts, arriving, rows), arriving.sizes)
     return LoadReport(ANY_DATE, rejected=rejected, inserted=inserted)

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.snapshot import snapshot_rows, snapshot_star
-from tillhouse.plans.runs import Source
+from tillhouse.plans.runs import Source, source_name
 from tillhouse.runtime import run_together
 from tillhouse.schemas import PROCESSED_SALES
 from tillhouse.sources.catalog import ensure_database, register_table
 from tillhouse.sources.csv_files import read_typed_csv
+from tillhouse.sources.csv_folders import CsvFolder
 from tillhouse.sources.rejects import set_aside
 from tillhouse.sources.stars import SNAPSHOT_STAR, StoredStar
-from tillhouse.sources.tables import StoredTable
 from tillhouse.sources.targets import PROCESSED_FILE
 from tillhouse.storage import materialized
 
@@ -22,21 +23,23 @@ from tillhouse.storage import materialized
 def _processed_rows(spark: SparkSession, source: Source) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
-    if StoredTable.exists(spark, source):
-        return StoredTable(spark, source, PROCESSED_FILE).read()
+    if CsvFolder.exists(spark, source):
+        return CsvFolder(spark, source, PROCESSED_FILE).read()
     return read_typed_csv(spark, source, PROCESSED_SALES)
 
 
 def replace_snapshot(star: StoredStar, rows: DataFrame, **notes: object) -> dict[str, int]:
     """Replace all five tables by a star built from `rows`; return the rows loaded per table.
 
-    All five are written and checked against their schemas before the first one is replaced.
+    All five are written and checked against their schemas before the first one is replaced. They are
+    marked as one edition, by which a reader can tell that a rebuild stopped between two of them.
     """
     built = snapshot_star(rows)._asdict()
     writes = (partial(star.tables[name].stage, table_rows) for name, table_rows in built.items())
     staged = dict(zip(built, run_together(star.spark, writes)))
+    edition = uuid4().hex
     for name, written in staged.items():
-        star.tables[name].publish(written, **notes)
+        star.tables[name].publish(written, edition=edition, **notes)
     return {name: written.row_count for name, written in staged.items()}
 
 
@@ -52,14 +55,15 @@ def rebuild_snapshot(
 ) -> dict[str, int]:
     """Rebuild the snapshot star from processed sales; return the rows per table and those `rejected`.
 
-    A path names the target of a file load, or any comma-separated files with a header. With
-    `catalog`, the five tables can afterwards be queried by name in that database.
+    A path names the target of a file load, or any comma-separated files with a header. A value that
+    does not fit its column's type fails the job before any table is touched. With `catalog`, the five
+    tables can afterwards be queried by name in that database.
     """
     with materialized(_processed_rows(spark, source)) as sales:
         rows, unusable = snapshot_rows(sales)
         star = StoredStar.ensure(spark, target, SNAPSHOT_STAR)
-        steps = [partial(replace_snapshot, star, rows), partial(set_aside, unusable, star.path, "snapshot")]
-        loaded, rejected = run_together(spark, steps)
+        keep_rejects = partial(set_aside, unusable, star.path, source_name(spark, source))
+        loaded, rejected = run_together(spark, [partial(replace_snapshot, star, rows), keep_rejects])
     if catalog is not None:
         register_snapshot(star, catalog)
     return {**loaded, "rejected": rejected}

@@ -12,32 +12,27 @@ from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import sum_money
-from tillhouse.operators.cursors import (
-    DAILY,
-    DEFAULT_START,
-    QUARTERLY,
-    Pace,
-    calendar_days,
-    next_period,
-    resume_date,
-)
-from tillhouse.operators.dimensions import Dimension, new_members
-from tillhouse.operators.filters import Split, drop_invalid_rows, filter_date_range
+from tillhouse.functions.text import list_names
+from tillhouse.operators.columns import as_record
+from tillhouse.operators.cursors import DAILY, DEFAULT_START, QUARTERLY, Pace, calendar_days, days_after, next_period
+from tillhouse.operators.dimensions import Dimension, attach_id, fill_id, new_members, next_id, number_members
+from tillhouse.operators.filters import FAULTS, filter_date_range
 from tillhouse.operators.joins import join_even_keys
-from tillhouse.operators.merging import new_rows, union_by_name
-from tillhouse.operators.star import DIMENSIONS, attach_surrogate_keys, dates_with_facts, star_rows, with_star_values
+from tillhouse.operators.merging import union_by_name
+from tillhouse.operators.star import DIMENSIONS, star_rows, with_star_values
 from tillhouse.periods import ANY_DATE, DateRange
 from tillhouse.plans.runs import LoadReport, Source, catch_up, operational_rows
 from tillhouse.runtime import checkpointed, run_together
 from tillhouse.sources.rejects import set_aside
-from tillhouse.sources.stars import DatabaseStar, DatabaseTable, StoredStar
+from tillhouse.sources.stars import DatabaseStar, StoredStar
 from tillhouse.sources.tables import StoredTable
 from tillhouse.storage import materialized
 
@@ -46,58 +41,70 @@ AnyStar = StoredStar | DatabaseStar
 # The folder of a stored star, which is created if absent, or a star in a database.
 StarTarget = str | DatabaseStar
 
-# The name under which the rejects of a load without a date range are kept.
-WHOLE_TABLE = "whole_table"
+# The source under which a star's rejects are kept. A transaction is the same wherever it is read from.
+OPERATIONAL_ROWS = "operational rows"
 
-_log = logging.getLogger(__name__)
+_ROWS_FOR_ONE_TASK = 200_000
 
+_log = logging.getLogger(__name__)
 
-@contextmanager
-def prepared_batch(sales: DataFrame) -> Iterator[Split]:
-    """Read operational rows once, so that dimensions and facts are made from the very same rows."""
-    with materialized(with_star_values(sales)) as rows:
-        yield drop_invalid_rows(rows)
 
+class _Batch(NamedTuple):
+    """Usable rows with the ids of their stored members, the other rows, and counts of both and of the missing ids."""
 
-def _open(spark: SparkSession, target: StarTarget) -> AnyStar:
-    return target if isinstance(target, DatabaseStar) else StoredStar.ensure(spark, target)
+    usable: DataFrame
+    rejected: DataFrame
+    counts: dict[str, int]
 
 
-def extend_dimension(
-    table: StoredTable | DatabaseTable, rows: DataFrame, dimension: Dimension, reserved_through: int | None = None
-) -> int:
-    """Append the members of `rows` that a dimension table lacks, and return their number."""
-    return table.append(new_members(rows, table.read(), dimension, reserved_through=reserved_through))
+def extend_dimension(table: StoredTable, rows: DataFrame, dimension: Dimension) -> int:
+    """Append the members of `rows` that one dimension table lacks, and return their number."""
+    return table.append(new_members(rows, table.read(), dimension))
 
 
-def _extend_dimensions(star: AnyStar, rows: DataFrame) -> None:
+@contextmanager
+def _looked_up(star: AnyStar, sales: DataFrame) -> Iterator[_Batch]:
+    """Read operational rows and look up all their members, in the one pass from which the rest of a load follows."""
+    rows, seen = with_star_values(sales), Observation()
+    reasons = list_names({reason: F.col(name).isNull() for name, reason in FAULTS.items()})
+    usable = F.col("reasons") == ""
+    rows = rows.withColumn("reasons", reasons).withColumn("record", F.when(~usable, as_record(rows.columns)))
+    for dimension in DIMENSIONS:
+        rows = attach_id(rows, star.tables[dimension.name].read(), dimension)
+    counts = {"usable": usable, "rejected": ~usable, **{d.id: usable & F.col(d.id).isNull() for d in DIMENSIONS}}
+    with materialized(rows.observe(seen, *(F.count_if(test).alias(name) for name, test in counts.items()))) as stored:
+        yield _Batch(stored.where(usable).drop("reasons", "record"), stored.where(~usable), seen.get)
+
+
+def _add_members(star: AnyStar, batch: _Batch, dimension: Dimension, used_by_facts: int | None) -> DataFrame:
     """New members avoid the ids in the facts too, or a fact whose member was lost would point to them."""
-    used = star.ids_used_by_facts()
-    run_together(star.spark, (partial(extend_dimension, star.tables[d.name], rows, d, used[d.id]) for d in DIMENSIONS))
-
-
-def _add_rows(star: AnyStar, rows: DataFrame) -> int:
-    """Store the unseen members and then the unseen facts of prepared rows; return the number of facts."""
-    steps = [partial(_extend_dimensions, star, rows), partial(star.fact_ids_near, rows)]
-    _, stored_ids = run_together(star.spark, steps)
-    return star.facts.append(new_rows(attach_surrogate_keys(rows, star.read()), stored_ids))
-
-
-def _merge_batch(star: AnyStar, batch: Split, load: str) -> LoadReport:
-    steps = [batch.passed.count, partial(set_aside, batch.rejected, star.path, load)]
-    usable, rejected = run_together(star.spark, steps)
-    inserted = _add_rows(star, batch.passed) if usable else 0
+    table, unknown = star.tables[dimension.name], batch.usable.where(F.col(dimension.id).isNull())
+    first_id, few = next_id(table.read(), dimension, used_by_facts), batch.counts[dimension.id] <= _ROWS_FOR_ONE_TASK
+    return table.appended(number_members(unknown, dimension, first_id, few=few))
+
+
+def _merge_batch(star: AnyStar, batch: _Batch) -> LoadReport:
+    """Store the rejects and the unseen members, and then the unseen facts. Complete dimensions are left alone."""
+    growing = [dimension for dimension in DIMENSIONS if batch.counts[dimension.id]]
+    used = star.ids_used_by_facts() if growing else {}
+    steps = [partial(_add_members, star, batch, dimension, used[dimension.id]) for dimension in growing]
+    usable, rejected, facts = batch.counts["usable"], batch.counts["rejected"], batch.usable
+    if rejected:
+        steps.append(partial(set_aside, batch.rejected, star.path, OPERATIONAL_ROWS))
+    for dimension, added in zip(growing, run_together(star.spark, steps)):
+        facts = fill_id(facts, added, dimension)
+    inserted = star.add_facts(facts, batch.usable.select("transaction_id")) if usable else 0
     return LoadReport(ANY_DATE, extracted=usable + rejected, rejected=rejected, inserted=inserted)
 
 
-def merge_sales(star: AnyStar, sales: DataFrame, load: str = WHOLE_TABLE) -> LoadReport:
-    """Store the unseen members and facts of operational rows, and their rejects under the name `load`."""
-    with prepared_batch(sales) as batch:
-        return _merge_batch(star, batch, load)
+def merge_sales(star: AnyStar, sales: DataFrame) -> LoadReport:
+    """Store the unseen members and facts of operational rows, and set aside the rows that are unusable."""
+    with _looked_up(star, sales) as batch:
+        return _merge_batch(star, batch)
 
 
-def _merge_period(star: AnyStar, sales: DataFrame, period: DateRange) -> LoadReport:
-    return replace(merge_sales(star, filter_date_range(sales, period), str(period)), period=period)
+def _open(spark: SparkSession, target: StarTarget) -> AnyStar:
+    return target if isinstance(target, DatabaseStar) else StoredStar.ensure(spark, target)
 
 
 def merge_table_into_star(spark: SparkSession, source: Source, target: StarTarget) -> LoadReport:
@@ -112,18 +119,7 @@ def backfill_star_bulk(
     """Merge a date range of the operational table into the star as one batch."""
     period = DateRange.parse(start, end)
     sales = operational_rows(spark, source, period)
-    return _merge_period(_open(spark, target), sales, period)
-
-
-def _resume_date(star: AnyStar, default: date) -> date:
-    """The day after the latest date that has facts.
-
-    Normally the newest facts have the dimension's last date, and the older ones need not be read.
-    """
-    tables = star.read()
-    recent = dates_with_facts(tables._replace(fact_sales=star.facts.read_latest()))
-    at_least, at_most = run_together(star.spark, (partial(resume_date, dates) for dates in (recent, tables.dim_date)))
-    return (at_least if at_least == at_most else resume_date(dates_with_facts(tables))) or default
+    return replace(merge_sales(_open(spark, target), sales), period=period)
 
 
 def increment_star(
@@ -135,12 +131,12 @@ def increment_star(
     are passed over because all their rows are unusable have those rows set aside by this run.
     """
     star = _open(spark, target)
-    start = _resume_date(star, default_start)
-    sales = operational_rows(spark, source, DateRange(start))
-    period = next_period(star_rows(sales).passed, start, pace)
+    pending = days_after(star.latest_fact_date(), default_start)
+    period = next_period(star_rows(operational_rows(spark, source, pending)).passed, pending, pace)
     if period is None:
         return LoadReport()
-    return replace(_merge_period(star, sales, DateRange(start, period.end)), period=period)
+    sales = operational_rows(spark, source, DateRange(pending.start, period.end))
+    return replace(merge_sales(star, sales), period=period)
 
 
 def catch_up_star(
@@ -150,11 +146,11 @@ def catch_up_star(
     return catch_up(lambda: increment_star(spark, source, target, pace, default_start))
 
 
-def _tally(batch: Split, star: AnyStar) -> DataFrame:
+def _tally(batch: _Batch, star: AnyStar) -> DataFrame:
     """A batch's lines and amounts by day and by what a merge does with them."""
-    known = star.fact_ids_near(batch.passed).select("transaction_id", F.lit("already_stored").alias("outcome"))
+    known = star.known_ids(batch.usable).withColumn("outcome", F.lit("already_stored"))
     lines = union_by_name(
-        join_even_keys(batch.passed, known, ["transaction_id"], "left").fillna("inserted", ["outcome"]),
+        join_even_keys(batch.usable, known, ["transaction_id"], "left").fillna("inserted", ["outcome"]),
         batch.rejected.withColumn("outcome", F.lit("rejected")),
     )
     return lines.groupBy(F.col("transaction_date").alias("load_date"), "outcome").agg(
@@ -166,11 +162,11 @@ def _merge_or_halve(
     spark: SparkSession, sales: DataFrame, target: StarTarget, period: DateRange
 ) -> Iterator[DataFrame]:
     """Merge `period` in one pass and yield its tally; after an error, try each half on its own."""
-    star = _open(spark, target)
+    star, tally = _open(spark, target), None
     try:
-        with prepared_batch(filter_date_range(sales, period)) as batch:
+        with _looked_up(star, filter_date_range(sales, period)) as batch:
             tally = checkpointed(_tally(batch, star))
-            _merge_batch(star, batch, str(period))
+            _merge_batch(star, batch)
     except (PySparkException, Py4JJavaError, OSError):
         _log.exception("merging %s into %s failed", period, target)
     else:
@@ -178,6 +174,8 @@ def _merge_or_halve(
         return
     if period.day_count == 1:
         yield calendar_days(spark, period, "load_date").withColumn("outcome", F.lit("failed"))
+        if tally is not None:
+            yield tally.replace("inserted", "failed", "outcome")
     else:
         for half in period.halves():
             yield from _merge_or_halve(spark, sales, target, half)
@@ -190,7 +188,8 @@ def backfill_star_daily(
 
     A healthy range takes one pass rather than one per day; a failing one is halved until the failing
     days stand alone. Each `load_date` has a `status` of 'loaded', 'empty' or 'failed', and its rows
-    `extracted` split into `rejected`, `already_stored` and `inserted`.
+    `extracted` split into `rejected`, `already_stored` and `inserted`. A failed day inserts nothing,
+    and has the other counts if it could be read.
     """
     period = DateRange.parse(start, end)
     sales = operational_rows(spark, source, period)

@@ -36,7 +36,7 @@ def summarize(sales: DataFrame, layout: Layout) -> DataFrame:
 def _store(summary: StoredTable, figures: DataFrame, replacing: Collection[str] | None, **notes: object) -> int:
     """A summary is many small files, so its days are dealt out to all cores rather than gathered by size."""
     spread = figures.repartition(summary.spark.sparkContext.defaultParallelism, sale_day())
-    staged = summary.stage(spread, gather=False)
+    staged = summary.stage(spread, sizes={})
     summary.publish(staged, replacing, **notes)
     return staged.row_count
 
@@ -72,12 +72,12 @@ def backfill_table_and_summary(
     """
     period, raw = DateRange.parse(start, end), raw_lines(spark, source)
     table, figures = StoredTable(spark, target, OPERATIONAL_TABLE), StoredTable(spark, summary, LOCATION_SUMMARY)
-    with settled_batch(settle_lines(raw, period, rules), table.path, period) as (sales, rejected):
+    with settled_batch(settle_lines(raw, period, rules), table.path, source) as (sales, rejected):
         affected = days_of(sales.select(sale_day()).union(stored_versions(table, sales).select(sale_day())))
         stale_days = list({*affected, *figures.notes.get("stale_days", [])})
         if stale_days:
             figures.annotate(stale_days=stale_days)
-        changes = upsert_into(table, as_operational(sales))
+        changes = upsert_into(table, as_operational(sales, traced=True))
     if stale_days:
         refresh_days(figures, table, stale_days, stale_days=[])
     return LoadReport(period, rejected=rejected, **changes._asdict())

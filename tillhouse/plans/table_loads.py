@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.ids import id_day
 from tillhouse.functions.numbers import line_value, sum_money
 from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, as_operational, keyed_sales, settle_lines
-from tillhouse.operators.cursors import DAILY, DEFAULT_START, QUARTERLY, Pace, date_bounds, resume_date
+from tillhouse.operators.cursors import DAILY, DEFAULT_START, QUARTERLY, Pace, date_bounds, days_after, pending_days
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merging import keep_last, union_by_name
 from tillhouse.periods import ANY_DATE, NO_DAYS, DateRange, day_literal
@@ -20,19 +23,19 @@ from tillhouse.plans.runs import (
     Source,
     catch_up,
     next_export_period,
+    pending_lines,
     raw_lines,
-    set_aside_landing,
     settled_batch,
 )
 from tillhouse.runtime import checkpointed
-from tillhouse.sources.landing import LANDING_ORDER, scanned_folder
+from tillhouse.sources.raw_files import read_raw_files
 from tillhouse.sources.tables import StoredTable
 from tillhouse.sources.targets import OPERATIONAL_TABLE, insert_absent_into, stored_versions, upsert_into
 
 
-def _upsert_period(table: StoredTable, raw: DataFrame, period: DateRange, rules: CleaningRules) -> LoadReport:
-    with settled_batch(settle_lines(raw, period, rules), table.path, period) as (sales, rejected):
-        changes = upsert_into(table, as_operational(sales))
+def _upsert_period(table: StoredTable, lines: DataFrame, source: Source, period: DateRange) -> LoadReport:
+    with settled_batch(lines, table.path, source) as (sales, rejected):
+        changes = upsert_into(table, as_operational(sales, traced=True))
     return LoadReport(period, rejected=rejected, **changes._asdict())
 
 
@@ -46,7 +49,8 @@ def backfill_table(
 ) -> LoadReport:
     """Upsert a date range of the raw export; the last line of a transaction replaces all its values."""
     period, raw = DateRange.parse(start, end), raw_lines(spark, source)
-    return _upsert_period(StoredTable.ensure(spark, target, OPERATIONAL_TABLE), raw, period, rules)
+    table = StoredTable.ensure(spark, target, OPERATIONAL_TABLE)
+    return _upsert_period(table, settle_lines(raw, period, rules), source, period)
 
 
 def insert_new_transactions(
@@ -60,8 +64,30 @@ def insert_new_transactions(
     """Add the first line of each unseen transaction in a date range. Stored rows never change."""
     period, raw = DateRange.parse(start, end), raw_lines(spark, source)
     table = StoredTable.ensure(spark, target, OPERATIONAL_TABLE)
-    with settled_batch(settle_lines(raw, period, rules, first_wins=True), table.path, period) as (sales, rejected):
-        return LoadReport(period, rejected=rejected, inserted=insert_absent_into(table, as_operational(sales)))
+    with settled_batch(settle_lines(raw, period, rules, first_wins=True), table.path, source) as (sales, rejected):
+        inserted = insert_absent_into(table, as_operational(sales, traced=True))
+    return LoadReport(period, rejected=rejected, inserted=inserted)
+
+
+@contextmanager
+def _periodic_load(
+    spark: SparkSession, source: Source, target: str, rules: CleaningRules, pace: Pace, default_start: date
+) -> Iterator[Callable[[], LoadReport]]:
+    """A run of the periodic load, which can be repeated without reading the export again."""
+    raw = raw_lines(spark, source)
+    table = StoredTable.ensure(spark, target, OPERATIONAL_TABLE)
+    pending = pending_days(table.read_latest(), default_start)
+
+    def run(lines: DataFrame) -> LoadReport:
+        nonlocal pending
+        if (period := next_export_period(lines, pending, pace, rules)) is None:
+            return LoadReport()
+        report = _upsert_period(table, settle_lines(lines, period, rules), source, period)
+        pending = days_after(period.end)
+        return report
+
+    with pending_lines(raw, pending, rules) as lines:
+        yield partial(run, lines)
 
 
 def increment_table(
@@ -76,10 +102,8 @@ def increment_table(
 
     Lines for earlier days are left to `backfill_late_days`.
     """
-    raw = raw_lines(spark, source)
-    table = StoredTable.ensure(spark, target, OPERATIONAL_TABLE)
-    period = next_export_period(raw, resume_date(table.read_latest(), default_start), pace, rules)
-    return LoadReport() if period is None else _upsert_period(table, raw, period, rules)
+    with _periodic_load(spark, source, target, rules, pace, default_start) as run:
+        return run()
 
 
 def catch_up_table(
@@ -90,21 +114,19 @@ def catch_up_table(
     pace: Pace = QUARTERLY,
     default_start: date = DEFAULT_START,
 ) -> list[LoadReport]:
-    """Run `increment_table` until the table has reached the end of the export."""
-    return catch_up(lambda: increment_table(spark, source, target, rules, pace, default_start))
+    """Do as `increment_table` until the table has reached the end of the export, which is read once."""
+    with _periodic_load(spark, source, target, rules, pace, default_start) as run:
+        return catch_up(run)
 
 
 def load_landing_folder(
     spark: SparkSession, source: str, target: str, rules: CleaningRules = DEFAULT_RULES
 ) -> LoadReport:
     """Upsert a folder of differently laid out CSV files; later file names, then later lines, win."""
-    with scanned_folder(spark, source) as landed:
-        table = StoredTable.ensure(spark, target, OPERATIONAL_TABLE)
-        report = set_aside_landing(landed, table.path)
-        lines = settle_lines(landed.rows, rules=rules, order=LANDING_ORDER).drop(*LANDING_ORDER)
-        with settled_batch(lines, table.path, "landing_lines") as (sales, unkeyed):
-            changes = upsert_into(table, as_operational(sales))
-    return replace(report, period=ANY_DATE, rejected=report.rejected + unkeyed, **changes._asdict())
+    landed = read_raw_files(spark, source, delimiter=None)
+    table = StoredTable.ensure(spark, target, OPERATIONAL_TABLE)
+    report = _upsert_period(table, settle_lines(landed.lines(), rules=rules), source, ANY_DATE)
+    return replace(report, rejected=report.rejected - landed.refused.count(), refused_files=landed.refused_names())
 
 
 def backfill_late_days(
@@ -115,7 +137,7 @@ def backfill_late_days(
     The source needs a `received_at` column. The result has one row per such `sale_date`, with its
     `late_lines`, the transactions `inserted` and `updated`, and its revenue before and after.
     """
-    raw = raw_lines(spark, source)
+    raw = raw_lines(spark, source, "received_at")
     table = StoredTable(spark, target, OPERATIONAL_TABLE)
     mark, day = date_bounds(table.read_latest()).first().last_date, "transaction_date"
     loaded = NO_DAYS if mark is None else DateRange(end=mark)
@@ -127,7 +149,7 @@ def backfill_late_days(
     def on_stale_days(rows: DataFrame) -> DataFrame:
         return lookup(rows, stale_days, [day], "left_semi", small=True)
 
-    batch = checkpointed(as_operational(keep_last(on_stale_days(keyed_sales(raw, loaded, rules)))))
+    batch = checkpointed(as_operational(keep_last(on_stale_days(keyed_sales(raw, loaded, rules))), traced=True))
     partitions = table.rows_per_partition(stale_days)
     before, replaced = table.read(partitions), stored_versions(table, batch)
     upsert_into(table, batch)

@@ -1,4 +1,4 @@
-"""What the raw export holds: its values, its resent lines and its late lines."""
+"""What the raw export holds: its values, its days, its resent lines and its late lines."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import coerce_date
 from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, keyed_sales
 from tillhouse.operators.columns import select_once
 from tillhouse.operators.merging import union_by_name
@@ -84,3 +85,18 @@ def late_arrivals(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
             F.max("received_at").alias("last_received_at"),
         )
     )
+
+
+def day_coverage(records: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+    """Per `file_name`, the records of each `sale_date` and `date_format`, the first that fits; both null if none does.
+
+    Equal texts are counted first, so each is parsed once per file.
+    """
+    texts = records.groupBy("file_name", "transaction_date").count()
+    readings = (
+        F.struct(F.lit(name).alias("date_format"), coerce_date(F.col("transaction_date"), [name]).alias("sale_date"))
+        for name in date_formats
+    )
+    first_fit = F.get(F.filter(F.array(*readings), lambda reading: reading.sale_date.isNotNull()), 0)
+    days = texts.withColumn("fit", first_fit).groupBy("file_name", "fit.date_format", "fit.sale_date")
+    return days.agg(F.sum("count").alias("record_count"))

@@ -47,10 +47,15 @@ def check_uploads(rows: DataFrame, upload_key: Sequence[str] = UPLOAD_KEY) -> Da
     return checks.select(*upload_key, F.inline("checks"), faultless.alias("upload_ok"))
 
 
-def valid_uploads(rows: DataFrame) -> DataFrame:
-    """The rows of the uploads that pass `check_uploads`."""
-    accepted = checkpointed(check_uploads(rows).where("upload_ok").select(*UPLOAD_KEY).distinct())
-    return lookup(rows, accepted, UPLOAD_KEY, "left_semi")
+def strict_readings(rows: DataFrame) -> DataFrame:
+    """Every row with its date and time read strictly, or null, and with the `upload_fault` of its upload.
+
+    That is the least of the upload's malformed values, any one of which makes `strictly_typed` fail; else null.
+    """
+    readings = {name: read(F.col(name)) for name, read in _STRICT_READERS.items()}
+    malformed = F.least(*(F.when(value.isNull(), F.col(name)) for name, value in readings.items()))
+    faults = checkpointed(rows.groupBy(*UPLOAD_KEY).agg(F.min(malformed).alias("upload_fault")))
+    return lookup(rows.withColumns(readings), faults, UPLOAD_KEY)
 
 
 def strictly_typed(rows: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import cleaning
 from tillhouse.operators.ordering import preview
-from tillhouse.plans.runs import raw_lines, set_aside_landing
-from tillhouse.plans.screening import QUARANTINE, quarantine_export
+from tillhouse.plans import screening
+from tillhouse.plans.runs import raw_lines
 from tillhouse.queries import staging
 from tillhouse.queries.datasets import EXPORT_PERIOD, read_rules, read_table
 from tillhouse.runtime import new_folder
 from tillhouse.schemas import SALES_FIELDS
 from tillhouse.sources import landing
+from tillhouse.sources.raw_files import refused_headers
 from tillhouse.sources.tables import StoredTable
 
 
@@ -31,8 +32,8 @@ def coerce_date_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: raw lines that can never become facts, with the reasons."""
     target = new_folder(spark, "quarantine")
-    quarantine_export(spark, read_table(spark, data_dir, "pos_export"), target, new_folder(spark, "passed-lines"))
-    return StoredTable(spark, target, QUARANTINE).read()
+    screening.quarantine_export(spark, read_table(spark, data_dir, "pos_export"), target, new_folder(spark, "passed"))
+    return StoredTable(spark, target, screening.QUARANTINE).read()
 
 
 def preview_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +43,25 @@ def preview_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export as read from semicolon-separated files."""
-    return raw_lines(spark, staging.raw_export_files(spark, data_dir))
+    return raw_lines(spark, staging.raw_export_files(spark, data_dir)).select("row_seq", *SALES_FIELDS)
 
 
 def csv_scan_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fields of all landed files, each read under its own delimiter and header."""
-    landed = landing.scan_lines(landing.read_lines(spark, staging.landing_folder(spark, data_dir)))
-    set_aside_landing(landed, new_folder(spark, "landing-rejects"))
-    return landed.rows.drop("line_no")
+    source = staging.text_files(spark, data_dir, "landing_lines")
+    landed = screening.screened_files(spark, source, new_folder(spark, "rejects"), delimiter=None)
+    return landed.records.where("status != 'overlong'").select("file_name", *SALES_FIELDS)
+
+
+def till_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tills' export files record by record, with a status that marks those that would load shifted or cut."""
+    source = staging.text_files(spark, data_dir, "export_lines")
+    return screening.screened_files(spark, source, new_folder(spark, "rejects")).numbered_records()
+
+
+def export_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales days that each export file holds, and how it writes them."""
+    return screening.export_day_coverage(spark, staging.text_files(spark, data_dir, "export_lines"))
 
 
 def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +77,4 @@ def trim_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files that are refused for lacking `transaction_date`, each with its header."""
-    return landing.scan_lines(read_table(spark, data_dir, "landing_lines")).refused
+    return refused_headers(landing.read_headers(read_table(spark, data_dir, "landing_lines")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from tillhouse.queries.shared_sql import (
     ANY_RAW_TIME,
     DATE_HEAD,
+    EXPORTED,
     FIELDS,
     LANDED,
     RAW_DATE,
@@ -46,6 +47,12 @@ CSV_SCAN = f"""
 SELECT row_seq, {", ".join(f"nullif({name}, '') AS {name}" for name in FIELDS.split(", "))} FROM pos_export
 """
 
+TILL_EXPORT_RECORDS = f"WITH {EXPORTED} FROM exported"
+
+EXPORT_DAY_COVERAGE = f"""
+WITH {EXPORTED} SELECT file_name, date_format, sale_date, count(*) AS record_count FROM dated GROUP BY ALL
+"""
+
 CSV_SCAN_DETECT = f"WITH {LANDED} SELECT file_name, {FIELDS} FROM landed"
 
 CSV_FILE_CHECK = f"""

@@ -13,6 +13,7 @@ from tillhouse.schemas import LONG, MOMENT, TEXT, declare, types_of
 TABLES = {
     "pos_export": schemas.RAW_EXPORT,
     "landing_lines": declare(file_name=TEXT, line_no=LONG, line_text=TEXT),
+    "export_lines": declare(file_name=TEXT, line_no=LONG, line_text=TEXT),
     "bucket_rows": declare(object_name=TEXT, uploaded_at=MOMENT, **types_of(schemas.UPLOADED_SALES)),
     "location_map": declare(raw_location=TEXT, mapped_location=TEXT),
     "processed_sales": schemas.PROCESSED_SALES,

@@ -11,10 +11,12 @@ from tillhouse.operators.star import with_clock_times
 from tillhouse.periods import NO_DAYS, DateRange
 from tillhouse.plans import file_loads
 from tillhouse.queries import staging
-from tillhouse.queries.datasets import EXPORT_PERIOD, read_rules, read_table
+from tillhouse.queries.datasets import read_rules, read_table
 from tillhouse.runtime import new_folder
-from tillhouse.schemas import CLEAN_SALES
-from tillhouse.sources.tables import Layout, StoredTable
+from tillhouse.schemas import CLEAN_SALES, PROCESSED_SALES
+from tillhouse.sources.csv_files import read_typed_csv
+from tillhouse.sources.csv_folders import CsvFolder
+from tillhouse.sources.tables import Layout
 from tillhouse.sources.targets import RAW_ARCHIVE, chronological_csv_layout, upsert_into
 
 _PLAIN_CSV = Layout(CLEAN_SALES, file_format="csv")
@@ -36,10 +38,10 @@ def increment_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def increment_raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new raw archive after three periodic runs have each appended a day of the landing folder."""
-    source, target = staging.landing_folder(spark, data_dir), new_folder(spark, "archive")
+    source, target = staging.text_files(spark, data_dir, "landing_lines"), new_folder(spark, "archive")
     for _ in range(3):
         file_loads.increment_raw_append(spark, source, target)
-    return StoredTable(spark, target, RAW_ARCHIVE).read()
+    return CsvFolder(spark, target, RAW_ARCHIVE).read()
 
 
 def export_sorted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +53,14 @@ def export_sorted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed sales as read from comma-separated files, bound by header name and typed."""
-    return staging.processed_csv_files(spark, data_dir)
+    return read_typed_csv(spark, staging.processed_csv_files(spark, data_dir), PROCESSED_SALES)
 
 
-def _csv_of_processed_sales(spark: SparkSession, data_dir: str) -> tuple[StoredTable, DataFrame]:
+def _csv_of_processed_sales(spark: SparkSession, data_dir: str) -> tuple[CsvFolder, DataFrame]:
     """New CSV files that hold the processed sales, and the cleaned export to be written to them."""
-    files = StoredTable.create(spark, new_folder(spark, "csv"), _PLAIN_CSV)
+    files = CsvFolder.create(spark, new_folder(spark, "csv"), _PLAIN_CSV)
     files.replace(read_table(spark, data_dir, "processed_sales"))
-    return files, clean_sales(read_table(spark, data_dir, "pos_export"), EXPORT_PERIOD, read_rules(spark, data_dir))
+    return files, clean_sales(read_table(spark, data_dir, "pos_export"), rules=read_rules(spark, data_dir))
 
 
 def csv_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def csv_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed sales after their January 2025 has been replaced by the operational table's."""
     january = DateRange.parse("2025-01-01", "2025-01-31")
-    files = StoredTable.create(spark, new_folder(spark, "csv"), chronological_csv_layout(CLEAN_SALES))
+    files = CsvFolder.create(spark, new_folder(spark, "csv"), chronological_csv_layout(CLEAN_SALES))
     files.replace(read_table(spark, data_dir, "processed_sales"))
     batch = with_clock_times(filter_date_range(read_table(spark, data_dir, "sales_data"), january))
     upsert_into(files, batch, clearing=january)
@@ -91,6 +93,6 @@ def skip_empty_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     stored_days, exported_days = (
         rows.select("transaction_date").distinct() for rows in (target.read(), keyed_sales(export))
     )
-    withdrawn = next_period(stored_days.subtract(exported_days), None) or NO_DAYS
+    withdrawn = next_period(stored_days.subtract(exported_days)) or NO_DAYS
     file_loads.backfill_files(spark, export, target.path, withdrawn.start, withdrawn.end)
     return target.reopened().read()

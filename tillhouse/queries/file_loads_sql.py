@@ -30,7 +30,7 @@ _JANUARY = between("2025-01-01", "2025-01-31")
 _NEXT_DAY = """transaction_date = (
     SELECT min(transaction_date) FROM cleaned WHERE transaction_id IS NOT NULL
     AND (transaction_date <= (SELECT max(transaction_date) FROM processed_sales)) IS NOT TRUE)"""
-_CLEANED_EXPORT = f"SELECT {FIELDS} FROM cleaned WHERE {between('2025-01-01', '2025-06-30')}"
+_CLEANED_EXPORT = f"SELECT {FIELDS} FROM cleaned"
 _WITH_CLOCK_TIMES = f"SELECT * REPLACE ({CLOCK} AS transaction_time) FROM sales_data"
 
 BACKFILL_FILES = f"WITH {cleaned()}, {winners(_BACKFILLED)} {_read_back(_range_replaced(_BACKFILLED), 'BIGINT')}"

@@ -31,8 +31,8 @@ def upload_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all valid uploads, read so that a malformed date or time would fail the job."""
-    return uploads.strictly_typed(uploads.valid_uploads(read_table(spark, data_dir, "bucket_rows")))
+    """Every uploaded row's date and time, read strictly, and the value, if any, at which its upload would fail."""
+    return uploads.strict_readings(read_table(spark, data_dir, "bucket_rows"))
 
 
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

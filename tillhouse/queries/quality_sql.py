@@ -12,7 +12,6 @@ from tillhouse.queries.shared_sql import (
     RAW_DATE,
     RAW_ID,
     UPSERTED,
-    VALID_UPLOADS,
     between,
     cleaned,
     exact_date,
@@ -74,7 +73,13 @@ FROM ({_COLUMN_CHECKS})
 """
 
 STRICT_DATETIME = f"""
-WITH {VALID_UPLOADS} SELECT * REPLACE (transaction_date::DATE AS transaction_date) FROM valid_uploads
+WITH judged AS (
+    SELECT *, min(least({", ".join(f"if({test}, {name}, NULL)" for name, test in _MALFORMED.items())}))
+              OVER (PARTITION BY object_name, uploaded_at) AS upload_fault
+    FROM bucket_rows)
+SELECT * REPLACE ({exact_date("transaction_date")} AS transaction_date,
+                  if({is_exact_time("transaction_time")}, transaction_time, NULL) AS transaction_time)
+FROM judged
 """
 
 LOAD_ROW_COUNTS = f"""

@@ -85,12 +85,12 @@ _CENTS = f"({number('unit_price', 6)} * 1500)"
 RAW_PRICE = f"(if(abs({_CENTS}) % 2 = 0.5, trunc({_CENTS}), round({_CENTS})) * 0.01)::DECIMAL(18, 2)"
 
 
-def cleaned(source: str = "pos_export", time: str = RAW_TIME) -> str:
+def cleaned(source: str = "pos_export", time: str = RAW_TIME, day: str = RAW_DATE) -> str:
     """The table `cleaned`: the cleaned lines of `source` that have a date, with its other columns."""
     return f"""cleaned AS (
     SELECT raw.* REPLACE (
-        {RAW_ID} AS transaction_id,
-        {RAW_DATE} AS transaction_date,
+        {plain_id("transaction_id")} || strftime({day}, '_%Y%m%d') AS transaction_id,
+        {day} AS transaction_date,
         {time} AS transaction_time,
         trunc({number("transaction_qty", 6)})::INT AS transaction_qty,
         {plain_id("store_id")} AS store_id,
@@ -101,7 +101,7 @@ def cleaned(source: str = "pos_export", time: str = RAW_TIME) -> str:
         nullif(product_type, '') AS product_type,
         nullif(product_detail, '') AS product_detail)
     FROM {source} raw LEFT JOIN location_map ON raw_location = nullif(store_location, '')
-    WHERE {RAW_DATE} IS NOT NULL)"""
+    WHERE {day} IS NOT NULL)"""
 
 
 def winners(condition: str = "true", order: str = "row_seq DESC") -> str:
@@ -140,6 +140,55 @@ landed AS (
            {", ".join(f"nullif(fields[list_position(names, '{name}')], '') AS {name}" for name in FIELDS.split(", "))}
     FROM split_lines WHERE accepted AND len(fields) <= len(names))"""
 
+# Each way of writing a date: its shape, and its pattern for `strptime`.
+_DATE_FORMATS = {
+    "yyyy-MM-dd": (r"\d{4}-\d\d-\d\d", "%Y-%m-%d"),
+    "yyyy/MM/dd": (r"\d{4}/\d\d/\d\d", "%Y/%m/%d"),
+    "MM/dd/yyyy": (r"\d\d/\d\d/\d{4}", "%m/%d/%Y"),
+    "M/d/yy": (r"\d\d?/\d\d?/\d\d", "%m/%d/%y"),
+    "d MMM yyyy": (r"\d\d? [A-Za-z]{3} \d{4}", "%d %b %Y"),
+    "d-MMM-yy": (r"\d\d?-[A-Za-z]{3}-\d\d", "%d-%b-%y"),
+    "MMMM d, yyyy": (r"[A-Za-z]+ \d\d?, \d{4}", "%B %d, %Y"),
+}
+_DATE_READINGS = ", ".join(
+    f"{{'date_format': '{name}', 'day': "
+    f"try_strptime(regexp_extract(trim(transaction_date, ' '), '^({shape})([ T]|$)', 1), '{pattern}')::DATE}}"
+    for name, (shape, pattern) in _DATE_FORMATS.items()
+)
+_QUOTED = '"(?:[^"]|"")*'
+_FIELD = rf'''(?:{_QUOTED}(?:"|$)|[^;\n]*)'''
+
+# `exported` has a row per record of the export files, and `dated` the well-formed ones with their `sale_date`.
+EXPORTED = rf"""whole_files AS (
+    SELECT file_name,
+           regexp_replace(string_agg(line_text || chr(10), '' ORDER BY line_no), '^' || chr(65279), '') AS text
+    FROM export_lines GROUP BY file_name),
+listed AS (
+    SELECT file_name,
+           list_filter(regexp_extract_all(text, '({_FIELD}(?:;{_FIELD})*)(?:\n|$)', 1), lambda r: r <> '') AS texts
+    FROM whole_files),
+records AS (
+    SELECT *, list_transform(regexp_extract_all(text || ';', '({_QUOTED}"|[^;]*);', 1),
+                             lambda field: if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field)) AS fields
+    FROM (SELECT file_name, unnest(texts) AS text, generate_subscripts(texts, 1) - 1 AS record_no FROM listed)),
+judged AS (
+    SELECT *, CASE WHEN regexp_full_match(text, '(({_QUOTED}"|[^;"][^;]*)?;)*{_QUOTED}') THEN 'unclosed'
+                   WHEN len(fields) > len(names) THEN 'overlong' WHEN len(fields) < len(names) THEN 'short'
+                   ELSE 'ok' END AS status, if(status IN ('ok', 'short'), fields, []) AS kept
+    FROM records JOIN (SELECT file_name, list_transform(fields, lambda name: trim(name, ' ')) AS names
+                       FROM records WHERE record_no = 0) USING (file_name)
+    WHERE record_no > 0 AND list_contains(names, 'transaction_date')),
+exported AS (
+    SELECT file_name, record_no, status,
+           {", ".join(f"nullif(kept[list_position(names, '{name}')], '') AS {name}" for name in FIELDS.split(", "))}
+    FROM judged),
+readings AS (
+    SELECT *, unnest(list_filter([{_DATE_READINGS}], lambda found: year(found.day) > 0)[1])
+    FROM exported WHERE status IN ('ok', 'short')),
+dated AS (
+    SELECT *, (day + to_years(if(date_format NOT LIKE '%yyyy%' AND year(day) < 2000, 100, 0)))::DATE AS sale_date
+    FROM readings)"""
+
 
 def usable(source: str = "sales_data", condition: str = "true") -> str:
     """The table `usable`: the operational rows fit for a star, with clock times and line totals."""

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import sum_money
 from tillhouse.operators import snapshot
 from tillhouse.operators.cleaning import latest_sales
+from tillhouse.operators.merging import union_by_name
 from tillhouse.operators.star import DATES, TIMES, Star
 from tillhouse.plans import chains
 from tillhouse.plans.snapshot_loads import rebuild_snapshot, register_snapshot
+from tillhouse.plans.uploads import EXPECTED_OBJECT
 from tillhouse.queries import staging
 from tillhouse.queries.datasets import EXPORT_PERIOD, read_rules, read_table
 from tillhouse.reports.star_reports import monthly_sales_by_store_id, table_sizes
-from tillhouse.runtime import new_folder
+from tillhouse.runtime import checkpointed, new_folder
+from tillhouse.schemas import PROCESSED_SALES
+from tillhouse.sources.csv_files import CSV_OPTIONS
 from tillhouse.sources.stars import SNAPSHOT_STAR, StoredStar
 
 
@@ -39,10 +45,38 @@ def raw_to_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_sales_by_store_id(_catalog_star(spark, catalog))
 
 
+def _stored_figures(spark: SparkSession, processed: str, upload: str, catalog: str) -> DataFrame:
+    """One row: the records that a plain CSV reader finds at two paths, and the size and revenue of a star."""
+    star, reader = _catalog_star(spark, catalog), spark.read.options(**CSV_OPTIONS, multiLine=True)
+    counted = {
+        "file_rows": reader.csv(processed, PROCESSED_SALES),
+        "upload_rows": reader.csv(upload, PROCESSED_SALES),
+        "fact_rows": star.fact_sales,
+        **{f"{name}_rows": getattr(star, f"dim_{name}") for name in ("date", "time", "store", "product")},
+    }
+    figures = [F.count(name).alias(name) for name in counted]
+    figures.insert(3, sum_money("total_amount").alias("revenue"))
+    marks = (rows.select(F.lit(1).alias(name)) for name, rows in counted.items())
+    return checkpointed(union_by_name(*marks, star.fact_sales.select("total_amount")).agg(*figures))
+
+
+def daily_upload_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is stored after each of three days' runs from the export, by way of an upload, into the warehouse."""
+    source, rules = read_table(spark, data_dir, "pos_export"), read_rules(spark, data_dir)
+    processed, landing = staging.processed_file(spark, data_dir).path, new_folder(spark, "landing")
+    (target, catalog), runs = staging.new_warehouse(spark), []
+    for number in (1, 2, 3):
+        report, _, _ = chains.daily_upload_to_warehouse(spark, source, processed, landing, target, rules, catalog)
+        day = F.lit(report.period and str(report.period.start)).cast("date")
+        figures = _stored_figures(spark, processed, f"{landing}/{EXPECTED_OBJECT}", catalog)
+        runs.append(figures.select(F.lit(number).alias("round_no"), day.alias("day_loaded"), "*"))
+    return union_by_name(*runs)
+
+
 def truncate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per warehouse table after a load of the processed sales has replaced one of the export."""
     target, catalog = staging.new_warehouse(spark)
-    export = latest_sales(read_table(spark, data_dir, "pos_export"), EXPORT_PERIOD, read_rules(spark, data_dir))
+    export = latest_sales(read_table(spark, data_dir, "pos_export"), rules=read_rules(spark, data_dir))
     for sales in (export, read_table(spark, data_dir, "processed_sales")):
         rebuild_snapshot(spark, sales, target, catalog)
     return table_sizes(row_count=_catalog_star(spark, catalog))

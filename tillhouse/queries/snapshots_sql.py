@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tillhouse.queries.shared_sql import (
     DATE_PARTS,
+    FIELDS,
     LINE_TOTAL,
     MONTH,
     SNAPSHOT_FACTS,
@@ -13,6 +14,7 @@ from tillhouse.queries.shared_sql import (
     cleaned,
     counted,
     figures,
+    total,
     winners,
 )
 
@@ -27,6 +29,27 @@ read_back AS (SELECT * REPLACE (nullif(store_location, '') AS store_location) FR
 {counted("read_back")} {_MONTHLY_SALES}
 """
 
+DAILY_UPLOAD_TO_WAREHOUSE = f"""
+WITH {cleaned()},
+{winners("(transaction_date <= (SELECT max(transaction_date) FROM processed_sales)) IS NOT TRUE")},
+added AS (SELECT {FIELDS}, dense_rank() OVER (ORDER BY transaction_date) AS run FROM winners),
+files AS (
+    SELECT * REPLACE ({", ".join(f"nullif({name}, '') AS {name}" for name in f"store_location, {TEXTS}".split(", "))})
+    FROM (SELECT *, 0 AS run FROM processed_sales UNION ALL FROM added) JOIN range(1, 4) runs(round_no)
+    ON run <= round_no QUALIFY run = max(run) OVER (PARTITION BY round_no, transaction_id)),
+{counted("files")},
+runs AS (
+    SELECT number::INT AS round_no, (SELECT min(transaction_date) FROM added WHERE run = number) AS day_loaded,
+           (SELECT count(*) FROM files WHERE files.round_no = number) AS file_rows
+    FROM range(1, 4) numbers(number))
+SELECT round_no, day_loaded, file_rows,
+       count(run) AS upload_rows, count(run) AS fact_rows, {total(LINE_TOTAL)} AS revenue,
+       count(DISTINCT transaction_date) AS date_rows, count(DISTINCT transaction_time) AS time_rows,
+       count(DISTINCT (store_id, store_location)) FILTER (run >= 0) AS store_rows,
+       count(DISTINCT (product_id, unit_price, {TEXTS})) FILTER (run >= 0) AS product_rows
+FROM runs LEFT JOIN counted USING (round_no) GROUP BY ALL
+"""
+
 TRUNCATE_LOAD = f"""
 WITH {counted()}
 SELECT 'dim_date' AS table_name, count(DISTINCT transaction_date) AS row_count FROM counted

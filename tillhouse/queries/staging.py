@@ -9,82 +9,66 @@ from urllib.parse import urlparse
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.star import Star
-from tillhouse.plans.runs import Source
 from tillhouse.quality.uploads import UPLOAD_KEY
 from tillhouse.queries.datasets import TABLES, read_table, table_path
 from tillhouse.runtime import new_folder
-from tillhouse.schemas import SALES_FIELDS, TEXT
-from tillhouse.sources.csv_files import RAW_DELIMITER, read_raw_export, read_typed_csv, write_csv
+from tillhouse.schemas import SALES_FIELDS
+from tillhouse.sources.csv_files import write_csv
+from tillhouse.sources.csv_folders import CsvFolder
 from tillhouse.sources.database import Database
-from tillhouse.sources.landing import LANDING_ORDER
+from tillhouse.sources.raw_files import RAW_DELIMITER
 from tillhouse.sources.stars import StoredStar
 from tillhouse.sources.tables import StoredTable
 from tillhouse.sources.targets import OPERATIONAL_TABLE, PROCESSED_FILE
+from tillhouse.sources.text_files import LINE_KEY
+from tillhouse.storage import Folder
 from tillhouse.streaming.runs import arriving_files
 
 STREAM_BATCHES = 3
 
 
-def _write_noting_line_breaks(rows: DataFrame, folder: str, delimiter: str, *subfolders: str) -> bool:
-    """Write CSV files, and tell whether a field has a line break, which a reader must be warned of."""
-    text = F.concat_ws("", *(field.name for field in rows.schema if field.dataType == TEXT))
-    breaks = Observation()
-    observed = rows.observe(breaks, F.count_if(text.contains("\n") | text.contains("\r")).alias("rows"))
-    write_csv(observed, folder, delimiter, subfolders)
-    return breaks.get["rows"] > 0
-
-
-def raw_export_files(spark: SparkSession, data_dir: str) -> Source:
+def raw_export_files(spark: SparkSession, data_dir: str) -> str:
     """`pos_export` as semicolon-separated files."""
     folder = new_folder(spark, "raw-export")
-    lines = read_table(spark, data_dir, "pos_export").select("row_seq", *SALES_FIELDS)
-    if _write_noting_line_breaks(lines, folder, RAW_DELIMITER):
-        return read_raw_export(spark, folder, multiline=True)
+    write_csv(read_table(spark, data_dir, "pos_export").select("row_seq", *SALES_FIELDS), folder, RAW_DELIMITER)
     return folder
 
 
-def processed_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`processed_sales`, written as plain comma-separated files and read from them."""
-    folder, sales = new_folder(spark, "processed-csv"), read_table(spark, data_dir, "processed_sales")
-    multiline = _write_noting_line_breaks(sales, folder, ",")
-    return read_typed_csv(spark, folder, sales.schema, multiline=multiline)
+def processed_csv_files(spark: SparkSession, data_dir: str) -> str:
+    """`processed_sales` as comma-separated files."""
+    folder = new_folder(spark, "processed-csv")
+    write_csv(read_table(spark, data_dir, "processed_sales"), folder)
+    return folder
 
 
-def landing_folder(spark: SparkSession, data_dir: str) -> str:
-    """The files of `landing_lines`, a large one in several pieces."""
-    folder = new_folder(spark, "landing")
-    lines = read_table(spark, data_dir, "landing_lines").orderBy(*LANDING_ORDER)
+def text_files(spark: SparkSession, data_dir: str, table: str) -> str:
+    """The files that `landing_lines` or `export_lines` holds line by line, a large one in several parts."""
+    folder, lines = new_folder(spark, "files"), read_table(spark, data_dir, table).orderBy(*LINE_KEY)
     lines.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
     return folder
 
 
-def upload_bucket(spark: SparkSession, data_dir: str) -> tuple[str, bool]:
-    """The uploads of `bucket_rows`, each a folder of CSV files, and whether a field has a line break."""
+def upload_bucket(spark: SparkSession, data_dir: str) -> str:
+    """The uploads of `bucket_rows`, each a folder of CSV files."""
     folder = new_folder(spark, "bucket")
-    uploads = read_table(spark, data_dir, "bucket_rows").hint("rebalance", *UPLOAD_KEY)
-    return folder, _write_noting_line_breaks(uploads, folder, ",", *UPLOAD_KEY)
+    write_csv(read_table(spark, data_dir, "bucket_rows").hint("rebalance", *UPLOAD_KEY), folder, ",", UPLOAD_KEY)
+    return folder
 
 
-def files_per_batch(file_count: int) -> int:
-    """How many files a stream takes at a time to need several batches for all of them."""
-    return max(ceil(file_count / STREAM_BATCHES), 1)
+def files_per_batch(spark: SparkSession, folder: str, pattern: str = "part-*") -> int:
+    """How many files a stream takes at a time to need several batches for all that match."""
+    return max(ceil(len(Folder(spark, folder).names(pattern)) / STREAM_BATCHES), 1)
 
 
-def delivered_stream(rows: DataFrame, *order: str, file_format: str = "parquet") -> DataFrame:
+def delivered_stream(rows: DataFrame, *order: str) -> DataFrame:
     """`rows` as a stream of files, each with a stretch of `order`, that arrive roughly in turn."""
     spark = rows.sparkSession
-    folder, file_count = new_folder(spark, "deliveries"), STREAM_BATCHES * spark.sparkContext.defaultParallelism
-    deliveries = rows.repartitionByRange(file_count, *order)
-    options = {}
-    if file_format == "csv":
-        options["multiLine"] = _write_noting_line_breaks(deliveries, folder, RAW_DELIMITER)
-    else:
-        deliveries.write.save(folder, file_format)
-    return arriving_files(spark, folder, rows.schema, file_format, files_per_batch(file_count), **options)
+    folder = new_folder(spark, "deliveries")
+    rows.repartitionByRange(STREAM_BATCHES * spark.sparkContext.defaultParallelism, *order).write.parquet(folder)
+    return arriving_files(spark, folder, rows.schema, files_per_batch=files_per_batch(spark, folder))
 
 
 def operational_table(spark: SparkSession, data_dir: str) -> StoredTable:
@@ -93,9 +77,9 @@ def operational_table(spark: SparkSession, data_dir: str) -> StoredTable:
     return StoredTable.create(spark, folder, OPERATIONAL_TABLE, adopt=table_path(data_dir, "sales_data"))
 
 
-def processed_file(spark: SparkSession, data_dir: str) -> StoredTable:
+def processed_file(spark: SparkSession, data_dir: str) -> CsvFolder:
     """A new processed file that starts as `processed_sales`."""
-    files = StoredTable.create(spark, new_folder(spark, "processed"), PROCESSED_FILE)
+    files = CsvFolder.create(spark, new_folder(spark, "processed"), PROCESSED_FILE)
     files.replace(read_table(spark, data_dir, "processed_sales"))
     return files
 

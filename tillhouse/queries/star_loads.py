@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from contextlib import suppress
 from datetime import date
 
@@ -69,7 +70,7 @@ class _Outage(Exception):
 
 
 class _UnwritableTable(StoredTable):
-    def stage(self, rows: DataFrame, gather: bool = True) -> Staged:
+    def stage(self, rows: DataFrame, sizes: Mapping[str, int] | None = None) -> Staged:
         raise _Outage(self.path)
 
 
@@ -90,7 +91,7 @@ def star_smart_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of a new smart-key star after a load up to November 2024 and a load of everything."""
     sales, target = read_table(spark, data_dir, "sales_data"), new_folder(spark, "smart-star")
     autumn = DateRange(end=date(2024, 11, 30))
-    load_smart_star(spark, filter_date_range(sales, autumn), target, str(autumn))
+    load_smart_star(spark, filter_date_range(sales, autumn), target)
     load_smart_star(spark, sales, target)
     return StoredStar(spark, target, SMART_STAR).facts.read()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,11 @@ from tillhouse.runtime import new_folder
 from tillhouse.schemas import SALE_ORDER
 from tillhouse.sources.stars import SNAPSHOT_STAR, StoredStar
 from tillhouse.sources.tables import StoredTable
-from tillhouse.storage import Folder
 from tillhouse.streaming import feed_gaps, figures, loads, uploads
 
 
-def _raw_lines(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
-    return staging.delivered_stream(read_table(spark, data_dir, "pos_export"), "row_seq", file_format=file_format)
+def _raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.delivered_stream(read_table(spark, data_dir, "pos_export"), "row_seq")
 
 
 def _operational_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +35,18 @@ def stream_upsert_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new operational table, filled from semicolon-separated files as they arrive."""
-    lines, target = _raw_lines(spark, data_dir, "csv"), new_folder(spark, "table")
-    loads.stream_into_table(lines, target, read_rules(spark, data_dir), once=True).awaitTermination()
+    source, target = staging.raw_export_files(spark, data_dir), new_folder(spark, "table")
+    rules, batch_size = read_rules(spark, data_dir), staging.files_per_batch(spark, source)
+    loads.stream_till_export(spark, source, target, rules, batch_size, once=True).awaitTermination()
+    return operational_rows(spark, target)
+
+
+def stream_till_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operational table after the tills' own export files have been streamed into it."""
+    source = staging.text_files(spark, data_dir, "export_lines")
+    target, batch_size = staging.operational_table(spark, data_dir).path, staging.files_per_batch(spark, source, "*/p*")
+    rules = replace(loads.TILL_RULES, locations=read_table(spark, data_dir, "location_map"))
+    loads.stream_till_export(spark, source, target, rules, batch_size, once=True).awaitTermination()
     return operational_rows(spark, target)
 
 
@@ -48,12 +59,9 @@ def stream_star_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_file_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's fact table after all uploads have arrived: that of the latest valid one."""
-    bucket, multiline = staging.upload_bucket(spark, data_dir)
-    target, catalog = staging.new_warehouse(spark)
-    batch_size = staging.files_per_batch(len(Folder(spark, bucket).names("*/*/part-*")))
-    uploads.stream_uploads(
-        spark, bucket, target, catalog=catalog, multiline=multiline, files_per_batch=batch_size, once=True
-    ).awaitTermination()
+    bucket, (target, catalog) = staging.upload_bucket(spark, data_dir), staging.new_warehouse(spark)
+    size = staging.files_per_batch(spark, bucket, "*/*/part-*")
+    uploads.stream_uploads(spark, bucket, target, catalog=catalog, files_per_batch=size, once=True).awaitTermination()
     return StoredStar(spark, target, SNAPSHOT_STAR).facts.read()
 
 
@@ -73,7 +81,7 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct raw lines that a stream of the export passes on."""
     target = new_folder(spark, "distinct-lines")
     loads.stream_distinct_lines(_raw_lines(spark, data_dir), target, once=True).awaitTermination()
-    return StoredTable(spark, target, loads.DISTINCT_LINES).read()
+    return StoredTable(spark, target, loads.DISTINCT_LINES).read().drop("digest")
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

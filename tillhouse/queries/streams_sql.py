@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from tillhouse.queries.shared_sql import (
+    ANY_RAW_TIME,
+    EXPORTED,
     FIELDS,
     LINE_TOTAL,
     RAW_DATE,
@@ -20,6 +22,11 @@ STREAM_UPSERT_TABLE = f"WITH {cleaned()}, {winners()}, {UPSERTED} FROM upserted"
 
 STREAM_INCREMENTAL_LOAD = f"WITH {cleaned()}, {winners()}, {UPSERTED} FROM batch"
 
+STREAM_TILL_EXPORT = f"""
+WITH {EXPORTED}, {cleaned("dated", ANY_RAW_TIME, "sale_date")}, {winners(order="file_name DESC, record_no DESC")},
+{UPSERTED} FROM upserted
+"""
+
 STREAM_FILE_ARRIVAL = f"""
 WITH {VALID_UPLOADS},
 counted AS (

@@ -47,7 +47,8 @@ def catch_up_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operational table after all files of the landing folder have been upserted."""
-    source, target = staging.landing_folder(spark, data_dir), staging.operational_table(spark, data_dir).path
+    source = staging.text_files(spark, data_dir, "landing_lines")
+    target = staging.operational_table(spark, data_dir).path
     table_loads.load_landing_folder(spark, source, target, read_rules(spark, data_dir))
     return operational_rows(spark, target)
 

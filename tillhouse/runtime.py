@@ -72,6 +72,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """`rows` with their tasks fixed, so that every action finds a row at the same place. Nothing is stored.
+
+    Spark would otherwise split files anew for each action, by the number of cores that it has just then.
+    """
+    spark, frame = rows.sparkSession, rows._jdf
+    fixed = spark._jsparkSession.internalCreateDataFrame(frame.queryExecution().toRdd(), frame.schema(), False)
+    return DataFrame(fixed, spark)
+
+
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side, and return their results in order.
 

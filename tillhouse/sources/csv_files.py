@@ -1,21 +1,22 @@
-"""CSV files whose layout is known: the raw export, and the files that the loads write."""
+"""Comma-separated files of processed sales: typed reading, plain writing, and counting their rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
-from tillhouse.operators.columns import conform_columns, require_columns, trim_headers
+from tillhouse.functions.dates import strict_date
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.merging import union_by_name
 from tillhouse.operators.ordering import running_totals
 from tillhouse.runtime import checkpointed
-from tillhouse.schemas import RAW_SALES, UPLOADED_SALES
-from tillhouse.storage import Folder
-
-RAW_DELIMITER = ";"
+from tillhouse.schemas import DATE, PRODUCT_TEXTS, SALES_FIELDS, TEXT, UPLOADED_SALES
+from tillhouse.sources.csv_records import bind_records, parse_headers
+from tillhouse.sources.raw_files import refused_headers
+from tillhouse.sources.text_files import read_text_files
 
 # Quotes are doubled, backslashes are ordinary and padding is data, so text survives a write and a read.
 CSV_OPTIONS = {
@@ -26,9 +27,6 @@ CSV_OPTIONS = {
     "enforceSchema": "false",
 }
 
-# Spark's default null token is the empty text, which would turn `""` into null as well.
-_UNUSED_NULL_TOKEN = "\0null\0"
-
 
 def file_position() -> Column:
     """A value that orders the rows of a file scan as they lie in the files, taken in name order.
@@ -51,71 +49,62 @@ def count_positions(rows: DataFrame, name: str) -> DataFrame:
     return counted.withColumn(name, F.expr("rows_so_far - (last_line - line)")).select(*rows.columns)
 
 
-def _read_text_columns(spark: SparkSession, path: str, **options: object) -> DataFrame:
-    """All columns as text, named by the header, which must be the same in every file."""
-    Folder(spark, path).require()
-    return spark.read.options(**CSV_OPTIONS, **options).csv(str(path))
+def _typed_or_null(field: StructField) -> Column:
+    """A text column in its type. Tools without nullable integers write 9 as '9.0', which a plain cast refuses."""
+    text = F.col(field.name)
+    if isinstance(field.dataType, IntegralType):
+        text = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+    return text.try_cast(field.dataType)
 
 
-def _cast_or_null(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Type text columns. Tools without nullable integers write 9 as '9.0', which a plain cast refuses."""
-    columns = []
-    for field in schema:
-        text = F.col(field.name)
-        if isinstance(field.dataType, IntegralType):
-            text = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
-        columns.append(text.try_cast(field.dataType).alias(field.name))
-    return lines.select(*columns)
+def _failure(problem: str, found: Column) -> Column:
+    return F.raise_error(F.format_string(f"%s, line %d: {problem}: %s", "file_name", "line_no", found))
 
 
-def read_raw_export(
-    spark: SparkSession,
-    path: str,
-    delimiter: str = RAW_DELIMITER,
-    multiline: bool = False,
-    null_tokens: Sequence[str] = (),
-) -> DataFrame:
-    """The lines of the raw export as text, with their order of arrival in `row_seq`.
-
-    Args:
-        path: A file, or a folder of files that share a header. If they have no `row_seq` column,
-            their order in the files stands in for it.
-        multiline: Whether quoted fields may hold line breaks. Such files cannot be split, so each is
-            read by one task.
-        null_tokens: Texts, such as 'NA', that stand for a missing value.
-
-    Raises:
-        FileNotFoundError: If there is nothing at `path`.
-        ValueError: If the files have no `transaction_date` column.
-    """
-    scanned = _read_text_columns(spark, path, sep=delimiter, multiLine=multiline)
-    if "row_seq" in (name.strip() for name in scanned.columns):
-        lines = trim_headers(scanned).withColumn("row_seq", F.col("row_seq").cast("long"))
-    else:
-        lines = trim_headers(scanned.withColumn("row_seq", file_position()))
-    if null_tokens:
-        lines = lines.replace(list(null_tokens), None)
-    return require_columns(lines, ["transaction_date"])
+def _typed(field: StructField) -> Column:
+    text = F.col(field.name)
+    if field.dataType in (TEXT, DATE):
+        return text if field.dataType == TEXT else strict_date(text)
+    failure = _failure(f"{field.name} is no {field.dataType.simpleString()}", text)
+    return F.coalesce(_typed_or_null(field), F.when(text.isNotNull(), failure))
 
 
 def read_typed_csv(
-    spark: SparkSession, path: str, schema: StructType, delimiter: str = ",", multiline: bool = False
+    spark: SparkSession, path: str, schema: StructType, delimiter: str = ",", keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The columns of `schema`, bound by header name rather than by position.
+    """The columns of `schema`, bound by each file's header. `keep` may add `file_name` and `line_no`.
 
-    A value that does not fit its column's type becomes null.
+    A file that lacks a column is a `ValueError`. The job that reads the rows fails at a value that does not fit its
+    type, at a date that is not yyyy-MM-dd, and at a record that has too many fields or ends inside quotes.
     """
-    lines = trim_headers(_read_text_columns(spark, path, sep=delimiter, multiLine=multiline))
-    return _cast_or_null(require_columns(lines, schema.names), schema)
-
-
-def read_upload(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """An uploaded processed file, read so that it can be validated whatever is wrong with it.
+    files = read_text_files(spark, path, delimiter)
+    headers = parse_headers(files.first_lines, delimiter)
+    if unfit := refused_headers(headers, schema.names).first():
+        raise ValueError(f"{unfit.file_name} must have the columns {schema.names}; its header is {unfit.line_text}")
+    if headers.isEmpty():
+        raise ValueError(f"{path} has no file with a header")
+    well_formed = F.when(F.col("status").isin("ok", "short"), True).otherwise(_failure("bad record", F.col("status")))
+    records = bind_records(files.lines, headers, schema.names, delimiter).where(well_formed)
+    return records.select(*keep, *(_typed(field).alias(field.name) for field in schema))
+
+
+def read_uploads(
+    spark: SparkSession, path: str, only: Sequence[str] | None = None, scratch: str | None = None
+) -> DataFrame:
+    """Uploaded processed files, read so that they can be validated whatever is wrong with them.
 
-    Absent columns and unreadable numbers are null, but a quoted empty text stays empty text.
+    Each row has its `folder` below `path`, and `same_headers` tells whether that folder's files agree. Unreadable
+    numbers and all fields of a misshapen record are null, but a quoted empty text stays empty text. A file that
+    lacks a required column counts as one more row of nulls. `only` and `scratch` are as in `read_text_files`.
     """
-    lines = trim_headers(_read_text_columns(spark, path, multiLine=multiline, nullValue=_UNUSED_NULL_TOKEN))
-    return _cast_or_null(conform_columns(lines, RAW_SALES), UPLOADED_SALES)
+    files = read_text_files(spark, path, ",", only, scratch)
+    headers, folder = parse_headers(files.first_lines, ","), F.regexp_replace("file_name", "/?[^/]*$", "")
+    least, greatest = (pick("names").over(Window.partitionBy(folder)) for pick in (F.min, F.max))
+    folders = headers.select("file_name", folder.alias("folder"), (least == greatest).alias("same_headers"))
+    unfit = refused_headers(headers, [name for name in SALES_FIELDS if name not in PRODUCT_TEXTS])
+    records = union_by_name(bind_records(files.lines, headers, SALES_FIELDS, ",", quoted_empty=""), unfit)
+    typed = (_typed_or_null(field).alias(field.name) for field in UPLOADED_SALES)
+    return lookup(records, folders, ["file_name"]).select("folder", "same_headers", *typed)
 
 
 def write_csv(rows: DataFrame, path: str, delimiter: str = ",", subfolders: Sequence[str] = ()) -> None:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from functools import partial
+from itertools import batched
+from math import ceil
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -18,7 +21,7 @@ from tillhouse.operators.filters import filter_date_range
 from tillhouse.operators.merging import TRANSACTION_KEY, new_rows
 from tillhouse.operators.ordering import number_rows
 from tillhouse.periods import DateRange
-from tillhouse.runtime import checkpointed
+from tillhouse.runtime import checkpointed, run_together
 from tillhouse.sources.dialects import dialect_of
 
 CHUNK_ROWS = 5000
@@ -28,6 +31,9 @@ _TIME = "transaction_time"
 _ROW_NUMBER = "stage_row"
 _CLASS_OPTION = "driver"
 
+# The class of SQL states with which a database gives up a transaction that may be tried again.
+_ROLLED_BACK = "40"
+
 _log = logging.getLogger(__name__)
 
 
@@ -50,6 +56,12 @@ class Database:
         """The highest value of each column, found by the database itself."""
         return self._aggregate(table, [("MAX", column) for column in columns])
 
+    def highest_referenced(self, table: str, column: str, referring: str, by: str) -> object:
+        """The highest `column` of the rows whose column `by` occurs in the table `referring`, found by the database."""
+        table, column, referring, by = map(self._dialect.quote, (table, column, referring, by))
+        query = f"SELECT MAX(t.{column}) AS highest FROM {table} t JOIN {referring} r ON r.{by} = t.{by}"
+        return self._reader(query=query).load().first()[0]
+
     def read(self, table: str, split_by: str | None, ranges_from: str | None = None) -> DataFrame:
         """A whole table, fetched in parallel by ranges of the date or number column `split_by`, if any.
 
@@ -58,7 +70,7 @@ class Database:
         if split_by is None:
             return self._reader(dbtable=self._dialect.quote(table)).load()
         bounds = self._aggregate(ranges_from or table, [("MIN", split_by), ("MAX", split_by)])
-        return self._read_split(table, split_by, *bounds)
+        return self._read_split(self._dialect.quote(table), split_by, *bounds)
 
     def read_range(
         self, table: str, period: DateRange, column: str = "transaction_date", split_by: str | None = None
@@ -69,7 +81,7 @@ class Database:
         to split by instead.
         """
         if split_by is None:
-            rows = self._read_split(table, column, period.start, period.end)
+            rows = self._read_split(self._dialect.quote(table), column, period.start, period.end)
         else:
             rows = self.read(table, split_by)
         return filter_date_range(rows, period, column)
@@ -109,22 +121,21 @@ class Database:
         return self._insert(missing, table, page_rows)
 
     def insert_absent(
-        self,
-        rows: DataFrame,
-        table: str,
-        split_by: str,
-        key: Sequence[str] = TRANSACTION_KEY,
-        page_rows: int = CHUNK_ROWS,
+        self, rows: DataFrame, table: str, key: Sequence[str] = TRANSACTION_KEY, page_rows: int = CHUNK_ROWS
     ) -> int:
-        """Append the rows whose key the table lacks, and return their number.
+        """Append the rows whose key the table lacks, in one transaction, and return their number.
 
-        They are settled before the first insert, so a retried task never sees the load's own rows.
+        Executors fill a staging table in pages, and the database compares the keys, so none is fetched.
         """
-        absent = checkpointed(new_rows(rows, self.read(table, split_by), key).orderBy(*key))
-        row_count = absent.count()
-        if row_count:
-            self.append(absent, table, key, page_rows, split_by)
-        return row_count
+        with self._staged(rows, table, key, page_rows) as (stage, _), self._connection() as connection:
+            return _commit(connection, self._dialect.insert_absent(table, stage, rows.columns, key))
+
+    def known_keys(self, keys: DataFrame, table: str) -> DataFrame:
+        """Those of `keys` that the table has. Only these are fetched."""
+        dialect = self._dialect
+        with self._staged(keys, table, keys.columns) as (stage, row_count):
+            known = f"(SELECT * FROM {dialect.quote(stage)} s WHERE {dialect.is_stored(table, keys.columns)}) known"
+            return checkpointed(self._read_split(known, _ROW_NUMBER, 1, row_count).select(*keys.columns))
 
     def upsert(
         self,
@@ -135,28 +146,39 @@ class Database:
     ) -> int:
         """Upsert rows with distinct keys, committing every `chunk_rows` (None: once); return their number.
 
-        Executors fill a staging table of this run's own, and the database then merges it chunk by
-        chunk in key order. A stop leaves whole chunks behind, which a rerun simply merges again.
+        Executors fill a staging table, and the database then merges it chunk by chunk. Each connection takes
+        its own range of keys. A stop leaves whole chunks behind, which a rerun simply merges again.
         """
         if chunk_rows is not None and chunk_rows < 1:
             raise ValueError("a chunk must hold at least one row")
+
+        def merge(stage: str, firsts: Sequence[int], size: int) -> None:
+            with self._connection() as connection:
+                for first in firsts:
+                    chunk = f"s.{self._dialect.quote(_ROW_NUMBER)} BETWEEN {first} AND {first + size - 1}"
+                    _commit(connection, *self._dialect.upsert(table, stage, rows.columns, key, chunk))
+
+        with self._staged(rows, table, key) as (stage, row_count):
+            chunks = range(1, row_count + 1, chunk_rows or row_count or 1)
+            connections = self.connections if self._dialect.merges_in_parallel else 1
+            shares = batched(chunks, ceil(len(chunks) / connections) or 1)
+            run_together(self.spark, (partial(merge, stage, share, chunks.step) for share in shares))
+        return row_count
+
+    @contextmanager
+    def _staged(
+        self, rows: DataFrame, table: str, key: Sequence[str], page_rows: int = CHUNK_ROWS
+    ) -> Iterator[tuple[str, int]]:
+        """A table of this block's own that holds `rows`, numbered in key order; and their number."""
         numbered = number_rows(self._with_time_as_stored(rows, table), key, _ROW_NUMBER)
-        row_count = numbered.count()
-        if not row_count:
-            return 0
-        chunk_rows = chunk_rows or row_count
-        stage, dialect = f"{table}_stage_{uuid4().hex[:8]}", self._dialect
+        stage = f"{table}_stage_{uuid4().hex[:8]}"
         with self._connection() as connection:
-            _commit(connection, dialect.create_table(stage, numbered.schema, [_ROW_NUMBER, *key]))
+            _commit(connection, self._dialect.create_table(stage, numbered.schema, [_ROW_NUMBER, *key]))
             try:
-                self.append(numbered, stage, [_ROW_NUMBER], split_by=_ROW_NUMBER)
-                for first in range(1, row_count + 1, chunk_rows):
-                    chunk = f"s.{dialect.quote(_ROW_NUMBER)} BETWEEN {first} AND {first + chunk_rows - 1}"
-                    _commit(connection, *dialect.upsert(table, stage, rows.columns, key, chunk))
+                self.append(numbered, stage, [_ROW_NUMBER], page_rows, split_by=_ROW_NUMBER)
+                yield stage, numbered.count()
             finally:
-                connection.rollback()
-                _commit(connection, f"DROP TABLE {dialect.quote(stage)}")
-        return row_count
+                _commit(connection, f"DROP TABLE {self._dialect.quote(stage)}")
 
     def _insert(self, rows: DataFrame, table: str, page_rows: int) -> None:
         writer = rows.write.mode("append").options(batchsize=page_rows, numPartitions=self.connections)
@@ -178,8 +200,8 @@ class Database:
         settings = {"url": self._url, "fetchsize": CHUNK_ROWS, "preferTimestampNTZ": True}
         return self.spark.read.format("jdbc").options(**settings | self._properties | options)
 
-    def _read_split(self, table: str, column: str, low: object, high: object) -> DataFrame:
-        reader = self._reader(dbtable=self._dialect.quote(table))
+    def _read_split(self, relation: str, column: str, low: object, high: object) -> DataFrame:
+        reader = self._reader(dbtable=relation)
         if low is None or low >= high:
             return reader.load()
         bounds = {"lowerBound": str(low), "upperBound": str(high)}
@@ -203,9 +225,15 @@ class Database:
                 connection.rollback()
 
 
-def _commit(connection: JavaObject, *statements: str) -> None:
-    """Run statements as one transaction."""
-    with closing(connection.createStatement()) as runner:
-        for statement in statements:
-            runner.executeUpdate(statement)
-    connection.commit()
+def _commit(connection: JavaObject, *statements: str, attempts: int = _WRITE_ATTEMPTS) -> int:
+    """Run statements as one transaction, again if it lost a deadlock; return the rows that they changed."""
+    try:
+        with closing(connection.createStatement()) as runner:
+            changed = sum(runner.executeLargeUpdate(statement) for statement in statements)
+        connection.commit()
+    except Py4JJavaError as error:
+        if attempts == 1 or not (error.java_exception.getSQLState() or "").startswith(_ROLLED_BACK):
+            raise
+        connection.rollback()
+        return _commit(connection, *statements, attempts=attempts - 1)
+    return changed

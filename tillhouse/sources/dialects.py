@@ -7,21 +7,23 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import StringType, StructField, StructType
 
-_KEY_TEXT_TYPE = "VARCHAR(255)"
-
 # Spark hands a SQL TIME over as a timestamp, and no table here has a timestamp of any other kind.
 _STANDARD_TYPE_NAMES = {"DOUBLE": "DOUBLE PRECISION", "TIMESTAMP": "TIME", "TIMESTAMP_NTZ": "TIME"}
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """Quoting, text types and the form of an upsert from a staging table."""
+    """Quoting, text types and the form of an upsert from a staging table.
+
+    `key_text_type` is the longest text that the database can index. It refuses a longer key with an error.
+    """
 
     quote_mark: str
     text_type: str
-    key_collation: str
+    key_text_type: str
     upsert_templates: tuple[str, ...]
     assignment_template: str
+    merges_in_parallel: bool = True
 
     def quote(self, name: str) -> str:
         """A table or column name, taken literally; dots separate a schema from its table."""
@@ -50,12 +52,26 @@ class Dialect:
         }
         return [template.format(**parts) for template in self.upsert_templates]
 
+    def insert_absent(self, table: str, stage: str, columns: Sequence[str], key: Sequence[str]) -> str:
+        """The statement that inserts the rows of `stage` whose key `table` lacks."""
+        return _INSERT.format(
+            table=self.quote(table),
+            stage=self.quote(stage),
+            columns=self._each("{0}", columns),
+            values=self._each("s.{0}", columns),
+            selection=f"NOT {self.is_stored(table, key)}",
+        )
+
+    def is_stored(self, table: str, key: Sequence[str]) -> str:
+        """The condition that `table` has the key of a row called `s`."""
+        return f"EXISTS (SELECT 1 FROM {self.quote(table)} t WHERE {self._each('t.{0} = s.{0}', key, ' AND ')})"
+
     def _each(self, template: str, names: Iterable[str], separator: str = ", ") -> str:
         return separator.join(template.format(self.quote(name)) for name in names)
 
     def _column(self, field: StructField, in_key: bool) -> str:
         if isinstance(field.dataType, StringType):
-            kind = _KEY_TEXT_TYPE + self.key_collation if in_key else self.text_type
+            kind = self.key_text_type if in_key else self.text_type
         else:
             kind = field.dataType.simpleString().upper()
             kind = _STANDARD_TYPE_NAMES.get(kind, kind)
@@ -68,22 +84,22 @@ DIALECTS = {
     "mysql": Dialect(
         quote_mark="`",
         text_type="LONGTEXT",
-        key_collation=" COLLATE utf8mb4_bin",
+        key_text_type="VARCHAR(760) COLLATE utf8mb4_bin",
         upsert_templates=(_INSERT + " ON DUPLICATE KEY UPDATE {assignments}",),
         assignment_template="{0} = s.{0}",
     ),
     "postgresql": Dialect(
         quote_mark='"',
         text_type="TEXT",
-        key_collation="",
+        key_text_type="TEXT",
         upsert_templates=(_INSERT + " ON CONFLICT ({key}) DO UPDATE SET {assignments}",),
         assignment_template="{0} = EXCLUDED.{0}",
     ),
-    # Derby merges from whole tables only, so each chunk is copied to one within its transaction.
+    # Derby merges from whole tables only, so each chunk is copied to one, which locks its catalog.
     "derby": Dialect(
         quote_mark='"',
         text_type="CLOB",
-        key_collation="",
+        key_text_type="VARCHAR(32672)",
         upsert_templates=(
             "CREATE TABLE {chunk} AS SELECT {columns} FROM {stage} WITH NO DATA",
             "INSERT INTO {chunk} SELECT {values} FROM {stage} s WHERE {selection}",
@@ -92,6 +108,7 @@ DIALECTS = {
             "DROP TABLE {chunk}",
         ),
         assignment_template="{0} = s.{0}",
+        merges_in_parallel=False,
     ),
 }
 

@@ -1,164 +1,48 @@
-"""A landing folder: CSV files that differ in delimiter and in the order and choice of columns.
+"""Looking into a landing folder: CSV files that differ in delimiter and in the order and choice of columns.
 
-One CSV scan per layout would make the plan grow with the folder. Instead all files are scanned once
-as lines, each header is reduced to the positions of the sales fields, and the lines are joined to
-those positions. A large file is split over many tasks like any text file.
+Each function takes the `file_name`, `line_no` and `line_text` of all lines. A record never spans lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import empty_to_null, list_names, split_fields, unquote
-from tillhouse.operators.columns import select_once
-from tillhouse.operators.joins import lookup
+from tillhouse.functions.text import list_names
 from tillhouse.operators.merging import keep_first
 from tillhouse.runtime import checkpointed
 from tillhouse.schemas import SALES_FIELDS
-from tillhouse.sources.csv_files import file_position
-from tillhouse.storage import Folder, materialized
-
-LANDING_ORDER = ("file_name", "line_no")
-
-_BYTE_ORDER_MARK = "\ufeff"
-
-
-class LandingScan(NamedTuple):
-    """What a landing folder holds.
-
-    Attributes:
-        rows: `file_name`, `line_no` and the sales fields as text, from the accepted files.
-        overlong: The lines of accepted files that have more fields than their header.
-        refused: The header line of each file that lacks `transaction_date`.
-    """
-
-    rows: DataFrame
-    overlong: DataFrame
-    refused: DataFrame
-
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """The folder's lines. Their positions hold within one scan only, so they must be stored before use."""
-    folder = Folder(spark, path)
-    folder.require()
-    reader = spark.read.option("lineSep", "\n")
-    if folder.last_name("file_name=*"):
-        reader, name = reader.schema("value string, file_name string"), F.col("file_name")
-    else:
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    line = F.col("value")
-    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    columns = name.alias("file_name"), file_position().alias("line_no"), text.alias("line_text")
-    return reader.text(folder.path).select(*columns)
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The `file_name`, `line_no` and `line_text` of every line; `line_no` orders but does not count.
-
-    The folder holds either files, or subfolders `file_name=<name>` with one file each, delivered in
-    pieces that are taken in name order. A byte-order mark that starts a file or a piece is dropped.
-
-    Raises:
-        FileNotFoundError: If the folder is missing.
-    """
-    return checkpointed(_lines(spark, path))
-
-
-@contextmanager
-def scanned_folder(spark: SparkSession, path: str) -> Iterator[LandingScan]:
-    """`scan_lines` of `read_lines` for a job that runs often: the copy of the lines goes with the block."""
-    with materialized(_lines(spark, path)) as lines:
-        yield scan_lines(lines)
-
-
-def _fields(line: Column, delimiter: Column) -> Column:
-    return F.when(delimiter == ";", split_fields(line, ";")).otherwise(split_fields(line, ","))
+from tillhouse.sources.csv_records import bind_records, parse_headers
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its header line, the trimmed `names` in it, and the sales fields' `positions`."""
-    header = F.regexp_replace("line_text", f"^{_BYTE_ORDER_MARK}", "")
-    delimiter = F.when(header.contains(";"), ";").otherwise(",")
-    named = keep_first(lines, ["file_name"], ["line_no"]).withColumns(
-        {
-            "field_delimiter": delimiter,
-            "names": F.transform(_fields(header, delimiter), lambda name: F.trim(unquote(name))),
-        }
-    )
-    positions = F.struct(*(F.array_position("names", name).cast("int").alias(name) for name in SALES_FIELDS))
-    return checkpointed(
-        named.withColumns(
-            {
-                "column_count": F.size("names"),
-                "positions": positions,
-                "accepted": F.array_contains("names", "transaction_date"),
-            }
-        )
-    )
-
-
-def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The non-empty lines after each header, with their `fields` and their file's layout."""
-    layouts = headers.select(
-        "file_name", F.col("line_no").alias("header_no"), "field_delimiter", "column_count", "positions"
-    )
-    data = lookup(lines, layouts, ["file_name"], "inner").where(
-        (F.col("line_no") != F.col("header_no")) & (F.col("line_text") != "")
-    )
-    return select_once(data, {"fields": _fields(F.col("line_text"), F.col("field_delimiter"))})
-
-
-def scan_lines(lines: DataFrame) -> LandingScan:
-    """Bind the fields of each line to the sales columns by its own file's header.
-
-    The delimiter is ';' if the header has one, else ','. Header names are trimmed, and of equal names
-    the first counts. Empty fields and fields that a line or its file lacks are null.
-    """
-    headers = read_headers(lines)
-    data = _data_lines(lines, headers.where("accepted"))
-    overlong = F.size("fields") > F.col("column_count")
-    picked = data.where(~overlong).select(
-        *LANDING_ORDER, *(F.get("fields", F.col("positions")[name] - 1).alias(name) for name in SALES_FIELDS)
-    )
-    unquoted = picked.withColumns({name: unquote(F.col(name)) for name in SALES_FIELDS})
-    return LandingScan(
-        rows=unquoted.withColumns({name: empty_to_null(F.col(name)) for name in SALES_FIELDS}),
-        overlong=data.where(overlong).select("file_name", "line_text", F.lit("overlong_line").alias("reasons")),
-        refused=headers.where(~F.col("accepted")).select(
-            "file_name", "line_text", F.lit("no_date_column").alias("reasons")
-        ),
-    )
+    """One row per file: its header line, its `field_delimiter` and the trimmed `names` of its columns."""
+    return checkpointed(parse_headers(keep_first(lines, ["file_name"], ["line_no"])))
 
 
 def check_files(lines: DataFrame) -> DataFrame:
     """One row per file: its delimiter, what its header lacks or adds, and how its lines are shaped."""
-    headers = read_headers(lines)
-    width, expected = F.size("fields"), F.col("column_count")
+    headers, status = read_headers(lines), F.col("status")
     shapes = (
-        _data_lines(lines, headers)
+        bind_records(lines, headers, SALES_FIELDS)
         .groupBy("file_name")
         .agg(
             F.count("*").alias("data_lines"),
-            F.count_if(width < expected).alias("short_lines"),
-            F.count_if(width > expected).alias("long_lines"),
+            F.count_if(status == "short").alias("short_lines"),
+            F.count_if(status == "overlong").alias("long_lines"),
         )
     )
-    accepted = F.col("accepted")
+    accepted = F.array_contains("names", "transaction_date")
     return (
         headers.join(shapes, "file_name", "left")
         .fillna(0, ["data_lines", "short_lines", "long_lines"])
         .select(
             "file_name",
             "field_delimiter",
-            "column_count",
-            list_names({name: F.col("positions")[name] == 0 for name in SALES_FIELDS}).alias("missing_columns"),
+            F.size("names").alias("column_count"),
+            list_names({name: ~F.array_contains("names", name) for name in SALES_FIELDS}).alias("missing_columns"),
             F.size(F.filter("names", lambda name: ~name.isin(*SALES_FIELDS))).alias("extra_columns"),
-            accepted,
+            accepted.alias("accepted"),
             "data_lines",
             F.when(accepted, F.col("short_lines")).alias("short_lines"),
             F.when(accepted, F.col("long_lines")).alias("long_lines"),

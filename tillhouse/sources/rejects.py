@@ -1,43 +1,52 @@
-"""Rows that a load could not use, kept next to its target for someone to look at."""
+"""Rows that a load could not use, kept next to its target for someone to look at.
+
+A reject is known by its source and its content, and is only ever added. So no load can take away another's,
+and neither a rerun nor an overlapping date range stores one twice.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.columns import as_record
-from tillhouse.operators.filters import FAULTS
-from tillhouse.periods import DateRange
+from tillhouse.operators.columns import as_record, empty_frame
 from tillhouse.schemas import TEXT, declare
 from tillhouse.sources.tables import Layout, StoredTable
+from tillhouse.sources.targets import absent_rows
+from tillhouse.storage import Folder
 
-REJECTS = Layout(declare(["load"], load=TEXT, reasons=TEXT, record=TEXT), partition=lambda: F.col("load"))
+REJECTS = Layout(declare(["source"], source=TEXT, reasons=TEXT, record=TEXT, digest=TEXT), key=("digest",))
 
-_UNDATED_ROWS = "without_date"
+_MAX_APPENDS = 100
 
 
 def _rejects_path(target: str) -> str:
-    return f"{target}/rejected"
+    return f"{target}/_rejected"
 
 
-def set_aside(rejected: DataFrame, target: str | None, load: str | DateRange) -> int:
+def set_aside(rejected: DataFrame, target: str | None, source: str) -> int:
     """Store rows with their `reasons` and their JSON `record`, by default all their other columns.
 
-    They replace what an earlier run of the same `load` set aside, so a rerun doubles nothing. Every
-    load of a date range meets the same undated rows; those are kept once, under a name of their own.
-    Returns the number of rows; without a `target` they are only counted.
+    Returns the number of rows, stored before or not; without a `target` they are only counted.
     """
     if target is None:
         return rejected.count()
-    names, name = [str(load)], F.lit(str(load))
-    if isinstance(load, DateRange):
-        names.append(_UNDATED_ROWS)
-        name = F.when(F.col("reasons").contains(FAULTS["transaction_date"]), _UNDATED_ROWS).otherwise(name)
     record = F.col("record") if "record" in rejected.columns else as_record(rejected.drop("reasons").columns)
-    rows = rejected.select(name.alias("load"), "reasons", record.alias("record"))
-    return StoredTable.ensure(rejected.sparkSession, _rejects_path(target), REJECTS).replace(rows, names)
+    rows = rejected.select(F.lit(source).alias("source"), "reasons", record.alias("record"))
+    rows = rows.withColumn("digest", F.sha2(as_record(rows.columns), 256))
+    table = StoredTable.ensure(rejected.sparkSession, _rejects_path(target), REJECTS)
+    if not table.folders():
+        return table.append(rows)
+    arriving = table.arrivals(rows)
+    if arriving.sizes:
+        table.append(absent_rows(table, rows, arriving))
+        table.compact(_MAX_APPENDS)
+    return sum(arriving.sizes.values())
 
 
 def read_rejects(spark: SparkSession, target: str) -> DataFrame:
-    """What the loads of `target` have set aside: the `load`, the `reasons` and the `record`."""
-    return StoredTable(spark, _rejects_path(target), REJECTS).read()
+    """What the loads of `target` have set aside: the `source`, the `reasons` and the `record`."""
+    Folder(spark, target).require()
+    if not StoredTable.exists(spark, _rejects_path(target)):
+        return empty_frame(spark, REJECTS.schema).drop("digest")
+    return StoredTable(spark, _rejects_path(target), REJECTS).read().drop("digest")

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.times import time_of_day
 from tillhouse.operators.columns import conform_columns, enforce_schema
-from tillhouse.operators.star import DIMENSIONS, TIMES, Star
+from tillhouse.operators.dimensions import attach_attributes
+from tillhouse.operators.star import DATES, DIMENSIONS, TIMES, Star
+from tillhouse.runtime import checkpointed
 from tillhouse.sources.database import Database
 from tillhouse.sources.tables import Layout, StoredTable
-from tillhouse.sources.targets import keys_to_avoid, transaction_layout
+from tillhouse.sources.targets import absent_rows, stored_versions, transaction_layout
 
 FACTS = "fact_sales"
 
@@ -76,22 +79,44 @@ class StoredStar:
         return self.tables[FACTS]
 
     def read(self) -> Star:
-        """The current rows of all five tables."""
+        """The current rows of all five tables; `RuntimeError` if they are from different rebuilds."""
+        if len({table.notes.get("edition") for table in self.tables.values()}) > 1:
+            raise RuntimeError(f"the rebuild of {self.path} has not finished, so its ids do not match")
         return Star(**{name: table.read() for name, table in self.tables.items()})
 
-    def fact_ids_near(self, rows: DataFrame) -> DataFrame:
-        """Stored transaction ids, among them all that `rows` have; only their own days are read."""
-        return keys_to_avoid(self.facts, rows, self.facts.keys_per_partition(rows))
+    def known_ids(self, rows: DataFrame) -> DataFrame:
+        """The transaction ids of `rows` that are facts already; only their own days are read."""
+        return stored_versions(self.facts, rows).select("transaction_id")
 
-    def ids_used_by_facts(self) -> dict[str, int | None]:
-        """A bound on the ids of each kind that facts use although their dimension may lack them.
+    def add_facts(self, facts: DataFrame, ids: DataFrame) -> int:
+        """Append the facts that are absent, and return their number.
 
-        Facts that loads add point to stored members only, so the table is scanned just once.
+        The facts come with their `transaction_date`, and `ids` is a cheaper way to just their transaction ids.
         """
+        arriving, added, latest = self.facts.arrivals(ids), Observation(), self.latest_fact_date()
+        absent = absent_rows(self.facts, facts, arriving, ids).observe(added, F.max("transaction_date").cast("string"))
+        staged = self.facts.stage(absent, arriving.sizes)
+        if staged.row_count:
+            self.facts.publish(staged, (), latest_date=max(*added.get.values(), str(latest or date.min)))
+        return staged.row_count
+
+    def latest_fact_date(self) -> date | None:
+        """The latest date that a fact points to."""
+        latest = self._fact_notes()["latest_date"]
+        return latest and date.fromisoformat(latest)
+
+    def ids_used_by_facts(self) -> dict[str, int | None]:
+        """A bound on the ids of each kind that facts use although their dimension may lack them."""
+        return self._fact_notes()["highest_ids"]
+
+    def _fact_notes(self) -> dict[str, object]:
+        """The facts are scanned just once. Later ones point to stored members only, and publish their date."""
         if "highest_ids" not in self.facts.notes:
-            highest = self.facts.read().agg(*(F.max(dimension.id).alias(dimension.id) for dimension in DIMENSIONS))
-            self.facts.annotate(highest_ids=highest.first().asDict())
-        return self.facts.notes["highest_ids"]
+            dated = attach_attributes(self.facts.read(), self.tables[DATES.name].read(), DATES, "transaction_date")
+            highest = (F.max(dimension.id).alias(dimension.id) for dimension in DIMENSIONS)
+            found = dated.agg(F.max("transaction_date").cast("string").alias("latest_date"), *highest).first().asDict()
+            self.facts.annotate(latest_date=found.pop("latest_date"), highest_ids=found)
+        return self.facts.notes
 
 
 @dataclass(frozen=True)
@@ -113,14 +138,14 @@ class DatabaseTable:
             rows = rows.withColumn("transaction_time", time_of_day(F.col("transaction_time"), time_type))
         return conform_columns(rows, self.layout.schema)
 
-    def read_latest(self) -> DataFrame:
-        """All rows: a database table has no partitions to narrow them down by."""
-        return self.read()
-
     def append(self, rows: DataFrame) -> int:
-        """Add rows with unseen keys in a single transaction, and return their number."""
-        checked = enforce_schema(rows, self.layout.schema)
-        return self.database.upsert(checked, self.name, self.layout.key, chunk_rows=None)
+        """Add the rows whose key is absent in a single transaction, and return their number."""
+        return self.database.insert_absent(enforce_schema(rows, self.layout.schema), self.name, self.layout.key)
+
+    def appended(self, rows: DataFrame) -> DataFrame:
+        """Add rows with unseen keys, and return them."""
+        self.append(rows := checkpointed(rows))
+        return rows
 
 
 class DatabaseStar:
@@ -141,9 +166,17 @@ class DatabaseStar:
         """The rows of all five tables, as they are when a job runs."""
         return Star(**{name: table.read() for name, table in self.tables.items()})
 
-    def fact_ids_near(self, rows: DataFrame) -> DataFrame:
-        """All stored transaction ids."""
-        return self.facts.read().select("transaction_id")
+    def known_ids(self, rows: DataFrame) -> DataFrame:
+        """The transaction ids of `rows` that are facts already, found by the database itself."""
+        return self.facts.database.known_keys(rows.select("transaction_id"), FACTS)
+
+    def add_facts(self, facts: DataFrame, ids: DataFrame) -> int:
+        """Append the facts that are absent, and return their number. The database compares the `ids` itself."""
+        return self.facts.append(facts)
+
+    def latest_fact_date(self) -> date | None:
+        """The latest date that a fact points to, found by the database itself."""
+        return self.facts.database.highest_referenced(DATES.name, "transaction_date", FACTS, DATES.id)
 
     def ids_used_by_facts(self) -> dict[str, int | None]:
         """The highest id of each kind that a fact uses, found by the database itself."""

@@ -1,42 +1,46 @@
-"""Load targets: folders of Parquet or CSV files that change in one step or not at all.
+"""Load targets that are divided into partitions, and the Parquet kind, which changes in one step or not at all.
 
 Spark cannot update plain files in place, and overwriting several partitions is not atomic. So a load
 writes only the partitions it changes, into a new folder, and then publishes a short list of the
 folders that are current:
 
-    <table>/data/00000002-1f0c9a7e/part=2025-01/part-00000-....parquet
+    <table>/data/00000002-1f0c9a7e5d3b4c21/part=2025-01-31/part-00000-....parquet
     <table>/versions/00000002.json
 
 A load that stops before publishing has changed nothing, and a frame read before a load keeps its
-rows afterwards. No file is ever overwritten or removed; `expired_folders` names what a retention
-policy may take away. A table takes one writer at a time.
+rows afterwards. No published file is ever overwritten or removed; `expired_folders` names what a
+retention policy may take away. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from math import ceil
+from typing import ClassVar, NamedTuple, Self
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.columns import empty_frame, enforce_schema
+from tillhouse.operators.joins import broadcast_limit, row_bytes
 from tillhouse.operators.ordering import nulls_last
 from tillhouse.sources.csv_files import CSV_OPTIONS
 from tillhouse.storage import Folder
 
 GRAIN_SETTING = "spark.tillhouse.partitionGrain"
+FILE_ROWS_SETTING = "spark.tillhouse.rowsPerFile"
 
 _PART = "part"
 _NO_VALUE = "undated"
-_UNPARTITIONED = "*"
 _DATE_TEXT_LENGTH = {"month": 7, "day": 10}
-_LONGEST_LABEL = 200
-_WRITERS_PER_PARTITION = 16
+
+# A load into no more partitions than this lets every task write to all of them, and so saves a shuffle.
+_PARTITIONS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -64,84 +68,116 @@ class Layout:
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that have been written but are not part of their table yet."""
+    """Rows that have been written to the folder `name`, but are not part of their table yet.
+
+    `exceptions` pairs the partition of each row that its key does not point to with the one that it does.
+    """
 
+    name: str
     folders: dict[str, str]
     row_count: int
-    with_exceptions: Collection[str] = ()
+    exceptions: Collection[tuple[str, str]] = ()
+
+
+class Arrivals(NamedTuple):
+    """A batch's rows by the partition that their keys point to, and whether all those keys may be broadcast."""
+
+    sizes: dict[str, int]
+    small: bool
 
 
 @dataclass(frozen=True)
-class _Version:
+class Contents:
+    """Where each partition's rows are, and for each the other partitions to which some of its keys point."""
+
+    UNPARTITIONED: ClassVar[str] = "*"
+
     number: int
     grain: str
     columns: str
     folders: dict[str, list[str]] = field(default_factory=dict)
-    with_exceptions: list[str] = field(default_factory=list)
+    exceptions: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, object] = field(default_factory=dict)
 
+    @classmethod
+    def empty(cls, spark: SparkSession, layout: Layout) -> Contents:
+        """The contents of a new table."""
+        grain = spark.conf.get(GRAIN_SETTING, "day")
+        if grain not in _DATE_TEXT_LENGTH:
+            raise ValueError(f"{GRAIN_SETTING} must be month or day, not {grain!r}")
+        return cls(1, grain, layout.schema.simpleString())
+
+    @classmethod
+    def parse(cls, text: str) -> Contents:
+        """The inverse of `text`."""
+        return cls(**json.loads(text))
+
+    def text(self) -> str:
+        """As JSON."""
+        return json.dumps(asdict(self), sort_keys=True)
+
+    def after(self, staged: Staged, dropped: Collection[str], notes: Mapping[str, object]) -> Contents:
+        """The next version: without the partitions `dropped`, and with the staged rows."""
+        folders, exceptions = (
+            {label: names for label, names in by_label.items() if label not in dropped}
+            for by_label in (self.folders, self.exceptions)
+        )
+        for label, name in staged.folders.items():
+            folders[label] = [*folders.get(label, []), name]
+        for label, pointed_to in staged.exceptions:
+            exceptions[label] = sorted({*exceptions.get(label, []), pointed_to})
+        return Contents(self.number + 1, self.grain, self.columns, folders, exceptions, {**self.notes, **notes})
+
 
-class StoredTable:
-    """A table as it was when it was opened, plus the changes made through this object."""
+class Table(ABC):
+    """A target as it was when it was opened, plus the changes made through this object."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
-        """Open an existing table; `FileNotFoundError` if there is none."""
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, contents: Contents) -> None:
+        if contents.columns != layout.schema.simpleString():
+            raise ValueError(f"{path} is another kind of table, with the columns {contents.columns}")
         self.spark, self.path, self.layout = spark, str(path), layout
-        self._folder = Folder(spark, path)
-        latest = self._folder.last_name("versions/*.json")
-        if latest is None:
-            raise FileNotFoundError(f"there is no table at {path}")
-        self._version = _Version(**json.loads(self._folder.read_text(f"versions/{latest}")))
-        if self._version.columns != layout.schema.simpleString():
-            raise ValueError(f"{path} is another kind of table, with the columns {self._version.columns}")
+        self._folder, self._contents = Folder(spark, path), contents
 
     @staticmethod
+    @abstractmethod
     def exists(spark: SparkSession, path: str) -> bool:
-        """Whether `path` holds a table."""
-        return Folder(spark, path).last_name("versions/*.json") is not None
+        """Whether `path` holds a target of this kind."""
 
     @classmethod
-    def create(cls, spark: SparkSession, path: str, layout: Layout, adopt: str | None = None) -> StoredTable:
-        """Start a table, empty or with the files at `adopt` as its first rows.
+    @abstractmethod
+    def create(cls, spark: SparkSession, path: str, layout: Layout) -> Self:
+        """Start an empty target."""
 
-        Adopted files are neither copied nor changed, and must stay where they are. The first load
-        that replaces rows moves all of their rows into partitions of the table's own.
+    @abstractmethod
+    def publish(self, staged: Staged, replacing: Collection[str] | None = None, **notes: object) -> None:
+        """Drop the partitions `replacing` (all, if None), and add the staged rows."""
 
-        Raises:
-            FileExistsError: If `path` is in use. A damaged table is never taken for an empty one.
-        """
-        folder = Folder(spark, path)
-        if set(folder.names("*")) - {"versions"}:
-            raise FileExistsError(f"{path} holds files but no readable table")
-        grain = spark.conf.get(GRAIN_SETTING, "month")
-        if grain not in _DATE_TEXT_LENGTH:
-            raise ValueError(f"{GRAIN_SETTING} must be month or day, not {grain!r}")
-        folders = {} if adopt is None else {_UNPARTITIONED: [Folder(spark, adopt).uri()]}
-        _write_version(folder, _Version(1, grain, layout.schema.simpleString(), folders))
-        return cls(spark, path, layout)
+    @abstractmethod
+    def _load_prefix(self) -> str:
+        """How the name of the next load's folder begins."""
 
     @classmethod
-    def ensure(cls, spark: SparkSession, path: str, layout: Layout) -> StoredTable:
-        """Open the table, creating it empty if it is absent."""
+    def ensure(cls, spark: SparkSession, path: str, layout: Layout) -> Self:
+        """Open the target, creating it empty if it is absent."""
         return cls(spark, path, layout) if cls.exists(spark, path) else cls.create(spark, path, layout)
 
     @property
     def version(self) -> int:
         """A number that rises with every change."""
-        return self._version.number
+        return self._contents.number
 
     @property
     def notes(self) -> dict[str, object]:
         """Small values that loads have published together with their rows."""
-        return dict(self._version.notes)
+        return dict(self._contents.notes)
 
-    def reopened(self) -> StoredTable:
-        """The table as it is now, with the changes that other jobs have made."""
-        return StoredTable(self.spark, self.path, self.layout)
+    def reopened(self) -> Self:
+        """The target as it is now, with the changes that other jobs have made."""
+        return type(self)(self.spark, self.path, self.layout)
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The current folders, in the table's order: all, or those that can hold `partitions`."""
-        stored = self._version.folders
+        """The current folders or files, in the table's order: all, or those that can hold `partitions`."""
+        stored = self._contents.folders
         names = [name for label in sorted(self._labels(partitions)) for name in stored[label]]
         return [name if _is_adopted(name) else self._folder / name for name in names]
 
@@ -151,17 +187,14 @@ class StoredTable:
 
     def read_latest(self) -> DataFrame:
         """The rows of the partitions that can hold the highest partition value."""
-        return self.read([max(self._version.folders.keys() - {_NO_VALUE}, default=_NO_VALUE)])
+        return self.read([max(self._contents.folders.keys() - {_NO_VALUE}, default=_NO_VALUE)])
 
     def read_near(self, key_partitions: Collection[str]) -> DataFrame:
-        """The rows that can have one of the keys that `keys_per_partition` has counted."""
+        """The rows that can have a key which points to one of `key_partitions`."""
         if self.layout.key_partition is None:
             return self.read()
-        return self.read({*key_partitions, *self._version.with_exceptions})
-
-    def written_since(self, earlier: StoredTable) -> DataFrame:
-        """The rows appended or rewritten since `earlier`, an older view of the same table."""
-        return self._read(sorted(set(self.folders()) - set(earlier.folders())))
+        wanted = set(key_partitions)
+        return self.read(wanted | {label for label, held in self._contents.exceptions.items() if wanted & set(held)})
 
     def partitions_for(self, values: Iterable[object]) -> set[str]:
         """The partitions of some values of the layout's partition expression."""
@@ -170,63 +203,55 @@ class StoredTable:
     def partitions_between(self, first: object, last: object) -> set[str]:
         """The partitions in which values from `first` to `last` can be stored."""
         low, high = self._label(first), self._label(last)
-        return {low, *(label for label in self._version.folders if low <= label <= high)}
+        return {low, *(label for label in self._contents.folders if low <= label <= high)}
+
+    def partition(self) -> Column:
+        """The partition in which a row belongs."""
+        return self._label_column(self.layout.partition)
 
     def rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
         """Count `rows` by the partition in which they belong."""
-        return dict(rows.groupBy(self._label_column(self.layout.partition)).count().collect())
+        return dict(rows.groupBy(self.partition()).count().collect())
 
-    def keys_per_partition(self, rows: DataFrame) -> dict[str, int]:
-        """Count `rows` by the partition that their key points to."""
-        return dict(rows.groupBy(self._label_column(self.layout.key_partition)).count().collect())
+    def arrivals(self, batch: DataFrame) -> Arrivals:
+        """Count and measure a batch's keys."""
+        keys = batch.groupBy(self._label_column(self.layout.key_partition))
+        found = keys.agg(F.count("*"), F.sum(row_bytes(batch.select(*self.layout.key)))).collect()
+        small = sum(size for _, _, size in found) <= broadcast_limit(batch)
+        return Arrivals({label: count for label, count, _ in found}, small)
 
-    def stage(self, rows: DataFrame, gather: bool = True) -> Staged:
+    def stage(self, rows: DataFrame, sizes: Mapping[str, int] | None = None) -> Staged:
         """Check `rows` against the schema and write them to a new folder, unseen by readers.
 
-        With `gather`, a shuffle first brings each partition's rows together, which keeps files large.
-        A large partition is still written by many tasks.
+        A partition gets as many writers as its size needs. `sizes` tells about how many rows each will have.
+        Without it, and for an ordered layout, Spark finds that out from a sample, for which it computes `rows` twice.
         """
-        layout, name = self.layout, f"data/{self.version + 1:08d}-{uuid4().hex[:8]}"
+        layout, name = self.layout, self._folder.new_name(self._load_prefix())
         partition_by = [] if layout.partition is None else [_PART]
         order = [*partition_by, *nulls_last(layout.order)]
+        file_rows = int(self.spark.conf.get(FILE_ROWS_SETTING, "1000000"))
         rows, measures = enforce_schema(rows, layout.schema), [F.count("*").alias("row_count")]
         if partition_by:
-            rows = rows.withColumn(_PART, self._label_column(layout.partition))
+            rows = rows.withColumn(_PART, self.partition())
         if layout.key_partition not in (None, layout.partition):
-            unexpected = F.nullif(F.col(_PART), self._label_column(layout.key_partition))
-            measures.append(F.collect_set(unexpected).alias("with_exceptions"))
+            pointed_to = self._label_column(layout.key_partition)
+            exception = F.when(F.col(_PART) != pointed_to, F.array(_PART, pointed_to))
+            measures.append(F.collect_set(exception).alias("exceptions"))
 
         if layout.order:
             rows = rows.repartitionByRange(*order)
-        elif partition_by and gather:
-            salt = F.pmod(F.xxhash64(*layout.key or layout.schema.names), F.lit(_WRITERS_PER_PARTITION))
-            rows = rows.withColumn("_salt", salt).hint("rebalance", _PART, "_salt").drop("_salt")
+        elif partition_by:
+            rows = self._gather(rows, sizes, file_rows)
         observed = Observation()
         rows = rows.observe(observed, *measures)
         if layout.order:
             rows = rows.sortWithinPartitions(*order)
-        writer = rows.write.format(layout.file_format).options(**self._options())
+        writer = rows.write.format(layout.file_format).options(**self._options(), maxRecordsPerFile=file_rows)
         writer.partitionBy(*partition_by).save(self._folder / name)
 
         children = self._folder.names(f"{name}/{_PART}=*")
         folders = {unquote(child.removeprefix(f"{_PART}=")): f"{name}/{child}" for child in children}
-        return Staged(folders if partition_by else {_UNPARTITIONED: name}, **observed.get)
-
-    def publish(self, staged: Staged, replacing: Collection[str] | None = None, **notes: object) -> None:
-        """In one step, drop the partitions `replacing` (all, if None) and add the staged rows."""
-        dropped = self._labels(replacing)
-        folders = {label: names for label, names in self._version.folders.items() if label not in dropped}
-        for label, name in staged.folders.items():
-            folders[label] = [*folders.get(label, []), name]
-        version = replace(
-            self._version,
-            number=self.version + 1,
-            folders=folders,
-            with_exceptions=sorted(set(self._version.with_exceptions) - dropped | set(staged.with_exceptions)),
-            notes=self.notes | notes,
-        )
-        _write_version(self._folder, version)
-        self._version = version
+        return Staged(name, folders if partition_by else {Contents.UNPARTITIONED: name}, **observed.get)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, **notes: object) -> int:
         """Put `rows` in the place of `read(partitions)`, and return their number."""
@@ -234,16 +259,111 @@ class StoredTable:
         self.publish(staged, partitions, **notes)
         return staged.row_count
 
-    def append(self, rows: DataFrame, **notes: object) -> int:
+    def append(self, rows: DataFrame, sizes: Mapping[str, int] | None = None) -> int:
         """Add `rows`, and return their number. Without rows the table stays as it is."""
-        staged = self.stage(rows)
+        staged = self.stage(rows, sizes)
         if staged.row_count:
-            self.publish(staged, (), **notes)
+            self.publish(staged, ())
+        else:
+            self._folder.discard(staged.name)
         return staged.row_count
 
+    def _gather(self, rows: DataFrame, sizes: Mapping[str, int] | None, file_rows: int) -> DataFrame:
+        """Bring each partition's rows together, in groups of about a file."""
+        scattered = F.xxhash64(*self.layout.key or self.layout.schema.names)
+        if sizes is None:
+            return rows.repartitionByRange(_PART, scattered)
+        if len(sizes) <= _PARTITIONS_PER_TASK:
+            return rows
+        files = json.dumps({label: ceil(size / file_rows) for label, size in sizes.items() if size > file_rows})
+        writers = F.coalesce(F.from_json(F.lit(files), "map<string, long>")[F.col(_PART)], F.lit(1))
+        tasks = max(self.spark.sparkContext.defaultParallelism, ceil(sum(sizes.values()) / file_rows))
+        return rows.repartition(tasks, _PART, F.pmod(scattered, writers))
+
+    def _labels(self, partitions: Collection[str] | None) -> set[str]:
+        """The stored partitions meant by `partitions`; unpartitioned files can hold rows of any."""
+        stored = set(self._contents.folders)
+        if partitions is None:
+            return stored
+        return stored & {*partitions, Contents.UNPARTITIONED} if partitions else set()
+
+    def _label(self, value: object) -> str:
+        if value is None:
+            return _NO_VALUE
+        return str(value)[: _DATE_TEXT_LENGTH[self._contents.grain]] if self.layout.by_calendar else str(value)
+
+    def _label_column(self, value: Callable[[], Column] | None) -> Column:
+        if value is None:
+            return F.lit(Contents.UNPARTITIONED)
+        text = value().cast("string")
+        if self.layout.by_calendar:
+            text = F.substring(text, 1, _DATE_TEXT_LENGTH[self._contents.grain])
+        return F.coalesce(text, F.lit(_NO_VALUE))
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, self.layout.schema)
+        reader = self.spark.read.format(self.layout.file_format).schema(self.layout.schema)
+        return reader.options(**self._options()).load(folders)
+
+    def _options(self) -> dict[str, str]:
+        """A CSV file is read by one task, as it may have line breaks in fields. It is no `.csv` until published."""
+        return {**CSV_OPTIONS, "multiLine": "true", "extension": "tmp"} if self.layout.file_format == "csv" else {}
+
+
+class StoredTable(Table):
+    """Parquet files, of which the newest list under `versions` names the current ones."""
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
+        """Open an existing table; `FileNotFoundError` if there is none."""
+        folder = Folder(spark, path)
+        latest = folder.last_name("versions/*.json")
+        if latest is None:
+            raise FileNotFoundError(f"there is no table at {path}")
+        super().__init__(spark, path, layout, Contents.parse(folder.read_text(f"versions/{latest}")))
+
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether `path` holds a table."""
+        return Folder(spark, path).last_name("versions/*.json") is not None
+
+    @classmethod
+    def create(cls, spark: SparkSession, path: str, layout: Layout, adopt: str | None = None) -> StoredTable:
+        """Start a table, empty or with the files at `adopt` as its first rows.
+
+        Adopted files are neither copied nor changed, and must stay where they are. The first load
+        that replaces rows moves all of their rows into partitions of the table's own, as does `compact`.
+
+        Raises:
+            FileExistsError: If `path` is in use. A damaged table is never taken for an empty one.
+        """
+        folder, contents = Folder(spark, path), Contents.empty(spark, layout)
+        if set(folder.names("*")) - {"versions"}:
+            raise FileExistsError(f"{path} holds files but no readable table")
+        if adopt is not None:
+            contents = replace(contents, folders={Contents.UNPARTITIONED: [Folder(spark, adopt).uri()]})
+        _write_version(folder, contents)
+        return cls(spark, path, layout)
+
+    def written_since(self, earlier: StoredTable) -> DataFrame:
+        """The rows appended or rewritten since `earlier`, an older view of the same table."""
+        return self._read(sorted(set(self.folders()) - set(earlier.folders())))
+
+    def appended(self, rows: DataFrame) -> DataFrame:
+        """Add `rows`, and return them as they were stored."""
+        earlier = set(self.folders())
+        self.append(rows)
+        return self._read(sorted(set(self.folders()) - earlier))
+
+    def publish(self, staged: Staged, replacing: Collection[str] | None = None, **notes: object) -> None:
+        """In one step, drop the partitions `replacing` (all, if None) and add the staged rows."""
+        contents = self._contents.after(staged, self._labels(replacing), notes)
+        _write_version(self._folder, contents)
+        self._contents = contents
+
     def annotate(self, **notes: object) -> None:
         """Publish notes without changing any row."""
-        self.publish(Staged({}, 0), (), **notes)
+        self.publish(Staged("", {}, 0), (), **notes)
 
     def compact(self, max_folders: int = 1, keep_adopted: bool = False) -> int:
         """Rewrite adopted files and partitions of more than `max_folders` appends; return the rows moved.
@@ -252,14 +372,14 @@ class StoredTable:
         """
         scattered = [
             label
-            for label, names in self._version.folders.items()
+            for label, names in self._contents.folders.items()
             if len(names) > max_folders or (_is_adopted(names[0]) and not keep_adopted)
         ]
         return self.replace(self.read(scattered), scattered) if scattered else 0
 
     def expired_folders(self) -> list[str]:
         """The folders, written by earlier or failed loads, that the current version does not use."""
-        current = {name for names in self._version.folders.values() for name in names}
+        current = {name for names in self._contents.folders.values() for name in names}
         expired = []
         for load in self._folder.names("data/*"):
             if int(load.partition("-")[0]) <= self.version:
@@ -267,32 +387,8 @@ class StoredTable:
                 expired += [f"data/{load}/{child}" for child in children] or [f"data/{load}"]
         return [self._folder / name for name in expired if name not in current]
 
-    def _labels(self, partitions: Collection[str] | None) -> set[str]:
-        """The stored partitions meant by `partitions`; unpartitioned files can hold rows of any."""
-        stored = set(self._version.folders)
-        if partitions is None:
-            return stored
-        return stored & {*partitions, _UNPARTITIONED} if partitions else set()
-
-    def _label(self, value: object) -> str:
-        return _NO_VALUE if value is None else str(value)[: self._label_length()]
-
-    def _label_column(self, value: Callable[[], Column] | None) -> Column:
-        if value is None:
-            return F.lit(_UNPARTITIONED)
-        return F.coalesce(F.substring(value().cast("string"), 1, self._label_length()), F.lit(_NO_VALUE))
-
-    def _label_length(self) -> int:
-        return _DATE_TEXT_LENGTH[self._version.grain] if self.layout.by_calendar else _LONGEST_LABEL
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, self.layout.schema)
-        reader = self.spark.read.format(self.layout.file_format).schema(self.layout.schema)
-        return reader.options(**self._options()).load(folders)
-
-    def _options(self) -> dict[str, str]:
-        return {**CSV_OPTIONS, "multiLine": "true"} if self.layout.file_format == "csv" else {}
+    def _load_prefix(self) -> str:
+        return f"data/{self.version + 1:08d}-"
 
 
 def _is_adopted(folder: str) -> bool:
@@ -300,5 +396,5 @@ def _is_adopted(folder: str) -> bool:
     return ":" in folder
 
 
-def _write_version(folder: Folder, version: _Version) -> None:
-    folder.create(f"versions/{version.number:08d}.json", json.dumps(asdict(version), sort_keys=True))
+def _write_version(folder: Folder, contents: Contents) -> None:
+    folder.create(f"versions/{contents.number:08d}.json", contents.text())

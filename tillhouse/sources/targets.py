@@ -6,9 +6,9 @@ be materialized first. An empty batch changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Collection
 from dataclasses import replace
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,14 +18,11 @@ from pyspark.sql.types import StructType
 from tillhouse import schemas
 from tillhouse.functions.ids import id_day_text
 from tillhouse.operators.columns import conform_columns
-from tillhouse.operators.joins import join_even_keys, plainly_small
-from tillhouse.operators.merging import TRANSACTION_KEY, new_rows, replace_date_range, upsert
+from tillhouse.operators.joins import join_even_keys
+from tillhouse.operators.merging import TRANSACTION_KEY, arrival_order, new_rows, replace_date_range, upsert
 from tillhouse.periods import DateRange
-from tillhouse.runtime import run_together
-from tillhouse.sources.tables import Layout, StoredTable
-
-# A load into no more partitions than this lets every task write to all of them, and so saves a shuffle.
-_PARTITIONS_PER_TASK = 8
+from tillhouse.sources.tables import Arrivals, Layout, Table
+from tillhouse.storage import materialized
 
 
 def sale_day() -> Column:
@@ -51,8 +48,10 @@ def chronological_csv_layout(schema: StructType) -> Layout:
     return replace(transaction_layout(schema), order=schemas.SALE_ORDER, file_format="csv")
 
 
-# A stream records in `row_seq` which line a row came from, so that an older line cannot replace it.
-OPERATIONAL_TABLE = transaction_layout(schemas.vary(schemas.OPERATIONAL_SALES, row_seq=schemas.LONG))
+# A row records which raw line it came from, so that a stream cannot replace it by an older one.
+OPERATIONAL_TABLE = transaction_layout(
+    schemas.vary(schemas.OPERATIONAL_SALES, source_file=schemas.TEXT, row_seq=schemas.LONG)
+)
 PROCESSED_FILE = chronological_csv_layout(schemas.PROCESSED_SALES)
 RAW_ARCHIVE = Layout(schemas.ARCHIVED_SALES, partition=sale_day, by_calendar=True, file_format="csv")
 SORTED_EXPORT = Layout(schemas.CLEAN_SALES, order=schemas.SALE_ORDER, file_format="csv")
@@ -65,68 +64,82 @@ class Changes(NamedTuple):
     updated: int = 0
 
 
-def _among(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    return join_even_keys(stored, batch.select(*key), key, "left_semi")
+class _Overlap(NamedTuple):
+    """By partition: the `stored` rows near a batch, those that it has `replaced`, and those that it must leave."""
+
+    stored: Counter[str]
+    replaced: Counter[str]
+    newer: Counter[str]
 
 
-def stored_versions(table: StoredTable, batch: DataFrame) -> DataFrame:
+def stored_versions(table: Table, batch: DataFrame, arriving: Arrivals | None = None) -> DataFrame:
     """The stored rows that share a key with the batch."""
-    return _among(table.read_near(table.keys_per_partition(batch)), batch, table.layout.key)
+    arriving, key = arriving or table.arrivals(batch), table.layout.key
+    return join_even_keys(table.read_near(arriving.sizes), batch.select(*key), key, "left_semi", arriving.small)
 
 
-def keys_to_avoid(table: StoredTable, batch: DataFrame, arriving: Collection[str]) -> DataFrame:
-    """Stored keys, among them all that the batch has, given the partitions that its keys point to.
+def absent_rows(table: Table, batch: DataFrame, arriving: Arrivals, keys: DataFrame | None = None) -> DataFrame:
+    """The rows of the batch whose key the table lacks. `keys` may give the same keys at less cost.
 
-    A small batch picks its keys out of many stored ones first, so that those are not shuffled.
+    A small batch picks its keys out of the stored ones first, so that neither side is shuffled.
     """
-    key = table.layout.key
-    stored = table.read_near(arriving).select(*key)
-    return _among(stored, batch, key) if plainly_small(batch.select(*key)) and not plainly_small(stored) else stored
+    stored = stored_versions(table, keys or batch, arriving) if arriving.small else table.read_near(arriving.sizes)
+    return new_rows(batch, stored, table.layout.key, arriving.small)
+
 
+def _overlap(table: Table, compared: DataFrame) -> _Overlap:
+    """Count stored rows by whether the batch `wins`, which is null if it lacks their key. Only keys are read."""
+    wins = F.col("wins")
+    counts = compared.groupBy(table.partition()).agg(F.count("*"), F.count_if(wins), F.count_if(~wins)).collect()
+    return _Overlap(*(+Counter({row[0]: row[column] for row in counts}) for column in (1, 2, 3)))
 
-def _store(table: StoredTable, rows: DataFrame, arriving: Collection[str], replacing: Collection[str]) -> int:
-    """Write `rows` in place of the partitions `replacing`, and return their number."""
-    staged = table.stage(rows, gather=len({*arriving, *replacing}) > _PARTITIONS_PER_TASK)
-    if staged.row_count:
-        table.publish(staged, replacing)
-    return staged.row_count
+
+def _store(table: Table, rows: DataFrame, arriving: Arrivals, overlap: _Overlap, replacing: Collection[str]) -> None:
+    if table.layout.order:
+        with materialized(rows) as merged:
+            table.publish(table.stage(merged), replacing)
+    else:
+        carried = overlap.stored if replacing else Counter()
+        table.publish(table.stage(rows, Counter(arriving.sizes) + carried), replacing)
 
 
-def upsert_into(table: StoredTable, batch: DataFrame, clearing: DateRange | None = None) -> Changes:
+def upsert_into(table: Table, batch: DataFrame, clearing: DateRange | None = None) -> Changes:
     """Upsert a batch. Only partitions that hold one of its keys are rewritten; the rest is appended.
 
     With `clearing`, the batch also replaces all other rows that a date-partitioned table holds for
     those days, unless it is empty: that is far more often a failed extract than a closed business.
     """
     key, batch = table.layout.key, conform_columns(batch, table.layout.schema)
-    arriving = table.keys_per_partition(batch)
-    if not arriving:
+    arriving = table.arrivals(batch)
+    if not arriving.sizes:
         return Changes()
-    held = table.rows_per_partition(_among(table.read_near(arriving), batch, key))
+    keys = batch.select(*key, F.lit(True).alias("wins"))
+    overlap = _overlap(table, join_even_keys(table.read_near(arriving.sizes), keys, key, "left", arriving.small))
+    touched = set(overlap.replaced)
     if clearing is None:
-        _store(table, upsert(table.read(held), batch, key), arriving, held)
+        rows = upsert(table.read(touched), batch, key, arriving.small)
     else:
-        touched = held.keys() | table.partitions_between(clearing.start, clearing.end)
-        _store(table, replace_date_range(table.read(touched), batch, clearing, key), arriving, touched)
-    updated = sum(held.values())
-    return Changes(sum(arriving.values()) - updated, updated)
+        touched |= table.partitions_between(clearing.start, clearing.end)
+        rows = replace_date_range(table.read(touched), batch, clearing, key, arriving.small)
+    _store(table, rows, arriving, overlap, touched)
+    return Changes(sum(arriving.sizes.values()) - overlap.replaced.total(), overlap.replaced.total())
 
 
-def upsert_newer_into(table: StoredTable, batch: DataFrame, version: str = "row_seq") -> None:
-    """Upsert the rows whose `version` beats the stored one, so batches may repeat or swap places."""
+def upsert_newer_into(table: Table, batch: DataFrame) -> None:
+    """Upsert the rows that arrived later than the stored ones, so batches may repeat or swap places."""
     key, batch = table.layout.key, conform_columns(batch, table.layout.schema)
-    arriving = table.keys_per_partition(batch)
-    stored = table.read_near(arriving).withColumnRenamed(version, "_stored")
-    known = join_even_keys(stored, batch.select(*key, version), key, "inner")
-    outdated = F.coalesce(F.col("_stored") >= F.col(version), F.lit(False))
-    counts = (partial(table.rows_per_partition, known.where(side)) for side in (~outdated, outdated))
-    held, ignored = run_together(table.spark, counts)
-    if sum(arriving.values()) > sum(ignored.values()):
-        newer = new_rows(batch, known.where(outdated), key) if ignored else batch
-        _store(table, upsert(table.read(held), newer, key), arriving, held)
-
-
-def insert_absent_into(table: StoredTable, batch: DataFrame) -> int:
+    arriving, arrival = table.arrivals(batch), F.struct(*arrival_order(batch))
+    offers = batch.select(*key, arrival.alias("offered"))
+    paired = join_even_keys(table.read_near(arriving.sizes), offers, key, "left", arriving.small)
+    compared = paired.withColumn("wins", F.col("offered") > arrival)
+    overlap = _overlap(table, compared)
+    if sum(arriving.sizes.values()) > overlap.newer.total():
+        newer = new_rows(batch, compared.where("NOT wins"), key, arriving.small) if overlap.newer else batch
+        rows = upsert(table.read(overlap.replaced), newer, key, arriving.small)
+        _store(table, rows, arriving, overlap, overlap.replaced)
+
+
+def insert_absent_into(table: Table, batch: DataFrame) -> int:
     """Append the rows whose key the table lacks, and return their number."""
-    arriving = () if table.layout.partition is None else table.keys_per_partition(batch)
-    return _store(table, new_rows(batch, keys_to_avoid(table, batch, arriving), table.layout.key), arriving, ())
+    arriving = table.arrivals(batch)
+    return table.append(absent_rows(table, batch, arriving), arriving.sizes) if arriving.sizes else 0

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.runtime import new_folder
+from tillhouse.runtime import shared_folder
+
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc")
 
 
 class Folder:
@@ -16,9 +19,11 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._file_system = self._hadoop_path(self.path).getFileSystem(settings)
+        self._spark, self._hadoop = spark, spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._file_system = self._hadoop_path(self.path).getFileSystem(self._settings)
+        self._own: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -42,6 +47,24 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._file_system.exists(self._hadoop_path(self / name))
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The size of everything that matches a glob, by its path below the folder, in order."""
+        depth = pattern.count("/") + 1
+        found = ((match.getPath().toString().split("/")[-depth:], match.getLen()) for match in self._matches(pattern))
+        return {"/".join(parts): size for parts, size in found}
+
+    def hidden_files(self) -> list[str]:
+        """What Spark passes over for its name, at any depth, other than the bookkeeping of writers."""
+        hidden, level = [], ""
+        while self._matches(f"{level}*"):
+            hidden += self.sizes(f"{level}[_.]*")
+            level += "[!_.]*/"
+        return [name for name in hidden if not _BOOKKEEPING.fullmatch(name.rpartition("/")[2])]
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._file_system.open(self._hadoop_path(self / name))
@@ -66,18 +89,39 @@ class Folder:
         if self._file_system.exists(final) or not self._file_system.rename(draft, final):
             raise FileExistsError(f"{self / name} has been written by another run")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Publish a file under a new name, as the next version of any file that has it."""
+        source, target = self._hadoop_path(self / name), self._hadoop_path(self / new_name)
+        if not self._file_system.exists(target) and self._file_system.rename(source, target):
+            return
+        options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._file_system.getUri(), self._settings)
+        context.rename(source, target, options)
+
+    def new_name(self, prefix: str) -> str:
+        """An unused name for something of this run's own, which `discard` may remove again."""
+        self._own.add(name := prefix + uuid4().hex[:16])
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove what was made under a `new_name` of this object. Nothing else is ever removed."""
+        self._own.remove(name)
+        self._file_system.delete(self._hadoop_path(self / name), True)
+
     def _matches(self, pattern: str) -> list:
         return self._file_system.globStatus(self._hadoop_path(self / pattern)) or []
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A path of this block's own in the shared folder. It is the only thing that is ever removed."""
-    folder = Folder(spark, new_folder(spark, "scratch"))
+    """A path of this block's own in the shared folder, which goes when the block ends."""
+    shared = Folder(spark, shared_folder(spark))
+    name = shared.new_name("scratch-")
     try:
-        yield folder.path
+        yield shared / name
     finally:
-        folder._file_system.delete(folder._hadoop_path(folder.path), True)
+        shared.discard(name)
 
 
 def written(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:

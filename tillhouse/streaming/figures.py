@@ -58,16 +58,21 @@ def hourly_figures(sales: DataFrame) -> DataFrame:
     return timed.groupBy("store_id", hour_start.alias("hour_start")).agg(*sales_figures(line_value()))
 
 
-def store_hourly_figures(changed: DataFrame, _batch_id: int, target: str) -> None:
-    """Overwrite the hours whose figures changed. They are totals, so a replay adds nothing."""
-    with materialized(changed) as hours:
-        upsert_into(StoredTable(changed.sparkSession, target, HOURLY_FIGURES), hours)
+def add_hourly_figures(sales: DataFrame, batch_id: int, target: str) -> None:
+    """Add a batch to the stored hours of its days. The table notes the last batch it holds, and skips a replay."""
+    table = StoredTable(sales.sparkSession, target, HOURLY_FIGURES)
+    if batch_id > table.notes.get("batch_id", -1):
+        with materialized(hourly_figures(sales)) as arrived:
+            days = table.rows_per_partition(arrived)
+            hours = table.read(days).unionByName(arrived).groupBy(*HOURLY_FIGURES.key)
+            totals = hours.agg(*(F.sum(name).alias(name) for name in SALES_FIGURE_TYPES))
+            table.publish(table.stage(totals, days), days, batch_id=batch_id)
 
 
 def stream_hourly_figures(sales: DataFrame, target: str, once: bool = False) -> StreamingQuery:
-    """Keep `hourly_figures` in a stored table. The state is one row per store and hour, not per sale."""
+    """Keep `hourly_figures` in a stored table. The stream itself holds no state, however long it runs."""
     StoredTable.ensure(sales.sparkSession, target, HOURLY_FIGURES)
-    return start_batches(hourly_figures(sales), partial(store_hourly_figures, target=target), target, once)
+    return start_batches(sales, partial(add_hourly_figures, target=target), target, once)
 
 
 def recount_days(lines: DataFrame, _batch_id: int, target: str, rules: CleaningRules = DEFAULT_RULES) -> None:

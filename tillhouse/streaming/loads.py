@@ -8,23 +8,38 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, as_operational, settle_lines
-from tillhouse.plans.runs import settled_batch
+from tillhouse.functions.dates import EXPORT_DATE_FORMATS
+from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, as_operational, settle_lines, split_unkeyed
+from tillhouse.operators.columns import as_record
+from tillhouse.plans.runs import source_name
 from tillhouse.plans.star_loads import merge_sales
-from tillhouse.schemas import DATE, RAW_EXPORT, RAW_SALES, SALES_FIELDS, vary
+from tillhouse.schemas import DATE, RAW_EXPORT, RAW_SALES, SALES_FIELDS, TEXT, vary
+from tillhouse.sources.raw_files import read_raw_files
+from tillhouse.sources.rejects import set_aside
 from tillhouse.sources.stars import StoredStar
 from tillhouse.sources.tables import Layout, StoredTable
 from tillhouse.sources.targets import OPERATIONAL_TABLE, insert_absent_into, upsert_newer_into
-from tillhouse.storage import materialized
-from tillhouse.streaming.runs import start, start_batches
+from tillhouse.sources.text_files import FILE_IN_PARTS
+from tillhouse.storage import materialized, scratch_folder
+from tillhouse.streaming.runs import FILES_PER_BATCH, arriving_paths, start, start_batches
 
 MAX_FOLDERS_PER_PARTITION = 300
 
+# Every way in which the tills write dates and times.
+TILL_RULES = CleaningRules(date_formats=EXPORT_DATE_FORMATS, flexible_times=True)
+
+
+def _day_or_digest() -> Column:
+    """Lines without a day are divided by their digest, so that a batch need not look through them all."""
+    return F.coalesce(DEFAULT_RULES.day().cast("string"), F.concat(F.lit("none-"), F.substring("digest", 1, 1)))
+
+
 DISTINCT_LINES = Layout(
-    RAW_SALES, key=SALES_FIELDS, partition=DEFAULT_RULES.day, by_calendar=True, key_partition=DEFAULT_RULES.day
+    vary(RAW_SALES, digest=TEXT), ("digest",), partition=_day_or_digest, by_calendar=True, key_partition=_day_or_digest
 )
 
 
@@ -33,11 +48,15 @@ def _tidy(table: StoredTable) -> None:
     table.compact(MAX_FOLDERS_PER_PARTITION, keep_adopted=True)
 
 
-def upsert_lines(lines: DataFrame, batch_id: int, target: str, rules: CleaningRules = DEFAULT_RULES) -> None:
-    """Clean raw lines and upsert those that are later, by `row_seq`, than what the table holds."""
+def upsert_lines(
+    lines: DataFrame, _batch_id: int, target: str, rules: CleaningRules = DEFAULT_RULES, source: str = "stream"
+) -> None:
+    """Clean raw lines and upsert those that arrived later than what the table holds; set aside those without id."""
     table = StoredTable(lines.sparkSession, target, OPERATIONAL_TABLE)
-    with settled_batch(settle_lines(lines, rules=rules), target, f"batch_{batch_id}") as (sales, _):
-        upsert_newer_into(table, as_operational(sales, keep=["row_seq"]))
+    with materialized(settle_lines(lines, rules=rules)) as settled:
+        sales, unkeyed = split_unkeyed(settled)
+        set_aside(unkeyed, target, source)
+        upsert_newer_into(table, as_operational(sales, traced=True))
     _tidy(table)
 
 
@@ -49,10 +68,37 @@ def stream_into_table(
     return start_batches(lines, partial(upsert_lines, target=target, rules=rules), target, once)
 
 
-def merge_into_star(sales: DataFrame, batch_id: int, target: str) -> None:
+def upsert_files(files: DataFrame, batch_id: int, source: str, target: str, rules: CleaningRules) -> None:
+    """Read the export files that have arrived, each whole and under its own header, and upsert their lines."""
+    spark, path = files.sparkSession, F.col("path")
+    whole_file = F.when(path.rlike(f"/{FILE_IN_PARTS}$"), F.regexp_replace(path, "/[^/]*$", "")).otherwise(path)
+    if paths := sorted({row[0] for row in files.select(whole_file).collect()}):
+        with scratch_folder(spark) as scratch:
+            lines = read_raw_files(spark, source, only=paths, scratch=scratch).lines()
+            upsert_lines(lines, batch_id, target, rules, source_name(spark, source))
+
+
+def stream_till_export(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    rules: CleaningRules = TILL_RULES,
+    files_per_batch: int = FILES_PER_BATCH,
+    once: bool = False,
+) -> StreamingQuery:
+    """Keep the operational table current from the tills' export files as they arrive in the folder `source`.
+
+    Of the lines of one transaction the last in the file with the greatest name wins, whenever the files arrive.
+    """
+    files = arriving_paths(spark, source, files_per_batch)
+    StoredTable.ensure(spark, target, OPERATIONAL_TABLE)
+    return start_batches(files, partial(upsert_files, source=source, target=target, rules=rules), target, once)
+
+
+def merge_into_star(sales: DataFrame, _batch_id: int, target: str) -> None:
     """Merge operational rows into the star."""
     star = StoredStar(sales.sparkSession, target)
-    merge_sales(star, sales, f"batch_{batch_id}")
+    merge_sales(star, sales)
     for table in star.tables.values():
         _tidy(table)
 
@@ -64,9 +110,10 @@ def stream_into_star(sales: DataFrame, target: str, once: bool = False) -> Strea
 
 
 def pass_new_lines(lines: DataFrame, _batch_id: int, target: str) -> None:
-    """Append the lines not seen before. The stored lines are themselves the memory of what was seen."""
+    """Append the lines not seen before. The digests of the stored lines are the memory of what was seen."""
     table = StoredTable(lines.sparkSession, target, DISTINCT_LINES)
-    with materialized(lines.select(*SALES_FIELDS).distinct()) as distinct_lines:
+    digest = F.sha2(as_record(SALES_FIELDS), 256)
+    with materialized(lines.select(*SALES_FIELDS).distinct().withColumn("digest", digest)) as distinct_lines:
         insert_absent_into(table, distinct_lines)
     _tidy(table)
 

@@ -5,12 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, DataType, StructType, TimestampType
 
-from tillhouse.sources.csv_files import CSV_OPTIONS, RAW_DELIMITER
+from tillhouse.functions.text import split_fields
+from tillhouse.schemas import LONG, SALES_FIELDS, TEXT, declare, vary
+from tillhouse.sources.csv_files import CSV_OPTIONS
+from tillhouse.sources.raw_files import RAW_DELIMITER
 
 TRIGGER_INTERVAL = "5 minutes"
+FILES_PER_BATCH = 1000
+
+_FILE_STATUS = {"path": TEXT, "modificationTime": TimestampType(), "length": LONG}
 
 
 def arriving_files(
@@ -18,16 +25,27 @@ def arriving_files(
     path: str,
     schema: StructType,
     file_format: str = "parquet",
-    files_per_batch: int | None = None,
-    **options: object,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """A stream of the files that appear under `path`; CSV files are laid out like the raw export."""
-    reader = spark.readStream.format(file_format).schema(schema)
-    if file_format == "csv":
-        reader = reader.options(**CSV_OPTIONS, sep=RAW_DELIMITER)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.options(**options).load(str(path))
+    """A stream of the rows of the files that appear under `path`, which have the columns of `schema`.
+
+    CSV files are separated by semicolons. A record with too many fields gives no shifted sale, but a `fault`
+    and its `line_text`.
+    """
+    reader = spark.readStream.format(file_format).option("maxFilesPerTrigger", files_per_batch)
+    if file_format != "csv":
+        return reader.schema(schema).load(str(path))
+    reader = reader.options(**CSV_OPTIONS, sep=RAW_DELIMITER, multiLine=True, columnNameOfCorruptRecord="line_text")
+    fault = F.when(F.size(split_fields(F.col("line_text"), RAW_DELIMITER)) > len(schema), "overlong_line")
+    sales = {name: F.when(fault.isNull(), F.col(name)) for name in SALES_FIELDS}
+    return reader.schema(vary(schema, line_text=TEXT)).load(str(path)).withColumns({"fault": fault, **sales})
+
+
+def arriving_paths(spark: SparkSession, path: str, files_per_batch: int, **folder_types: DataType) -> DataFrame:
+    """A stream of the `path` of each file that appears at any depth, or in folders `name=value` of the given types."""
+    schema = declare(_FILE_STATUS, **_FILE_STATUS, content=BinaryType(), **folder_types)
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": not folder_types}
+    return spark.readStream.load(str(path), "binaryFile", schema, **options).select("path", *folder_types)
 
 
 def start(writer: DataStreamWriter, target: str, once: bool) -> StreamingQuery:

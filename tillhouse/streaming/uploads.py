@@ -1,87 +1,51 @@
-"""Rebuilding the snapshot star when a processed file is uploaded to an object store.
+"""Rebuilding the snapshot star from a bucket that keeps every version of an upload.
 
-Spark's file source never looks at a path twice, so each upload lands in a folder of its own:
+Spark's file source never looks at a path twice, so here each upload lands in a folder of its own:
 
     <bucket>/object_name=transformed.csv/uploaded_at=2025-07-04 02%3A00%3A00/<any name>.csv
 
-The stream only discovers uploads. Each is then read whole, by its own header, so it does not matter
-how its files are spread over batches, and a file with a wrong header cannot stop the stream.
+For an upload that replaces the last one at the same path, schedule `plans.uploads.load_new_upload` instead.
+
+The stream only discovers uploads. Each is then read whole, every file by its own header, so it does not
+matter how its files are spread over batches, and a file with a wrong header cannot stop the stream.
 """
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BinaryType, TimestampType
 
 from tillhouse.operators.columns import empty_frame
-from tillhouse.operators.merging import union_by_name
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.snapshot_loads import register_snapshot, replace_snapshot
-from tillhouse.quality.uploads import UPLOAD_CHECKS, UPLOAD_KEY, check_uploads, strictly_typed
-from tillhouse.runtime import checkpointed
-from tillhouse.schemas import LONG, MOMENT, TEXT, UPLOADED_SALES, declare, vary
-from tillhouse.sources.csv_files import read_upload
+from tillhouse.plans.uploads import EXPECTED_OBJECT, record_verdicts, upload_verdicts
+from tillhouse.quality.uploads import UPLOAD_KEY, strictly_typed
+from tillhouse.schemas import MOMENT, TEXT, UPLOADED_SALES
+from tillhouse.sources.csv_files import read_uploads
 from tillhouse.sources.stars import SNAPSHOT_STAR, StoredStar
-from tillhouse.sources.tables import Layout, StoredTable
-from tillhouse.sources.targets import upsert_into
-from tillhouse.storage import materialized
-from tillhouse.streaming.runs import arriving_files, start_batches
-
-# The name of the object whose upload rebuilds the warehouse.
-EXPECTED_OBJECT = "transformed.csv"
-
-_ARRIVALS = declare(
-    ["path", "modificationTime", "length"],
-    path=TEXT,
-    modificationTime=TimestampType(),
-    length=LONG,
-    content=BinaryType(),
-    object_name=TEXT,
-    uploaded_at=MOMENT,
-)
-_VERDICTS = Layout(vary(UPLOAD_CHECKS, folder=TEXT), key=(*UPLOAD_KEY, "column_name"))
-
-_log = logging.getLogger(__name__)
-
-
-def upload_verdicts(spark: SparkSession, target: str) -> StoredTable:
-    """The result of `check_uploads` for every upload that the star at `target` has been offered."""
-    return StoredTable.ensure(spark, f"{target}/uploads", _VERDICTS)
-
-
-def _check_arrivals(files: DataFrame, verdicts: StoredTable, multiline: bool) -> None:
-    """Validate the uploads to which `files` belong, and record the verdicts."""
-    folder = F.regexp_replace("path", "/[^/]*$", "").alias("folder")
-    uploads = files.select("object_name", F.col("uploaded_at").cast("string"), folder).distinct().collect()
-    if not uploads:
-        return
-    contents = (
-        read_upload(files.sparkSession, upload.folder, multiline).withColumns(
-            {name: F.lit(value) for name, value in upload.asDict().items()}
-        )
-        for upload in uploads
-    )
-    checks = checkpointed(check_uploads(union_by_name(*contents), [*UPLOAD_KEY, "folder"]))
-    upsert_into(verdicts, checks)
-    for fault in checks.where("null_rows > 0 OR malformed_rows > 0").collect():
-        _log.warning("refused %s: %s has null or malformed values", fault.folder, fault.column_name)
+from tillhouse.storage import scratch_folder, written
+from tillhouse.streaming.runs import FILES_PER_BATCH, arriving_paths, start_batches
 
 
-def take_uploads(files: DataFrame, _batch_id: int, target: str, catalog: str | None, multiline: bool) -> None:
-    """Make the star that of the latest accepted upload, unless it is that already."""
+def take_uploads(files: DataFrame, _batch_id: int, source: str, target: str, catalog: str | None) -> None:
+    """Validate the uploads to which `files` belong, and make the star that of the latest accepted one."""
     spark = files.sparkSession
     star, verdicts = StoredStar(spark, target, SNAPSHOT_STAR), upload_verdicts(spark, target)
-    _check_arrivals(files, verdicts, multiline)
-    latest = verdicts.read().where("upload_ok").orderBy(F.desc("uploaded_at")).first()
-    wanted = None if latest is None else [latest.folder, latest.row_count]
-    if wanted != star.facts.notes.get("upload"):
-        rows = empty_frame(spark, UPLOADED_SALES) if latest is None else read_upload(spark, latest.folder, multiline)
-        with materialized(strictly_typed(rows)) as sales:
-            replace_snapshot(star, sales, upload=wanted)
+    with scratch_folder(spark) as scratch:
+        arrived = written(files.distinct(), f"{scratch}/arrived")
+        if folders := [f"{source}/{upload.folder}" for upload in arrived.collect()]:
+            rows = read_uploads(spark, source, folders, f"{scratch}/offered")
+            record_verdicts(lookup(rows, arrived, ["folder"], "inner", small=True), verdicts)
+        latest = verdicts.read().where("upload_ok").orderBy(F.desc("uploaded_at")).first()
+        wanted = None if latest is None else [latest.folder, latest.row_count]
+        if wanted != star.facts.notes.get("upload"):
+            rows = empty_frame(spark, UPLOADED_SALES)
+            if latest is not None:
+                rows = read_uploads(spark, source, [f"{source}/{latest.folder}"], f"{scratch}/accepted")
+            replace_snapshot(star, written(strictly_typed(rows), f"{scratch}/sales"), upload=wanted)
     if catalog is not None:
         register_snapshot(star, catalog)
 
@@ -92,17 +56,15 @@ def stream_uploads(
     target: str,
     object_name: str = EXPECTED_OBJECT,
     catalog: str | None = None,
-    multiline: bool = False,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     once: bool = False,
 ) -> StreamingQuery:
     """Watch the bucket at `source`, and rebuild the star from each valid upload named `object_name`.
 
-    An upload with a fault in any row is refused whole, and an older one never replaces a newer one.
-    Set `multiline` if quoted fields may hold line breaks; each file is then read by a single task.
+    An upload with a fault in any row or header is refused whole, and an older one never replaces a newer one.
     """
     StoredStar.ensure(spark, target, SNAPSHOT_STAR)
-    files = arriving_files(spark, source, _ARRIVALS, "binaryFile", files_per_batch)
-    expected = files.where(F.col("object_name") == object_name).select("path", *UPLOAD_KEY)
-    load = partial(take_uploads, target=target, catalog=catalog, multiline=multiline)
-    return start_batches(expected, load, target, once)
+    files = arriving_paths(spark, source, files_per_batch, object_name=TEXT, uploaded_at=MOMENT)
+    folder = F.regexp_extract("path", "([^/]*/[^/]*)/[^/]*$", 1).alias("folder")
+    expected = files.where(F.col("object_name") == object_name).select(folder, *UPLOAD_KEY)
+    return start_batches(expected, partial(take_uploads, source=source, target=target, catalog=catalog), target, once)
