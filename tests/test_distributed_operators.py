@@ -46,6 +46,15 @@ def test_a_hot_key_stays_spread_when_the_table_is_too_large_to_broadcast(spark,
     assert max(matched for _, matched in tasks) < 10_000
 
 
+def test_a_chain_of_large_lookups_spreads_a_hot_key_without_multiplying_its_scans(spark, nothing_is_small):
+    rows = spark.range(90_000, numPartitions=10).selectExpr("id AS line", "if(id % 3 = 0, 0L, id) AS key")
+    for name in ("a", "b", "c"):
+        rows = lookup(rows, spark.range(90_001).selectExpr("id AS key", f"id + 1 AS {name}"), ["key"])
+    tasks = dict(rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("a + b + c = 3 * key + 3"))).collect())
+    assert sum(tasks.values()) == 90_000 and max(tasks.values()) < 1.3 * 90_000 / 8
+    assert rows._jdf.queryExecution().optimizedPlan().treeString().count("Range (0, 90000") == 2
+
+
 def test_long_texts_count_towards_the_broadcast_limit(spark, setting):
     setting(BROADCAST_SETTING, 10_000)
     assert fits_broadcast(spark.range(100).selectExpr("string(id) AS text"))

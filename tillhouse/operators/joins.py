@@ -88,20 +88,31 @@ def _has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({names}) IN ({', '.join(f'{value}L' for value in hashes or [0])})")
 
 
+def _join_salted(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: Column) -> DataFrame:
+    """Repeat the table's hot keys under many salts, and deal out the rows that carry them."""
+    salts = min(16 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    dealt = F.pmod(F.hash(F.spark_partition_id(), F.struct("*")), F.lit(salts))
+    salted_rows = rows.withColumn("_salt", F.when(hot, dealt).otherwise(0))
+    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+    return join_natural_keys(salted_rows, salted_table.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", small: bool | None = None
 ) -> DataFrame:
-    """Join many `rows` to a `table` that has one row per key, with keys of the same types.
+    """Join many `rows` to a `table` that has one or a few rows per key, with keys of the same types.
 
     A small table is broadcast. It is measured unless the caller passes `small`, because the table
-    has a known bound or has been measured before. A large table is joined by a shuffle in which its
-    hot keys are repeated under many salts, and the rows that carry them are dealt out to those.
+    has a known bound or has been measured before. Of a large table only the rows of the hot keys are
+    broadcast, so the rows that carry those keys stay where they are and the rest shuffles evenly.
+
+    That reads `rows` twice, which a chain of lookups would multiply. So if they come from a join themselves,
+    the hot keys are salted instead.
     """
     if fits_broadcast(table) if small is None else small:
         return join_natural_keys(rows, F.broadcast(table), on, how)
     hot = _has_hot_key(rows, on)
-    salts = min(16 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    dealt = F.pmod(F.hash(F.spark_partition_id(), F.struct("*")), F.lit(salts))
-    salted_rows = rows.withColumn("_salt", F.when(hot, dealt).otherwise(0))
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
-    return join_natural_keys(salted_rows, salted_table.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    if re.search(r"\bJoin\b", rows._jdf.queryExecution().optimizedPlan().treeString()):
+        return _join_salted(rows, table, on, how, hot)
+    in_place = join_natural_keys(rows.where(hot), F.broadcast(table.where(hot)), on, how)
+    return in_place.unionByName(join_natural_keys(rows.where(~hot), table.hint("merge"), on, how))
