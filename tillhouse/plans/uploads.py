@@ -25,7 +25,7 @@ from tillhouse.storage import Folder, materialized, scratch_folder, written
 EXPECTED_OBJECT = "transformed.csv"
 
 UPLOAD = Layout(PROCESSED_SALES, file_format="csv")
-_VERDICTS = Layout(vary(UPLOAD_CHECKS, folder=TEXT, same_headers=BooleanType()), key=(*UPLOAD_KEY, "column_name"))
+_VERDICTS = Layout(vary(UPLOAD_CHECKS, folder=TEXT, headers_ok=BooleanType()), key=(*UPLOAD_KEY, "column_name"))
 
 _log = logging.getLogger(__name__)
 
@@ -54,8 +54,8 @@ def record_verdicts(rows: DataFrame, verdicts: StoredTable) -> bool:
 
     An upload whose files differ in their headers was not written in one go, and is refused too.
     """
-    checks = check_uploads(rows, [*UPLOAD_KEY, "folder", "same_headers"])
-    with materialized(checks.withColumn("upload_ok", F.expr("upload_ok AND same_headers"))) as checked:
+    checks = check_uploads(rows, [*UPLOAD_KEY, "folder", "headers_ok"])
+    with materialized(checks.withColumn("upload_ok", F.expr("upload_ok AND headers_ok"))) as checked:
         upsert_into(verdicts, checked)
         if refused := checked.where("NOT upload_ok").first():
             _log.warning("refused the upload %s; all faults are listed in %s", refused.folder, verdicts.path)

@@ -12,7 +12,7 @@ from tillhouse.functions.dates import exact_date, strict_date
 from tillhouse.functions.times import exact_time, strict_time
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import checkpointed
-from tillhouse.schemas import LONG, MOMENT, PRODUCT_TEXTS, SALES_FIELDS, TEXT, declare
+from tillhouse.schemas import LONG, MOMENT, REQUIRED_IN_UPLOADS, TEXT, declare
 
 UPLOAD_KEY = ("object_name", "uploaded_at")
 UPLOAD_CHECKS = declare(
@@ -25,24 +25,25 @@ UPLOAD_CHECKS = declare(
     upload_ok=BooleanType(),
 )
 
-_REQUIRED = [name for name in SALES_FIELDS if name not in PRODUCT_TEXTS]
 _STRICT_READERS = {"transaction_date": exact_date, "transaction_time": exact_time}
 
 
-def _column_check(name: str) -> Column:
+def _column_check(name: str, counts: Column) -> Column:
     value, read = F.col(name), _STRICT_READERS.get(name)
     malformed = F.lit(False) if read is None else value.isNotNull() & read(value).isNull()
     return F.struct(
         F.lit(name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        F.count_if(value.isNull()).alias("null_rows"),
+        F.count_if(counts).alias("row_count"),
+        F.count_if(counts & value.isNull()).alias("null_rows"),
         F.count_if(malformed).alias("malformed_rows"),
     )
 
 
 def check_uploads(rows: DataFrame, upload_key: Sequence[str] = UPLOAD_KEY) -> DataFrame:
     """Count nulls and malformed values per upload and required column; `upload_ok` if it has none."""
-    checks = rows.groupBy(*upload_key).agg(F.array(*map(_column_check, _REQUIRED)).alias("checks"))
+    counts = F.col("is_record") if "is_record" in rows.columns else F.lit(True)
+    by_column = F.array(*(_column_check(name, counts) for name in REQUIRED_IN_UPLOADS))
+    checks = rows.groupBy(*upload_key).agg(by_column.alias("checks"))
     faultless = F.forall("checks", lambda check: check.null_rows + check.malformed_rows == 0)
     return checks.select(*upload_key, F.inline("checks"), faultless.alias("upload_ok"))
 

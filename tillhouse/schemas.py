@@ -70,6 +70,7 @@ OPERATIONAL_SALES = vary(CLEAN_SALES, ["transaction_id"], transaction_time=INT)
 
 # Dates and times of an upload stay text until they have been validated.
 UPLOADED_SALES = vary(RAW_SALES, transaction_qty=INT, store_id=LONG, product_id=LONG, unit_price=MONEY)
+REQUIRED_IN_UPLOADS = tuple(name for name in SALES_FIELDS if name not in PRODUCT_TEXTS)
 
 DIM_DATE = declare(
     ["date_id", "transaction_date"],

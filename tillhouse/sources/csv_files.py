@@ -13,7 +13,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.merging import union_by_name
 from tillhouse.operators.ordering import running_totals
 from tillhouse.runtime import checkpointed
-from tillhouse.schemas import DATE, PRODUCT_TEXTS, SALES_FIELDS, TEXT, UPLOADED_SALES
+from tillhouse.schemas import DATE, REQUIRED_IN_UPLOADS, SALES_FIELDS, TEXT, UPLOADED_SALES
 from tillhouse.sources.csv_records import bind_records, parse_headers
 from tillhouse.sources.raw_files import refused_headers
 from tillhouse.sources.text_files import read_text_files
@@ -93,18 +93,20 @@ def read_uploads(
 ) -> DataFrame:
     """Uploaded processed files, read so that they can be validated whatever is wrong with them.
 
-    Each row has its `folder` below `path`, and `same_headers` tells whether that folder's files agree. Unreadable
-    numbers and all fields of a misshapen record are null, but a quoted empty text stays empty text. A file that
-    lacks a required column counts as one more row of nulls. `only` and `scratch` are as in `read_text_files`.
+    Each row has its `folder` below `path`, and `headers_ok` tells whether that folder's files agree in their headers
+    and have the required columns. Unreadable numbers and all fields of a misshapen record are null, but a quoted
+    empty text stays empty text. A file that lacks a column may have no record by which to notice it, so it gives
+    one more row, without `is_record`. `only` and `scratch` are as in `read_text_files`.
     """
     files = read_text_files(spark, path, ",", only, scratch)
     headers, folder = parse_headers(files.first_lines, ","), F.regexp_replace("file_name", "/?[^/]*$", "")
     least, greatest = (pick("names").over(Window.partitionBy(folder)) for pick in (F.min, F.max))
-    folders = headers.select("file_name", folder.alias("folder"), (least == greatest).alias("same_headers"))
-    unfit = refused_headers(headers, [name for name in SALES_FIELDS if name not in PRODUCT_TEXTS])
-    records = union_by_name(bind_records(files.lines, headers, SALES_FIELDS, ",", quoted_empty=""), unfit)
+    fit = F.size(F.array_except(F.lit(list(REQUIRED_IN_UPLOADS)), least)) == 0
+    folders = headers.select("file_name", folder.alias("folder"), ((least == greatest) & fit).alias("headers_ok"))
+    records = bind_records(files.lines, headers, SALES_FIELDS, ",", quoted_empty="")
+    rows = lookup(union_by_name(records, refused_headers(headers, REQUIRED_IN_UPLOADS)), folders, ["file_name"])
     typed = (_typed_or_null(field).alias(field.name) for field in UPLOADED_SALES)
-    return lookup(records, folders, ["file_name"]).select("folder", "same_headers", *typed)
+    return rows.select("folder", "headers_ok", F.col("status").isNotNull().alias("is_record"), *typed)
 
 
 def write_csv(rows: DataFrame, path: str, delimiter: str = ",", subfolders: Sequence[str] = ()) -> None:

@@ -16,7 +16,7 @@ from tillhouse.operators.merging import keep_last
 from tillhouse.plans.summaries import days_of, refresh_days
 from tillhouse.schemas import DATE, INT, LONG, MOMENT, MONEY, SALES_FIGURE_TYPES, TEXT, declare
 from tillhouse.sources.tables import Layout, StoredTable
-from tillhouse.sources.targets import sale_day, transaction_layout, upsert_into, upsert_newer_into
+from tillhouse.sources.targets import sale_day, transaction_layout, upsert_newer_into
 from tillhouse.storage import materialized
 from tillhouse.streaming.runs import start_batches
 
