@@ -71,6 +71,13 @@ def test_an_item_cut_by_the_end_of_one_text_is_not_completed_by_the_next():
     assert BenchmarkIndex([1], pa.array([item]), LeakRules()).leaks(pa.array(halves)).to_pylist() == [[], [], []]
 
 
+def test_a_long_stutter_of_an_items_own_words_hides_no_leak_and_fakes_none():
+    item = f"{prose(1, 20)} the the the the {prose(2, 20)}"
+    index, stutter = BenchmarkIndex([1], pa.array([item]), LeakRules()), "the " * 50_000
+    leaks = index.leaks(pa.array([stutter, f"{stutter}{item} {stutter}"]))
+    assert leaks.to_pylist() == [[], [{"edits": 0, "item_id": 1}]]
+
+
 def test_the_sample_corpus_has_just_the_leaks_that_a_text_search_finds(spark, sample_dir):
     items = [" ".join(words_of(row.text)) for row in read_table(spark, sample_dir, "benchmark").collect()]
     texts = {row.doc_id: " ".join(words_of(row.text)) for row in read_table(spark, sample_dir).collect()}

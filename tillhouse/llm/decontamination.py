@@ -51,6 +51,11 @@ def _spread(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.arange(offsets[-1]) - offsets[ranges] + starts[ranges], ranges
 
 
+def _equal_places(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of a place in `ordered` and one in `wanted` that hold the same value."""
+    return _spread(np.searchsorted(ordered, wanted), np.searchsorted(ordered, wanted, "right"))
+
+
 class _WindowTable:
     """The hash table of all passages of one length. `sources` has each one's item, and its offset in that."""
 
@@ -73,13 +78,19 @@ class _WindowTable:
         return _spread(np.maximum(lasts - self.reach, np.append(0, stops)[:-1]), stops)[0]
 
     def collisions(self, words: np.ndarray, starts: np.ndarray) -> Iterator[list[int]]:
-        """The window's start, the item and the passage's offset, for each window and passage that share a key."""
+        """The window's start, the item and the passage's offset, for each window and passage that share a key.
+
+        Equal windows, as in a text that stutters, are embedded once.
+        """
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
             some = starts[first : first + _WINDOWS_AT_ONCE]
-            keys = walk_keys(words.take(some[:, None] + np.arange(self.length), mode="clip"), self.walks).ravel()
-            entries, probes = _spread(np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right"))
-            pairs = np.unique(some[probes // self.walks] * len(self.sources) + self.passages[entries])
-            yield from np.column_stack([pairs // len(self.sources), self.sources[pairs % len(self.sources)]]).tolist()
+            windows = words.take(some[:, None] + np.arange(self.length), mode="clip")
+            as_bytes = windows.view(f"V{windows[0].nbytes}").ravel()
+            _, distinct, kinds = np.unique(as_bytes, return_index=True, return_inverse=True)
+            entries, probes = _equal_places(self.keys, walk_keys(windows[distinct], self.walks).ravel())
+            pairs = np.unique(probes.astype(np.int64) // self.walks * len(self.sources) + self.passages[entries])
+            hits, places = _equal_places(pairs // len(self.sources), kinds)
+            yield from np.column_stack([some[places], self.sources[pairs[hits] % len(self.sources)]]).tolist()
 
 
 class BenchmarkIndex:
