@@ -76,11 +76,11 @@ def test_runs_of_spaces_and_mixed_scripts_need_no_help_from_sentencepiece(model)
 
 
 def test_a_disagreement_is_reported_and_sentencepiece_wins():
-    with_bytes = model_of(TIED_SCORES, byte_fallback=True)
-    texts = ["ab", "a <0x41> b", "", "ba"]
-    encoded = PieceCodec(with_bytes).encode(pa.array(texts))
+    tied = model_of({"▁": -3, "a": -3, "b": -3, "ab": -1, "ba": -1}, Algorithm.BPE)
+    texts = ["aba", "a bab b", "", "ba"]
+    encoded = PieceCodec(tied).encode(pa.array(texts))
     assert encoded.field("parity").to_pylist() == [True, False, True, True]
-    assert encoded.field("ids").to_pylist() == original(with_bytes).encode(texts)
+    assert encoded.field("ids").to_pylist() == original(tied).encode(texts)
 
 
 def test_odd_rows_are_encoded_counted_and_decoded(spark, model):

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from enum import IntEnum
 from functools import cached_property
 from io import BytesIO
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -126,8 +127,18 @@ class PieceModel:
         return steps
 
     @cached_property
-    def _pieces_span_words(self) -> bool:
-        return any(MARKER in text.lstrip(MARKER) for text in self.scores) or MARKER not in self.scores
+    def _may_cut(self) -> np.ndarray:
+        """By the byte before and the byte after: whether a character starts there that no token can reach across to.
+
+        Without byte fallback unknown characters fuse, so the character must be a piece too.
+        """
+        pieces = [text.replace(MARKER, " ").encode() for text in self.scores]
+        starts = [piece[0] for piece in pieces if len(piece) == 1]
+        table = np.zeros((256, 256), bool)
+        table[:, np.arange(256) & 0xC0 != 0x80 if self.byte_fallback else starts] = True
+        for pair in {pair for piece in pieces for pair in pairwise(piece)}:
+            table[pair] = False
+        return table
 
     def normalize(self, texts: pa.StringArray) -> pa.StringArray:
         """The texts as decoding gives them back. A marker that a text holds itself is taken for a space."""
@@ -136,14 +147,12 @@ class PieceModel:
         return pc.replace_substring(texts, MARKER, " ")
 
     def words(self, normalized: pa.StringArray) -> Words:
-        """Normalized texts cut before each run of spaces, or not at all if a piece could reach across such a cut."""
+        """Normalized texts, cut wherever every way of tokenizing them has a boundary: mostly into words and signs."""
         if self.dummy_prefix:
             normalized = pc.if_else(pc.equal(normalized, ""), "", pc.binary_replace_slice(normalized, 0, 0, " "))
         data, offsets = raw_bytes(normalized)
         cuts = np.zeros(len(data) + 1, bool)
-        if not self._pieces_span_words:
-            spaces = data == ord(" ")
-            cuts[1:-1] = spaces[1:] > spaces[:-1]
+        cuts[1:-1] = self._may_cut[data[:-1], data[1:]]
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
         return Words.of(from_raw_bytes(data, bounds), np.searchsorted(bounds, offsets))
