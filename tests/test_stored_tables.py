@@ -10,6 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.samples import by_id, rows_of, sale, sales
+from tillhouse.periods import DateRange
 from tillhouse.runtime import checkpointed, shared_folder
 from tillhouse.sources.tables import FILE_ROWS_SETTING, GRAIN_SETTING, StoredTable
 from tillhouse.sources.targets import OPERATIONAL_TABLE, PROCESSED_FILE, insert_absent_into, upsert_into
@@ -71,6 +72,17 @@ def test_a_date_range_and_the_latest_date_are_read_from_their_own_partitions(spa
     assert list(by_id(table.read_latest(), "store_id")) == ["1_20250201"]
 
 
+@pytest.mark.parametrize(("grain", "adopted"), [("day", False), ("month", False), ("day", True)])
+def test_clearing_a_range_keeps_the_days_around_it(spark, tmp_path, target, setting, grain, adopted):
+    setting(GRAIN_SETTING, grain)
+    days = ["2025-01-30", "2025-01-31", "2025-02-14", "2025-03-01", "2025-03-02"]
+    sales(spark, *(sale(1, day) for day in days)).write.parquet(existing := str(tmp_path / "existing"))
+    table = StoredTable.create(spark, target, OPERATIONAL_TABLE, adopt=existing)
+    table.compact(keep_adopted=adopted)
+    upsert_into(table, sales(spark, sale(2, "2025-02-01")), clearing=DateRange.parse(days[1], days[3]))
+    assert list(by_id(table.read(), "store_id")) == ["1_20250130", "1_20250302", "2_20250201"]
+
+
 def test_a_table_of_another_kind_is_refused(spark, table):
     with pytest.raises(ValueError, match="another kind"):
         StoredTable(spark, table.path, PROCESSED_FILE)

@@ -24,6 +24,8 @@ _SESSION_SETTINGS = {
     # A load is dozens of small plans that recur with every batch; these two make each one cheaper.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A table has a folder per day, and listing each in a task of its own costs more than the listing.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.ui.enabled": "false",
 }
 

@@ -18,6 +18,7 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from math import ceil
 from typing import ClassVar, NamedTuple, Self
 from urllib.parse import unquote
@@ -29,6 +30,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.columns import empty_frame, enforce_schema
 from tillhouse.operators.joins import broadcast_limit, row_bytes
 from tillhouse.operators.ordering import nulls_last
+from tillhouse.periods import ONE_DAY, DateRange
 from tillhouse.sources.csv_files import CSV_OPTIONS
 from tillhouse.storage import Folder
 
@@ -205,6 +207,13 @@ class Table(ABC):
         low, high = self._label(first), self._label(last)
         return {low, *(label for label in self._contents.folders if low <= label <= high)}
 
+    def partitions_within(self, period: DateRange) -> set[str]:
+        """The partitions that can hold no day outside `period`; none while adopted files may hold any."""
+        if not period.day_count or Contents.UNPARTITIONED in self._contents.folders:
+            return set()
+        around = max(period.start, date.min + ONE_DAY) - ONE_DAY, min(period.end, date.max - ONE_DAY) + ONE_DAY
+        return self.partitions_between(period.start, period.end) - self.partitions_for(around)
+
     def partition(self) -> Column:
         """The partition in which a row belongs."""
         return self._label_column(self.layout.partition)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection
+from contextlib import nullcontext
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -95,12 +96,8 @@ def _overlap(table: Table, compared: DataFrame) -> _Overlap:
 
 
 def _store(table: Table, rows: DataFrame, arriving: Arrivals, overlap: _Overlap, replacing: Collection[str]) -> None:
-    if table.layout.order:
-        with materialized(rows) as merged:
-            table.publish(table.stage(merged), replacing)
-    else:
-        carried = overlap.stored if replacing else Counter()
-        table.publish(table.stage(rows, Counter(arriving.sizes) + carried), replacing)
+    carried = overlap.stored if replacing else Counter()
+    table.publish(table.stage(rows, Counter(arriving.sizes) + carried), replacing)
 
 
 def upsert_into(table: Table, batch: DataFrame, clearing: DateRange | None = None) -> Changes:
@@ -115,13 +112,15 @@ def upsert_into(table: Table, batch: DataFrame, clearing: DateRange | None = Non
         return Changes()
     keys = batch.select(*key, F.lit(True).alias("wins"))
     overlap = _overlap(table, join_even_keys(table.read_near(arriving.sizes), keys, key, "left", arriving.small))
-    touched = set(overlap.replaced)
-    if clearing is None:
-        rows = upsert(table.read(touched), batch, key, arriving.small)
-    else:
-        touched |= table.partitions_between(clearing.start, clearing.end)
-        rows = replace_date_range(table.read(touched), batch, clearing, key, arriving.small)
-    _store(table, rows, arriving, overlap, touched)
+    touched = overlap.replaced.keys() | (table.partitions_between(clearing.start, clearing.end) if clearing else ())
+    carried = table.read(touched - table.partitions_within(clearing) if clearing else touched)
+    # Sorting reads its input twice, which should not mean parsing text twice.
+    with materialized(carried) if table.layout.order else nullcontext(carried) as stored:
+        if clearing is None:
+            rows = upsert(stored, batch, key, arriving.small)
+        else:
+            rows = replace_date_range(stored, batch, clearing, key, arriving.small)
+        _store(table, rows, arriving, overlap, touched)
     return Changes(sum(arriving.sizes.values()) - overlap.replaced.total(), overlap.replaced.total())
 
 
