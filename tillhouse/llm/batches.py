@@ -45,7 +45,9 @@ def map_texts(function: Callable[[pa.StringArray], pa.Array], text: Column | str
     ship_library(SparkSession.active())
 
     def by_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part].cast(pa.string())) for part in text_slices(texts)])
+        result = pa.concat_arrays([function(texts[part].cast(pa.string())) for part in text_slices(texts)])
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(by_slices, returns)(whole_text(text))
 

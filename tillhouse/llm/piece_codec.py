@@ -26,6 +26,7 @@ from tillhouse.llm.word_cache import WordCache, use_task_threads
 
 _ENCODED = "struct<ids: array<int>, parity: boolean, round_trip: boolean>"
 _DISPUTED = -1
+_CACHE_BYTES = 64 << 20
 _IDS_AT_ONCE = 100_000
 _WORDS_AT_ONCE = 5_000
 
@@ -80,7 +81,7 @@ class PieceCodec:
         self._tokenizer = build_tokenizer(model)
         self._tokenizer.normalizer = None
         self._original = SentencePieceProcessor(model_proto=model.without_normalizer().proto)
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_words, _CACHE_BYTES)
         spoken = (Kind.NORMAL, Kind.BYTE) if model.byte_fallback else (Kind.NORMAL, Kind.UNKNOWN)
         self._spoken = np.array([False, *(piece.kind in spoken for piece in model.pieces), False])
 
