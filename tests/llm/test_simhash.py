@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -76,6 +76,15 @@ def test_crowds_and_long_chains_are_linked_whatever_the_plan(spark, target, sett
     assert rows_of(roots) == [pair for pair in least_reachable(hashes, within(distance)).items() if len(set(pair)) > 1]
 
 
+def test_the_tiles_of_a_connected_crowd_do_not_meet(spark, target, measured):
+    hashes = [signed(1 << one | 1 << other) for one, other in combinations(range(64), 2)]
+    nodes = frame(spark, enumerate(hashes), "node long, fingerprint long")
+    with measured() as work:
+        roots = rows_of(component_roots(near_links(nodes, 4, target, tile_size=16)))
+    assert roots == [(node, 0) for node in range(1, len(hashes))]
+    assert work.shuffled < 50 * len(hashes)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
 def test_one_row_of_each_group_stays_unchanged(spark, setting, broadcast_bytes):
     setting("spark.tillhouse.broadcastBytes", broadcast_bytes)

@@ -20,7 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.crowds import contested
 from tillhouse.llm.executors import ship_library
+from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import lookup
 from tillhouse.storage import written
 
@@ -109,35 +111,62 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(rest)
 
 
-def near_links(
-    nodes: DataFrame, distance: int, folder: str, tile_size: int = 1024, keyed_length: int | None = None
-) -> DataFrame:
-    """Links (`node`, `other`) that connect the same nodes as all pairs within `distance` bits would.
-
-    `nodes` has one `node` per distinct `fingerprint`, and `folder` takes a scratch table. A key with more than
-    `tile_size` fingerprints is cut into tiles, and each two tiles meet in a cell of their own, so a task never
-    holds a crowd of near copies. `tile_size` and `keyed_length` change the plan, never the connections.
-    """
-    ship_library(nodes.sparkSession)
-    ring = Ring(distance)
-    length = keyed_length or ring.keyed_length(nodes.count())
+def _keyed(nodes: DataFrame, ring: Ring, length: int) -> DataFrame:
+    """Each node under every `key` of its chains of `length` segments, with the chain's `start`."""
     keys = ", ".join(
         f"struct({start} AS start, {np.uint64(mask).view(np.int64)}L AS mask)"
         for start in range(ring.segments)
         for mask in ring.key_masks(start, length)
     )
-    keyed = nodes.selectExpr("node", "fingerprint", f"inline(array({keys}))").selectExpr(
+    return nodes.selectExpr("node", "fingerprint", f"inline(array({keys}))").selectExpr(
         "xxhash64(start, mask, fingerprint & mask) AS key", "start", "node", "fingerprint"
     )
-    crowded = keyed.groupBy("key").agg(F.ceil(F.count("*") / tile_size).alias("tiles")).where("tiles > 1")
-    cells = (
-        lookup(keyed, written(crowded, f"{folder}/crowded"), ["key"])
-        .fillna(1, "tiles")
-        .selectExpr("*", "pmod(xxhash64(fingerprint), tiles) AS own", "explode(sequence(0, tiles - 1)) AS met")
-        .selectExpr("xxhash64(key, least(own, met), greatest(own, met)) AS cell", "start", "node", "fingerprint")
-    )
 
+
+def _links_in_cells(rows: DataFrame, ring: Ring) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_spanning_links(whole, ring) for whole in _whole_cells(batches))
 
-    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(link, "node long, other long")
+    cells = rows.select("cell", "start", "node", "fingerprint").repartition("cell").sortWithinPartitions("cell")
+    return cells.mapInArrow(link, "node long, other long")
+
+
+def _cells_across_tiles(crowds: DataFrame, tile_size: int) -> DataFrame:
+    """A `cell` for each two tiles of a key, unless both are of its core. A class stands in for its nodes."""
+    tiles = crowds.groupBy("key").agg(
+        F.ceil(F.count_if("in_core") / tile_size).alias("core_tiles"),
+        F.ceil(F.count_if(~F.col("in_core")) / tile_size).alias("stray_tiles"),
+    )
+    return (
+        lookup(crowds, tiles, ["key"])
+        .selectExpr(
+            "*",
+            "if(in_core, stray_tiles, 0) + pmod(xxhash64(fingerprint), if(in_core, core_tiles, stray_tiles)) AS own",
+            "explode(sequence(0, stray_tiles + if(in_core, 0, core_tiles) - 1)) AS met",
+        )
+        .withColumns({"cell": F.expr("xxhash64(key, least(own, met), greatest(own, met))"), "node": F.col("class_id")})
+    )
+
+
+def near_links(
+    nodes: DataFrame, distance: int, folder: str, tile_size: int = 1024, keyed_length: int | None = None
+) -> DataFrame:
+    """Links (`node`, `other`) that connect the same nodes as all pairs within `distance` bits would.
+
+    `nodes` has one `node` per distinct `fingerprint`, and `folder` takes scratch tables. A key with more than
+    `tile_size` fingerprints is cut into tiles, so a task never holds a crowd of near copies. The links within
+    tiles tie most of a crowd together; only the strays that they leave go on to meet the other tiles.
+    `tile_size` and `keyed_length` change the plan, never the connections.
+    """
+    ship_library(nodes.sparkSession)
+    ring = Ring(distance)
+    keyed = _keyed(nodes, ring, keyed_length or ring.keyed_length(nodes.count()))
+    crowded = keyed.groupBy("key").agg(F.ceil(F.count("*") / tile_size).alias("tiles")).where("tiles > 1")
+    crowded = written(crowded, f"{folder}/crowded")
+    if crowded.isEmpty():
+        return _links_in_cells(keyed.withColumnRenamed("key", "cell"), ring)
+    tiled = lookup(keyed, crowded, ["key"])
+    own_tiles = tiled.withColumn("cell", F.expr("xxhash64(key, pmod(xxhash64(key, fingerprint), tiles))"))
+    roots = written(component_roots(_links_in_cells(own_tiles, ring)), f"{folder}/tile-roots")
+    crowds = contested(tiled.where("tiles > 1").drop("tiles"), roots, folder)
+    return _links_in_cells(_cells_across_tiles(crowds, tile_size), ring).union(roots)
