@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from itertools import groupby
 
 import pytest
@@ -53,8 +54,8 @@ def test_a_menu_around_an_article_does_not_change_its_fingerprint(spark, capsys)
     assert "Python" not in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("threshold", [0.8, 0.5])
-def test_classes_are_those_of_comparing_all_pairs(spark, threshold):
+@pytest.mark.parametrize(("threshold", "tile_size"), [(0.8, 3), (0.5, 1024)])
+def test_classes_are_those_of_comparing_all_pairs(spark, threshold, tile_size):
     drifting = [prose(20)]
     for step in range(25):
         drifting.append(edited(drifting[-1], 1 + step % 5, step))
@@ -65,7 +66,27 @@ def test_classes_are_those_of_comparing_all_pairs(spark, threshold):
     sets = {doc_id: plain_signatures(text) for doc_id, text in texts.items()}
     expected = least_reachable(sets, lambda one, other: plain_jaccard(one, other) >= threshold)
     docs = documents(spark, [*texts.items(), (0, None), (None, "one"), (None, "alone")])
-    assert rows_of(similarity_classes(docs, threshold)) == [(None, None), (None, 3), (0, 0), *expected.items()]
+    found = similarity_classes(docs, threshold, tile_size=tile_size)
+    assert rows_of(found) == [(None, None), (None, 3), (0, 0), *expected.items()]
+
+
+def test_links_that_no_leader_shows_are_found_across_tiles(spark):
+    draw, rules = random.Random(1), SpotRules(frozenset(), chain_length=0)
+    words = [f"w{number}" for number in range(14)]
+    sets = {doc_id: set(draw.sample(words, draw.randint(5, 9))) for doc_id in range(200)}
+    expected = least_reachable(sets, lambda one, other: plain_jaccard(one, other) >= 0.8)
+    docs = documents(spark, [(doc_id, " ".join(chosen)) for doc_id, chosen in sets.items()])
+    assert rows_of(similarity_classes(docs, rules=rules, tile_size=7)) == list(expected.items())
+    assert 50 < len(set(expected.values())) < 180
+
+
+def test_texts_that_share_only_a_template_are_not_paired_up(spark, measured):
+    template, count = " ".join(f"w{number}" for number in range(6)), 1000
+    docs = documents(spark, [(doc_id, f"{template} own{doc_id}") for doc_id in range(count)])
+    with measured() as work:
+        found = rows_of(similarity_classes(docs, rules=SpotRules(frozenset(), chain_length=0)))
+    assert found == [(doc_id, doc_id) for doc_id in range(count)]
+    assert work.shuffled < 50 * count
 
 
 def test_an_empty_table_has_no_classes(spark):

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.crowds import contested, with_class
 from tillhouse.llm.expressions import let
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import lookup
@@ -107,55 +108,82 @@ def is_similar(one: Column, other: Column, threshold: float = SIMILARITY) -> Col
     return F.when(within_reach, jaccard(one, other) >= threshold).otherwise(False)
 
 
+def _least_overlap(size: Column, other_size: Column, threshold: float) -> Column:
+    """How many signatures two sets of these sizes must share to reach `threshold`."""
+    return (threshold / (1 + threshold) - _ROUNDING_SLACK) * (size + other_size)
+
+
 def _postings(sets: DataFrame, threshold: float) -> DataFrame:
-    """An inverted index (`bucket`, `node`) in which any two similar sets share a bucket.
+    """An inverted index in which any two similar sets share a `key` under which the smaller one is `sought`.
 
-    A bucket is one signature in two adjacent length partitions. A set that must share n signatures is not
-    listed under its n - 1 most frequent ones, which keeps boilerplate out of the index.
+    A key is one signature in two adjacent length partitions. A set's signatures get their `rank` from the most
+    frequent on, so the rarest of n shared ones has at least the rank n in both sets. Lower ranks are not listed,
+    which keeps boilerplate out of the index, and texts that share a template but little else do not seek each other.
     """
     entries = sets.select("node", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
     frequencies = entries.groupBy("signature").count().where("count > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "signature")
-    partition = length_partition(F.col("size"), threshold)
-    buckets = F.array(F.xxhash64("signature", partition), F.xxhash64("signature", partition + 1))
+    size, rank = F.col("size"), F.col("rank")
+    partition = length_partition(size, threshold)
+    keys = F.array(F.xxhash64("signature", partition), F.xxhash64("signature", partition + 1))
     return (
         lookup(entries, frequencies, ["signature"], "inner")
         .withColumn("rank", F.row_number().over(commonest_first))
-        .where(F.col("rank") >= (threshold - _ROUNDING_SLACK) * F.col("size"))
-        .select(F.explode(buckets).alias("bucket"), "node")
+        .where(rank >= (threshold - _ROUNDING_SLACK) * size)
+        .withColumn("sought", rank >= _least_overlap(size, size, threshold))
+        .select(F.explode(keys).alias("key"), "node", "size", "rank", "sought")
     )
 
 
-def _similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    others = sets.selectExpr("node AS other", "signatures AS other_signatures")
-    both = lookup(lookup(pairs, sets, ["node"]), others, ["other"])
-    return both.where(is_similar(F.col("signatures"), F.col("other_signatures"), threshold)).select("node", "other")
+def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
+    """Each set beside the least one that is sought under each of its keys."""
+    leaders = postings.where("sought").groupBy("key").agg(F.min("node").alias("other"))
+    return lookup(postings, leaders, ["key"], "inner").where("node != other").select("node", "other").distinct()
 
 
-def _with_class(rows: DataFrame, links: DataFrame) -> DataFrame:
-    return lookup(rows, component_roots(links), ["node"]).withColumn("class_id", F.coalesce("root", "node"))
+def _pairs_across_classes(postings: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """Each set beside those of other classes that are sought under its keys, if their ranks allow enough overlap.
 
+    A key's core seeks only the strays, and these seek all. Both sides are cut into tiles, and the join is on pairs
+    of tiles, so no task gets all of a frequent key.
+    """
+    side = ["key", "by_core"]
+    seekers = postings.withColumnRenamed("in_core", "by_core")
+    sought = postings.where("sought").withColumn("by_core", F.explode(F.lit([False, True])))
+    sought = sought.where("NOT (in_core AND by_core)")
 
-def _pairs_across_classes(postings: DataFrame) -> DataFrame:
-    """The sets that share a bucket but not yet a class. Pairs within a class are never formed.
+    def tiles(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*side).agg(F.ceil(F.count("*") / tile_size).alias(name))
 
-    The smaller classes of a bucket come to the larger, so a crowd stays spread over many tasks.
-    """
-    classes = postings.groupBy("bucket", "class_id").count()
-    rivals = classes.join(classes.toDF("bucket", "other_class", "other_count"), "bucket").where(
-        "count > other_count OR count = other_count AND class_id < other_class"
+    def dealt(rows: DataFrame, own: str, met: str) -> DataFrame:
+        placed = lookup(rows, grid, side, "inner").withColumn(own, F.pmod(F.xxhash64("node"), own))
+        return placed.withColumn(met, F.explode(F.sequence(F.lit(0), F.col(met) - 1)))
+
+    grid = tiles(seekers, "row").join(tiles(sought, "column").hint("merge"), side)
+    one, other = dealt(seekers, "row", "column").alias("one"), dealt(sought, "column", "row").alias("other")
+    return (
+        one.join(other.hint("merge"), [*side, "row", "column"])
+        .where("one.class_id != other.class_id AND one.size >= other.size")
+        .where(F.least("one.rank", "other.rank") >= _least_overlap(F.col("one.size"), F.col("other.size"), threshold))
+        .selectExpr("one.node", "other.node AS other")
+        .distinct()
     )
-    members = postings.selectExpr("bucket", "class_id AS other_class", "node AS other")
-    partners = lookup(members, rivals, ["bucket", "other_class"], "inner").select("bucket", "class_id", "other")
-    return lookup(postings, partners, ["bucket", "class_id"], "inner").select("node", "other").distinct()
 
 
-def similarity_classes(docs: DataFrame, threshold: float = SIMILARITY, rules: SpotRules = SpotRules()) -> DataFrame:
+def _similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    others = sets.selectExpr("node AS other", "signatures AS other_signatures")
+    both = lookup(lookup(pairs, sets.select("node", "signatures"), ["node"]), others, ["other"])
+    return both.where(is_similar(F.col("signatures"), F.col("other_signatures"), threshold)).select("node", "other")
+
+
+def similarity_classes(
+    docs: DataFrame, threshold: float = SIMILARITY, rules: SpotRules = SpotRules(), tile_size: int = 1024
+) -> DataFrame:
     """For each row: `doc_id`, and as `class_id` the least id that a path of similar fingerprints leads to.
 
-    Equal fingerprints, also empty ones, are one node. Each set is first compared with the least one of its
-    buckets, which settles a crowd of near copies in linear time; then only sets of different classes are.
-    The classes are those of comparing all pairs. A row without an id joins only its very fingerprint.
+    Equal fingerprints, also empty ones, are one node. Each set is first compared with one leader per key,
+    which settles a crowd of near copies in linear time; then only sets of different classes are. The classes
+    are those of comparing all pairs, whatever `tile_size` is. A row without an id joins only its very fingerprint.
     """
     folder = new_folder(docs.sparkSession, "spotsigs")
 
@@ -168,9 +196,9 @@ def similarity_classes(docs: DataFrame, threshold: float = SIMILARITY, rules: Sp
     sets = stored(sets.dropna(), "sets")
     postings = stored(_postings(sets, threshold), "postings")
 
-    led = lookup(postings, postings.groupBy("bucket").agg(F.min("node").alias("other")), ["bucket"])
-    first_pairs = stored(led.where("node != other").select("node", "other").distinct(), "first-pairs")
-    first_links = stored(_similar_pairs(first_pairs, sets, threshold), "first-links")
-    open_pairs = stored(_pairs_across_classes(stored(_with_class(postings, first_links), "classed")), "open-pairs")
-    classes = _with_class(sets, first_links.union(_similar_pairs(open_pairs, sets, threshold)))
-    return lookup(signed, classes.select("digest", "class_id"), ["digest"]).select("doc_id", "class_id")
+    first_pairs = stored(_pairs_with_leaders(postings), "first-pairs")
+    first_roots = stored(component_roots(_similar_pairs(first_pairs, sets, threshold)), "first-roots")
+    open_pairs = _pairs_across_classes(contested(postings, first_roots, folder), threshold, tile_size)
+    roots = component_roots(first_roots.union(_similar_pairs(stored(open_pairs, "open-pairs"), sets, threshold)))
+    classes = with_class(sets.select("digest", "node"), roots)
+    return lookup(signed.select("doc_id", "digest"), classes, ["digest"]).select("doc_id", "class_id")
