@@ -108,3 +108,19 @@ def test_a_benchmark_beyond_the_broadcast_bound_is_searched_in_parts(spark):
     docs = documents(spark, [(1, " ".join(prose(n, 20) for n in range(0, 12, 2)))])
     (leaks,) = docs.select(leaked_items(benchmark, index_bytes=600)).first()
     assert list(map(tuple, leaks)) == [(0, n) for n in range(0, 12, 2)]
+
+
+def test_items_that_share_an_id_are_indexed_in_small_parts_and_listed_once(spark, monkeypatch):
+    sizes, index = [], BenchmarkIndex.__init__
+
+    def measured_index(self, item_ids, *rest):
+        sizes.append(len(item_ids))
+        index(self, item_ids, *rest)
+
+    monkeypatch.setattr(BenchmarkIndex, "__init__", measured_index)
+    texts = [prose(seed, 30) for seed in range(200, 224)]
+    items = [*((7, text) for text in texts[:18]), *((None, text) for text in texts[18:]), *[(7, texts[0])] * 50]
+    leaks = leaked_items(frame(spark, items, "item_id long, text string"), index_bytes=1200)
+    docs = documents(spark, [(1, " ".join([edited(texts[0], 1), *texts[1:]])), (2, prose(1))])
+    assert dict(docs.select("doc_id", leaks).collect()) == {1: [(0, None), (0, 7)], 2: []}
+    assert sum(sizes) == len(texts) and max(sizes) < 18

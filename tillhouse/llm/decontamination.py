@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Words, hash_runs, map_texts, offsets_of, owners, whole_text
 from tillhouse.llm.cgk import least_edits, walk_keys, walks_for_recall
+from tillhouse.llm.expressions import let
 
 _LEAKS = "array<struct<edits: int, item_id: long>>"
 _ARROW_LEAKS = pa.list_(pa.struct([("edits", pa.int32()), ("item_id", pa.int64())]))
@@ -156,20 +157,29 @@ def leaked_items(
     """The items of `benchmark` (`item_id`, `text`) that a text holds, as an array of (`edits`, `item_id`).
 
     The closest item comes first, and of equally close ones the least id. Each id is listed once. The benchmark is
-    measured first; if it has more than `index_bytes` of text, it is collected and indexed in parts of that size.
+    measured first; if it has more than `index_bytes` of text, it is collected and indexed in parts of that size,
+    also where many items share an id or have none.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     parts = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / index_bytes)
 
     def indexed(part: int) -> Broadcast[BenchmarkIndex]:
-        rows = sorted(items.where(F.pmod(F.xxhash64("item_id"), parts) == part).collect(), key=lambda row: row.text)
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).collect()
+        rows.sort(key=lambda row: row.text)
         index = BenchmarkIndex([row.item_id for row in rows], pa.array([row.text for row in rows], pa.string()), rules)
         return benchmark.sparkSession.sparkContext.broadcast(index)
 
     def search(index: Broadcast[BenchmarkIndex]) -> Column:
         return map_texts(lambda texts: index.value.leaks(texts), text, _LEAKS)
 
-    return F.sort_array(F.concat(*(search(indexed(part)) for part in range(parts))))
+    def closest_of_each_id(leaks: Column) -> Column:
+        def closest(item_id: Column) -> Column:
+            return F.array_min(F.filter(leaks, lambda leak: leak.item_id.eqNullSafe(item_id)))
+
+        return F.transform(F.array_distinct(leaks.item_id), closest)
+
+    found = F.concat(*(search(indexed(part)) for part in range(parts)))
+    return F.sort_array(found if parts == 1 else let(found, closest_of_each_id))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
