@@ -79,6 +79,22 @@ def test_the_next_run_finishes_a_day_that_was_half_in_place(spark, tmp_path, tar
     assert delivered_ids(target) == EXPORT_IDS[:4]
 
 
+def test_a_day_whose_rename_fails_is_put_in_place_by_the_next_reader(spark, tmp_path, target, monkeypatch):
+    source, rename = write_export(tmp_path), Folder.rename
+
+    def crash_on_the_first_day(folder, name, new_name):
+        if "2025-01-01" in new_name:
+            raise Crash
+        rename(folder, name, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Folder, "rename", crash_on_the_first_day)
+        file_loads.backfill_files(spark, source, target, "2025-01-01", "2025-01-02")
+    assert 0 < len(delivered_ids(target)) < 4
+    assert CsvFolder(spark, target, PROCESSED_FILE).read().count() == 4
+    assert delivered_ids(target) == EXPORT_IDS[:4]
+
+
 def test_a_folder_with_foreign_files_is_left_alone(spark, tmp_path, target):
     table = sales(spark, sale(1, "2025-01-01"))
     file_loads.export_sorted_csv(spark, table, target)

@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import SparkSession
@@ -92,7 +94,18 @@ class CsvFolder(Table):
 
 
 def _put_in_place(folder: Folder, renames: str) -> None:
+    """Rename the days side by side, since an object store has to copy each file, and the description last."""
+    by_day = defaultdict(dict)
     for draft, name in json.loads(folder.read_text(renames)).items():
-        if folder.has(draft):
-            folder.rename(draft, name)
+        by_day[_PART.sub(r"\1", name)][draft] = name
+
+    def rename_in_turn(names: dict[str, str]) -> None:
+        for draft, name in names.items():
+            if folder.has(draft):
+                folder.rename(draft, name)
+
+    description = by_day.pop(_DESCRIPTION)
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(rename_in_turn, by_day.values()))
+    rename_in_turn(description)
     folder.rename(renames, f"{renames}.done")
