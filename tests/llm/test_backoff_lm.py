@@ -42,6 +42,12 @@ def test_scores_follow_the_definition_in_blocks_of_any_size(spark, order, block_
     assert found[2] == (0, 0, 0.0, [0] * order, None)
 
 
+def test_counting_in_bands_gives_the_same_scores_when_one_phrase_is_everywhere(spark):
+    rows = [*odd_rows(), *((100 + n, f"{edited(prose(n % 5), n, n)} {'of the ' * 300}") for n in range(60))]
+    found = rows_of(score_by_backoff(documents(spark, rows), block_bytes=12_000, band_blocks=3))
+    assert [(doc_id, words, pytest.approx(total)) for doc_id, words, total, *_ in found] == plain_scores(rows, 3)
+
+
 def test_a_document_is_not_flattered_by_its_own_repeats(spark):
     rows = [(1, "flat white " * 50), (2, "the milk is warm"), (3, "the milk is cold")]
     (_, stutter, unshared), (_, fluent, shared), _ = rows_of(

@@ -7,6 +7,10 @@ to their texts, where the words' scores are summed per document.
 A row per n-gram would shuffle ten times the corpus. So documents travel in blocks, a block's n-grams are summed up
 before they leave it, and a row holds as an array all n-grams of one block that fall into one partition. However
 frequent an n-gram is, it takes one entry per block.
+
+The blocks of a large corpus are dealt into bands, which act as a salt: each band is counted by itself, and only the
+bands' sums meet. With 4,096 blocks to a band, the commonest word of 100 TB has a few thousand entries in any task,
+and a row still holds hundreds of n-grams.
 """
 
 from __future__ import annotations
@@ -26,9 +30,9 @@ from tillhouse.runtime import new_folder, session_setting
 from tillhouse.storage import scratch_folder, written
 
 _BLOCKS = "doc_ids array<long>, lengths array<long>, n_words long, vocabulary binary, codes binary"
-_NGRAMS = "shard int, block long, ngrams array<long>, counts array<int>"
-_COUNT_TABLE = "shard int, ngrams array<long>, counts array<long>"
-_JOINED = "block long, shard int, counts array<long>"
+_NGRAMS = "block long, shard long, ngrams array<long>, counts array<int>"
+_COUNT_TABLE = "band long, shard long, ngrams array<long>, counts array<long>"
+_JOINED = "block long, shard long, counts array<long>"
 _SCORES = "doc_id long, n_words long, log_score double, matched array<long>"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -99,54 +103,75 @@ def _word_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     return texts.mapInArrow(blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
 
 
-def _exploded_ngrams(blocks: DataFrame, length: int, shards: int) -> DataFrame:
-    """Each block's distinct n-grams in ascending order, with their counts. A shard is a range of hashes."""
+def _by_shard(ngrams: np.ndarray, counts: np.ndarray, shards: int, **source: int) -> pa.Table:
+    """Ascending n-grams and their counts, as one row for each shard that has any. A shard is a range of hashes."""
+    shard = ((ngrams >> 32) + (1 << 31)) * shards >> 32
+    starts = np.flatnonzero(_run_starts(shard))
+    offsets = np.append(starts, len(ngrams))
+    lists = {"shard": shard[starts], "ngrams": as_lists(ngrams, offsets), "counts": as_lists(counts, offsets)}
+    return pa.table({name: np.full(len(starts), number) for name, number in source.items()} | lists)
+
+
+def _summed(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of some rows in ascending order, and their total counts."""
+    ngrams = _flat(rows["ngrams"])
+    order = np.argsort(ngrams)
+    ngrams = ngrams[order]
+    starts = np.flatnonzero(_run_starts(ngrams))
+    return ngrams[starts], np.add.reduceat(_flat(rows["counts"])[order], starts, dtype=np.int64)
+
+
+def _exploded_ngrams(blocks: DataFrame, length: int, shards: int, bands: int) -> DataFrame:
+    """Each block's distinct n-grams with their counts, partitioned by `band` and `shard`."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lowest = np.linspace(-(2.0**63), 2.0**63, shards, endpoint=False).astype(np.int64)
         for batch in batches:
             for row, number in enumerate(batch["block"].to_pylist()):
                 ngrams, counts = np.unique(_Block.of(batch, row).ngrams(length)[1], return_counts=True)
-                offsets = np.append(np.searchsorted(ngrams, lowest), len(ngrams))
-                filled, offsets = np.flatnonzero(np.diff(offsets)), np.unique(offsets)
-                yield pa.record_batch(
-                    {
-                        "shard": filled.astype(np.int32),
-                        "block": np.full(len(filled), number),
-                        "ngrams": as_lists(ngrams, offsets),
-                        "counts": as_lists(counts.astype(np.int32), offsets),
-                    }
-                )
+                yield from _by_shard(ngrams, counts.astype(np.int32), shards, block=number).to_batches()
+
+    exploded = blocks.mapInArrow(explode, _NGRAMS).withColumn("band", F.pmod(F.xxhash64("block"), bands))
+    return exploded.repartition("band", "shard")
+
 
-    return blocks.mapInArrow(explode, _NGRAMS).repartition("shard")
+def _sum_across_bands(rows: pa.Table) -> pa.Table:
+    """All bands' rows of one shard, with the corpus's counts, and without the n-grams that occur once."""
+    (known, totals), asked = _summed(rows), rows["ngrams"].combine_chunks()
+    ngrams = asked.flatten().to_numpy()
+    counts = totals[np.searchsorted(known, ngrams)]
+    offsets = offsets_of(counts > 1)[asked.offsets.to_numpy()]
+    repeated = {"ngrams": as_lists(ngrams[counts > 1], offsets), "counts": as_lists(counts[counts > 1], offsets)}
+    return pa.table({"band": rows["band"], "shard": rows["shard"], **repeated})
 
 
-def _count_table(exploded: DataFrame) -> DataFrame:
-    """The corpus's count of each n-gram, one row per shard. One that occurs once cannot be in another document."""
+def _count_table(exploded: DataFrame, shards: int, bands: int) -> DataFrame:
+    """The corpus's counts of each band's n-grams. One that occurs once cannot be in another document.
+
+    The sums of a band's shard are cut into one `part` per band, so that all bands' sums of a part fit a task too.
+    """
 
-    def add_up(rows: pa.Table) -> pa.Table:
-        ngrams = _flat(rows["ngrams"])
-        order = np.argsort(ngrams)
-        ngrams = ngrams[order]
-        starts = np.flatnonzero(_run_starts(ngrams))
-        counts = np.add.reduceat(_flat(rows["counts"])[order], starts, dtype=np.int64)
-        repeated = {"ngrams": as_lists(ngrams[starts[counts > 1]]), "counts": as_lists(counts[counts > 1])}
-        return pa.table({"shard": rows["shard"][:1], **repeated})
+    def sum_in_band(rows: pa.Table) -> pa.Table:
+        ngrams, counts = _summed(rows)
+        may_repeat = (counts > 1) | (bands > 1)
+        return _by_shard(ngrams[may_repeat], counts[may_repeat], shards * bands, band=rows["band"][0].as_py())
 
-    return exploded.groupBy("shard").applyInArrow(add_up, _COUNT_TABLE)
+    sums = exploded.groupBy("band", "shard").applyInArrow(sum_in_band, _COUNT_TABLE)
+    totals = sums if bands == 1 else sums.groupBy("shard").applyInArrow(_sum_across_bands, _COUNT_TABLE)
+    return totals.selectExpr("band", f"shard DIV {bands} AS shard", "shard AS part", "ngrams", "counts")
 
 
 def _join_counts(exploded: DataFrame, count_table: DataFrame) -> DataFrame:
     """The rows of `exploded`, with the corpus's counts in place of the n-grams."""
 
     def join(rows: pa.Table, table: pa.Table) -> pa.Table:
+        table = table.sort_by("part")
         asked, known = rows["ngrams"].combine_chunks(), _flat(table["ngrams"])
         ngrams = asked.flatten().to_numpy()
         at = np.searchsorted(known, ngrams)
         counts = np.where(np.append(known, 0)[at] == ngrams, np.append(_flat(table["counts"]), 1)[at], 1)
         return rows.select(["block", "shard"]).append_column("counts", as_lists(counts, asked.offsets.to_numpy()))
 
-    return exploded.groupBy("shard").cogroup(count_table.groupBy("shard")).applyInArrow(join, _JOINED)
+    return exploded.groupBy("band", "shard").cogroup(count_table.groupBy("band", "shard")).applyInArrow(join, _JOINED)
 
 
 def _counts_elsewhere(block: _Block, length: int, totals: np.ndarray) -> np.ndarray:
@@ -183,7 +208,9 @@ def _score_block(block: _Block, joined: pa.Table, order: int, backoff: float, co
     )
 
 
-def score_by_backoff(docs: DataFrame, order: int = 3, backoff: float = 0.4, block_bytes: int = 8 << 20) -> DataFrame:
+def score_by_backoff(
+    docs: DataFrame, order: int = 3, backoff: float = 0.4, block_bytes: int = 8 << 20, band_blocks: int = 4096
+) -> DataFrame:
     """For each row: `doc_id`, `n_words`, `log_score`, `matched` and `perplexity`, under a model of all other rows.
 
     A document's own n-grams are left out of the counts, since they would make any text look fluent; a repeated
@@ -193,17 +220,18 @@ def score_by_backoff(docs: DataFrame, order: int = 3, backoff: float = 0.4, bloc
 
     `log_score` sums the words' log10 scores, and `matched` counts the 1-grams, 2-grams and so on that occur
     elsewhere. A text without words has the score 0 and no perplexity. N-grams are told apart by 64-bit hashes.
-    `block_bytes` bounds a task's memory and has no effect on the result.
+    `block_bytes` and `band_blocks` bound a task's memory and have no effect on the result.
     """
     spark = docs.sparkSession
     ship_library(spark)
     with scratch_folder(spark) as folder, session_setting(spark, _FREE_SHUFFLES, "true"):
         blocks = written(_word_blocks(docs, block_bytes), f"{folder}/blocks", compression="zstd")
-        corpus_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-        shards = max(math.ceil(corpus_words * 4 / block_bytes), 1)
+        n_blocks, corpus_words = blocks.selectExpr("count(*)", "coalesce(sum(n_words), 0)").first()
+        bands = max(math.ceil(n_blocks / band_blocks), 1)
+        shards = max(math.ceil(corpus_words * 4 / block_bytes / bands), 1)
         for length in range(1, order + 1):
-            exploded = _exploded_ngrams(blocks, length, shards)
-            joined = _join_counts(exploded, _count_table(exploded.toDF(*exploded.columns)))
+            exploded = _exploded_ngrams(blocks, length, shards, bands)
+            joined = _join_counts(exploded, _count_table(exploded.toDF(*exploded.columns), shards, bands))
             joined.write.parquet(f"{folder}/counts/length={length}", compression="zstd")
         counts = spark.read.schema(f"{_JOINED}, length int").parquet(f"{folder}/counts")
 
