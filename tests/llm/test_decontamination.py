@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import Broadcast
 
 from tests.llm.corpus import documents, edited, odd_rows, prose
 from tests.samples import frame, rows_of
 from tillhouse.llm import queries
 from tillhouse.llm.cgk import least_edits
 from tillhouse.llm.datasets import read_table
-from tillhouse.llm.decontamination import BenchmarkIndex, LeakRules, drop_contaminated, flag_contaminated, leaked_items
+from tillhouse.llm.decontamination import BenchmarkIndex, LeakRules, drop_contaminated, find_leaks, flag_contaminated
 
 ITEMS = "item_id long, text string"
 
@@ -106,7 +108,7 @@ def test_odd_rows_and_items_have_defined_results(spark):
 def test_a_benchmark_beyond_the_broadcast_bound_is_searched_in_parts(spark):
     benchmark = frame(spark, [(n, prose(n, 20)) for n in range(12)], ITEMS)
     docs = documents(spark, [(1, " ".join(prose(n, 20) for n in range(0, 12, 2)))])
-    (leaks,) = docs.select(leaked_items(benchmark, index_bytes=600)).first()
+    (leaks,) = find_leaks(docs, benchmark, index_bytes=600).select("leaks").first()
     assert list(map(tuple, leaks)) == [(0, n) for n in range(0, 12, 2)]
 
 
@@ -120,7 +122,21 @@ def test_items_that_share_an_id_are_indexed_in_small_parts_and_listed_once(spark
     monkeypatch.setattr(BenchmarkIndex, "__init__", measured_index)
     texts = [prose(seed, 30) for seed in range(200, 224)]
     items = [*((7, text) for text in texts[:18]), *((None, text) for text in texts[18:]), *[(7, texts[0])] * 50]
-    leaks = leaked_items(frame(spark, items, "item_id long, text string"), index_bytes=1200)
     docs = documents(spark, [(1, " ".join([edited(texts[0], 1), *texts[1:]])), (2, prose(1))])
-    assert dict(docs.select("doc_id", leaks).collect()) == {1: [(0, None), (0, 7)], 2: []}
+    found = find_leaks(docs, frame(spark, items, ITEMS), index_bytes=1200)
+    assert dict(found.select("row.doc_id", "leaks").collect()) == {1: [(0, None), (0, 7)], 2: []}
     assert sum(sizes) == len(texts) and max(sizes) < 18
+
+
+def test_each_part_is_released_before_the_next_and_the_result_is_that_of_one_pass(spark, monkeypatch, nothing_is_small):
+    benchmark = frame(spark, [(n, prose(300 + n, 20)) for n in range(8)], ITEMS)
+    copies = [(doc_id, f"{prose(301, 20)} {prose(306, 20)}") for doc_id in (None, 50, *range(100, 140))]
+    docs = documents(spark, [*odd_rows(), *copies])
+    in_one_pass = Counter(map(repr, find_leaks(docs, benchmark).collect()))
+
+    steps, index, destroy = [], BenchmarkIndex.__init__, Broadcast.destroy
+    monkeypatch.setattr(BenchmarkIndex, "__init__", lambda *given: steps.append("built") or index(*given))
+    monkeypatch.setattr(Broadcast, "destroy", lambda shared: steps.append("released") or destroy(shared))
+    found = find_leaks(docs, benchmark, index_bytes=600).collect()
+    assert Counter(map(repr, found)) == in_one_pass and sum(len(leaks) for _, leaks in found) == 2 * len(copies)
+    assert len(steps) > 2 and steps == ["built", "released"] * (len(steps) // 2)

@@ -3,14 +3,15 @@
 At every word of a document starts a window of each item's size. Windows are embedded and hashed (`cgk`), those
 that share a key with an item are candidates, and the exact edit distance decides. A window is only spared the
 embedding if it has too few runs of words in common with the benchmark to be near any item, which loses nothing.
-The benchmark's index is broadcast, so the documents are read once and never shuffled.
+The benchmark's index is broadcast, so the documents are read once and never shuffled. A benchmark that is too large
+for that is searched for part by part.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Words, hash_runs, map_texts, offsets_of, owners, whole_text
 from tillhouse.llm.cgk import least_edits, walk_keys, walks_for_recall
-from tillhouse.llm.expressions import let
+from tillhouse.operators.joins import lookup
+from tillhouse.runtime import new_folder
+from tillhouse.storage import scratch_folder, written
 
 _LEAKS = "array<struct<edits: int, item_id: long>>"
 _ARROW_LEAKS = pa.list_(pa.struct([("edits", pa.int32()), ("item_id", pa.int64())]))
@@ -151,35 +154,50 @@ class BenchmarkIndex:
         return pa.array([[(edits, item) for item, edits in leaks.items()] for leaks in found], _ARROW_LEAKS)
 
 
-def leaked_items(
-    benchmark: DataFrame, text: Column | str = "text", rules: LeakRules = LeakRules(), index_bytes: int = 8 << 20
-) -> Column:
-    """The items of `benchmark` (`item_id`, `text`) that a text holds, as an array of (`edits`, `item_id`).
+def _shared_index(items: DataFrame, rules: LeakRules) -> Broadcast[BenchmarkIndex]:
+    rows = sorted(items.collect(), key=lambda row: row.text)
+    index = BenchmarkIndex([row.item_id for row in rows], pa.array([row.text for row in rows], pa.string()), rules)
+    return items.sparkSession.sparkContext.broadcast(index)
 
-    The closest item comes first, and of equally close ones the least id. Each id is listed once. The benchmark is
-    measured first; if it has more than `index_bytes` of text, it is collected and indexed in parts of that size,
-    also where many items share an id or have none.
-    """
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    parts = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / index_bytes)
-
-    def indexed(part: int) -> Broadcast[BenchmarkIndex]:
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).collect()
-        rows.sort(key=lambda row: row.text)
-        index = BenchmarkIndex([row.item_id for row in rows], pa.array([row.text for row in rows], pa.string()), rules)
-        return benchmark.sparkSession.sparkContext.broadcast(index)
 
-    def search(index: Broadcast[BenchmarkIndex]) -> Column:
-        return map_texts(lambda texts: index.value.leaks(texts), text, _LEAKS)
+def _search(index: Broadcast[BenchmarkIndex]) -> Column:
+    return map_texts(lambda texts: index.value.leaks(texts), "text", _LEAKS)
 
-    def closest_of_each_id(leaks: Column) -> Column:
-        def closest(item_id: Column) -> Column:
-            return F.array_min(F.filter(leaks, lambda leak: leak.item_id.eqNullSafe(item_id)))
 
-        return F.transform(F.array_distinct(leaks.item_id), closest)
+def _leaks_by_passes(docs: DataFrame, parts: Iterable[DataFrame], rules: LeakRules) -> DataFrame:
+    """One pass over the texts for each part of a benchmark, so that no process ever holds more than one index.
 
-    found = F.concat(*(search(indexed(part)) for part in range(parts)))
-    return F.sort_array(found if parts == 1 else let(found, closest_of_each_id))
+    Only the hits are stored, under the digest of their text, and joined back at the end.
+    """
+    spark, digest = docs.sparkSession, F.sha2(whole_text(), 256).alias("digest")
+    with scratch_folder(spark) as folder:
+        for number, items in enumerate(parts):
+            index = _shared_index(items, rules)
+            docs.select(digest, F.inline(_search(index))).distinct().write.parquet(f"{folder}/part={number}")
+            index.destroy()
+        closest = spark.read.parquet(folder).groupBy("digest", "item_id").agg(F.min("edits").alias("edits"))
+        listed = closest.groupBy("digest").agg(F.collect_list(F.struct("edits", "item_id")).alias("leaks"))
+        listed = written(listed, new_folder(spark, "leaks"))
+    return lookup(docs.select(F.struct("*").alias("row"), digest), listed, ["digest"])
+
+
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), index_bytes: int = 8 << 20
+) -> DataFrame:
+    """Each `row` of `docs` as a struct, and as `leaks` the items of `benchmark` (`item_id`, `text`) in its text.
+
+    Leaks are (`edits`, `item_id`): the closest item first, and of equally close ones the least id. Each id is listed
+    once. The benchmark is measured first; if it has more than `index_bytes` of text, it is collected and broadcast
+    in parts of that size, one at a time, also where many items share an id or have none.
+    """
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+    parts = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / index_bytes)
+    if parts == 1:
+        found = docs.select(F.struct("*").alias("row"), _search(_shared_index(items, rules)).alias("leaks"))
+    else:
+        part = F.pmod(F.xxhash64("item_id", "text"), parts)
+        found = _leaks_by_passes(docs, (items.where(part == number) for number in range(parts)), rules)
+    return found.select("row", F.sort_array(F.coalesce("leaks", F.array())).alias("leaks"))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -187,8 +205,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 
     The last two are null for a clean document. Empty texts are clean, and all are if the benchmark is empty.
     """
-    return docs.select("doc_id", leaked_items(benchmark, "text", rules).alias("leaks")).selectExpr(
-        "doc_id",
+    return find_leaks(docs.select("doc_id", "text"), benchmark, rules).selectExpr(
+        "row.doc_id",
         "size(leaks) > 0 AS contaminated",
         "size(leaks) AS n_items",
         "get(leaks, 0).item_id AS item_id",
@@ -198,4 +216,4 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows, unchanged, that hold no benchmark item."""
-    return docs.where(F.size(leaked_items(benchmark, "text", rules)) == 0)
+    return find_leaks(docs, benchmark, rules).where("size(leaks) = 0").select("row.*")
