@@ -94,6 +94,14 @@ def test_redaction_replaces_overlapping_spans_once_and_leaves_nothing_to_find(sp
     assert redact_secrets(documents(spark, [])).count() == 0
 
 
+def test_redaction_keeps_the_whole_of_a_text_with_invalid_bytes(spark):
+    # Made up and corrupted on purpose: lead bytes that lack their continuation.
+    corrupted = b"a\xff \xc3 \xf0 token=made-up-1 \xe2\x82 the end"
+    docs = spark.createDataFrame([(corrupted,)], "text binary").selectExpr("string(text) AS text")
+    expected = corrupted.decode(errors="replace").replace("token=made-up-1", "[REDACTED]")
+    assert redact_secrets(docs).first().text == expected
+
+
 def test_the_sample_corpus_is_scanned_without_python_or_a_shuffle(spark, sample_dir, capsys):
     def expected(doc_id: int, text: str) -> tuple:
         spans = plain_spans(text)

@@ -177,7 +177,8 @@ def _without_spans(text: Column, spans: Column, placeholder: str) -> Column:
             done = F.coalesce(F.get(covered, at - 1), F.lit(0))
             return F.when(span.start >= done, F.concat(between(done, span.start), F.lit(placeholder)))
 
-        return F.concat(F.array_join(F.transform(spans, up_to), ""), between(F.array_max(covered), F.length(text)))
+        rest = between(F.array_max(covered), (F.length(wide) / 4).cast("int"))
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
     covered = running(F.transform(spans, lambda span: span.end), F.greatest)
     redacted = let(F.encode(text, "UTF-32"), lambda wide: let(covered, lambda ends: pieces(wide, ends)))
@@ -185,7 +186,10 @@ def _without_spans(text: Column, spans: Column, placeholder: str) -> Column:
 
 
 def redact_secrets(docs: DataFrame, rules: SecretRules = SecretRules(), placeholder: str = "[REDACTED]") -> DataFrame:
-    """All rows, with each secret in `text` replaced. Other texts, also null ones, and other columns are unchanged."""
+    """All rows, with each secret in `text` replaced. Other texts, also null ones, and other columns are unchanged.
+
+    In a text that has a secret, bytes that are not valid UTF-8 become U+FFFD.
+    """
     text = F.col("text")
     redacted = let(secret_spans(text, rules), lambda spans: _without_spans(text, spans, placeholder))
     return docs.withColumn("text", redacted)
