@@ -33,6 +33,16 @@ def test_only_a_local_session_falls_back_on_a_temporary_folder(tmp_path, monkeyp
         shared_folder(session_on("yarn"))
 
 
+def test_only_a_temporary_folder_goes_when_the_process_ends(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    monkeypatch.setattr("atexit.register", register := Mock())
+    Path(shared_folder(session_on("local[2]")), "rows").touch()
+    shared_folder(session_on("local[2]", str(tmp_path)))
+    for (step, *arguments), options in register.call_args_list:
+        step(*arguments, **options)
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_a_failure_is_raised_only_once_no_other_step_is_still_writing(spark):
     finished = []
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -50,7 +52,8 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach, named by `spark.checkpoint.dir`.
 
-    Only a session that runs on one machine may leave the setting out; it gets a temporary folder.
+    Only a session that runs on one machine may leave the setting out; it gets a temporary folder of its own,
+    which goes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -58,6 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
