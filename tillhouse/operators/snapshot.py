@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import line_total
 from tillhouse.functions.times import exact_time
 from tillhouse.operators.columns import conform_columns, select_once
-from tillhouse.operators.dimensions import Dimension, sorted_dense_keys
+from tillhouse.operators.dimensions import Dimension, number_members
 from tillhouse.operators.filters import FAULTS, Split, drop_invalid_rows
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import DATES, TILL_PRODUCT, TILL_STORE, TIMES, Star
-from tillhouse.runtime import run_together
+from tillhouse.runtime import checkpointed, run_together
 from tillhouse.schemas import SNAPSHOT_STAR
 
 _SNAPSHOT_FAULTS = {
@@ -36,8 +36,12 @@ def snapshot_rows(sales: DataFrame) -> Split:
 
 
 def ranked_dimension(rows: DataFrame, dimension: Dimension) -> DataFrame:
-    """The dates or times that occur, numbered from 0 in ascending order."""
-    return dimension.describe(sorted_dense_keys(rows, dimension.natural_key, dimension.id))
+    """The dates or times that occur, numbered from 0 in ascending order.
+
+    Many tasks find them. The calendar or the clock bounds their number, so one task can then number them.
+    """
+    members = rows.select(*dimension.natural_key).distinct()
+    return checkpointed(number_members(members, dimension, first_id=0, few=True))
 
 
 def store_dimension(rows: DataFrame) -> DataFrame:

@@ -79,10 +79,12 @@ def read_typed_csv(
     """
     files = read_text_files(spark, path, delimiter)
     headers = parse_headers(files.first_lines, delimiter)
-    if unfit := refused_headers(headers, schema.names).first():
-        raise ValueError(f"{unfit.file_name} must have the columns {schema.names}; its header is {unfit.line_text}")
-    if headers.isEmpty():
+    lacking = F.size(F.array_except(F.lit(schema.names), "names"))
+    worst = headers.withColumn("lacking", lacking).orderBy(F.desc("lacking"), "file_name").first()
+    if worst is None:
         raise ValueError(f"{path} has no file with a header")
+    if worst.lacking:
+        raise ValueError(f"{worst.file_name} must have the columns {schema.names}; its header is {worst.line_text}")
     well_formed = F.when(F.col("status").isin("ok", "short"), True).otherwise(_failure("bad record", F.col("status")))
     records = bind_records(files.lines, headers, schema.names, delimiter).where(well_formed)
     return records.select(*keep, *(_typed(field).alias(field.name) for field in schema))
