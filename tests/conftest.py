@@ -139,5 +139,6 @@ def measured(spark):
         work.jobs, work.read = len(jobs), sum(stage.inputRecords() for stage in stages)
         work.written = sum(stage.outputRecords() for stage in stages)
         work.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+        work.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
 
     return measuring

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, settle_lines
+from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tillhouse.operators.columns import select_once
 from tillhouse.operators.cursors import DAILY, Pace, next_period, pending_days
 from tillhouse.operators.filters import FAULTS, filter_date_range
@@ -32,8 +32,10 @@ from tillhouse.sources.rejects import set_aside
 from tillhouse.sources.targets import PROCESSED_FILE, RAW_ARCHIVE, SORTED_EXPORT, upsert_into
 
 
-def _replace_period(files: CsvFolder, lines: DataFrame, source: Source, period: DateRange) -> LoadReport:
-    with settled_batch(lines, files.path, source) as (sales, rejected):
+def _replace_period(
+    files: CsvFolder, raw: DataFrame, source: Source, period: DateRange, rules: CleaningRules
+) -> LoadReport:
+    with settled_batch(raw, period, rules, files.path, source) as (sales, rejected):
         changes = upsert_into(files, sales, clearing=period)
     return LoadReport(period, rejected=rejected, **changes._asdict())
 
@@ -52,7 +54,7 @@ def backfill_files(
     """
     period, raw = DateRange.parse(start, end), raw_lines(spark, source)
     files = CsvFolder.ensure(spark, target, PROCESSED_FILE)
-    report = _replace_period(files, settle_lines(raw, period, rules), source, period)
+    report = _replace_period(files, raw, source, period, rules)
     return replace(report, stored=files.read().count())
 
 
@@ -66,7 +68,7 @@ def increment_files(
     with pending_lines(raw, pending, rules) as lines:
         if (period := next_export_period(lines, pending, pace, rules)) is None:
             return LoadReport()
-        return _replace_period(files, settle_lines(lines, period, rules), source, period)
+        return _replace_period(files, lines, source, period, rules)
 
 
 def increment_raw_append(

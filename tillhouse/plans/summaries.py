@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import line_value, sales_figures
-from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, as_operational, settle_lines
+from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, as_operational
 from tillhouse.periods import DateRange
 from tillhouse.plans.runs import LoadReport, Source, operational_rows, raw_lines, settled_batch
 from tillhouse.schemas import DATE, SALES_FIGURE_TYPES, TEXT, declare
@@ -72,7 +72,7 @@ def backfill_table_and_summary(
     """
     period, raw = DateRange.parse(start, end), raw_lines(spark, source)
     table, figures = StoredTable(spark, target, OPERATIONAL_TABLE), StoredTable(spark, summary, LOCATION_SUMMARY)
-    with settled_batch(settle_lines(raw, period, rules), table.path, source) as (sales, rejected):
+    with settled_batch(raw, period, rules, table.path, source) as (sales, rejected):
         affected = days_of(sales.select(sale_day()).union(stored_versions(table, sales).select(sale_day())))
         stale_days = list({*affected, *figures.notes.get("stale_days", [])})
         if stale_days:

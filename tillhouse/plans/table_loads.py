@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.ids import id_day
 from tillhouse.functions.numbers import line_value, sum_money
-from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, as_operational, keyed_sales, settle_lines
+from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, as_operational, keyed_sales
 from tillhouse.operators.cursors import DAILY, DEFAULT_START, QUARTERLY, Pace, date_bounds, days_after, pending_days
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merging import keep_last, union_by_name
@@ -33,8 +33,10 @@ from tillhouse.sources.tables import StoredTable
 from tillhouse.sources.targets import OPERATIONAL_TABLE, insert_absent_into, stored_versions, upsert_into
 
 
-def _upsert_period(table: StoredTable, lines: DataFrame, source: Source, period: DateRange) -> LoadReport:
-    with settled_batch(lines, table.path, source) as (sales, rejected):
+def _upsert_period(
+    table: StoredTable, raw: DataFrame, source: Source, period: DateRange, rules: CleaningRules
+) -> LoadReport:
+    with settled_batch(raw, period, rules, table.path, source) as (sales, rejected):
         changes = upsert_into(table, as_operational(sales, traced=True))
     return LoadReport(period, rejected=rejected, **changes._asdict())
 
@@ -50,7 +52,7 @@ def backfill_table(
     """Upsert a date range of the raw export; the last line of a transaction replaces all its values."""
     period, raw = DateRange.parse(start, end), raw_lines(spark, source)
     table = StoredTable.ensure(spark, target, OPERATIONAL_TABLE)
-    return _upsert_period(table, settle_lines(raw, period, rules), source, period)
+    return _upsert_period(table, raw, source, period, rules)
 
 
 def insert_new_transactions(
@@ -64,7 +66,7 @@ def insert_new_transactions(
     """Add the first line of each unseen transaction in a date range. Stored rows never change."""
     period, raw = DateRange.parse(start, end), raw_lines(spark, source)
     table = StoredTable.ensure(spark, target, OPERATIONAL_TABLE)
-    with settled_batch(settle_lines(raw, period, rules, first_wins=True), table.path, source) as (sales, rejected):
+    with settled_batch(raw, period, rules, table.path, source, first_wins=True) as (sales, rejected):
         inserted = insert_absent_into(table, as_operational(sales, traced=True))
     return LoadReport(period, rejected=rejected, inserted=inserted)
 
@@ -82,7 +84,7 @@ def _periodic_load(
         nonlocal pending
         if (period := next_export_period(lines, pending, pace, rules)) is None:
             return LoadReport()
-        report = _upsert_period(table, settle_lines(lines, period, rules), source, period)
+        report = _upsert_period(table, lines, source, period, rules)
         pending = days_after(period.end)
         return report
 
@@ -125,7 +127,7 @@ def load_landing_folder(
     """Upsert a folder of differently laid out CSV files; later file names, then later lines, win."""
     landed = read_raw_files(spark, source, delimiter=None)
     table = StoredTable.ensure(spark, target, OPERATIONAL_TABLE)
-    report = _upsert_period(table, settle_lines(landed.lines(), rules=rules), source, ANY_DATE)
+    report = _upsert_period(table, landed.lines(), source, ANY_DATE, rules)
     return replace(report, rejected=report.rejected - landed.refused.count(), refused_files=landed.refused_names())
 
 

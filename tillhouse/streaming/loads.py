@@ -24,7 +24,7 @@ from tillhouse.sources.stars import StoredStar
 from tillhouse.sources.tables import Layout, StoredTable
 from tillhouse.sources.targets import OPERATIONAL_TABLE, insert_absent_into, upsert_newer_into
 from tillhouse.sources.text_files import FILE_IN_PARTS
-from tillhouse.storage import materialized, scratch_folder
+from tillhouse.storage import materialized, scratch_folder, scratch_store
 from tillhouse.streaming.runs import FILES_PER_BATCH, arriving_paths, start, start_batches
 
 MAX_FOLDERS_PER_PARTITION = 300
@@ -53,8 +53,8 @@ def upsert_lines(
 ) -> None:
     """Clean raw lines and upsert those that arrived later than what the table holds; set aside those without id."""
     table = StoredTable(lines.sparkSession, target, OPERATIONAL_TABLE)
-    with materialized(settle_lines(lines, rules=rules)) as settled:
-        sales, unkeyed = split_unkeyed(settled)
+    with scratch_store(lines.sparkSession) as store:
+        sales, unkeyed = split_unkeyed(settle_lines(lines, rules=rules, store=store))
         set_aside(unkeyed, target, source)
         upsert_newer_into(table, as_operational(sales, traced=True))
     _tidy(table)
