@@ -8,6 +8,7 @@ import pytest
 
 from tests.samples import by_id, line, lines, rows_of
 from tillhouse.operators.joins import BROADCAST_SETTING
+from tillhouse.schemas import SALES_FIELDS
 from tillhouse.sources.rejects import read_rejects
 from tillhouse.sources.tables import StoredTable
 from tillhouse.sources.targets import OPERATIONAL_TABLE
@@ -55,3 +56,18 @@ def test_a_sieve_with_more_keys_than_it_can_tell_apart_changes_no_result(spark,
     again = [line(1000 + number, str(number), DAY, transaction_qty="2") for number in corrected]
     loads.upsert_lines(lines(spark, *again, *(line(number, str(number), DAY) for number in range(300))), 0, target)
     assert quantities(table) == dict.fromkeys(range(300), 1) | dict.fromkeys(corrected, 2)
+
+
+def test_resends_are_found_without_shuffling_new_lines_or_storing_more_than_them(spark, target, measured):
+    table = StoredTable.create(spark, target, loads.DISTINCT_LINES)
+    # A hash passes over nulls, so these two lines have the same one.
+    twins = line(0, "1", None, store_id="3", store_location=None), line(0, "1", None, store_id=None, store_location="3")
+    first = lines(spark, twins[0], *(long_line(0, number) for number in range(COUNT)))
+    later = [long_line(1, number) for number in range(COUNT - 5, 2 * COUNT)]
+    second = lines(spark, *twins, *later, *later[-5:], long_line(2, 7, store_id=""), long_line(3, 7, store_id=None))
+    loads.pass_new_lines(first, 0, target)
+    with measured() as work:
+        loads.pass_new_lines(second, 1, target)
+    assert work.shuffled_bytes < FEW_WHOLE_ROWS
+    loads.pass_new_lines(second, 1, target)
+    assert rows_of(table.reopened().read()) == rows_of(first.union(second).select(*SALES_FIELDS).distinct())

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import broadcast_limit, plainly_small
+from tillhouse.operators.joins import broadcast_limit, join_even_keys, plainly_small
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -76,3 +76,9 @@ def collapse_repeats(rows: DataFrame, key: Sequence[str], keep_one: Step, store:
         return store(keep_one(rows))
     repeated = key_hashes(rows, key).groupBy("hash").count().where("count > 1")
     return KeySieve.of(repeated, key, store).apply(rows, lambda caught: store(keep_one(caught)))
+
+
+def shared_keys(left: DataFrame, right: DataFrame, key: Sequence[str], store: Step) -> KeySieve:
+    """The sieve for the keys that two frames, each with one row per key, have in common."""
+    shared = join_even_keys(key_hashes(left, key), key_hashes(right, key), ["hash"], "left_semi", small=False)
+    return KeySieve.of(shared, key, store)

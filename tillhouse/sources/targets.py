@@ -21,9 +21,10 @@ from tillhouse.functions.ids import id_day_text
 from tillhouse.operators.columns import conform_columns
 from tillhouse.operators.joins import join_even_keys
 from tillhouse.operators.merging import TRANSACTION_KEY, arrival_order, new_rows, replace_date_range, upsert
+from tillhouse.operators.sieves import shared_keys
 from tillhouse.periods import DateRange
 from tillhouse.sources.tables import Arrivals, Layout, Table
-from tillhouse.storage import materialized
+from tillhouse.storage import materialized, scratch_store
 
 
 def sale_day() -> Column:
@@ -139,6 +140,17 @@ def upsert_newer_into(table: Table, batch: DataFrame) -> None:
 
 
 def insert_absent_into(table: Table, batch: DataFrame) -> int:
-    """Append the rows whose key the table lacks, and return their number."""
+    """Append the rows whose key the table lacks, and return their number.
+
+    Of a large batch, only the rows that may be stored already are shuffled to find that out.
+    """
     arriving = table.arrivals(batch)
-    return table.append(absent_rows(table, batch, arriving), arriving.sizes) if arriving.sizes else 0
+    if not arriving.sizes:
+        return 0
+    if arriving.small or not table.folders():
+        return table.append(absent_rows(table, batch, arriving), arriving.sizes)
+    key, batch, stored = table.layout.key, conform_columns(batch, table.layout.schema), table.read_near(arriving.sizes)
+    with scratch_store(table.spark) as store:
+        shared = shared_keys(batch, stored, key, store)
+        absent = shared.apply(batch, lambda rows: new_rows(rows, shared.caught(stored), key, small=False))
+        return table.append(absent, arriving.sizes)

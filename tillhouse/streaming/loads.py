@@ -7,6 +7,7 @@ functions reopen their target for every batch and can be given the same batch tw
 from __future__ import annotations
 
 from functools import partial
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,17 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import EXPORT_DATE_FORMATS
 from tillhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, as_operational, settle_lines, split_unkeyed
-from tillhouse.operators.columns import as_record
+from tillhouse.operators.sieves import collapse_repeats
 from tillhouse.plans.runs import source_name
 from tillhouse.plans.star_loads import merge_sales
-from tillhouse.schemas import DATE, RAW_EXPORT, RAW_SALES, SALES_FIELDS, TEXT, vary
+from tillhouse.schemas import DATE, RAW_EXPORT, RAW_SALES, SALES_FIELDS, vary
 from tillhouse.sources.raw_files import read_raw_files
 from tillhouse.sources.rejects import set_aside
 from tillhouse.sources.stars import StoredStar
 from tillhouse.sources.tables import Layout, StoredTable
 from tillhouse.sources.targets import OPERATIONAL_TABLE, insert_absent_into, upsert_newer_into
 from tillhouse.sources.text_files import FILE_IN_PARTS
-from tillhouse.storage import materialized, scratch_folder, scratch_store
+from tillhouse.storage import scratch_folder, scratch_store
 from tillhouse.streaming.runs import FILES_PER_BATCH, arriving_paths, start, start_batches
 
 MAX_FOLDERS_PER_PARTITION = 300
@@ -33,14 +34,13 @@ MAX_FOLDERS_PER_PARTITION = 300
 TILL_RULES = CleaningRules(date_formats=EXPORT_DATE_FORMATS, flexible_times=True)
 
 
-def _day_or_digest() -> Column:
-    """Lines without a day are divided by their digest, so that a batch need not look through them all."""
-    return F.coalesce(DEFAULT_RULES.day().cast("string"), F.concat(F.lit("none-"), F.substring("digest", 1, 1)))
+def _day_or_hash() -> Column:
+    """Lines without a day are divided by their hash, so that a batch need not look through them all."""
+    share = F.hex(F.pmod(F.hash(*SALES_FIELDS), F.lit(16)))
+    return F.coalesce(DEFAULT_RULES.day().cast("string"), F.concat(F.lit("none-"), share))
 
 
-DISTINCT_LINES = Layout(
-    vary(RAW_SALES, digest=TEXT), ("digest",), partition=_day_or_digest, by_calendar=True, key_partition=_day_or_digest
-)
+DISTINCT_LINES = Layout(RAW_SALES, SALES_FIELDS, partition=_day_or_hash, by_calendar=True, key_partition=_day_or_hash)
 
 
 def _tidy(table: StoredTable) -> None:
@@ -110,10 +110,10 @@ def stream_into_star(sales: DataFrame, target: str, once: bool = False) -> Strea
 
 
 def pass_new_lines(lines: DataFrame, _batch_id: int, target: str) -> None:
-    """Append the lines not seen before. The digests of the stored lines are the memory of what was seen."""
+    """Append the lines not seen before. The stored lines themselves are the memory of what was seen."""
     table = StoredTable(lines.sparkSession, target, DISTINCT_LINES)
-    digest = F.sha2(as_record(SALES_FIELDS), 256)
-    with materialized(lines.select(*SALES_FIELDS).distinct().withColumn("digest", digest)) as distinct_lines:
+    with scratch_store(lines.sparkSession) as store:
+        distinct_lines = collapse_repeats(lines.select(*SALES_FIELDS), SALES_FIELDS, methodcaller("distinct"), store)
         insert_absent_into(table, distinct_lines)
     _tidy(table)
 
