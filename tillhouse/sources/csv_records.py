@@ -58,13 +58,18 @@ def bind_records(
     )
     text, width, expected = F.col("line_text"), F.size("fields"), F.col("column_count")
     data = lookup(lines, layouts, ["file_name"], "inner").where("line_no != header_no AND line_text != ''")
-    unclosed = F.lit(False) if delimiter is None else text.contains('"') & leaves_quote_open(text, delimiter)
+    quoted, fields = text.contains('"'), _fields(text, delimiter)
+    unclosed = F.lit(False) if delimiter is None else quoted & leaves_quote_open(text, delimiter)
     status = F.when(unclosed, "unclosed").when(width > expected, "overlong").when(width < expected, "short")
-    split = select_once(data, {"fields": _fields(text, delimiter)}).withColumn("status", status.otherwise("ok"))
-    pick = "if(status IN ('ok', 'short'), get(fields, positions[{}]), NULL) AS {}"
-    picked = split.selectExpr(*lines.columns, "status", *(pick.format(*column) for column in enumerate(names)))
 
     def value(field: Column) -> Column:
         return F.when(field == '""', F.lit(quoted_empty).cast("string")).when(field != "", unquote(field))
 
-    return picked.withColumns({name: value(F.col(name)) for name in names})
+    # Unquoting column by column would make Spark generate a method too long for the JVM to compile.
+    data = data.withColumn("fields", F.when(quoted, F.transform(fields, value)).otherwise(fields))
+    split = select_once(data, {"fields": F.col("fields"), "quoted": quoted})
+    judged = split.withColumn("status", status.otherwise("ok"))
+    usable = judged.withColumn("fields", F.when(F.col("status").isin("ok", "short"), F.col("fields")))
+    picks = (f"get(fields, positions[{place}]) AS {name}" for place, name in enumerate(names))
+    values = (F.when(F.col("quoted") | (F.col(name) != ""), F.col(name)).alias(name) for name in names)
+    return usable.selectExpr(*lines.columns, "status", "quoted", *picks).select(*lines.columns, "status", *values)
