@@ -71,3 +71,17 @@ def test_resends_are_found_without_shuffling_new_lines_or_storing_more_than_them
     assert work.shuffled_bytes < FEW_WHOLE_ROWS
     loads.pass_new_lines(second, 1, target)
     assert rows_of(table.reopened().read()) == rows_of(first.union(second).select(*SALES_FIELDS).distinct())
+
+
+def test_a_streamed_upsert_shuffles_only_the_rows_that_compete_for_a_key(spark, target, measured):
+    table = StoredTable.create(spark, target, OPERATIONAL_TABLE)
+    loads.upsert_lines(lines(spark, *(long_line(number, number) for number in range(COUNT))), 0, target)
+    competing = long_line(5000, 7, transaction_qty=None), long_line(-1, 8, transaction_qty="9")
+    batch = lines(spark, *competing, *(long_line(number, number) for number in range(COUNT, 2 * COUNT)))
+    with measured() as work:
+        loads.upsert_lines(batch, 1, target)
+    assert quantities(table) == dict.fromkeys(range(2 * COUNT), 1) | {7: None}
+    assert work.shuffled_bytes < FEW_WHOLE_ROWS
+    version = table.reopened().version
+    loads.upsert_lines(batch, 1, target)
+    assert table.reopened().version == version

@@ -21,7 +21,7 @@ from tillhouse.functions.ids import id_day_text
 from tillhouse.operators.columns import conform_columns
 from tillhouse.operators.joins import join_even_keys
 from tillhouse.operators.merging import TRANSACTION_KEY, arrival_order, new_rows, replace_date_range, upsert
-from tillhouse.operators.sieves import shared_keys
+from tillhouse.operators.sieves import KeySieve, Step, key_hashes, shared_keys
 from tillhouse.periods import DateRange
 from tillhouse.sources.tables import Arrivals, Layout, Table
 from tillhouse.storage import materialized, scratch_store
@@ -72,6 +72,12 @@ class _Overlap(NamedTuple):
     stored: Counter[str]
     replaced: Counter[str]
     newer: Counter[str]
+    newer_keys: DataFrame
+    sieve: KeySieve | None
+
+    def apply(self, rows: DataFrame, step: Step) -> DataFrame:
+        """`step(rows)`, for a step that changes only rows whose key both the table and the batch have."""
+        return step(rows) if self.sieve is None else self.sieve.apply(rows, step)
 
 
 def stored_versions(table: Table, batch: DataFrame, arriving: Arrivals | None = None) -> DataFrame:
@@ -89,11 +95,20 @@ def absent_rows(table: Table, batch: DataFrame, arriving: Arrivals, keys: DataFr
     return new_rows(batch, stored, table.layout.key, arriving.small)
 
 
-def _overlap(table: Table, compared: DataFrame) -> _Overlap:
-    """Count stored rows by whether the batch `wins`, which is null if it lacks their key. Only keys are read."""
-    wins = F.col("wins")
-    counts = compared.groupBy(table.partition()).agg(F.count("*"), F.count_if(wins), F.count_if(~wins)).collect()
-    return _Overlap(*(+Counter({row[0]: row[column] for row in counts}) for column in (1, 2, 3)))
+def _overlap(table: Table, compared: DataFrame, store: Step | None = None) -> _Overlap:
+    """Count stored rows by whether the batch `wins`, which is null if it lacks their key. Only keys are read.
+
+    With a `store`, which a batch too large to broadcast needs, the shared keys are kept and noted in a sieve.
+    """
+    key, wins = table.layout.key, F.col("wins")
+    shared_key = (F.when(wins.isNotNull(), F.col(name)).alias(name) for name in key)
+    outcomes = compared.select(table.partition().alias("_label"), wins, *shared_key)
+    outcomes = store(outcomes) if store else outcomes
+    counts = outcomes.groupBy("_label").agg(F.count("*"), F.count_if(wins), F.count_if(~wins)).collect()
+    stored, replaced, newer = (+Counter({row[0]: row[column] for row in counts}) for column in (1, 2, 3))
+    shared = key_hashes(outcomes.where(wins.isNotNull()), key)
+    sieve = KeySieve.of(shared, key, store) if store and (replaced or newer) else None
+    return _Overlap(stored, replaced, newer, outcomes.where(~wins), sieve)
 
 
 def _store(table: Table, rows: DataFrame, arriving: Arrivals, overlap: _Overlap, replacing: Collection[str]) -> None:
@@ -132,11 +147,13 @@ def upsert_newer_into(table: Table, batch: DataFrame) -> None:
     offers = batch.select(*key, arrival.alias("offered"))
     paired = join_even_keys(table.read_near(arriving.sizes), offers, key, "left", arriving.small)
     compared = paired.withColumn("wins", F.col("offered") > arrival)
-    overlap = _overlap(table, compared)
-    if sum(arriving.sizes.values()) > overlap.newer.total():
-        newer = new_rows(batch, compared.where("NOT wins"), key, arriving.small) if overlap.newer else batch
-        rows = upsert(table.read(overlap.replaced), newer, key, arriving.small)
-        _store(table, rows, arriving, overlap, overlap.replaced)
+    with scratch_store(table.spark) as store:
+        overlap = _overlap(table, compared, None if arriving.small else store)
+        if sum(arriving.sizes.values()) > overlap.newer.total():
+            if overlap.newer:
+                batch = overlap.apply(batch, lambda rows: new_rows(rows, overlap.newer_keys, key, arriving.small))
+            merged = overlap.apply(table.read(overlap.replaced), lambda rows: upsert(rows, batch, key, arriving.small))
+            _store(table, merged, arriving, overlap, overlap.replaced)
 
 
 def insert_absent_into(table: Table, batch: DataFrame) -> int:
