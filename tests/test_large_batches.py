@@ -6,12 +6,12 @@ from random import Random
 
 import pytest
 
-from tests.samples import by_id, line, lines, rows_of
+from tests.samples import by_id, line, lines, rows_of, sale, sales
 from tillhouse.operators.joins import BROADCAST_SETTING
 from tillhouse.schemas import SALES_FIELDS
 from tillhouse.sources.rejects import read_rejects
 from tillhouse.sources.tables import StoredTable
-from tillhouse.sources.targets import OPERATIONAL_TABLE
+from tillhouse.sources.targets import OPERATIONAL_TABLE, upsert_into
 from tillhouse.streaming import loads
 
 DAY, COUNT, TEXT_BYTES = "2025-01-01", 1000, 1000
@@ -85,3 +85,14 @@ def test_a_streamed_upsert_shuffles_only_the_rows_that_compete_for_a_key(spark,
     version = table.reopened().version
     loads.upsert_lines(batch, 1, target)
     assert table.reopened().version == version
+
+
+def test_an_upsert_shuffles_only_the_stored_rows_that_it_may_replace(spark, target, measured):
+    table = StoredTable.create(spark, target, OPERATIONAL_TABLE)
+    table.append(sales(spark, *(sale(number, DAY, product_detail=long_text(number)) for number in range(COUNT))))
+    numbers = range(COUNT - 10, 2 * COUNT)
+    batch = sales(spark, *(sale(number, DAY, transaction_qty=None) for number in numbers))
+    with measured() as work:
+        assert upsert_into(table, batch) == (COUNT, 10)
+    assert quantities(table) == dict.fromkeys(range(COUNT), 1) | dict.fromkeys(numbers)
+    assert work.shuffled_bytes < FEW_WHOLE_ROWS

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection
-from contextlib import nullcontext
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -24,7 +23,7 @@ from tillhouse.operators.merging import TRANSACTION_KEY, arrival_order, new_rows
 from tillhouse.operators.sieves import KeySieve, Step, key_hashes, shared_keys
 from tillhouse.periods import DateRange
 from tillhouse.sources.tables import Arrivals, Layout, Table
-from tillhouse.storage import materialized, scratch_store
+from tillhouse.storage import scratch_store
 
 
 def sale_day() -> Column:
@@ -95,7 +94,7 @@ def absent_rows(table: Table, batch: DataFrame, arriving: Arrivals, keys: DataFr
     return new_rows(batch, stored, table.layout.key, arriving.small)
 
 
-def _overlap(table: Table, compared: DataFrame, store: Step | None = None) -> _Overlap:
+def _overlap(table: Table, compared: DataFrame, store: Step | None) -> _Overlap:
     """Count stored rows by whether the batch `wins`, which is null if it lacks their key. Only keys are read.
 
     With a `store`, which a batch too large to broadcast needs, the shared keys are kept and noted in a sieve.
@@ -127,16 +126,18 @@ def upsert_into(table: Table, batch: DataFrame, clearing: DateRange | None = Non
     if not arriving.sizes:
         return Changes()
     keys = batch.select(*key, F.lit(True).alias("wins"))
-    overlap = _overlap(table, join_even_keys(table.read_near(arriving.sizes), keys, key, "left", arriving.small))
-    touched = overlap.replaced.keys() | (table.partitions_between(clearing.start, clearing.end) if clearing else ())
-    carried = table.read(touched - table.partitions_within(clearing) if clearing else touched)
-    # Sorting reads its input twice, which should not mean parsing text twice.
-    with materialized(carried) if table.layout.order else nullcontext(carried) as stored:
+    compared = join_even_keys(table.read_near(arriving.sizes), keys, key, "left", arriving.small)
+    with scratch_store(table.spark) as store:
+        overlap = _overlap(table, compared, None if arriving.small or clearing else store)
+        touched = overlap.replaced.keys() | (table.partitions_between(clearing.start, clearing.end) if clearing else ())
+        carried = table.read(touched - table.partitions_within(clearing) if clearing else touched)
+        # Sorting reads its input twice, which should not mean parsing text twice.
+        stored = store(carried) if table.layout.order else carried
         if clearing is None:
-            rows = upsert(stored, batch, key, arriving.small)
+            merged = overlap.apply(stored, lambda rows: upsert(rows, batch, key, arriving.small))
         else:
-            rows = replace_date_range(stored, batch, clearing, key, arriving.small)
-        _store(table, rows, arriving, overlap, touched)
+            merged = replace_date_range(stored, batch, clearing, key, arriving.small)
+        _store(table, merged, arriving, overlap, touched)
     return Changes(sum(arriving.sizes.values()) - overlap.replaced.total(), overlap.replaced.total())
 
 
