@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from tests.samples import by_id, line, lines, rows_of, sale, sales
 from tillhouse.operators.joins import BROADCAST_SETTING
+from tillhouse.plans.file_loads import backfill_files
 from tillhouse.schemas import SALES_FIELDS
+from tillhouse.sources.csv_folders import CsvFolder
 from tillhouse.sources.rejects import read_rejects
 from tillhouse.sources.tables import StoredTable
 from tillhouse.sources.targets import OPERATIONAL_TABLE, upsert_into
@@ -96,3 +99,20 @@ def test_an_upsert_shuffles_only_the_stored_rows_that_it_may_replace(spark, targ
         assert upsert_into(table, batch) == (COUNT, 10)
     assert quantities(table) == dict.fromkeys(range(COUNT), 1) | dict.fromkeys(numbers)
     assert work.shuffled_bytes < FEW_WHOLE_ROWS
+
+
+def test_a_backfill_of_many_days_sorts_and_counts_them_without_reading_them_back(spark, target, monkeypatch):
+    backfill_files(spark, lines(spark, line(0, "1", "2024-12-31")), target, "2024-12-31", "2024-12-31")
+    moments = [(f"2025-01-{day:02d}", f"0{hour}:00:00") for day in range(1, 32) for hour in (9, 7, 8)]
+    raw = lines(spark, *(line(n, str(n), day, transaction_time=time) for n, (day, time) in enumerate(moments)))
+    opened, read = [], CsvFolder.read
+
+    def noting_files(files: CsvFolder, partitions=None):
+        opened.extend(Path(name).name for name in files.folders(partitions))
+        return read(files, partitions)
+
+    monkeypatch.setattr(CsvFolder, "read", noting_files)
+    assert backfill_files(spark, raw, target, "2025-01-01", "2025-01-31").stored == len(moments) + 1
+    assert opened == ["part-2024-12-31-00000.csv"]
+    records = [text for file in sorted(Path(target).glob("part-2025*")) for text in file.read_text().splitlines()[1:]]
+    assert [tuple(text.split(",")[1:3]) for text in records] == sorted(moments)

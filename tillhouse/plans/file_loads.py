@@ -55,7 +55,9 @@ def backfill_files(
     period, raw = DateRange.parse(start, end), raw_lines(spark, source)
     files = CsvFolder.ensure(spark, target, PROCESSED_FILE)
     report = _replace_period(files, raw, source, period, rules)
-    return replace(report, stored=files.read().count())
+    # Unless the batch was empty, the period now holds just its rows, so those files need not be parsed again.
+    loaded = report.inserted + report.updated
+    return replace(report, stored=loaded + (files.read_outside(period) if loaded else files.read()).count())
 
 
 def increment_files(

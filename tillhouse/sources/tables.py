@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.columns import empty_frame, enforce_schema
+from tillhouse.operators.filters import exclude_date_range
 from tillhouse.operators.joins import broadcast_limit, row_bytes
 from tillhouse.operators.ordering import nulls_last
 from tillhouse.periods import ONE_DAY, DateRange
@@ -44,6 +45,8 @@ _DATE_TEXT_LENGTH = {"month": 7, "day": 10}
 # A load into no more partitions than this lets every task write to all of them, and so saves a shuffle.
 _PARTITIONS_PER_TASK = 8
 
+_FILES_PER_SORT = 2
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -191,6 +194,10 @@ class Table(ABC):
         """The rows of the partitions that can hold the highest partition value."""
         return self.read([max(self._contents.folders.keys() - {_NO_VALUE}, default=_NO_VALUE)])
 
+    def read_outside(self, period: DateRange) -> DataFrame:
+        """The rows of a date-partitioned table that are not dated within `period`, whose own files are not read."""
+        return exclude_date_range(self.read(self._labels(None) - self.partitions_within(period)), period)
+
     def read_near(self, key_partitions: Collection[str]) -> DataFrame:
         """The rows that can have a key which points to one of `key_partitions`."""
         if self.layout.key_partition is None:
@@ -233,7 +240,8 @@ class Table(ABC):
         """Check `rows` against the schema and write them to a new folder, unseen by readers.
 
         A partition gets as many writers as its size needs. `sizes` tells about how many rows each will have.
-        Without it, and for an ordered layout, Spark finds that out from a sample, for which it computes `rows` twice.
+        Without it, and for an ordered layout with few or uneven partitions, Spark finds that out from a sample,
+        for which it computes `rows` twice.
         """
         layout, name = self.layout, self._folder.new_name(self._load_prefix())
         partition_by = [] if layout.partition is None else [_PART]
@@ -247,7 +255,9 @@ class Table(ABC):
             exception = F.when(F.col(_PART) != pointed_to, F.array(_PART, pointed_to))
             measures.append(F.collect_set(exception).alias("exceptions"))
 
-        if layout.order:
+        if layout.order and partition_by and sizes and self._evenly_spread(sizes, file_rows):
+            rows = rows.repartition(self._writer_count(sizes, file_rows), _PART)
+        elif layout.order:
             rows = rows.repartitionByRange(*order)
         elif partition_by:
             rows = self._gather(rows, sizes, file_rows)
@@ -286,8 +296,15 @@ class Table(ABC):
             return rows
         files = json.dumps({label: ceil(size / file_rows) for label, size in sizes.items() if size > file_rows})
         writers = F.coalesce(F.from_json(F.lit(files), "map<string, long>")[F.col(_PART)], F.lit(1))
-        tasks = max(self.spark.sparkContext.defaultParallelism, ceil(sum(sizes.values()) / file_rows))
-        return rows.repartition(tasks, _PART, F.pmod(scattered, writers))
+        return rows.repartition(self._writer_count(sizes, file_rows), _PART, F.pmod(scattered, writers))
+
+    def _writer_count(self, sizes: Mapping[str, int], file_rows: int) -> int:
+        return max(self.spark.sparkContext.defaultParallelism, ceil(sum(sizes.values()) / file_rows))
+
+    def _evenly_spread(self, sizes: Mapping[str, int], file_rows: int) -> bool:
+        """Whether each partition is small enough, also next to the whole, for one task to sort it."""
+        share = sum(sizes.values()) / max(self.spark.sparkContext.defaultParallelism, _PARTITIONS_PER_TASK)
+        return max(sizes.values()) <= min(share, _FILES_PER_SORT * file_rows)
 
     def _labels(self, partitions: Collection[str] | None) -> set[str]:
         """The stored partitions meant by `partitions`; unpartitioned files can hold rows of any."""
